@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import Row
 
 TABLES = [
     "api_requests", "metric_samples", "alerts", "alert_actions", "ip_list_actions", "job_runs",
@@ -28,6 +29,8 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, Row):
+        return _norm(v.asDict(recursive=True))
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -48,7 +51,7 @@ def _norm(v):
 def rows_of_spark(df) -> list[tuple]:
     out = []
     for r in df.collect():
-        out.append(tuple(_norm(x.asDict(recursive=True) if hasattr(x, "asDict") else x) for x in r))
+        out.append(tuple(_norm(x) for x in r))
     return out
 
 
