@@ -68,3 +68,88 @@ def dedup_sorted(batches, window_us: int, group_cols: list[str]):
             ids.append(cid)
             flags.append(not drop)
         yield pd.DataFrame({"id": ids, "kept": flags})
+
+
+def _ts(us):
+    return None if us is None else pd.Timestamp(int(us), unit="us")
+
+
+EPISODE_STATE = "in_run boolean, pending_us long, fired_us long, samples long, last_us long, last_id string"
+EPISODE_OUT = ("component string, metric_name string, pending_since timestamp, fired_at timestamp, "
+               "ended_at timestamp, samples long")
+
+
+def episode_step(key, pdfs, state, threshold: float, hold_us: int):
+    """``applyInPandasWithState`` step of a sustained rule for one series.
+
+    Samples are taken in (ts, id) order; a sample not after the last one
+    processed is a repeat or arrived too late and is skipped.  Closed
+    episodes and the open one are emitted on every batch (update mode).
+    """
+    if state.exists:
+        in_run, pending, fired, samples, last_us, last_id = state.get
+    else:
+        in_run, pending, fired, samples, last_us, last_id = False, None, None, 0, None, None
+    rows = pd.concat(list(pdfs), ignore_index=True) if pdfs is not None else pd.DataFrame()
+    out = []
+    if len(rows):
+        rows = rows.drop_duplicates("id").sort_values(["ts_us", "id"], kind="mergesort")
+        for t, i, v in zip(rows["ts_us"].tolist(), rows["id"].tolist(), rows["v"].tolist()):
+            if last_us is not None and (t, i) <= (last_us, last_id):
+                continue
+            last_us, last_id = t, i
+            on = v is not None and not pd.isna(v) and v > threshold
+            if on:
+                if not in_run:
+                    in_run, pending, fired, samples = True, t, None, 0
+                samples += 1
+                if fired is None and t - pending >= hold_us:
+                    fired = t
+            elif in_run:
+                out.append((key[0], key[1], _ts(pending), _ts(fired), _ts(t), samples))
+                in_run, pending, fired, samples = False, None, None, 0
+    if in_run:
+        out.append((key[0], key[1], _ts(pending), _ts(fired), None, samples))
+    state.update((bool(in_run), pending, fired, int(samples), last_us, last_id))
+    yield pd.DataFrame(out, columns=["component", "metric_name", "pending_since", "fired_at", "ended_at", "samples"])
+
+
+DEDUP_STATE = "kept_t array<long>, kept_r array<double>, seen array<string>, seen_t array<long>"
+KEPT_OUT = ("id string, component string, alert_level string, alert_type string, message string, created_at timestamp, "
+            "status string, start_status string, resolved_at timestamp")
+
+
+def dedup_step(key, pdfs, state, window_us: int):
+    """``applyInPandasWithState`` step of alert deduplication for one (component, type, message) key."""
+    if state.exists:
+        kept_t, kept_r, seen, seen_t = (list(x) for x in state.get)
+    else:
+        kept_t, kept_r, seen, seen_t = [], [], [], []
+    rows = pd.concat(list(pdfs), ignore_index=True)
+    out = []
+    if len(rows):
+        rows = rows.drop_duplicates("id").sort_values(["created_us", "id"], kind="mergesort")
+        known = set(seen)
+        for r in rows.itertuples(index=False):
+            if r.id in known:
+                continue
+            known.add(r.id)
+            seen.append(r.id)
+            seen_t.append(int(r.created_us))
+            t = int(r.created_us)
+            while kept_t and t - kept_t[0] >= window_us:
+                kept_t.pop(0)
+                kept_r.pop(0)
+            if any(pd.isna(kr) or kr > t for kr in kept_r):
+                continue
+            kept_t.append(t)
+            kept_r.append(float("nan") if pd.isna(r.resolved_us) else float(r.resolved_us))
+            res = None if pd.isna(r.resolved_us) else _ts(r.resolved_us)
+            out.append((r.id, key[0], r.alert_level, key[1], key[2], _ts(t), "active", r.start_status, res))
+        newest = max(seen_t) if seen_t else 0
+        keep = [j for j, st in enumerate(seen_t) if newest - st < window_us]
+        seen = [seen[j] for j in keep]
+        seen_t = [seen_t[j] for j in keep]
+    state.update((kept_t, kept_r, seen, seen_t))
+    yield pd.DataFrame(out, columns=["id", "component", "alert_level", "alert_type", "message", "created_at", "status",
+                                     "start_status", "resolved_at"])

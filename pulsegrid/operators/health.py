@@ -30,7 +30,7 @@ def hourly_latest(samples: DataFrame, components: list[str] = COMPONENTS) -> Dat
     """Latest non-null sample per (component, metric, hour bucket ``(h - 1h, h]``)."""
     s = samples.where(F.col("metric_value").isNotNull() & F.col("component").isin(components) & F.col("ts").isNotNull())
     return s.groupBy("component", "metric_name", hour_ceil("ts").alias("bucket")).agg(
-        F.max_by(F.struct("ts", "id", "metric_value"), F.struct("ts", "id")).alias("l")
+        F.max(F.struct("ts", "id", "metric_value")).alias("l")
     )
 
 
@@ -42,8 +42,13 @@ def health_timeline(samples: DataFrame, start: dt.datetime, end: dt.datetime, st
     > 0; down if an availability metric has latest value < 1; unknown if the
     component has no sample in the last hour; else healthy.
     """
-    spark = samples.sparkSession
-    h = hourly_latest(samples, components)
+    return timeline_from_hourly(hourly_latest(samples, components), start, end, step_hours, components, window_hours)
+
+
+def timeline_from_hourly(h: DataFrame, start: dt.datetime, end: dt.datetime, step_hours: int = 1,
+                         components: list[str] = COMPONENTS, window_hours: int = 24) -> DataFrame:
+    """:func:`health_timeline` from hourly latest samples ``(component, metric_name, bucket, l)``."""
+    spark = h.sparkSession
     start_us = int((start - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
     step_us = step_hours * 3600 * 1_000_000
     n = int((end - start).total_seconds() // (step_hours * 3600))
@@ -53,9 +58,7 @@ def health_timeline(samples: DataFrame, start: dt.datetime, end: dt.datetime, st
     hi = F.least(F.lit(n), F.floor((b_us + F.lit(window_hours * 3600 * 1_000_000 - 1) - F.lit(start_us)) / F.lit(step_us)).cast("long"))
     e = h.where(hi >= lo).select("*", F.explode(F.sequence(lo, hi)).alias("k"))
     e = e.withColumn("as_of", F.timestamp_micros(F.lit(start_us) + F.col("k") * F.lit(step_us)))
-    latest = e.groupBy("component", "as_of", "metric_name").agg(
-        F.max_by("l", F.struct(F.col("l.ts"), F.col("l.id"))).alias("l"),
-    )
+    latest = e.groupBy("component", "as_of", "metric_name").agg(F.max("l").alias("l"))
     name = F.lower("metric_name")
     v = F.col("l.metric_value")
     per = latest.groupBy("component", "as_of").agg(
