@@ -153,3 +153,44 @@ def dedup_step(key, pdfs, state, window_us: int):
     state.update((kept_t, kept_r, seen, seen_t))
     yield pd.DataFrame(out, columns=["id", "component", "alert_level", "alert_type", "message", "created_at", "status",
                                      "start_status", "resolved_at"])
+
+
+AUDIT_OUT = "path string, length long, modificationTime timestamp, ok boolean, problem string"
+
+
+def audit_batches(batches):
+    """Integrity of file contents: non-empty, gzip decompresses, JSON (lines) well formed."""
+    import gzip
+    import json
+    import zlib
+
+    for pdf in batches:
+        oks, problems = [], []
+        for path, content in zip(pdf["path"].tolist(), pdf["content"].tolist()):
+            ok, problem = True, None
+            data = content if content is not None else None
+            if data is None:
+                ok, problem = False, "unreadable"
+            elif len(data) == 0:
+                ok, problem = False, "empty"
+            else:
+                text = None
+                if path.endswith(".gz"):
+                    try:
+                        text = gzip.decompress(data)
+                    except (OSError, EOFError, zlib.error):
+                        ok, problem = False, "gzip"
+                else:
+                    text = data
+                name = path[:-3] if path.endswith(".gz") else path
+                if ok and name.endswith(".json"):
+                    try:
+                        for line in text.decode("utf-8").splitlines():
+                            if line.strip():
+                                json.loads(line)
+                    except (ValueError, UnicodeDecodeError):
+                        ok, problem = False, "json"
+            oks.append(ok)
+            problems.append(problem)
+        yield pd.DataFrame({"path": pdf["path"], "length": pdf["length"], "modificationTime": pdf["modificationTime"],
+                            "ok": oks, "problem": problems})

@@ -277,3 +277,117 @@ slow_statement_totals_report = _statements(slow_statement_totals)
 latency_histogram_report = _statements(latency_histogram)
 statement_cache_activity_report = _statements(statement_cache_activity)
 statement_growth_report = _statements(statement_growth)
+
+
+# --------------------------------------------------------------------------- indexes, sessions and locks
+
+INDEX_KEY = ["instance", "snapshot_ts", "schemaname", "tablename", "indexname"]
+
+
+def index_usage(indexes: DataFrame, order: str = "scans", k: int | None = None) -> DataFrame:
+    """Indexes of each instance's latest snapshot ranked by fewest scans or largest size, with per-table counts."""
+    i = latest_per_instance(indexes.dropDuplicates(INDEX_KEY))
+    key = [F.asc("idx_scan"), F.desc("size_bytes")] if order == "scans" else [F.desc("size_bytes"), F.asc("idx_scan")]
+    w = Window.partitionBy("instance").orderBy(*key, F.asc("schemaname"), F.asc("tablename"), F.asc("indexname"))
+    per_table = Window.partitionBy("instance", "schemaname", "tablename")
+    r = i.withColumn("rank", F.row_number().over(w).cast("int"))
+    if k is not None:
+        r = r.where(F.col("rank") <= k)
+    return r.select(
+        "instance", "schemaname", "tablename", "indexname", "idx_scan", "size_bytes", "rank",
+        F.count("*").over(per_table).alias("table_indexes"), F.sum("size_bytes").over(per_table).alias("table_index_bytes"),
+    )
+
+
+def unused_indexes(indexes: DataFrame, max_scans: int = 0, rare_scans: int = 10, min_bytes: int = 1 << 20) -> DataFrame:
+    """Indexes never scanned, or scanned fewer than ``rare_scans`` times while larger than ``min_bytes``."""
+    i = latest_per_instance(indexes.dropDuplicates(INDEX_KEY))
+    s, b = F.coalesce(F.col("idx_scan"), F.lit(0)), F.col("size_bytes")
+    never = s <= max_scans
+    rare = (s < rare_scans) & (b > min_bytes)
+    return i.where(never | rare).select(
+        "instance", "schemaname", "tablename", "indexname", "idx_scan", "size_bytes",
+        F.when(never, "never_scanned").otherwise("rarely_scanned").alias("reason"))
+
+
+def unused_index_totals(indexes: DataFrame, **kw) -> DataFrame:
+    u = unused_indexes(indexes, **kw)
+    return u.groupBy("instance", "reason").agg(F.count("*").alias("indexes"), F.sum("size_bytes").alias("bytes"))
+
+
+def connection_stats(sessions: DataFrame, limits: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Total, active, idle, idle-in-transaction and waiting sessions per snapshot, against the connection limit."""
+    st = F.col("state")
+    keys = ["instance", "snapshot_ts"] + (by or [])
+    a = sessions.groupBy(*keys).agg(
+        F.count("*").alias("total"), F.count_if(st == "active").alias("active"), F.count_if(st == "idle").alias("idle"),
+        F.count_if(st == "idle in transaction").alias("idle_in_transaction"),
+        F.count_if(F.col("wait_event_type").isNotNull()).alias("waiting"),
+    )
+    j = a.join(limits.select("instance", "snapshot_ts", "max_connections"), ["instance", "snapshot_ts"], "left")
+    return j.withColumn("pct_of_max", pct(F.col("total"), F.col("max_connections")))
+
+
+def long_running_sessions(sessions: DataFrame, min_seconds: int = 1, k: int = 10,
+                          states: tuple[str, ...] | None = None) -> DataFrame:
+    """Non-idle sessions whose query runs longer than ``min_seconds`` at the snapshot, longest first (top k per snapshot)."""
+    run = (F.unix_micros("snapshot_ts") - F.unix_micros("query_start")) / 1e6
+    s = sessions.where(F.col("state") != "idle") if states is None else sessions.where(F.col("state").isin(list(states)))
+    s = s.withColumn("seconds", run).where(F.col("seconds") > min_seconds)
+    w = Window.partitionBy("instance", "snapshot_ts").orderBy(F.desc("seconds"), F.asc("pid"))
+    return s.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+        "instance", "snapshot_ts", "pid", "usename", "application_name", "state", "seconds", F.substring("query", 1, 100).alias("query"))
+
+
+def lock_summary(locks: DataFrame) -> DataFrame:
+    """Locks per snapshot by type, mode, relation and granted flag."""
+    return locks.groupBy("instance", "snapshot_ts", "locktype", "mode", "relation", "granted").agg(F.count("*").alias("locks"))
+
+
+LOCK_IDENTITY = ["locktype", "database", "relation", "page", "tuple", "virtualxid", "transactionid", "classid", "objid", "objsubid"]
+
+
+def blocking_pairs(locks: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each waiting lock with every other process holding or waiting on the same lock object.
+
+    Lock identity is the lock type and nine nullable columns, compared
+    null-safely; the pair is an equi-join on the snapshot and lock type with
+    null-safe equality on the rest.
+    """
+    w = locks.where(~F.col("granted")).alias("w")
+    o = locks.alias("o")
+    cond = [F.col("w.instance") == F.col("o.instance"), F.col("w.snapshot_ts") == F.col("o.snapshot_ts"),
+            F.col("w.locktype") == F.col("o.locktype"), F.col("w.pid") != F.col("o.pid")]
+    cond += [F.col(f"w.{c}").eqNullSafe(F.col(f"o.{c}")) for c in LOCK_IDENTITY[1:]]
+    p = w.join(o, cond).select(
+        F.col("w.instance").alias("instance"), F.col("w.snapshot_ts").alias("snapshot_ts"), F.col("w.locktype").alias("locktype"),
+        F.col("w.pid").alias("waiting_pid"), F.col("o.pid").alias("other_pid"), F.col("o.granted").alias("other_granted"),
+        F.col("w.mode").alias("waiting_mode"), F.col("o.mode").alias("other_mode"))
+    s = sessions.select("instance", "snapshot_ts", "pid", "usename", "query")
+    ws = s.select("instance", "snapshot_ts", F.col("pid").alias("waiting_pid"), F.col("usename").alias("waiting_user"),
+                  F.col("query").alias("waiting_query"))
+    bs = s.select("instance", "snapshot_ts", F.col("pid").alias("other_pid"), F.col("usename").alias("other_user"),
+                  F.col("query").alias("other_query"))
+    return p.join(ws, ["instance", "snapshot_ts", "waiting_pid"]).join(bs, ["instance", "snapshot_ts", "other_pid"])
+
+
+def database_activity(stats: DataFrame) -> DataFrame:
+    """Cache-hit pct, commits, rollbacks, row counters and deadlocks per instance and snapshot."""
+    return stats.select(
+        "instance", "snapshot_ts", pct(F.col("blks_hit"), F.col("blks_hit") + F.col("blks_read")).alias("cache_hit_pct"),
+        "xact_commit", "xact_rollback", "tup_returned", "tup_fetched", "tup_inserted", "tup_updated", "tup_deleted", "deadlocks")
+
+
+def session_report(sessions: DataFrame, limits: DataFrame) -> DataFrame:
+    """Sessions by state and application against the limit, with the longest-running non-idle query of each group."""
+    c = connection_stats(sessions, limits, by=["application_name"])
+    lr = long_running_sessions(sessions, k=1 << 30).groupBy("instance", "snapshot_ts", "application_name").agg(
+        F.max("seconds").alias("longest_seconds"), F.count("*").alias("long_running"))
+    return c.join(lr, ["instance", "snapshot_ts", "application_name"], "left")
+
+
+def lock_blocking(locks: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Lock counts joined to the number of sessions each waiting lock may be blocked by."""
+    pairs = blocking_pairs(locks, sessions).groupBy("instance", "snapshot_ts", "waiting_pid").agg(
+        F.count("*").alias("blockers"), F.collect_set("other_pid").alias("blocker_pids"))
+    return pairs

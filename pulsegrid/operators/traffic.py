@@ -557,6 +557,70 @@ SELECT r.id, r.identifier, r.ts, CASE WHEN r.status = 'NORMAL' THEN n.prior END
 FROM r JOIN n USING (id)
 """
 
+def activity_gaps(requests: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, window: int = WEEK, keep_over: float = 1.5,
+                  flag_over: float = 2.0) -> DataFrame:
+    """Distances between non-empty clock hours of traffic; keeps the first hour and gaps over 1.5 h.
+
+    The ``lag`` runs over the distinct hours (at most one row per hour), not over events.
+    """
+    hours = requests.where(trailing("ts", as_of, window)).select(hour_floor("ts").alias("hour")).distinct()
+    w = Window.partitionBy().orderBy("hour")
+    g = hours.withColumn("gap_hours", (F.unix_micros("hour") - F.unix_micros(F.lag("hour").over(w))) / 3.6e9)
+    g = g.where(F.col("gap_hours").isNull() | (F.col("gap_hours") > keep_over))
+    return g.withColumn("status", F.when(F.col("gap_hours") > flag_over, "GAP_DETECTED").otherwise("OK"))
+
+
+ACTIVITY_GAPS_SQL = """
+WITH h AS (SELECT DISTINCT date_trunc('hour', ts) AS hour FROM api_requests
+           WHERE ts > TIMESTAMPTZ '2024-03-25 00:00:00+00' AND ts <= TIMESTAMPTZ '2024-04-01 00:00:00+00'),
+g AS (SELECT hour, (epoch(hour) - epoch(lag(hour) OVER (ORDER BY hour))) / 3600.0 AS gap_hours FROM h)
+SELECT hour, gap_hours, CASE WHEN gap_hours > 2 THEN 'GAP_DETECTED' ELSE 'OK' END AS status
+FROM g WHERE gap_hours IS NULL OR gap_hours > 1.5
+"""
+
+
+def approx_distinct_sources(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct source IPs (HyperLogLog++) and exact requests per clock hour and endpoint."""
+    r = requests.withColumn("ip", F.trim("ip_address"))
+    return r.where(F.col("ip").isNotNull()).groupBy(hour_floor("ts").alias("hour"), "endpoint").agg(
+        F.approx_count_distinct("ip", rsd).alias("sources"), F.count("*").alias("requests"))
+
+
+def ipv4_number(ip: Column) -> Column:
+    """IPv4 text as a 32-bit number; null for anything else."""
+    parts = F.split(ip, r"\.")
+    n = None
+    for i in range(4):
+        o = parts[i].try_cast("long")
+        n = o if n is None else n * 256 + o
+    return F.when(valid_ip(ip) & ip.rlike(IPV4), n)
+
+
+def geo_policy(requests: DataFrame, ranges: DataFrame, allowed: list[str] | None = None, blocked: list[str] | None = None,
+               prefix_bits: int = 16) -> DataFrame:
+    """Allow or deny each event by the country of its IP.
+
+    ``ranges`` holds ``(first_ip, last_ip, country_code)`` as IPv4 numbers.  Each
+    range is expanded into the address prefixes it covers, so the range join
+    is an equi-join on the prefix plus a range filter.  An unknown country
+    passes; a blocked one fails; with an allow list, any other country fails.
+    """
+    shift = 32 - prefix_bits
+    e = events(requests).withColumn("ipn", ipv4_number(F.col("ip_address"))).withColumn(
+        "prefix", F.shiftright(F.col("ipn"), shift))
+    r = ranges.select("first_ip", "last_ip", "country_code").withColumn(
+        "prefix", F.explode(F.sequence(F.shiftright("first_ip", shift), F.shiftright("last_ip", shift))))
+    j = e.join(r, (e.prefix == r.prefix) & (e.ipn >= r.first_ip) & (e.ipn <= r.last_ip), "left")
+    c = F.col("country_code")
+    decision = F.when(c.isNull(), "allow")
+    if blocked:
+        decision = decision.when(c.isin(list(blocked)), "deny")
+    if allowed:
+        decision = decision.when(~c.isin(list(allowed)), "deny")
+    decision = decision.otherwise("allow")
+    return j.select("id", "ip_address", "ts", "country_code", decision.alias("decision"))
+
+
 SECURITY_EVENT_INGEST_SQL = """
 WITH r AS (SELECT DISTINCT ON (id) *, lower(trim(event_type)) AS et, trim(ip_address) AS ip FROM api_requests)
 SELECT id, et AS event_type, ip AS ip_address, endpoint, user_agent, http_status, coalesce(request_count, 1) AS request_count,
@@ -614,6 +678,10 @@ request_signatures_report = _req(request_signatures)
 incident_breakdown_report = _req(incident_breakdown)
 
 
+activity_gaps_report = _req(activity_gaps)
+approx_distinct_sources_report = _req(approx_distinct_sources)
+
+
 def block_decisions_report(spark: SparkSession, base: str) -> DataFrame:
     r = read_table(spark, base, "api_requests")
     return block_decisions(abuse_patterns(r), r)
