@@ -271,11 +271,11 @@ def run_cadence(runs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, expected: i
 
 RUN_CADENCE_SQL = f"""
 WITH s AS (SELECT job_name, execution_time,
-                  epoch(execution_time) - epoch(lag(execution_time) OVER (PARTITION BY job_name ORDER BY execution_time, run_id)) AS gap
+                  (epoch_us(execution_time) - epoch_us(lag(execution_time) OVER (PARTITION BY job_name ORDER BY execution_time, run_id))) / 1e6 AS gap
            FROM job_runs WHERE {KIND} = 'success')
 SELECT job_name, avg(gap) AS avg_gap, min(gap) AS min_gap, max(gap) AS max_gap,
        trunc(100.0 * (avg(gap) - 900) / 900)::BIGINT AS deviation_pct,
-       epoch(TIMESTAMPTZ '2024-04-01 00:00:00+00') - epoch(max(execution_time)) > 1800 AS silent
+       (epoch_us(TIMESTAMPTZ '2024-04-01 00:00:00+00') - epoch_us(max(execution_time))) / 1e6 > 1800 AS silent
 FROM s GROUP BY 1 HAVING count(*) >= 2
 """
 

@@ -496,7 +496,7 @@ def request_signatures(requests: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
 
 REQUEST_SIGNATURES_SQL = """
 WITH a AS (SELECT trim(ip_address) AS ip_address, count(*) AS requests,
-                  CASE WHEN count(*) > 1 THEN (epoch(max(ts)) - epoch(min(ts))) / (count(*) - 1) END AS mean_gap,
+                  CASE WHEN count(*) > 1 THEN (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 / (count(*) - 1) END AS mean_gap,
                   count(*) FILTER (WHERE http_status BETWEEN 400 AND 599) AS errors, count(DISTINCT endpoint) AS endpoints
            FROM api_requests WHERE trim(ip_address) IS NOT NULL
              AND ts > TIMESTAMPTZ '2024-03-31 23:55:00+00' AND ts <= TIMESTAMPTZ '2024-04-01 00:00:00+00' GROUP BY 1)

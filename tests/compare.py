@@ -26,6 +26,13 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _sig(v: float) -> float:
+    """Round to 10 significant digits (and drop noise below 1e-9) so that summation order does not matter."""
+    if abs(v) < 1e-9:
+        return 0.0
+    return float(f"{v:.10g}")
+
+
 def _norm(v):
     if v is None:
         return None
@@ -34,9 +41,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return _sig(v)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return _sig(float(v))
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
