@@ -13,7 +13,7 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     s = (
         SparkSession.builder.master("local[4]")
         .appName("pulsegrid-tests")
@@ -23,6 +23,10 @@ def spark():
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
+    if not s.conf.get("spark.checkpoint.dir", None):
+        d = str(tmp_path_factory.mktemp("checkpoints"))
+        s.sparkContext.setCheckpointDir(d)
+        s.conf.set("spark.checkpoint.dir", d)
     yield s
 
 
@@ -32,13 +36,7 @@ def small():
     return os.path.join(data_root(), "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def sf001():
-    return os.path.join(data_root(), "sf0.01")
-
-
 @pytest.fixture(scope="session")
 def odd():
     """Folder of the small tables with nulls, repeated rows and repeated keys."""
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    return os.path.join(data_root(), "odd")
