@@ -174,28 +174,31 @@ def tag_ip_status(df: DataFrame, actions: DataFrame, ip: str = "ip_address", ts:
     """Add ``status`` (WHITELISTED, BLOCKED, NORMAL) and ``list_type`` from the lists live at each row's time.
 
     The list state at time t is the replay of all actions with ts <= t; an
-    entry is live if its expiry is null or strictly later than t.
+    entry is live if its expiry is null or strictly later than t.  Each input
+    row travels as a payload through one time-ordered union per (IP, hour)
+    with the hour's seed state and change points, so the input is scanned for
+    the hour keys and once more for the rows, and never joined back.
     """
     pts = list_change_points(actions)
-    ev = df.select(F.col(key).alias("_k"), F.col(ip).alias("_ip"), F.col(ts).alias("_ts"))
-    keys = ev.select("_ip", hour_floor("_ts").alias("_h")).where(F.col("_ts").isNotNull()).distinct()
+    state_t = pts.schema["state"].dataType
+    payload_t = df.select(F.struct(*df.columns).alias("p")).schema["p"].dataType
+    keys = df.select(F.col(ip).alias("_ip"), hour_floor(ts).alias("_h")).where(F.col("_h").isNotNull()).distinct()
     keys = keys.join(pts.select(F.col("ip_address").alias("_ip")).distinct(), "_ip", "left_semi")
     # State at the start of each hour that has events: the last change point strictly before it.
-    seed = keys.select("_ip", F.col("_h").alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast(pts.schema["state"].dataType).alias("_st"), "_h").unionByName(
+    seed = keys.select("_ip", F.col("_h").alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast(state_t).alias("_st"), "_h").unionByName(
         pts.select(F.col("ip_address").alias("_ip"), F.col("point_ts").alias("_t"), F.lit(1).alias("_kind"), F.col("state").alias("_st"),
                    F.lit(None).cast("timestamp").alias("_h")))
     wi = Window.partitionBy("_ip").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     seed = seed.withColumn("_carry", F.last("_st", ignorenulls=True).over(wi)).where(F.col("_kind") == 0).select(
         "_ip", "_h", F.col("_carry").alias("_st"))
-    # Within the hour: the seed, the change points of that hour and the events, in time order.
+    none = F.lit(None).cast(payload_t)
     in_hour_pts = pts.select(F.col("ip_address").alias("_ip"), hour_floor("point_ts").alias("_h"), F.col("point_ts").alias("_t"),
-                             F.lit(1).alias("_kind"), F.col("state").alias("_st"), F.lit(None).cast("string").alias("_k"))
-    in_hour_pts = in_hour_pts.join(keys, ["_ip", "_h"], "left_semi")
+                             F.lit(1).alias("_kind"), F.col("state").alias("_st"), none.alias("_p")).join(keys, ["_ip", "_h"], "left_semi")
     rows = (
-        seed.select("_ip", "_h", F.col("_h").alias("_t"), F.lit(0).alias("_kind"), "_st", F.lit(None).cast("string").alias("_k"))
+        seed.select("_ip", "_h", F.col("_h").alias("_t"), F.lit(0).alias("_kind"), "_st", none.alias("_p"))
         .unionByName(in_hour_pts)
-        .unionByName(ev.select("_ip", hour_floor("_ts").alias("_h"), F.col("_ts").alias("_t"), F.lit(2).alias("_kind"),
-                               F.lit(None).cast(pts.schema["state"].dataType).alias("_st"), F.col("_k").cast("string")))
+        .unionByName(df.select(F.col(ip).alias("_ip"), hour_floor(ts).alias("_h"), F.col(ts).alias("_t"), F.lit(2).alias("_kind"),
+                               F.lit(None).cast(state_t).alias("_st"), F.struct(*df.columns).alias("_p")))
     )
     wh = Window.partitionBy("_ip", "_h").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     tagged = rows.withColumn("_cur", F.last("_st", ignorenulls=True).over(wh)).where(F.col("_kind") == 2)
@@ -203,9 +206,7 @@ def tag_ip_status(df: DataFrame, actions: DataFrame, ip: str = "ip_address", ts:
     live = F.coalesce(F.col("_cur.has"), F.lit(False)) & (e["expires_at"].isNull() | (e["expires_at"] > F.col("_t")))
     lt = F.when(live, e["list_type"])
     status = F.when(lt == "whitelist", "WHITELISTED").when(lt.isin("blacklist", "temp_block"), "BLOCKED").otherwise("NORMAL")
-    t = tagged.select(F.col("_k").alias("_key"), status.alias("status"), lt.alias("list_type"))
-    return df.join(t, df[key].cast("string") == t["_key"], "left").drop("_key").withColumn(
-        "status", F.coalesce("status", F.lit("NORMAL")))
+    return tagged.select(*[F.col("_p")[c].alias(c) for c in df.columns], status.alias("status"), lt.alias("list_type"))
 
 
 def ip_status(requests: DataFrame, actions: DataFrame) -> DataFrame:
@@ -223,15 +224,16 @@ def trailing_prior_count(df: DataFrame, key: str, ts: str, tiebreak: str, counte
     """Add ``prior``: rows of the same key strictly earlier in (ts, tiebreak) order with ts in (ts - W, ts].
 
     Only rows where ``counted`` is true are counted.  Rows are bucketed by W;
-    each bucket's rows are copied into the next bucket as context, so the range
-    window runs per (key, bucket) and covers exactly the trailing W.
+    each row is emitted for its own bucket and, as context, for the next one
+    (one ``explode``, no second pass over the input), so the range window runs
+    per (key, bucket) and covers exactly the trailing W.
     """
     w_us = window * 1_000_000
-    d = df.withColumn("_us", F.unix_micros(ts)).withColumn("_b", F.floor(F.col("_us") / F.lit(w_us)).cast("long")).withColumn(
-        "_c", F.coalesce(counted, F.lit(False)).cast("int"))
-    own = d.withColumn("_ctx", F.lit(False))
-    ctx = d.select(*[c for c in d.columns if c != "_b"], (F.col("_b") + 1).alias("_b")).withColumn("_ctx", F.lit(True))
-    u = own.unionByName(ctx)
+    d = df.withColumn("_us", F.unix_micros(ts)).withColumn("_c", F.coalesce(counted, F.lit(False)).cast("int"))
+    b = F.floor(F.col("_us") / F.lit(w_us)).cast("long")
+    u = d.withColumn("_x", F.explode(F.array(
+        F.struct(b.alias("b"), F.lit(False).alias("ctx")), F.struct((b + 1).alias("b"), F.lit(True).alias("ctx")))))
+    u = u.withColumn("_b", F.col("_x.b")).withColumn("_ctx", F.col("_x.ctx")).drop("_x")
     wr = Window.partitionBy(key, "_b").orderBy("_us").rangeBetween(-(w_us - 1), 0)
     u = u.withColumn("_range", F.sum("_c").over(wr))
     o = u.where(~F.col("_ctx"))
