@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.batches import dedup_sorted
+from pulsegrid.functions.ordered import previous_value, running_count
 from pulsegrid.functions.expr import DEFAULT_AS_OF, alert_level, blank, norm, trailing, ts_lit, whole_seconds
 from pulsegrid.sources.tables import read_table
 
@@ -59,7 +60,8 @@ def deduplicate_alerts(valid: DataFrame, window: int = HOUR) -> DataFrame:
 
     The decision is sequential per key, but a candidate that follows the
     previous candidate of its key by at least the window can never be dropped,
-    so each key is cut into independent sessions at such gaps.  Sessions with
+    so each key is cut into independent sessions at such gaps (found per key
+    and day, with the previous day's last candidate carried in).  Sessions with
     one candidate are kept without leaving the JVM; the others are hashed by
     session, sorted within partitions and scanned once per partition by
     ``mapInPandas``, so a hot key is split into many sessions across tasks.
@@ -67,11 +69,12 @@ def deduplicate_alerts(valid: DataFrame, window: int = HOUR) -> DataFrame:
     window_us = window * 1_000_000
     v = valid.select(*DEDUP_KEY, "id", F.unix_micros("created_at").alias("created_us"),
                      F.unix_micros("resolved_at").cast("double").alias("resolved_us"))
-    w = Window.partitionBy(*DEDUP_KEY).orderBy("created_us", "id")
-    gap = F.col("created_us") - F.lag("created_us").over(w)
-    v = v.withColumn("new_session", F.when(gap.isNull() | (gap >= window_us), 1).otherwise(0))
-    v = v.withColumn("session", F.sum("new_session").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    v = v.withColumn("size", F.count("*").over(Window.partitionBy(*DEDUP_KEY, "session")))
+    day = (F.col("created_us") / F.lit(86_400_000_000)).cast("long")
+    v = previous_value(v, DEDUP_KEY, ["created_us", "id"], "created_us", day, "prev_us")
+    gap = F.col("created_us") - F.col("prev_us")
+    v = running_count(v, DEDUP_KEY, ["created_us", "id"], gap.isNull() | (gap >= window_us), day, "session")
+    sizes = v.groupBy(*DEDUP_KEY, "session").agg(F.count("*").alias("size"))
+    v = v.join(sizes, [*DEDUP_KEY, "session"])
     single = v.where(F.col("size") == 1).select("id")
     group_cols = [*DEDUP_KEY, "session"]
     multi = (

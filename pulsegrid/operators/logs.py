@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.expr import DEFAULT_AS_OF, ipct, trailing, ts_lit, whole_seconds
+from pulsegrid.functions.ordered import running_count
 from pulsegrid.sources.logs import log_records
 from pulsegrid.sources.tables import read_table
 
@@ -300,18 +301,20 @@ NOTES_AFTER = r"\|\s*(\d+)\s*\|\s*current notes - after"
 COMMENTS_BEFORE = r"\|\s*(\d+)\s*\|\s*current comments - before"
 COMMENTS_AFTER = r"\|\s*(\d+)\s*\|\s*current comments - after"
 CYCLE_END = rf"{CYCLE_OK}|{CYCLE_FAIL}"
+# Lines per block when numbering cycle segments.
+LINE_BLOCK = 100_000
 
 
 def cycles(logs: DataFrame, prefix: str = "daemon/") -> DataFrame:
     """Daemon lines tagged with their cycle segment: the number of earlier cycle-end lines in the file.
 
     The segment of a cycle ends with its own end marker, so the running count is
-    taken over strictly earlier lines.
+    taken over strictly earlier lines.  It is counted per block of line numbers
+    with a carried offset, so a long file is spread over several tasks.
     """
-    d = logs.where(under(prefix))
-    end = F.col("line").rlike(CYCLE_END).cast("int")
-    w = Window.partitionBy("file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    return d.withColumn("is_end", end == 1).withColumn("segment", F.coalesce(F.sum(end).over(w), F.lit(0)))
+    d = logs.where(under(prefix)).withColumn("is_end", F.col("line").rlike(CYCLE_END))
+    block = (F.col("line_no") / F.lit(LINE_BLOCK)).cast("long")
+    return running_count(d, ["file"], ["line_no"], F.col("is_end"), block, "segment", inclusive=False)
 
 
 def cycle_volumes(logs: DataFrame, prefix: str = "daemon/") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.expr import DEFAULT_AS_OF, MICROS
+from pulsegrid.functions.ordered import running_count
 from pulsegrid.sources.tables import read_table
 
 # Fixed thresholds on latest values: (component, metric, comparison, threshold, level).
@@ -101,15 +102,15 @@ def condition_episodes(samples: DataFrame, condition: Column, hold_seconds: int,
     (same id) collapse to one.
     """
     s = samples.dropDuplicates(["id"]).select(*keys, "ts", "id", F.coalesce(condition, F.lit(False)).alias("on"))
-    w = Window.partitionBy(*keys).orderBy("ts", "id").rowsBetween(Window.unboundedPreceding, 0)
-    s = s.withColumn("offs", F.sum(F.when(~F.col("on"), 1).otherwise(0)).over(w))
+    # Running count of off samples, per (series, day) with a carried offset.
+    s = running_count(s, list(keys), ["ts", "id"], ~F.col("on"), F.to_date("ts"), "offs")
     # Each run's rows share 'offs'; the off sample closing it carries offs + 1.
     s = s.withColumn("run", F.when(F.col("on"), F.col("offs")).otherwise(F.col("offs") - 1))
-    wr = Window.partitionBy(*keys, "run")
-    s = s.withColumn("start", F.min(F.when(F.col("on"), F.col("ts"))).over(wr))
+    starts = s.where("on").groupBy(*keys, "run").agg(F.min("ts").alias("start"))
+    s = s.join(starts, [*keys, "run"], "left")
     held = F.col("on") & (F.unix_micros("ts") - F.unix_micros("start") >= F.lit(hold_seconds * MICROS))
     a = s.groupBy(*keys, "run").agg(
-        F.min(F.when(F.col("on"), F.col("ts"))).alias("pending_since"),
+        F.min("start").alias("pending_since"),
         F.min(F.when(held, F.col("ts"))).alias("fired_at"),
         F.min(F.when(~F.col("on"), F.col("ts"))).alias("ended_at"),
         F.count_if("on").alias("samples"),

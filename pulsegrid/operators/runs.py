@@ -22,6 +22,7 @@ from pulsegrid.functions.expr import (
     ts_lit,
     whole_seconds,
 )
+from pulsegrid.functions.ordered import next_after, previous_value
 from pulsegrid.sources.tables import read_table
 
 HOUR = 3600
@@ -254,12 +255,13 @@ WHERE NOT EXISTS (SELECT 1 FROM job_runs r WHERE r.job_name = 'etl_incremental'
 def run_cadence(runs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, expected: int = 900) -> DataFrame:
     """Gaps between consecutive successes per job, deviation from the expected gap, silence flag.
 
-    The mean gap telescopes to ``(last - first) / (n - 1)``; only min and max need
-    the consecutive pairs.
+    Consecutive pairs are found per (job, day), with the last success of the
+    previous day carried in from a per-day summary, so a dominant job is spread
+    over as many tasks as it has days.
     """
     s = classify(runs).where(F.col("kind") == "success").select("job_name", "execution_time", "run_id")
-    w = Window.partitionBy("job_name").orderBy("execution_time", "run_id")
-    g = s.withColumn("gap", (F.unix_micros("execution_time") - F.unix_micros(F.lag("execution_time").over(w))) / 1e6)
+    g = previous_value(s, ["job_name"], ["execution_time", "run_id"], "execution_time", F.to_date("execution_time"), "prev")
+    g = g.withColumn("gap", (F.unix_micros("execution_time") - F.unix_micros("prev")) / 1e6)
     agg = g.groupBy("job_name").agg(
         F.count("*").alias("n"), F.avg("gap").alias("avg_gap"), F.min("gap").alias("min_gap"),
         F.max("gap").alias("max_gap"), F.max("execution_time").alias("last"),
@@ -352,14 +354,13 @@ FROM job_runs WHERE {KIND} IN ('success', 'failure') AND {W7} GROUP BY 1
 def recovery_times(runs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, window: int = MONTH) -> DataFrame:
     """Each failure in the window with the same job's next success (strictly later) and the seconds between.
 
-    A forward as-of match: the minimum over a range frame that starts one
-    microsecond after the row, so successes at the same instant do not count.
+    A forward as-of match per (job, day): the minimum over a range frame that
+    starts one microsecond after the row (successes at the same instant do not
+    count), else the first success of a later day from a per-day summary.
     """
     r = classify(runs).where(F.col("kind").isin("success", "failure"))
-    us = F.unix_micros("execution_time")
-    w = Window.partitionBy("job_name").orderBy(us).rangeBetween(1, Window.unboundedFollowing)
-    nxt = F.min(F.when(F.col("kind") == "success", F.struct("execution_time", "run_id"))).over(w)
-    r = r.withColumn("nxt", nxt)
+    r = next_after(r, ["job_name"], "execution_time", F.col("kind") == "success", F.struct("execution_time", "run_id"),
+                   F.to_date("execution_time"), "nxt")
     f = r.where((F.col("kind") == "failure") & trailing("execution_time", as_of, window))
     rec = F.col("nxt.execution_time")
     return f.select(
