@@ -18,6 +18,7 @@ from pulsegrid.functions.batches import dedup_sorted
 from pulsegrid.functions.ordered import previous_value, running_count
 from pulsegrid.functions.expr import DEFAULT_AS_OF, alert_level, blank, norm, trailing, ts_lit, whole_seconds
 from pulsegrid.sources.tables import read_table
+from pulsegrid.functions.sqlref import normalise_module
 
 MINUTE = 60
 HOUR = 3600
@@ -402,3 +403,6 @@ def escalate_alerts_report(spark: SparkSession, base: str) -> DataFrame:
 def notification_outbox_report(spark: SparkSession, base: str) -> DataFrame:
     alerts = read_table(spark, base, "alerts")
     return notification_outbox(route_alerts(alerts), alerts)
+
+
+normalise_module(globals())

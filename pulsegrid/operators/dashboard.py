@@ -18,6 +18,7 @@ from pulsegrid.functions.expr import DEFAULT_AS_OF, trailing
 from pulsegrid.operators.health import COMPONENTS, component_health
 from pulsegrid.operators.metrics import metrics_summary
 from pulsegrid.sources.tables import read_table
+from pulsegrid.functions.sqlref import normalise_module
 
 DAY = 86400
 
@@ -81,3 +82,6 @@ a AS (SELECT component, list({'id': id, 'alert_level': alert_level, 'alert_type'
 SELECT c.component, h.health, coalesce(m.metrics, []) AS metrics, coalesce(a.alerts, []) AS alerts
 FROM c JOIN h USING (component) LEFT JOIN m USING (component) LEFT JOIN a USING (component)
 """
+
+
+normalise_module(globals())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.expr import pct
 from pulsegrid.sources.tables import read_table
+from pulsegrid.functions.sqlref import normalise_module
 
 TABLE_KEY = ["instance", "snapshot_ts", "schemaname", "tablename"]
 STATEMENT_KEY = ["instance", "snapshot_ts", "query"]
@@ -391,3 +392,6 @@ def lock_blocking(locks: DataFrame, sessions: DataFrame) -> DataFrame:
     pairs = blocking_pairs(locks, sessions).groupBy("instance", "snapshot_ts", "waiting_pid").agg(
         F.count("*").alias("blockers"), F.collect_set("other_pid").alias("blocker_pids"))
     return pairs
+
+
+normalise_module(globals())

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.expr import DEFAULT_AS_OF, hour_ceil, ts_lit
 from pulsegrid.sources.tables import read_table
+from pulsegrid.functions.sqlref import normalise_module
 
 COMPONENTS = ["ingestion", "analytics", "wms", "api", "data", "infrastructure"]
 HOUR = 3600
@@ -243,3 +244,6 @@ def hourly_health(samples: DataFrame, start: dt.datetime = dt.datetime(2024, 3,
     """Status of each component at every clock hour from ``start`` to ``end``."""
     t = health_timeline(samples, start, end, step_hours=1)
     return t.select("component", F.col("as_of").alias("as_of_hour"), "status")
+
+
+normalise_module(globals())

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pulsegrid.functions.expr import DEFAULT_AS_OF, blank, norm, trailing, ts_lit
 from pulsegrid.functions.labels import parse_labels
 from pulsegrid.sources.tables import read_table
+from pulsegrid.functions.sqlref import normalise_module
 
 COMPONENTS = ["ingestion", "analytics", "wms", "api", "data", "infrastructure"]
 DAY = 86400
@@ -176,3 +177,6 @@ def retention_purge_report(spark: SparkSession, base: str) -> DataFrame:
 
 def metric_export_report(spark: SparkSession, base: str) -> DataFrame:
     return export_metrics(read_table(spark, base, "metric_samples"))
+
+
+normalise_module(globals())

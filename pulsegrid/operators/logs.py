@@ -18,6 +18,7 @@ from pulsegrid.functions.expr import DEFAULT_AS_OF, ipct, trailing, ts_lit, whol
 from pulsegrid.functions.ordered import running_count
 from pulsegrid.sources.logs import log_records
 from pulsegrid.sources.tables import read_table
+from pulsegrid.functions.sqlref import normalise_module
 
 HOUR = 3600
 DAY = 86400
@@ -801,3 +802,6 @@ check_report_summary_report = _logs(check_report_summary)
 download_success_report = _logs(download_success)
 absence_alerts_report = _logs(absence_alerts)
 optimization_stats_report = _logs(optimization_stats)
+
+
+normalise_module(globals())

@@ -24,6 +24,7 @@ from pulsegrid.functions.expr import (
 )
 from pulsegrid.functions.labels import label, parse_labels
 from pulsegrid.sources.tables import read_table
+from pulsegrid.functions.sqlref import normalise_module
 
 DAY = 86400
 HOUR = 3600
@@ -895,3 +896,6 @@ def month_over_month_report(spark: SparkSession, base: str) -> DataFrame:
 def baseline_deviation_report(spark: SparkSession, base: str) -> DataFrame:
     samples = read_table(spark, base, "metric_samples")
     return baseline_deviation(samples, trailing_baselines(samples))
+
+
+normalise_module(globals())

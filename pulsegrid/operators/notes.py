@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pulsegrid.functions.expr import DEFAULT_AS_OF, pct, trailing, ts_lit, whole_seconds
 from pulsegrid.functions.geometry import in_box, polygon_strictly_contains
 from pulsegrid.sources.tables import read_table
+from pulsegrid.functions.sqlref import normalise_module
 
 HOUR = 3600
 DAY = 86400
@@ -543,3 +544,6 @@ def validation_suite_report(spark: SparkSession, base: str) -> DataFrame:
 
 def table_freshness_report(spark: SparkSession, base: str) -> DataFrame:
     return table_freshness(monitored_times(spark, base))
+
+
+normalise_module(globals())

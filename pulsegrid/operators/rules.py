@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pulsegrid.functions.expr import DEFAULT_AS_OF, MICROS
 from pulsegrid.functions.ordered import running_count
 from pulsegrid.sources.tables import read_table
+from pulsegrid.functions.sqlref import normalise_module
 
 # Fixed thresholds on latest values: (component, metric, comparison, threshold, level).
 THRESHOLD_RULES = [
@@ -145,3 +146,6 @@ def threshold_alerts_report(spark: SparkSession, base: str) -> DataFrame:
 
 def sustained_alerts_report(spark: SparkSession, base: str) -> DataFrame:
     return sustained_alerts(read_table(spark, base, "metric_samples"))
+
+
+normalise_module(globals())

@@ -24,6 +24,7 @@ from pulsegrid.functions.expr import (
 )
 from pulsegrid.functions.ordered import next_after, previous_value
 from pulsegrid.sources.tables import read_table
+from pulsegrid.functions.sqlref import normalise_module
 
 HOUR = 3600
 DAY = 86400
@@ -462,3 +463,6 @@ failure_rate_by_hour_report = _job(failure_rate_by_hour)
 recovery_times_report = _job(recovery_times)
 run_activity_summary_report = _job(run_activity_summary)
 run_throughput_span_report = _job(run_throughput_span)
+
+
+normalise_module(globals())

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.expr import DEFAULT_AS_OF, blank, bucket_floor, hour_floor, ipct, norm, trailing, ts_lit
 from pulsegrid.sources.tables import read_table
+from pulsegrid.functions.sqlref import normalise_module
 
 MINUTE = 60
 HOUR = 3600
@@ -690,3 +691,6 @@ def block_decisions_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 RATE_LIMIT_DECISIONS_SQL = RATE_LIMIT_DECISIONS_SQL.replace("{ingest}", SECURITY_EVENT_INGEST_SQL).replace("{status}", IP_STATUS_SQL)
+
+
+normalise_module(globals())

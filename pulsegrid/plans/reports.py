@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsegrid.sources.tables import read_table
+from pulsegrid.functions.sqlref import normalise_module
 
 SAVED_REPORTS = {
     # Alerts raised per component and level in the range, with their first and last time.
@@ -50,3 +51,6 @@ SELECT component, lower(trim(alert_level)) AS alert_level, count(*) AS alerts, m
 FROM alerts WHERE created_at > TIMESTAMPTZ '2024-03-01 00:00:00+00' AND created_at <= TIMESTAMPTZ '2024-04-01 00:00:00+00'
 GROUP BY 1, 2
 """
+
+
+normalise_module(globals())

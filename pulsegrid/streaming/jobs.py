@@ -25,6 +25,7 @@ from pulsegrid.operators.traffic import FLOOD_TYPES, events, ingest_security_eve
 from pulsegrid.sources.logs import parse_lines
 from pulsegrid.sources.tables import read_table
 from pulsegrid.streaming.runner import changelog, latest, run_dir, run_to_end, stream_table
+from pulsegrid.functions.sqlref import normalise_module
 
 WATERMARK = "6 hours"
 
@@ -280,3 +281,6 @@ WHERE level IN ('ERROR', 'WARNING', 'FATAL') OR regexp_matches(lower(message), '
 
 
 STREAM_LOG_FOLLOW_SQL, STREAM_COMPONENT_HEALTH_SQL, STREAM_RATE_LIMITS_SQL = _stream_sql()
+
+
+normalise_module(globals())
