@@ -322,7 +322,7 @@ WITH a AS (SELECT id, component, alert_type, {LEVEL_SQL} AS lv FROM (SELECT DIST
 r(tier, ord, c, l, t, recipient) AS (VALUES (3, 0, 'wms', 'critical', '*', 'maps-oncall'), (2, 1, 'api', '*', 'rate_limit', 'security-team'),
    (3, 2, 'ingestion', 'critical', '*', 'ingest-oncall'), (5, 3, '*', '*', 'disk_usage', 'infra-team'),
    (1, 4, 'analytics', 'warning', 'etl_failure', 'data-team')),
-m AS (SELECT a.id, arg_min(r.recipient, (r.tier, r.ord)) AS rr FROM a JOIN r
+m AS (SELECT a.id, arg_min_null(r.recipient, (r.tier, r.ord)) AS rr FROM a JOIN r
         ON (r.c = '*' OR r.c = a.component) AND (r.l = '*' OR r.l = a.lv) AND (r.t = '*' OR r.t = a.alert_type) GROUP BY a.id)
 SELECT a.id, a.lv AS alert_level,
        coalesce(m.rr, CASE a.lv WHEN 'critical' THEN 'oncall-primary' WHEN 'warning' THEN 'ops-team' END) AS recipient

@@ -66,7 +66,7 @@ s AS (SELECT component, metric_name, avg(metric_value::DOUBLE) AS avg_value, min
              max(metric_value) AS max_value, count(*) AS samples, max(ts) AS last_ts FROM w GROUP BY 1, 2),
 m AS (SELECT component, list({'metric_name': metric_name, 'avg_value': avg_value, 'min_value': min_value, 'max_value': max_value,
                               'samples': samples, 'last_ts': last_ts} ORDER BY metric_name) AS metrics FROM s GROUP BY 1),
-l AS (SELECT component, metric_name, arg_max(metric_value, (ts, id)) AS v FROM w GROUP BY 1, 2),
+l AS (SELECT component, metric_name, arg_max_null(metric_value, (ts, id)) AS v FROM w GROUP BY 1, 2),
 f AS (SELECT component, bool_or((contains(lower(metric_name), 'error') OR contains(lower(metric_name), 'failure')) AND v > 0) AS degraded,
              bool_or(contains(lower(metric_name), 'availability') AND v < 1) AS down FROM l GROUP BY 1),
 t AS (SELECT component, max(ts) AS last_sample FROM w GROUP BY 1),

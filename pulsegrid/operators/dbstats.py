@@ -72,7 +72,7 @@ def storage_rollup(table_stats: DataFrame) -> DataFrame:
 
 STORAGE_ROLLUP_SQL = LATEST_TABLES + """
 SELECT instance, schemaname, sum(total_bytes)::BIGINT AS total_bytes, count(*) AS tables,
-       arg_min(tablename, (-total_bytes, tablename)) AS largest_table
+       arg_min_null(tablename, (-total_bytes, tablename)) AS largest_table
 FROM l GROUP BY 1, 2
 """
 

@@ -93,7 +93,7 @@ COMPONENT_HEALTH_SQL = """
 WITH s AS (SELECT * FROM metric_samples WHERE metric_value IS NOT NULL
              AND component IN ('ingestion', 'analytics', 'wms', 'api', 'data', 'infrastructure')
              AND ts > TIMESTAMPTZ '2024-03-31 00:00:00+00' AND ts <= TIMESTAMPTZ '2024-04-01 00:00:00+00'),
-l AS (SELECT component, metric_name, arg_max(metric_value, (ts, id)) AS v FROM s GROUP BY 1, 2),
+l AS (SELECT component, metric_name, arg_max_null(metric_value, (ts, id)) AS v FROM s GROUP BY 1, 2),
 f AS (SELECT component, bool_or((contains(lower(metric_name), 'error') OR contains(lower(metric_name), 'failure')) AND v > 0) AS degraded,
              bool_or(contains(lower(metric_name), 'availability') AND v < 1) AS down FROM l GROUP BY 1),
 t AS (SELECT component, max(ts) AS last_sample FROM s GROUP BY 1),
@@ -213,7 +213,7 @@ def _timeline_sql(start: str, end: str, step: str) -> str:
 e AS (SELECT unnest(generate_series(TIMESTAMPTZ '{start}', TIMESTAMPTZ '{end}', INTERVAL {step})) AS as_of),
 s AS (SELECT * FROM metric_samples WHERE metric_value IS NOT NULL
         AND component IN ('ingestion', 'analytics', 'wms', 'api', 'data', 'infrastructure')),
-l AS (SELECT e.as_of, s.component, s.metric_name, arg_max(s.metric_value, (s.ts, s.id)) AS v, max(s.ts) AS mts
+l AS (SELECT e.as_of, s.component, s.metric_name, arg_max_null(s.metric_value, (s.ts, s.id)) AS v, max(s.ts) AS mts
       FROM e JOIN s ON s.ts > e.as_of - INTERVAL 24 HOUR AND s.ts <= e.as_of GROUP BY 1, 2, 3),
 f AS (SELECT as_of, component,
              bool_or((contains(lower(metric_name), 'error') OR contains(lower(metric_name), 'failure')) AND v > 0) AS degraded,
@@ -228,7 +228,7 @@ h AS (SELECT c.component, e.as_of,
 
 
 HEALTH_HISTORY_MERGE_SQL = "WITH " + _timeline_sql("2024-03-02 00:00:00+00", "2024-04-01 00:00:00+00", "1 DAY") + """
-, m AS (SELECT component, arg_max(status, as_of) AS status, max(as_of) AS last_check,
+, m AS (SELECT component, arg_max_null(status, as_of) AS status, max(as_of) AS last_check,
                max(as_of) FILTER (WHERE status = 'healthy') AS last_success FROM h GROUP BY 1)
 SELECT m.component, m.status, m.last_check, m.last_success,
        (SELECT count(*) FROM h WHERE h.component = m.component AND (m.last_success IS NULL OR h.as_of > m.last_success))::INTEGER AS error_count

@@ -284,7 +284,7 @@ DAEMON_CYCLE_STATS_SQL = PARSED_SQL + f"""
                THEN regexp_extract(line, 'Cycle (\\d+) completed successfully in (\\d+) seconds', 2)::BIGINT END AS duration
    FROM parsed WHERE starts_with(file, 'daemon/') AND {IN_24H}
      AND (regexp_matches(line, 'Cycle (\\d+) completed successfully in (\\d+) seconds') OR regexp_matches(line, 'Cycle (\\d+) (?:failed|error)')))
-SELECT file, arg_max(cycle, (ts, line_no)) AS last_cycle, arg_max(duration, (ts, line_no)) AS last_duration,
+SELECT file, arg_max_null(cycle, (ts, line_no)) AS last_cycle, arg_max_null(duration, (ts, line_no)) AS last_duration,
        avg(duration::DOUBLE) AS avg_duration, min(duration) AS min_duration, max(duration) AS max_duration,
        count(*) FILTER (WHERE ok) AS successes, count(*) FILTER (WHERE NOT ok) AS failures,
        (100 * successes) // nullif(successes + failures, 0) AS success_pct
@@ -470,8 +470,8 @@ LOG_VALIDATIONS_SQL = PARSED_SQL + f"""
           try_cast(nullif(regexp_extract(line, '(\\d+) issues', 1), '') AS BIGINT) AS issues,
           try_cast(nullif(regexp_extract(line, '(\\d+(?:\\.\\d+)?) seconds', 1), '') AS DOUBLE) AS seconds
    FROM parsed WHERE {IN_24H} AND regexp_matches(line, 'MON-00[12]'))
-SELECT validation_id, arg_max(status, (ts, file, line_no)) AS status, arg_max(issues, (ts, file, line_no)) AS issues,
-       arg_max(seconds, (ts, file, line_no)) AS seconds, count(*) AS lines,
+SELECT validation_id, arg_max_null(status, (ts, file, line_no)) AS status, arg_max_null(issues, (ts, file, line_no)) AS issues,
+       arg_max_null(seconds, (ts, file, line_no)) AS seconds, count(*) AS lines,
        (100 * count(*) FILTER (WHERE status = 'PASS')) // count(*) AS pass_pct
 FROM v GROUP BY 1
 """
@@ -500,7 +500,7 @@ def load_mode(logs: DataFrame, prefix: str = "etl/", max_facts: int = 100000, ma
 
 LOAD_MODE_SQL = PARSED_SQL + """
 , a AS (SELECT file,
-          arg_max(regexp_matches(line, 'initial load|Initial load|Initial Load|INITIAL LOAD'), line_no)
+          arg_max_null(regexp_matches(line, 'initial load|Initial load|Initial Load|INITIAL LOAD'), line_no)
             FILTER (WHERE regexp_matches(line, 'initial load|Initial load|Initial Load|INITIAL LOAD|incremental|Incremental|INCREMENTAL')) AS kw,
           sum(CASE WHEN ts IS NOT NULL THEN coalesce(try_cast(nullif(regexp_extract(line, 'Processed (\\d+) facts', 1), '') AS BIGINT),
                    try_cast(nullif(regexp_extract(line, '(\\d+) facts processed', 1), '') AS BIGINT)) END) AS facts,
@@ -548,7 +548,7 @@ JOB_LOG_SUMMARY_SQL = PARSED_SQL + """
    FROM parsed WHERE starts_with(file, 'datamart/') OR starts_with(file, 'export/'))
 SELECT file, count(*) FILTER (WHERE st) AS starts, count(*) FILTER (WHERE ok) AS successes,
        (100 * successes) // nullif(starts, 0) AS success_pct,
-       arg_max(ts, (ts, line_no)) FILTER (WHERE ok) AS last_success, arg_max(d, (ts, line_no)) FILTER (WHERE ok) AS last_duration,
+       arg_max_null(ts, (ts, line_no)) FILTER (WHERE ok) AS last_success, arg_max_null(d, (ts, line_no)) FILTER (WHERE ok) AS last_duration,
        avg(d::DOUBLE) AS avg_duration, min(d) AS min_duration, max(d) AS max_duration, sum(d)::BIGINT AS total_duration
 FROM t GROUP BY file
 """

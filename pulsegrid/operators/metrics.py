@@ -97,8 +97,8 @@ def latest_metric(samples: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, window
 
 
 LATEST_METRIC_SQL = """
-SELECT component, metric_name, arg_max(metric_value, (ts, id)) AS metric_value,
-       arg_max(labels, (ts, id)) AS labels, max(ts) AS ts
+SELECT component, metric_name, arg_max_null(metric_value, (ts, id)) AS metric_value,
+       arg_max_null(labels, (ts, id)) AS labels, max(ts) AS ts
 FROM metric_samples
 WHERE metric_value IS NOT NULL
   AND ts > TIMESTAMPTZ '2024-03-31 23:00:00+00' AND ts <= TIMESTAMPTZ '2024-04-01 00:00:00+00'
@@ -733,7 +733,7 @@ WITH s AS (SELECT DISTINCT ON (id) id, ts, metric_value::DOUBLE AS v, date_trunc
 p AS (SELECT *, lag(v) OVER (PARTITION BY hour ORDER BY ts, id) AS prev FROM s)
 SELECT hour, sum(CASE WHEN prev IS NULL THEN NULL WHEN v >= prev THEN v - prev ELSE v END) AS increase,
        sum(CASE WHEN prev IS NULL THEN NULL WHEN v >= prev THEN v - prev ELSE v END) / 3600.0 AS rate,
-       arg_max(v, (ts, id)) - arg_min(v, (ts, id)) AS delta
+       arg_max_null(v, (ts, id)) - arg_min_null(v, (ts, id)) AS delta
 FROM p GROUP BY hour HAVING count(*) >= 2
 """
 

@@ -73,7 +73,7 @@ def threshold_alerts(samples: DataFrame, rules=THRESHOLD_RULES) -> DataFrame:
 
 
 THRESHOLD_ALERTS_SQL = """
-WITH l AS (SELECT component, metric_name, arg_max(metric_value, (ts, id)) AS metric_value, max(ts) AS ts
+WITH l AS (SELECT component, metric_name, arg_max_null(metric_value, (ts, id)) AS metric_value, max(ts) AS ts
            FROM metric_samples WHERE metric_value IS NOT NULL GROUP BY 1, 2),
 r(component, metric_name, op, threshold, alert_level, rank) AS (VALUES
   ('infrastructure', 'cpu_usage_percent', '>', 80, 'warning', 2), ('infrastructure', 'cpu_usage_percent', '>', 95, 'critical', 3),
@@ -85,7 +85,7 @@ r(component, metric_name, op, threshold, alert_level, rank) AS (VALUES
   ('ingestion', 'daemon_status', '=', 0, 'critical', 3), ('ingestion', 'last_update_age_seconds', '>', 3600, 'warning', 2),
   ('data', 'backup_age_seconds', '>', 86400, 'warning', 2), ('data', 'integrity_failures_count', '>', 0, 'warning', 2))
 SELECT l.component, l.metric_name, any_value(l.metric_value) AS metric_value, any_value(l.ts) AS ts,
-       arg_max(r.alert_level, r.rank) AS alert_level
+       arg_max_null(r.alert_level, r.rank) AS alert_level
 FROM l JOIN r USING (component, metric_name)
 WHERE (r.op = '>' AND l.metric_value > r.threshold) OR (r.op = '<' AND l.metric_value < r.threshold)
    OR (r.op = '=' AND l.metric_value = r.threshold)

@@ -90,7 +90,7 @@ def last_success(runs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, stale: int
 
 
 LAST_SUCCESS_SQL = f"""
-SELECT job_name, max(execution_time) AS last_success, arg_max(duration_seconds, (execution_time, run_id)) AS duration_seconds,
+SELECT job_name, max(execution_time) AS last_success, arg_max_null(duration_seconds, (execution_time, run_id)) AS duration_seconds,
        floor(epoch(TIMESTAMPTZ '2024-04-01 00:00:00+00') - epoch(max(execution_time)))::BIGINT AS age_seconds,
        CASE WHEN age_seconds > 7200 THEN 'CRITICAL' WHEN age_seconds > 3600 THEN 'STALE' ELSE 'OK' END AS status
 FROM job_runs WHERE {KIND} = 'success' GROUP BY 1

@@ -135,7 +135,7 @@ def apply_ip_actions(actions: DataFrame, as_of: dt.datetime | None = None) -> Da
 IP_LISTS_SQL = """
 WITH a AS (SELECT seq, trim(ip_address) AS ip, lower(trim(action)) AS action, lower(trim(list_type)) AS lt, reason, ts, expires_at, actor
            FROM ip_list_actions),
-l AS (SELECT ip, arg_max((seq, lt, reason, ts, expires_at, actor), seq) FILTER (WHERE action = 'add' AND lt IN ('whitelist', 'blacklist', 'temp_block')) AS la,
+l AS (SELECT ip, arg_max_null((seq, lt, reason, ts, expires_at, actor), seq) FILTER (WHERE action = 'add' AND lt IN ('whitelist', 'blacklist', 'temp_block')) AS la,
              max(seq) FILTER (WHERE action = 'remove' AND lt = 'whitelist') AS rw,
              max(seq) FILTER (WHERE action = 'remove' AND lt = 'blacklist') AS rb,
              max(seq) FILTER (WHERE action = 'remove' AND lt = 'temp_block') AS rt,
@@ -529,7 +529,7 @@ FROM api_requests WHERE trim(ip_address) = '198.51.100.23' GROUP BY 1, 2
 IP_STATUS_SQL = """
 WITH e AS (SELECT DISTINCT ON (id) id, trim(ip_address) AS ip_address, ts FROM api_requests),
 a AS (SELECT seq, trim(ip_address) AS ip, lower(trim(action)) AS action, lower(trim(list_type)) AS lt, ts, expires_at FROM ip_list_actions),
-s AS (SELECT e.id, arg_max((a.seq, a.lt, a.expires_at), a.seq) FILTER (WHERE a.action = 'add' AND a.lt IN ('whitelist', 'blacklist', 'temp_block')) AS la,
+s AS (SELECT e.id, arg_max_null((a.seq, a.lt, a.expires_at), a.seq) FILTER (WHERE a.action = 'add' AND a.lt IN ('whitelist', 'blacklist', 'temp_block')) AS la,
              max(a.seq) FILTER (WHERE a.action = 'remove' AND a.lt = 'whitelist') AS rw,
              max(a.seq) FILTER (WHERE a.action = 'remove' AND a.lt = 'blacklist') AS rb,
              max(a.seq) FILTER (WHERE a.action = 'remove' AND a.lt = 'temp_block') AS rt,
