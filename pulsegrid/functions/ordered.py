@@ -21,25 +21,30 @@ def running_count(df: DataFrame, keys: list[str], order: list[str], flag: Column
     """
     d = df.withColumn("_bk", bucket).withColumn("_fl", F.coalesce(flag, F.lit(False)).cast("long"))
     end = 0 if inclusive else -1
-    w = Window.partitionBy(*keys, "_bk").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    d = d.withColumn("_local", F.coalesce(F.sum("_fl").over(w), F.lit(0)))
-    totals = d.groupBy(*keys, "_bk").agg(F.sum("_fl").alias("_tot"))
+    part = Window.partitionBy(*keys, "_bk")
+    w = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    d = d.withColumn("_local", F.coalesce(F.sum("_fl").over(w), F.lit(0))).withColumn("_tot", F.sum("_fl").over(part))
+    # Bucket totals come from the same window partitioning, so their branch reuses its shuffle.
+    totals = d.select(*keys, "_bk", "_tot").dropDuplicates([*keys, "_bk"])
     wb = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_bk", F.coalesce(F.sum("_tot").over(wb), F.lit(0)).alias("_off"))
-    return d.join(offsets, [*keys, "_bk"]).withColumn(name, F.col("_off") + F.col("_local")).drop("_bk", "_fl", "_local", "_off")
+    return d.join(offsets, [*keys, "_bk"]).withColumn(name, F.col("_off") + F.col("_local")).drop(
+        "_bk", "_fl", "_local", "_tot", "_off")
 
 
 def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str, bucket: Column, name: str) -> DataFrame:
     """Add ``name``: ``value`` of the previous row of the key in ``order`` (null for the first)."""
     d = df.withColumn("_bk", bucket)
-    w = Window.partitionBy(*keys, "_bk").orderBy(*order)
-    d = d.withColumn("_prev", F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
-    last = d.groupBy(*keys, "_bk").agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    part = Window.partitionBy(*keys, "_bk")
+    w = part.orderBy(*order)
+    d = (d.withColumn("_prev", F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
+         .withColumn("_last", F.max_by(value, F.struct(*order)).over(part)))
+    last = d.select(*keys, "_bk", "_last").dropDuplicates([*keys, "_bk"])
     wb = Window.partitionBy(*keys).orderBy("_bk")
     carry = last.select(*keys, "_bk", F.lag("_last").over(wb).alias("_carry"))
     d = d.join(carry, [*keys, "_bk"])
     return d.withColumn(name, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))).drop(
-        "_bk", "_prev", "_first", "_carry")
+        "_bk", "_prev", "_first", "_last", "_carry")
 
 
 def next_after(df: DataFrame, keys: list[str], ts: str, candidate: Column, value: Column, bucket: Column, name: str) -> DataFrame:
@@ -50,9 +55,9 @@ def next_after(df: DataFrame, keys: list[str], ts: str, candidate: Column, value
     d = df.withColumn("_bk", bucket).withColumn("_cand", F.when(candidate, value))
     us = F.unix_micros(ts)
     w = Window.partitionBy(*keys, "_bk").orderBy(us).rangeBetween(1, Window.unboundedFollowing)
-    d = d.withColumn("_in", F.min("_cand").over(w))
-    firsts = d.groupBy(*keys, "_bk").agg(F.min("_cand").alias("_f"))
+    d = d.withColumn("_in", F.min("_cand").over(w)).withColumn("_f", F.min("_cand").over(Window.partitionBy(*keys, "_bk")))
+    firsts = d.select(*keys, "_bk", "_f").dropDuplicates([*keys, "_bk"])
     wb = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(1, Window.unboundedFollowing)
     later = firsts.select(*keys, "_bk", F.min("_f").over(wb).alias("_later"))
     d = d.join(later, [*keys, "_bk"])
-    return d.withColumn(name, F.coalesce("_in", "_later")).drop("_bk", "_cand", "_in", "_later")
+    return d.withColumn(name, F.coalesce("_in", "_later")).drop("_bk", "_cand", "_in", "_f", "_later")

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.batches import dedup_sorted
-from pulsegrid.functions.ordered import previous_value, running_count
 from pulsegrid.functions.expr import DEFAULT_AS_OF, alert_level, blank, norm, trailing, ts_lit, whole_seconds
 from pulsegrid.sources.tables import read_table
 from pulsegrid.functions.sqlref import normalise_module
@@ -61,8 +60,8 @@ def deduplicate_alerts(valid: DataFrame, window: int = HOUR) -> DataFrame:
 
     The decision is sequential per key, but a candidate that follows the
     previous candidate of its key by at least the window can never be dropped,
-    so each key is cut into independent sessions at such gaps (found per key
-    and day, with the previous day's last candidate carried in).  Sessions with
+    so each key is cut into independent sessions at such gaps (one JVM-side
+    sort per key).  Sessions with
     one candidate are kept without leaving the JVM; the others are hashed by
     session, sorted within partitions and scanned once per partition by
     ``mapInPandas``, so a hot key is split into many sessions across tasks.
@@ -70,12 +69,11 @@ def deduplicate_alerts(valid: DataFrame, window: int = HOUR) -> DataFrame:
     window_us = window * 1_000_000
     v = valid.select(*DEDUP_KEY, "id", F.unix_micros("created_at").alias("created_us"),
                      F.unix_micros("resolved_at").cast("double").alias("resolved_us"))
-    day = (F.col("created_us") / F.lit(86_400_000_000)).cast("long")
-    v = previous_value(v, DEDUP_KEY, ["created_us", "id"], "created_us", day, "prev_us")
-    gap = F.col("created_us") - F.col("prev_us")
-    v = running_count(v, DEDUP_KEY, ["created_us", "id"], gap.isNull() | (gap >= window_us), day, "session")
-    sizes = v.groupBy(*DEDUP_KEY, "session").agg(F.count("*").alias("size"))
-    v = v.join(sizes, [*DEDUP_KEY, "session"])
+    w = Window.partitionBy(*DEDUP_KEY).orderBy("created_us", "id")
+    gap = F.col("created_us") - F.lag("created_us").over(w)
+    v = v.withColumn("new_session", F.when(gap.isNull() | (gap >= window_us), 1).otherwise(0))
+    v = v.withColumn("session", F.sum("new_session").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    v = v.withColumn("size", F.count("*").over(Window.partitionBy(*DEDUP_KEY, "session")))
     single = v.where(F.col("size") == 1).select("id")
     group_cols = [*DEDUP_KEY, "session"]
     multi = (
@@ -266,12 +264,8 @@ def _routes_column(routes) -> Column:
     ])
 
 
-def route_alerts(alerts: DataFrame, routes=ROUTES, defaults: dict[str, str] = LEVEL_DEFAULTS) -> DataFrame:
-    """Recipient per active alert: the best-tier matching route, earlier routes first, else the level default.
-
-    Routes are a literal array evaluated per row with higher-order functions, so
-    no join (and no pair of rows) is formed.
-    """
+def routed_rows(alerts: DataFrame, routes=ROUTES, defaults: dict[str, str] = LEVEL_DEFAULTS) -> DataFrame:
+    """Active alerts with their normalised level ``lv`` and ``recipient``, all other columns kept."""
     a = distinct_alerts(alerts).where(norm("status") == "active").withColumn("lv", alert_level("alert_level"))
     a = a.where(F.col("lv").isNotNull())
     matches = F.filter(
@@ -283,8 +277,16 @@ def route_alerts(alerts: DataFrame, routes=ROUTES, defaults: dict[str, str] = LE
     default = None
     for lv, who in defaults.items():
         default = F.when(F.col("lv") == lv, F.lit(who)) if default is None else default.when(F.col("lv") == lv, F.lit(who))
-    recipient = F.coalesce(best["recipient"], default)
-    return a.select("id", F.col("lv").alias("alert_level"), recipient.alias("recipient")).where(F.col("recipient").isNotNull())
+    return a.withColumn("recipient", F.coalesce(best["recipient"], default)).where(F.col("recipient").isNotNull())
+
+
+def route_alerts(alerts: DataFrame, routes=ROUTES, defaults: dict[str, str] = LEVEL_DEFAULTS) -> DataFrame:
+    """Recipient per active alert: the best-tier matching route, earlier routes first, else the level default.
+
+    Routes are a literal array evaluated per row with higher-order functions, so
+    no join (and no pair of rows) is formed.
+    """
+    return routed_rows(alerts, routes, defaults).select("id", F.col("lv").alias("alert_level"), "recipient")
 
 
 ESCALATION_MINUTES = (15, 30, 60)
@@ -342,14 +344,8 @@ def _html_escape(c: Column) -> Column:
 LEVEL_COLOURS = {"critical": "#d32f2f", "warning": "#f9a825", "info": "#1976d2"}
 
 
-def notification_outbox(routed: DataFrame, alerts: DataFrame) -> DataFrame:
-    """One row per routed alert and channel: email always, chat as well for critical alerts.
-
-    Email payloads are HTML-escaped text; chat payloads are JSON built with
-    ``to_json``, which escapes quotes and control characters and keeps Unicode.
-    """
-    a = distinct_alerts(alerts).select("id", "component", "alert_type", "message")
-    j = routed.join(a, "id")
+def outbox_rows(routed: DataFrame) -> DataFrame:
+    """Outbox rows from routed alerts carrying ``component``, ``alert_type``, ``message``, ``alert_level``, ``recipient``."""
     subject = F.format_string("[%s] %s: %s", F.upper("alert_level"), F.col("component"), F.col("alert_type"))
     colour = None
     for lv, col in LEVEL_COLOURS.items():
@@ -358,10 +354,20 @@ def notification_outbox(routed: DataFrame, alerts: DataFrame) -> DataFrame:
     chat = F.struct(F.lit("chat").alias("channel"), F.to_json(F.struct(
         subject.alias("title"), F.col("message").alias("text"), colour.alias("color"))).alias("payload"))
     channels = F.when(F.col("alert_level") == "critical", F.array(email, chat)).otherwise(F.array(email))
-    return j.select("id", "recipient", "alert_level", subject.alias("subject"), F.explode(channels).alias("c")).select(
+    return routed.select("id", "recipient", "alert_level", subject.alias("subject"), F.explode(channels).alias("c")).select(
         "id", "c.channel", "recipient", "alert_level", "subject", "c.payload")
 
 
+def notification_outbox(routed: DataFrame, alerts: DataFrame) -> DataFrame:
+    """One row per routed alert and channel: email always, chat as well for critical alerts.
+
+    Email payloads are HTML-escaped text; chat payloads are JSON built with
+    ``to_json``, which escapes quotes and control characters and keeps Unicode.
+    """
+    a = distinct_alerts(alerts).select("id", "component", "alert_type", "message")
+    return outbox_rows(routed.join(a, "id"))
+
+
 def write_outbox(outbox: DataFrame, path: str) -> None:
     """Append outbox rows not written before (keyed by id and channel)."""
     spark = outbox.sparkSession
@@ -401,8 +407,8 @@ def escalate_alerts_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def notification_outbox_report(spark: SparkSession, base: str) -> DataFrame:
-    alerts = read_table(spark, base, "alerts")
-    return notification_outbox(route_alerts(alerts), alerts)
+    r = routed_rows(read_table(spark, base, "alerts"))
+    return outbox_rows(r.withColumn("alert_level", F.col("lv")))
 
 
 normalise_module(globals())

@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.expr import DEFAULT_AS_OF, trailing, ts_lit
-from pulsegrid.operators.alerts import alert_intake, notification_outbox, route_alerts
-from pulsegrid.operators.logs import daemon_cycle_stats, download_success, log_error_rate
+from pulsegrid.functions.expr import DEFAULT_AS_OF, ipct, trailing, ts_lit
+from pulsegrid.operators.alerts import alert_intake, outbox_rows, routed_rows
+from pulsegrid.operators.logs import ATTEMPT, CYCLE_FAIL, CYCLE_OK, DOWNLOAD_ERROR, DOWNLOADED, ERROR_WORDS
 from pulsegrid.operators.rules import threshold_alerts
 from pulsegrid.sources.logs import log_records
 from pulsegrid.sources.tables import read_table
@@ -31,24 +31,39 @@ DAEMON_RULES = [
 ]
 
 
-def daemon_metrics(logs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, prefix: str = "daemon/") -> DataFrame:
-    """Metric samples of the daemon at ``as_of`` from its logs: one row per file and metric."""
-    c = daemon_cycle_stats(logs, as_of, prefix=prefix)
-    cyc = c.select(
-        "file",
-        F.inline(F.array(
-            F.struct(F.lit("daemon_status").alias("metric_name"), F.when(F.col("failures") > 0, 0).otherwise(1).cast("double").alias("v")),
-            F.struct(F.lit("daemon_failed_cycles").alias("metric_name"), F.col("failures").cast("double").alias("v")),
-            F.struct(F.lit("daemon_success_rate_percent").alias("metric_name"), F.col("success_pct").cast("double").alias("v")),
-            F.struct(F.lit("daemon_cycle_duration_seconds").alias("metric_name"), F.col("avg_duration").alias("v")),
-        )),
+def daemon_metrics(logs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, prefix: str = "daemon/", window: int = 86400) -> DataFrame:
+    """Metric samples of the daemon at ``as_of`` from its logs: one row per file and metric.
+
+    One grouped aggregate over the daemon files gives cycle outcomes and
+    durations, the error-keyword rate and the download success rate.
+    """
+    line = F.col("line")
+    ts = F.col("ts")
+    in_w = trailing(ts, as_of, window)
+    ok = line.rlike(CYCLE_OK)
+    bad = ~ok & line.rlike(CYCLE_FAIL)
+    dur = F.when(ok, F.regexp_extract(line, CYCLE_OK, 2).try_cast("double"))
+    d = logs.where(F.col("file").startswith(prefix) & (ts.isNull() | in_w))
+    a = d.groupBy("file").agg(
+        F.count_if(in_w & ok).alias("ok"), F.count_if(in_w & bad).alias("bad"),
+        F.avg(F.when(in_w, dur)).alias("avg_duration"),
+        F.count("*").alias("lines"), F.count_if(line.rlike(ERROR_WORDS)).alias("errors"),
+        F.count_if(in_w & line.contains(ATTEMPT)).alias("attempts"), F.count_if(in_w & line.contains(DOWNLOADED)).alias("downloads"),
+        F.count_if(in_w & line.contains("download") & line.rlike(DOWNLOAD_ERROR)).alias("download_errors"),
+    )
+    got = F.least(F.when(F.col("download_errors") == 0, F.col("attempts")).otherwise(F.col("downloads")), F.col("attempts"))
+    metrics = F.array(
+        F.struct(F.lit("daemon_status").alias("metric_name"),
+                 F.when(F.col("ok") + F.col("bad") > 0, F.when(F.col("bad") > 0, 0.0).otherwise(1.0)).alias("v")),
+        F.struct(F.lit("daemon_failed_cycles").alias("metric_name"), F.col("bad").cast("double").alias("v")),
+        F.struct(F.lit("daemon_success_rate_percent").alias("metric_name"),
+                 ipct(F.col("ok"), F.col("ok") + F.col("bad")).cast("double").alias("v")),
+        F.struct(F.lit("daemon_cycle_duration_seconds").alias("metric_name"), F.col("avg_duration").alias("v")),
+        F.struct(F.lit("log_error_rate_percent").alias("metric_name"), ipct(F.col("errors"), F.col("lines")).cast("double").alias("v")),
+        F.struct(F.lit("download_success_rate_percent").alias("metric_name"),
+                 F.coalesce(ipct(got, F.col("attempts")), F.lit(100)).cast("double").alias("v")),
     )
-    er = log_error_rate(logs.where(F.col("file").startswith(prefix)), as_of).select(
-        "file", F.lit("log_error_rate_percent").alias("metric_name"), F.col("error_pct").cast("double").alias("v"))
-    dl = download_success(logs, as_of, prefix=prefix).select(
-        F.lit(prefix).alias("file"), F.lit("download_success_rate_percent").alias("metric_name"),
-        F.col("success_pct").cast("double").alias("v"))
-    m = cyc.unionByName(er).unionByName(dl).where(F.col("v").isNotNull())
+    m = a.select("file", F.inline(metrics)).where(F.col("v").isNotNull())
     return m.select(
         F.sha2(F.concat_ws("|", F.col("file"), F.col("metric_name"), F.lit(as_of.isoformat())), 256).alias("id"),
         F.lit("ingestion").alias("component"), "metric_name", F.col("v").cast("decimal(24,6)").alias("metric_value"),
@@ -76,9 +91,8 @@ def monitoring_cycle(logs: DataFrame, alerts: DataFrame, as_of: dt.datetime = DE
     recent = alerts.where(trailing("created_at", as_of - dt.timedelta(microseconds=1), window))
     pool = recent.select(*cands.columns).unionByName(cands)
     kept = alert_intake(pool, window).join(cands.select("id"), "id", "left_semi")
-    stored = kept.withColumn("resolved_at", F.lit(None).cast("timestamp"))
-    routed = route_alerts(stored)
-    return notification_outbox(routed, stored)
+    routed = routed_rows(kept.withColumn("resolved_at", F.lit(None).cast("timestamp")))
+    return outbox_rows(routed.withColumn("alert_level", F.col("lv")))
 
 
 def monitoring_cycle_report(spark: SparkSession, base: str) -> DataFrame:
