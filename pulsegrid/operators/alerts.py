@@ -230,6 +230,14 @@ def list_alerts(alerts: DataFrame, component: str | None = None, status: str | N
     return a.orderBy(F.desc("created_at"), F.asc("id")).limit(k)
 
 
+ACTIVE_CRITICAL_ALERTS_SQL = f"""
+SELECT id, component, alert_type, message, created_at FROM (SELECT DISTINCT ON (id) * FROM alerts)
+WHERE lower(trim(status)) = 'active' AND {LEVEL_SQL} = 'critical'
+  AND created_at > TIMESTAMPTZ '2024-03-25 00:00:00+00' AND created_at <= TIMESTAMPTZ '2024-04-01 00:00:00+00'
+ORDER BY created_at DESC, id LIMIT 100
+"""
+
+
 # --------------------------------------------------------------------------- routing and escalation
 
 # Routing rules in file order: (component, level, type, recipient); '*' matches anything.
@@ -406,6 +414,12 @@ def escalate_alerts_report(spark: SparkSession, base: str) -> DataFrame:
     return escalate_alerts(read_table(spark, base, "alerts"))
 
 
+def active_critical_alerts_report(spark: SparkSession, base: str) -> DataFrame:
+    """Active critical alerts of the last 7 days, newest first, at most 100."""
+    a = list_alerts(read_table(spark, base, "alerts"), status="active", levels=["critical"], window=7 * DAY)
+    return a.select("id", "component", "alert_type", "message", "created_at")
+
+
 def notification_outbox_report(spark: SparkSession, base: str) -> DataFrame:
     r = routed_rows(read_table(spark, base, "alerts"))
     return outbox_rows(r.withColumn("alert_level", F.col("lv")))

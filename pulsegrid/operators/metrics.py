@@ -790,6 +790,90 @@ def trailing_baselines(samples: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, d
     )
 
 
+# Trailing-window presets: alias -> (component, metric, aggregate).
+WINDOW_PRESETS = {
+    "errors": {"error_rate_avg": ("wms", "error_rate_percent", "avg"), "error_rate_max": ("wms", "error_rate_percent", "max"),
+               "api_errors": ("api", "error_count", "sum"), "ingestion_errors": ("ingestion", "error_count", "sum")},
+    "cache": {"cache_hit_avg": ("wms", "cache_hit_rate_percent", "avg"), "cache_hit_min": ("wms", "cache_hit_rate_percent", "min")},
+    "availability": {"wms_availability": ("wms", "service_availability", "avg"),
+                     "api_success_avg": ("api", "success_rate_percent", "avg")},
+}
+_AGGS = {"avg": F.avg, "min": F.min, "max": F.max, "sum": F.sum}
+
+
+def window_aggregate(samples: DataFrame, measures: dict[str, tuple[str, str, str]], as_of: dt.datetime = DEFAULT_AS_OF,
+                     window: int = HOUR) -> DataFrame:
+    """One row: one aggregate per named measure (component, metric, avg|min|max|sum) over the trailing window."""
+    names = {(c, m) for c, m, _ in measures.values()}
+    cond = None
+    for c, m in names:
+        x = (F.col("component") == c) & (F.col("metric_name") == m)
+        cond = x if cond is None else cond | x
+    s = valued(samples).where(trailing("ts", as_of, window) & cond)
+    v = F.col("metric_value").cast("double")
+    return s.agg(*[
+        _AGGS[fn](F.when((F.col("component") == c) & (F.col("metric_name") == m), v)).alias(alias)
+        for alias, (c, m, fn) in measures.items()
+    ])
+
+
+def metric_ratio(samples: DataFrame, num: tuple[str, str], den: tuple[str, str], bucket: str = "hour",
+                 complement: bool = False, on_zero: float | None = 0.0, truncate: bool = True) -> DataFrame:
+    """Percentage of two summed metrics per bucket: ``100 * num / den`` (or 100 minus it), ``on_zero`` without a denominator.
+
+    With ``truncate`` the percentage is the truncated integer of a Bash
+    calculation, else a double rounded to 2 places.
+    """
+    v = F.col("metric_value").cast("double")
+    is_n = (F.col("component") == num[0]) & (F.col("metric_name") == num[1])
+    is_d = (F.col("component") == den[0]) & (F.col("metric_name") == den[1])
+    a = valued(samples).where(is_n | is_d).groupBy(F.date_trunc(bucket, "ts").alias("bucket")).agg(
+        F.coalesce(F.sum(F.when(is_n, v)), F.lit(0.0)).alias("numerator"),
+        F.coalesce(F.sum(F.when(is_d, v)), F.lit(0.0)).alias("denominator"))
+    r = F.when(F.col("denominator") != 0, 100.0 * F.col("numerator") / F.col("denominator"))
+    if complement:
+        r = 100.0 - r
+    r = F.floor(r).cast("double") if truncate else F.round(r, 2)
+    return a.withColumn("pct", F.coalesce(r, F.lit(on_zero).cast("double")))
+
+
+def window_aggregate_report(spark: SparkSession, base: str) -> DataFrame:
+    """Error, cache and availability measures over the last hour before 2024-04-01."""
+    m = {**WINDOW_PRESETS["errors"], **WINDOW_PRESETS["cache"], **WINDOW_PRESETS["availability"]}
+    return window_aggregate(read_table(spark, base, "metric_samples"), m)
+
+
+def api_error_ratio_report(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly API error rate: summed error counts as a truncated percentage of summed request counts, 0 without requests."""
+    return metric_ratio(read_table(spark, base, "metric_samples"), ("api", "error_count"), ("api", "request_count"))
+
+
+API_ERROR_RATIO_SQL = """
+SELECT date_trunc('hour', ts) AS bucket,
+       coalesce(sum(metric_value::DOUBLE) FILTER (WHERE metric_name = 'error_count'), 0.0) AS numerator,
+       coalesce(sum(metric_value::DOUBLE) FILTER (WHERE metric_name = 'request_count'), 0.0) AS denominator,
+       coalesce(floor(100.0 * numerator / nullif(denominator, 0)), 0.0) AS pct
+FROM metric_samples WHERE component = 'api' AND metric_name IN ('error_count', 'request_count') AND metric_value IS NOT NULL
+GROUP BY 1
+"""
+
+WINDOW_AGGREGATE_SQL = """
+SELECT avg(metric_value::DOUBLE) FILTER (WHERE component = 'wms' AND metric_name = 'error_rate_percent') AS error_rate_avg,
+       max(metric_value::DOUBLE) FILTER (WHERE component = 'wms' AND metric_name = 'error_rate_percent') AS error_rate_max,
+       sum(metric_value::DOUBLE) FILTER (WHERE component = 'api' AND metric_name = 'error_count') AS api_errors,
+       sum(metric_value::DOUBLE) FILTER (WHERE component = 'ingestion' AND metric_name = 'error_count') AS ingestion_errors,
+       avg(metric_value::DOUBLE) FILTER (WHERE component = 'wms' AND metric_name = 'cache_hit_rate_percent') AS cache_hit_avg,
+       min(metric_value::DOUBLE) FILTER (WHERE component = 'wms' AND metric_name = 'cache_hit_rate_percent') AS cache_hit_min,
+       avg(metric_value::DOUBLE) FILTER (WHERE component = 'wms' AND metric_name = 'service_availability') AS wms_availability,
+       avg(metric_value::DOUBLE) FILTER (WHERE component = 'api' AND metric_name = 'success_rate_percent') AS api_success_avg
+FROM metric_samples
+WHERE metric_value IS NOT NULL AND ts > TIMESTAMPTZ '2024-03-31 23:00:00+00' AND ts <= TIMESTAMPTZ '2024-04-01 00:00:00+00'
+  AND ((component = 'wms' AND metric_name IN ('error_rate_percent', 'cache_hit_rate_percent', 'service_availability'))
+    OR (component = 'api' AND metric_name IN ('error_count', 'success_rate_percent'))
+    OR (component = 'ingestion' AND metric_name = 'error_count'))
+"""
+
+
 # --------------------------------------------------------------------------- table-level jobs
 
 

@@ -497,6 +497,36 @@ FROM a
 """
 
 
+def sync_gap(upstream: DataFrame, notes: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, limit: int = HOUR) -> DataFrame:
+    """Gap between the newest record the upstream API reported and the newest stored note.
+
+    ``upstream`` holds ``(ts, records, newest)`` per API response.  Above
+    ``limit`` seconds, missing records are estimated as round(records per
+    request x gap / 60).  Also counts stored notes within an hour of the newest.
+    The per-source maxima are scalar subqueries, evaluated once.
+    """
+    up = upstream.where(F.col("ts") <= ts_lit(as_of))
+    st = notes.where(F.col("created_at") <= ts_lit(as_of))
+    newest_up = up.agg(F.max("newest")).scalar()
+    per_request = up.agg(F.avg(F.col("records").cast("double"))).scalar()
+    newest_st = st.agg(F.max("created_at")).scalar()
+    a = st.agg(F.count_if(F.col("created_at") > newest_st - F.expr("INTERVAL 1 HOUR")).alias("recent_rows")).select(
+        newest_up.alias("newest_upstream"), newest_st.alias("newest_stored"), per_request.alias("records_per_request"),
+        "recent_rows")
+    gap = F.floor(F.abs(F.unix_micros("newest_upstream") - F.unix_micros("newest_stored")) / 1_000_000).cast("long")
+    a = a.withColumn("gap_seconds", gap)
+    est = F.when(F.col("gap_seconds") > limit, F.round(F.col("records_per_request") * F.col("gap_seconds") / 60).cast("long")).otherwise(0)
+    return a.withColumn("estimated_missing", est)
+
+
+def sync_gap_report(spark: SparkSession, base: str) -> DataFrame:
+    """Upstream API (from its response log lines) against the stored notes at 2024-04-01."""
+    from pulsegrid.operators.logs import upstream_batches
+    from pulsegrid.sources.logs import log_records
+
+    return sync_gap(upstream_batches(log_records(read_table(spark, base, "log_lines"))), read_table(spark, base, "notes"))
+
+
 # --------------------------------------------------------------------------- table-level jobs
 
 

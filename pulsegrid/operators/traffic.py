@@ -287,6 +287,16 @@ GROUP BY 1, 2 ORDER BY requests DESC, ip_address, endpoint NULLS FIRST LIMIT 20
 
 # --------------------------------------------------------------------------- floods and abuse
 
+def reset_counters(events_df: DataFrame, resets: DataFrame) -> DataFrame:
+    """Rate-limit events left after resets ``(ip_address, endpoint, ts)``: a reset removes the IP's
+    earlier rate-limit events, only those of its endpoint when one is given."""
+    e = events_df.alias("e")
+    r = resets.select(F.trim("ip_address").alias("ip_address"), "endpoint", F.col("ts").alias("reset_ts")).alias("r")
+    cond = ((F.col("e.ip_address") == F.col("r.ip_address")) & (F.col("e.event_type") == "rate_limit")
+            & (F.col("e.ts") <= F.col("r.reset_ts")) & (F.col("r.endpoint").isNull() | (F.col("e.endpoint") == F.col("r.endpoint"))))
+    return e.join(r, cond, "left_anti")
+
+
 FLOOD_TYPES = ["rate_limit", "ddos"]
 
 
