@@ -9,6 +9,7 @@ batches (``mapInPandas``); everything else is grouped aggregation.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,31 @@ from pulsegrid.functions.batches import AUDIT_OUT, audit_batches
 from pulsegrid.functions.expr import DEFAULT_AS_OF, ipct, ts_lit, whole_seconds
 
 
+def _uri(p: str) -> str:
+    return re.sub(r"^file:///", "file:/", p)
+
+
 def scan_files(spark: SparkSession, path: str, glob: str = "*", content: bool = True) -> DataFrame:
-    """File inventory ``(path, modificationTime, length[, content])`` of a folder tree."""
+    """File inventory ``(path, modificationTime, length[, content])`` of a folder tree.
+
+    The file source plans no split for a zero-length file, so such files are
+    taken from the source's own file listing and added with empty content; an
+    audit must see them to fail them.
+    """
     df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob).load(path)
+    listed = spark.createDataFrame([(_uri(p),) for p in df.inputFiles()], "path string")
+    empty_paths = [r.path for r in listed.join(df.select("path"), "path", "left_anti").collect()]
+    if empty_paths:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        rows = []
+        for p in empty_paths:
+            hp = jvm.org.apache.hadoop.fs.Path(p)
+            st = hp.getFileSystem(conf).getFileStatus(hp)
+            rows.append((p, dt.datetime.fromtimestamp(st.getModificationTime() / 1000.0, dt.timezone.utc).replace(tzinfo=None),
+                         int(st.getLen()), bytearray()))
+        extra = spark.createDataFrame(rows, "path string, modificationTime timestamp, length long, content binary")
+        df = df.unionByName(extra)
     return df if content else df.drop("content")
 
 
