@@ -23,6 +23,7 @@ from pulsegrid.functions.expr import (
     whole_seconds,
 )
 from pulsegrid.functions.labels import label, parse_labels
+from pulsegrid.functions.quantiles import exact_percentiles
 from pulsegrid.sources.tables import read_table
 from pulsegrid.functions.sqlref import normalise_module
 
@@ -185,23 +186,18 @@ def metric_percentiles(
     ps: tuple[float, ...] = (0.5, 0.95, 0.99),
     window: int = WEEK,
 ) -> DataFrame:
-    """Exact interpolated percentiles (position ``p*(n-1)``) with avg, min, max and count."""
+    """Exact interpolated percentiles (position ``p*(n-1)``) with avg, min, max and count.
+
+    Percentiles come from a distributed (series, value) histogram rather than a
+    per-series value map, so a hot series costs a sort of its distinct values.
+    """
     v = F.col("metric_value").cast("double")
     names = [f"p{int(round(p * 100))}" for p in ps]
-    return (
-        valued(samples)
-        .where(trailing("ts", as_of, window))
-        .groupBy(*SERIES)
-        .agg(
-            F.percentile(v, F.array(*[F.lit(p) for p in ps])).alias("ps"),
-            F.avg(v).alias("avg_value"),
-            F.min(v).alias("min_value"),
-            F.max(v).alias("max_value"),
-            F.count(v).alias("samples"),
-        )
-        .select(*SERIES, *[F.col("ps")[i].alias(n) for i, n in enumerate(names)],
-                "avg_value", "min_value", "max_value", "samples")
-    )
+    s = valued(samples).where(trailing("ts", as_of, window))
+    q = exact_percentiles(s, SERIES, F.col("metric_value"), ps, names)
+    stats = s.groupBy(*SERIES).agg(
+        F.avg(v).alias("avg_value"), F.min(v).alias("min_value"), F.max(v).alias("max_value"), F.count(v).alias("samples"))
+    return q.join(stats, SERIES).select(*SERIES, *names, "avg_value", "min_value", "max_value", "samples")
 
 
 METRIC_PERCENTILES_SQL = """
@@ -653,17 +649,18 @@ def capacity_forecast(samples: DataFrame, component: str = "infrastructure", nam
     """Linear projection of a usage series from its daily means, with peak and p95.
 
     Daily means and raw samples are unioned and reduced by one global aggregate,
-    so that the two levels of aggregation need no join.
+    so that the two levels of aggregation need no join; p95 is a scalar subquery
+    over the value histogram.
     """
     s = series(samples, component, name).select(F.to_date("ts").alias("day"), F.col("metric_value").cast("double").alias("v"))
     daily = s.groupBy("day").agg(F.avg("v").alias("m")).select(F.col("m"), F.lit(None).cast("double").alias("v"))
     raw = s.select(F.lit(None).cast("double").alias("m"), "v")
+    p95 = exact_percentiles(s, [], F.col("v"), (0.95,), ["p95"]).scalar()
     one = daily.unionByName(raw).agg(
         F.avg("m").alias("level"),
         ((F.max("m") - F.min("m")) / F.count("m")).alias("growth"),
         F.max("v").alias("peak"),
-        F.percentile("v", F.lit(0.95)).alias("p95"),
-    )
+    ).withColumn("p95", p95)
     lv, g = F.col("level"), F.col("growth")
     return one.select(
         "level", "growth",

@@ -39,3 +39,19 @@ def test_next_after(data, size):
     w = Window.partitionBy("k").orderBy(F.unix_micros("ts")).rangeBetween(1, Window.unboundedFollowing)
     want = data.withColumn("n", F.min(F.when(F.col("f"), F.struct("ts", "id"))).over(w))
     assert sorted(rows_of_spark(got.select("id", "n"))) == sorted(rows_of_spark(want.select("id", "n")))
+
+
+def test_exact_percentiles_match_numpy(spark):
+    import numpy as np
+
+    from pulsegrid.functions.quantiles import exact_percentiles
+
+    rnd = random.Random(8)
+    rows = [(rnd.choice(["a", "b", "c", "d"]), float(rnd.choice(range(0, 40))) if rnd.random() > 0.05 else None) for _ in range(3000)]
+    rows.append(("single", 7.0))
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: (r.p50, r.p95, r.p99) for r in exact_percentiles(df, ["k"], F.col("v"), (0.5, 0.95, 0.99), ["p50", "p95", "p99"]).collect()}
+    for k in {r[0] for r in rows}:
+        vals = np.array([v for kk, v in rows if kk == k and v is not None])
+        want = tuple(float(np.percentile(vals, q, method="linear")) for q in (50, 95, 99))
+        assert got[k] == pytest.approx(want)
