@@ -443,10 +443,13 @@ FROM f LEFT JOIN p USING (ip_address)
 
 
 def block_list_actions(blocks: DataFrame, first_seq: int = 0, actor: str = "abuse-detector") -> DataFrame:
-    """List actions that apply the blocks: one temp_block add per decision."""
-    w = Window.orderBy("ip_address")
+    """List actions that apply the blocks: one temp_block add per decision.
+
+    Sequence numbers are unique and increase after ``first_seq`` (they need not
+    be consecutive), so no single-partition numbering is needed.
+    """
     return blocks.select(
-        (F.lit(first_seq) + F.row_number().over(w)).cast("long").alias("seq"), "ip_address", F.lit("add").alias("action"),
+        (F.lit(first_seq) + 1 + F.monotonically_increasing_id()).cast("long").alias("seq"), "ip_address", F.lit("add").alias("action"),
         F.lit("temp_block").alias("list_type"), F.concat(F.lit("abuse: "), F.col("abuse_24h").cast("string"), F.lit(" in 24h")).alias("reason"),
         (F.col("expires_at") - F.make_dt_interval(mins=F.col("minutes"))).alias("ts"), "expires_at", F.lit(actor).alias("actor"))
 

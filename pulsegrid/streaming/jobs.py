@@ -50,6 +50,23 @@ def log_follow_result(spark: SparkSession, work: str) -> DataFrame:
     return spark.read.parquet(f"{work}/records")
 
 
+def follow_log_files(spark: SparkSession, path: str, glob: str = "*.log") -> DataFrame:
+    """Stream of parsed records from closed (rotated) text log files under ``path``.
+
+    A text stream has no line numbers, so ``line_no`` is null; ``file`` is the
+    source file path.  Each file is read once; the checkpoint keeps that across
+    restarts.
+    """
+    raw = (spark.readStream.format("text").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
+           .select(F.col("_metadata.file_path").alias("file"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line")))
+    return follow_logs(raw)
+
+
+def stream_log_files(spark: SparkSession, path: str, work: str, glob: str = "*.log"):
+    w = follow_log_files(spark, path, glob).writeStream.format("parquet").option("path", f"{work}/records")
+    return run_to_end(w.outputMode("append"), f"{work}/checkpoint")
+
+
 # --------------------------------------------------------------------------- hourly rollups
 
 
