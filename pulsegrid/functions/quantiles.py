@@ -25,7 +25,10 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: Column, ps: tuple[f
     for p, name in zip(ps, names):
         pos = F.lit(p) * (F.col("_n") - 1)
         lo, hi = F.floor(pos), F.ceil(pos)
-        covers = lambda r: (F.col("_before") <= r) & (r < F.col("_before") + F.col("_c"))
+
+        def covers(r: Column) -> Column:
+            return (F.col("_before") <= r) & (r < F.col("_before") + F.col("_c"))
+
         aggs += [F.max(F.when(covers(lo), F.col("_v"))).alias(f"{name}_lo"), F.max(F.when(covers(hi), F.col("_v"))).alias(f"{name}_hi"),
                  F.max(pos - lo).alias(f"{name}_f")]
     a = hist.groupBy(*keys).agg(*aggs)

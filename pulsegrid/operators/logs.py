@@ -2,7 +2,7 @@
 
 Every report is a job over the whole line table grouped by file (or by a key
 taken from the text), filtered by event time, never by a count of trailing
-lines.  Averages and rates that the monitors print as Bash integers are
+lines.  Averages and rates that monitoring reports as whole numbers are
 truncated integers (``ipct``).  Patterns are matched with ``rlike`` /
 ``regexp_extract`` inside the JVM.
 """

@@ -818,8 +818,8 @@ def metric_ratio(samples: DataFrame, num: tuple[str, str], den: tuple[str, str],
                  complement: bool = False, on_zero: float | None = 0.0, truncate: bool = True) -> DataFrame:
     """Percentage of two summed metrics per bucket: ``100 * num / den`` (or 100 minus it), ``on_zero`` without a denominator.
 
-    With ``truncate`` the percentage is the truncated integer of a Bash
-    calculation, else a double rounded to 2 places.
+    With ``truncate`` the percentage is truncated to a whole number (integer
+    arithmetic), else a double rounded to 2 places.
     """
     v = F.col("metric_value").cast("double")
     is_n = (F.col("component") == num[0]) & (F.col("metric_name") == num[1])

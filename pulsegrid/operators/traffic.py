@@ -108,7 +108,10 @@ def _list_state_aggs(order_frame=None) -> list[Column]:
 def _entry_from_state() -> Column:
     la = F.col("last_add")
     lt, ls = la["list_type"], la["seq"]
-    gone = lambda c: F.coalesce(F.col(c) > ls, F.lit(False))
+
+    def gone(c: str) -> Column:
+        return F.coalesce(F.col(c) > ls, F.lit(False))
+
     cleared = (
         ((lt == "whitelist") & gone("rm_whitelist"))
         | ((lt == "blacklist") & (gone("rm_blacklist") | gone("unblock")))
