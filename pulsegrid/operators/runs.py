@@ -268,7 +268,7 @@ def run_cadence(runs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, expected: i
         F.max("gap").alias("max_gap"), F.max("execution_time").alias("last"),
     ).where(F.col("n") >= 2)
     dev = ((F.col("avg_gap") - expected) * 100.0 / expected).cast("long")
-    silent = whole_seconds(ts_lit(as_of), F.col("last")) > 2 * expected
+    silent = (F.unix_micros(ts_lit(as_of)) - F.unix_micros("last")) > 2 * expected * 1_000_000
     return agg.select("job_name", "avg_gap", "min_gap", "max_gap", dev.alias("deviation_pct"), silent.alias("silent"))
 
 
