@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.batches import dedup_sorted
 from pulsegrid.functions.expr import DEFAULT_AS_OF, alert_level, blank, norm, trailing, ts_lit, whole_seconds
-from pulsegrid.sources.tables import read_table
+from pulsegrid.sources.tables import path_exists, read_table
 from pulsegrid.functions.sqlref import normalise_module
 
 MINUTE = 60
@@ -98,11 +98,8 @@ def alert_intake(candidates: DataFrame, window: int = HOUR) -> DataFrame:
 def append_alerts(kept: DataFrame, path: str) -> None:
     """Append kept alerts to the alert table, skipping ids already stored (reruns add nothing)."""
     spark = kept.sparkSession
-    try:
-        existing = spark.read.parquet(path).select("id")
-        kept = kept.join(existing, "id", "left_anti")
-    except Exception:
-        pass
+    if path_exists(spark, path):
+        kept = kept.join(spark.read.parquet(path).select("id"), "id", "left_anti")
     kept.write.mode("append").parquet(path)
 
 
@@ -379,11 +376,8 @@ def notification_outbox(routed: DataFrame, alerts: DataFrame) -> DataFrame:
 def write_outbox(outbox: DataFrame, path: str) -> None:
     """Append outbox rows not written before (keyed by id and channel)."""
     spark = outbox.sparkSession
-    try:
-        done = spark.read.parquet(path).select("id", "channel")
-        outbox = outbox.join(done, ["id", "channel"], "left_anti")
-    except Exception:
-        pass
+    if path_exists(spark, path):
+        outbox = outbox.join(spark.read.parquet(path).select("id", "channel"), ["id", "channel"], "left_anti")
     outbox.write.mode("append").parquet(path)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.expr import DEFAULT_AS_OF, blank, norm, trailing, ts_lit
 from pulsegrid.functions.labels import parse_labels
-from pulsegrid.sources.tables import read_table
+from pulsegrid.sources.tables import path_exists, read_table
 from pulsegrid.functions.sqlref import normalise_module
 
 COMPONENTS = ["ingestion", "analytics", "wms", "api", "data", "infrastructure"]
@@ -76,11 +76,8 @@ def append_samples(valid: DataFrame, path: str) -> None:
     """Append to a table partitioned by UTC day; ids already stored are skipped, so reruns add nothing."""
     spark = valid.sparkSession
     v = valid.withColumn("day", F.to_date("ts"))
-    try:
-        stored = spark.read.parquet(path).select("id")
-        v = v.join(stored, "id", "left_anti")
-    except Exception:
-        pass
+    if path_exists(spark, path):
+        v = v.join(spark.read.parquet(path).select("id"), "id", "left_anti")
     v.write.mode("append").partitionBy("day").parquet(path)
 
 

@@ -23,7 +23,7 @@ from pulsegrid.operators.alerts import apply_alert_actions
 from pulsegrid.operators.health import COMPONENTS, timeline_from_hourly
 from pulsegrid.operators.traffic import FLOOD_TYPES, events, ingest_security_events, tag_ip_status, trailing_prior_count, LIMITS
 from pulsegrid.sources.logs import parse_lines
-from pulsegrid.sources.tables import read_table
+from pulsegrid.sources.tables import path_exists, read_table
 from pulsegrid.streaming.runner import changelog, latest, run_dir, run_to_end, stream_table
 from pulsegrid.functions.sqlref import normalise_module
 
@@ -213,13 +213,12 @@ def stream_rate_limits(spark: SparkSession, base: str, work: str, max_files: int
         valid, _ = ingest_security_events(batch)
         new = valid.where(F.col("event_type") == "rate_limit").select("id", "identifier", "ts", "ip_address")
         new = tag_ip_status(new, actions).select("id", "identifier", "ts", "ip_address", "status")
-        try:
+        old = None
+        if path_exists(s, state_path):
             st = s.read.parquet(state_path)
             last = st.agg(F.max("b")).first()[0]
             old = st.where(F.col("b") == last).drop("b")
             new = new.join(old.select("id"), "id", "left_anti")
-        except Exception:
-            old = None
         firsts = new.groupBy("identifier").agg(F.min("ts").alias("_first"))
         rows = new if old is None else new.unionByName(old)
         rows = rows.join(firsts, "identifier", "left_semi")
