@@ -113,3 +113,17 @@ def alert_level(level: Column | str) -> Column:
     lv = norm(level)
     lv = F.when(lv == "error", "critical").otherwise(lv)
     return F.when(lv.isin("critical", "warning", "info"), lv)
+
+
+def days_covering(df, as_of: _dt.datetime, seconds: float, column: str = "day"):
+    """Restrict a day-partitioned table to the days of a trailing window.
+
+    Spark cannot derive a partition filter from a filter on ``ts``; when the
+    table carries the partition column, this adds it so that only the window's
+    day folders are listed and read.  Tables without the column pass unchanged.
+    """
+    if column not in df.columns:
+        return df
+    lo = (as_of - _dt.timedelta(seconds=seconds)).date()
+    return df.where(F.col(column).between(F.lit(lo), F.lit(as_of.date())))
+

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.expr import (
     DEFAULT_AS_OF,
+    days_covering,
     hour_floor,
     pct,
     trailing,
@@ -65,6 +66,7 @@ def series(samples: DataFrame, component: str | None, name: str) -> DataFrame:
 
 def metrics_summary(samples: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, window: int = DAY) -> DataFrame:
     """Per component and metric over the trailing window: avg, min, max, count, last time."""
+    samples = days_covering(samples, as_of, window)
     return (
         valued(samples)
         .where(trailing("ts", as_of, window))
@@ -85,6 +87,7 @@ GROUP BY component, metric_name
 
 def latest_metric(samples: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, window: int = HOUR) -> DataFrame:
     """Newest value and labels per series in the window; ties on ts go to the greatest id."""
+    samples = days_covering(samples, as_of, window)
     newest = F.max_by(
         F.struct("metric_value", "labels", "ts"), F.struct("ts", "id")
     )
@@ -191,6 +194,7 @@ def metric_percentiles(
     Percentiles come from a distributed (series, value) histogram rather than a
     per-series value map, so a hot series costs a sort of its distinct values.
     """
+    samples = days_covering(samples, as_of, window)
     v = F.col("metric_value").cast("double")
     names = [f"p{int(round(p * 100))}" for p in ps]
     s = valued(samples).where(trailing("ts", as_of, window))
@@ -232,6 +236,7 @@ def metric_by_label(
     window: int = WEEK,
 ) -> DataFrame:
     """Avg and count per value of one label; samples without the label are dropped."""
+    samples = days_covering(samples, as_of, window)
     return (
         valued(samples)
         .where((F.col("metric_name") == name) & trailing("ts", as_of, window))
@@ -252,6 +257,7 @@ def metric_series(
     window: int = DAY,
 ) -> DataFrame:
     """Samples of one series in the window that carry a label, with labels spread into columns."""
+    samples = days_covering(samples, as_of, window)
     s = (
         samples.where((F.col("component") == component) & (F.col("metric_name") == name) & trailing("ts", as_of, window))
         .withColumn("m", parse_labels("labels"))
@@ -289,6 +295,7 @@ GROUP BY 1
 
 def metric_trend(samples: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, component: str = "api", window: int = WEEK) -> DataFrame:
     """Wide hourly table: request and error sums (0 when absent) and mean response time."""
+    samples = days_covering(samples, as_of, window)
     n, v = F.col("metric_name"), F.col("metric_value")
     return (
         valued(samples)
@@ -316,6 +323,7 @@ GROUP BY 1
 
 def period_over_period(samples: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, period: int = DAY) -> DataFrame:
     """Percent change of each series' mean in the last period against the one before, in one scan."""
+    samples = days_covering(samples, as_of, 2 * period)
     v = F.col("metric_value").cast("double")
     cur = trailing("ts", as_of, period)
     prev = trailing("ts", as_of - dt.timedelta(seconds=period), period)
@@ -358,6 +366,7 @@ AVAILABILITY_METRICS = ["service_availability", "daemon_status", "etl_status", "
 def availability(samples: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, names: list[str] = AVAILABILITY_METRICS,
                  window: int = WEEK) -> DataFrame:
     """Up checks, total checks and 100 x mean of each 0/1 series, weighted by sample."""
+    samples = days_covering(samples, as_of, window)
     v = F.col("metric_value")
     return (
         valued(samples)
@@ -389,6 +398,7 @@ def outage_intervals(samples: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, com
     The window is partitioned by series and bounded by the time filter, so each
     task sorts one series' trailing window only.
     """
+    samples = days_covering(samples, as_of, window)
     s = collapse_repeats(series(samples, component, name).where(trailing("ts", as_of, window)))
     up = F.when(F.col("metric_value") == 0, 0).otherwise(1)
     w = Window.partitionBy(*SERIES).orderBy("ts", "id")
@@ -433,6 +443,7 @@ def breach_windows(samples: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, compo
     join then runs as an equi-join on the hour with a range filter, never as a
     nested loop.
     """
+    samples = days_covering(samples, as_of, window)
     trig = collapse_repeats(
         series(samples, component, trigger).where(trailing("ts", as_of, window) & (F.col("metric_value") > threshold))
     )
@@ -504,6 +515,7 @@ GROUP BY 1 HAVING left_mean IS NOT NULL AND right_mean IS NOT NULL
 def threshold_breaches(samples: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, name: str = "tile_generation_time_ms",
                        limit: float = 2000, window: int = DAY) -> DataFrame:
     """Samples strictly above a limit in the window, with the excess."""
+    samples = days_covering(samples, as_of, window)
     v = F.col("metric_value")
     lim = F.lit(limit).cast("decimal(24,6)")
     return (
@@ -526,6 +538,7 @@ RESOURCE_LIMITS = {"cpu_usage_percent": 80, "memory_usage_percent": 85, "disk_us
 def utilization_summary(samples: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, component: str = "infrastructure",
                         limits: dict[str, float] = RESOURCE_LIMITS, window: int = WEEK) -> DataFrame:
     """Min, max, avg and samples strictly above each metric's limit."""
+    samples = days_covering(samples, as_of, window)
     lim = None
     for name, value in limits.items():
         cond = F.col("metric_name") == name
@@ -563,6 +576,7 @@ def peak_periods(samples: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, compone
                  names: tuple[str, ...] = ("cpu_usage_percent", "memory_usage_percent", "disk_usage_percent"),
                  k: int = 10, window: int = WEEK) -> DataFrame:
     """Hours ranked by the mean of the metrics' hourly maxima; incomplete hours are dropped."""
+    samples = days_covering(samples, as_of, window)
     aliases = [n.replace("_usage_percent", "_max") for n in names]
     hourly = (
         valued(samples)
@@ -627,6 +641,7 @@ FROM range(24) h(hour_of_day) LEFT JOIN a ON a.hour_of_day = h.hour_of_day
 def check_coverage(samples: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                    names: tuple[str, ...] = ("data_quality_score", "validation_status"), window: int = WEEK) -> DataFrame:
     """Distinct UTC days with a sample, and the mean value, per series."""
+    samples = days_covering(samples, as_of, window)
     return (
         valued(samples)
         .where(F.col("metric_name").isin(list(names)) & trailing("ts", as_of, window))
@@ -801,6 +816,7 @@ _AGGS = {"avg": F.avg, "min": F.min, "max": F.max, "sum": F.sum}
 def window_aggregate(samples: DataFrame, measures: dict[str, tuple[str, str, str]], as_of: dt.datetime = DEFAULT_AS_OF,
                      window: int = HOUR) -> DataFrame:
     """One row: one aggregate per named measure (component, metric, avg|min|max|sum) over the trailing window."""
+    samples = days_covering(samples, as_of, window)
     names = {(c, m) for c, m, _ in measures.values()}
     cond = None
     for c, m in names:

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.expr import DEFAULT_AS_OF, blank, bucket_floor, hour_floor, ipct, norm, trailing, ts_lit
+from pulsegrid.functions.expr import DEFAULT_AS_OF, blank, bucket_floor, days_covering, hour_floor, ipct, norm, trailing, ts_lit
 from pulsegrid.sources.tables import read_table
 from pulsegrid.functions.sqlref import normalise_module
 
@@ -275,6 +275,7 @@ def rate_limit_decisions(requests: DataFrame, actions: DataFrame, window: int =
 
 def rate_limit_stats(requests: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, window: int = HOUR, k: int = 20) -> DataFrame:
     """Busiest (IP, endpoint) pairs of rate-limit events in the window, with first and last request."""
+    requests = days_covering(requests, as_of, window)
     e = events(requests).where((F.col("event_type") == "rate_limit") & trailing("ts", as_of, window))
     a = e.groupBy("ip_address", "endpoint").agg(F.count("*").alias("requests"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     return a.orderBy(F.desc("requests"), F.asc("ip_address"), F.asc("endpoint")).limit(k)
@@ -306,6 +307,7 @@ FLOOD_TYPES = ["rate_limit", "ddos"]
 def detect_floods(requests: DataFrame, actions: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, window: int = MINUTE,
                   rps: int = 100) -> DataFrame:
     """IPs whose rate_limit and ddos events in the window reach ``rps`` per second; allow-listed IPs exempt."""
+    requests = days_covering(requests, as_of, window)
     e = events(requests).where(F.col("event_type").isin(FLOOD_TYPES) & trailing("ts", as_of, window))
     a = e.groupBy("ip_address").agg(F.count("*").alias("events"))
     a = a.withColumn("per_second", (F.col("events") / F.lit(window)).cast("long")).where(F.col("per_second") >= rps)
@@ -348,6 +350,7 @@ GROUP BY 1
 def abuse_patterns(requests: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, burst_window: int = 10, burst: int = 10,
                    error_share: int = 50, volume: int = 1000) -> DataFrame:
     """Per IP at ``as_of``: rapid bursts, high error share and high hourly volume, with reasons."""
+    requests = days_covering(requests, as_of, HOUR)
     e = events(requests).where(trailing("ts", as_of, HOUR))
     st = F.col("http_status")
     a = e.groupBy("ip_address").agg(
@@ -378,6 +381,7 @@ FROM a WHERE burst_10s >= 10 OR error_pct >= 50 OR hour_total >= 1000
 
 def traffic_anomalies(requests: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, factor: int = 3, days: int = 7) -> DataFrame:
     """IPs whose count in the current clock hour is at least ``factor`` x their rounded mean over non-empty hours."""
+    requests = days_covering(requests, as_of, days * DAY)
     lo, cur = ts_lit(as_of - dt.timedelta(days=days)), ts_lit(as_of - dt.timedelta(hours=1))
     e = events(requests).where((F.col("ts") >= lo) & (F.col("ts") < ts_lit(as_of)))
     hourly = e.groupBy("ip_address", hour_floor("ts").alias("hour")).agg(F.count("*").alias("n"))
@@ -400,6 +404,7 @@ SELECT ip_address, current, baseline FROM a WHERE baseline > 0 AND current >= 3
 
 def behavior_flags(requests: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, endpoints: int = 20, agents: int = 10) -> DataFrame:
     """IPs touching many distinct endpoints in 5 minutes or many distinct user agents in an hour."""
+    requests = days_covering(requests, as_of, HOUR)
     e = events(requests).where(trailing("ts", as_of, HOUR))
     a = e.groupBy("ip_address").agg(
         F.countDistinct(F.when(trailing("ts", as_of, 5 * MINUTE), F.col("endpoint"))).alias("endpoints_5m"),
@@ -459,6 +464,7 @@ def block_list_actions(blocks: DataFrame, first_seq: int = 0, actor: str = "abus
 
 def security_stats(requests: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, window: int = DAY) -> DataFrame:
     """Per normalised event type in the window: events, distinct IPs and last time."""
+    requests = days_covering(requests, as_of, window)
     r = requests.where(trailing("ts", as_of, window))
     return r.groupBy(norm("event_type").alias("event_type")).agg(
         F.count("*").alias("events"), F.countDistinct(F.trim("ip_address")).alias("distinct_ips"), F.max("ts").alias("last_ts"))
@@ -473,6 +479,7 @@ FROM api_requests WHERE ts > TIMESTAMPTZ '2024-03-31 00:00:00+00' AND ts <= TIME
 def top_offenders(requests: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, types: tuple[str, ...] = ("abuse", "ddos", "block"),
                   k: int = 10, window: int = DAY) -> DataFrame:
     """IPs with the most abuse, ddos and block events in the window, ranked."""
+    requests = days_covering(requests, as_of, window)
     e = events(requests).where(F.col("event_type").isin(list(types)) & trailing("ts", as_of, window))
     a = e.groupBy("ip_address").agg(F.count("*").alias("events"), F.max("ts").alias("last_ts"))
     top = a.orderBy(F.desc("events"), F.asc("ip_address")).limit(k)
@@ -494,6 +501,7 @@ def request_signatures(requests: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
     The mean gap between consecutive requests telescopes to
     ``(last - first) / (n - 1)``, so no ordering of an IP's rows is needed.
     """
+    requests = days_covering(requests, as_of, window)
     e = events(requests).where(trailing("ts", as_of, window))
     a = e.groupBy("ip_address").agg(
         F.count("*").alias("requests"),
@@ -582,6 +590,7 @@ def activity_gaps(requests: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, windo
 
     The ``lag`` runs over the distinct hours (at most one row per hour), not over events.
     """
+    requests = days_covering(requests, as_of, window)
     hours = requests.where(trailing("ts", as_of, window)).select(hour_floor("ts").alias("hour")).distinct()
     w = Window.partitionBy().orderBy("hour")
     g = hours.withColumn("gap_hours", (F.unix_micros("hour") - F.unix_micros(F.lag("hour").over(w))) / 3.6e9)

@@ -24,3 +24,18 @@ def test_outbox_and_alert_appends_are_idempotent(spark, small, tmp_path):
     alerts.write_outbox(out, str(tmp_path / "outbox"))
     alerts.write_outbox(out, str(tmp_path / "outbox"))
     assert spark.read.parquet(str(tmp_path / "outbox")).count() == out.count()
+
+
+def test_day_partitions_are_pruned(spark, small, tmp_path):
+    from pulsegrid.operators import metrics
+    from tests.compare import rows_of_spark
+
+    valid, _ = ingest.ingest_metrics(read_table(spark, small, "metric_samples"))
+    path = str(tmp_path / "by_day")
+    ingest.append_samples(valid, path)
+    stored = spark.read.parquet(path)
+    out = metrics.metrics_summary(stored)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    want = metrics.metrics_summary(stored.drop("day"))
+    assert sorted(rows_of_spark(out)) == sorted(rows_of_spark(want))
