@@ -75,30 +75,31 @@ def _ts(us):
 
 
 EPISODE_STATE = "in_run boolean, pending_us long, fired_us long, samples long, last_us long, last_id string"
-EPISODE_OUT = ("component string, metric_name string, pending_since timestamp, fired_at timestamp, "
+EPISODE_OUT = ("rule string, component string, metric_name string, pending_since timestamp, fired_at timestamp, "
                "ended_at timestamp, samples long")
 
 
-def episode_step(key, pdfs, state, threshold: float, hold_us: int):
-    """``applyInPandasWithState`` step of a sustained rule for one series.
+def episode_step(key, pdfs, state):
+    """``applyInPandasWithState`` step of one sustained rule on one series.
 
-    Samples are taken in (ts, id) order; a sample not after the last one
-    processed is a repeat or arrived too late and is skipped.  Closed
-    episodes and the open one are emitted on every batch (update mode).
+    Rows carry ``on`` (the rule's condition) and ``hold_us``.  Samples are taken
+    in (ts, id) order; a sample not after the last one processed is a repeat or
+    arrived too late and is skipped.  Closed episodes and the open one are
+    emitted on every batch (update mode).
     """
     if state.exists:
         in_run, pending, fired, samples, last_us, last_id = state.get
     else:
         in_run, pending, fired, samples, last_us, last_id = False, None, None, 0, None, None
-    rows = pd.concat(list(pdfs), ignore_index=True) if pdfs is not None else pd.DataFrame()
+    rows = pd.concat(list(pdfs), ignore_index=True)
     out = []
     if len(rows):
+        hold_us = int(rows["hold_us"].iloc[0])
         rows = rows.drop_duplicates("id").sort_values(["ts_us", "id"], kind="mergesort")
-        for t, i, v in zip(rows["ts_us"].tolist(), rows["id"].tolist(), rows["v"].tolist()):
+        for t, i, on in zip(rows["ts_us"].tolist(), rows["id"].tolist(), rows["on"].tolist()):
             if last_us is not None and (t, i) <= (last_us, last_id):
                 continue
             last_us, last_id = t, i
-            on = v is not None and not pd.isna(v) and v > threshold
             if on:
                 if not in_run:
                     in_run, pending, fired, samples = True, t, None, 0
@@ -106,12 +107,12 @@ def episode_step(key, pdfs, state, threshold: float, hold_us: int):
                 if fired is None and t - pending >= hold_us:
                     fired = t
             elif in_run:
-                out.append((key[0], key[1], _ts(pending), _ts(fired), _ts(t), samples))
+                out.append((*key, _ts(pending), _ts(fired), _ts(t), samples))
                 in_run, pending, fired, samples = False, None, None, 0
     if in_run:
-        out.append((key[0], key[1], _ts(pending), _ts(fired), None, samples))
+        out.append((*key, _ts(pending), _ts(fired), None, samples))
     state.update((bool(in_run), pending, fired, int(samples), last_us, last_id))
-    yield pd.DataFrame(out, columns=["component", "metric_name", "pending_since", "fired_at", "ended_at", "samples"])
+    yield pd.DataFrame(out, columns=["rule", "component", "metric_name", "pending_since", "fired_at", "ended_at", "samples"])
 
 
 DEDUP_STATE = "kept_t array<long>, kept_r array<double>, seen array<string>, seen_t array<long>"

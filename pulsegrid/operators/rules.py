@@ -93,23 +93,27 @@ GROUP BY 1, 2
 """
 
 
-def condition_episodes(samples: DataFrame, condition: Column, hold_seconds: int,
+def condition_episodes(samples: DataFrame, condition: Column, hold_seconds: int | Column,
                        keys: tuple[str, ...] = ("component", "metric_name")) -> DataFrame:
     """Maximal runs of consecutive samples where ``condition`` holds, per series.
+    Runs are numbered by a running count of off samples kept per (series, day),
+    so a long series is spread over its days; runs are then plain groups.
 
     ``pending_since`` is the run's first sample, ``fired_at`` the first sample at
-    least ``hold_seconds`` after it (null if the run is shorter), ``ended_at``
-    the first sample after the run (null if it is still open).  Repeated rows
-    (same id) collapse to one.
+    least ``hold_seconds`` (a number or a column) after it (null if the run is
+    shorter), ``ended_at`` the first sample after the run (null if it is still
+    open).  Repeated rows (same id) collapse to one.
     """
-    s = samples.dropDuplicates(["id"]).select(*keys, "ts", "id", F.coalesce(condition, F.lit(False)).alias("on"))
+    hold = hold_seconds if isinstance(hold_seconds, Column) else F.lit(hold_seconds)
+    s = samples.dropDuplicates([*keys, "id"]).select(
+        *keys, "ts", "id", F.coalesce(condition, F.lit(False)).alias("on"), (hold * F.lit(MICROS)).cast("long").alias("hold_us"))
     # Running count of off samples, per (series, day) with a carried offset.
     s = running_count(s, list(keys), ["ts", "id"], ~F.col("on"), F.to_date("ts"), "offs")
     # Each run's rows share 'offs'; the off sample closing it carries offs + 1.
     s = s.withColumn("run", F.when(F.col("on"), F.col("offs")).otherwise(F.col("offs") - 1))
     starts = s.where("on").groupBy(*keys, "run").agg(F.min("ts").alias("start"))
     s = s.join(starts, [*keys, "run"], "left")
-    held = F.col("on") & (F.unix_micros("ts") - F.unix_micros("start") >= F.lit(hold_seconds * MICROS))
+    held = F.col("on") & (F.unix_micros("ts") - F.unix_micros("start") >= F.col("hold_us"))
     a = s.groupBy(*keys, "run").agg(
         F.min("start").alias("pending_since"),
         F.min(F.when(held, F.col("ts"))).alias("fired_at"),
@@ -127,6 +131,39 @@ def sustained_alerts(samples: DataFrame, component: str = "wms", name: str = "er
     return e.select("pending_since", "fired_at", "ended_at", "samples")
 
 
+# Sustained rules: (rule, component, metric, comparison, threshold, hold seconds, level).
+SUSTAINED_RULES = [
+    ("map_error_rate", "wms", "error_rate_percent", ">", 5, 900, "warning"),
+    ("map_cache_low", "wms", "cache_hit_rate_percent", "<", 80, 600, "warning"),
+    ("disk_high", "infrastructure", "disk_usage_percent", ">", 85, 600, "warning"),
+    ("quality_low", "ingestion", "data_quality_score", "<", 85, 600, "warning"),
+]
+
+
+def rule_matches(samples: DataFrame, rules=SUSTAINED_RULES) -> DataFrame:
+    """Samples paired with the rules on their series: ``(rule, component, metric_name, id, ts, on, hold_seconds)``.
+
+    Rules are a literal array filtered per row, so each sample meets only its own
+    series' rules; this is stateless and works on streams too.
+    """
+    arr = F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(c).alias("c"), F.lit(m).alias("m"), F.lit(op).alias("op"),
+                             F.lit(float(t)).alias("t"), F.lit(h).alias("hold"), F.lit(lv).alias("level"))
+                    for r, c, m, op, t, h, lv in rules])
+    s = samples.where(F.col("metric_value").isNotNull())
+    mine = F.filter(arr, lambda r: (r["c"] == F.col("component")) & (r["m"] == F.col("metric_name")))
+    x = s.select("component", "metric_name", "id", "ts", F.col("metric_value").cast("double").alias("v"), F.explode(mine).alias("r"))
+    op, t, v = F.col("r.op"), F.col("r.t"), F.col("v")
+    on = F.when(op == ">", v > t).when(op == "<", v < t).when(op == "=", v == t).otherwise(F.lit(False))
+    return x.select(F.col("r.rule").alias("rule"), "component", "metric_name", "id", "ts", on.alias("on"),
+                    F.col("r.hold").alias("hold_seconds"))
+
+
+def rule_episodes(samples: DataFrame, rules=SUSTAINED_RULES) -> DataFrame:
+    """Episodes of every sustained rule on its series."""
+    m = rule_matches(samples, rules)
+    return condition_episodes(m, F.col("on"), F.col("hold_seconds"), ("rule", "component", "metric_name"))
+
+
 SUSTAINED_ALERTS_SQL = """
 WITH s AS (SELECT DISTINCT ON (id) id, ts, metric_value > 5 AS on_ FROM metric_samples
            WHERE component = 'wms' AND metric_name = 'error_rate_percent' AND metric_value IS NOT NULL),
@@ -144,6 +181,10 @@ def threshold_alerts_report(spark: SparkSession, base: str) -> DataFrame:
     return threshold_alerts(read_table(spark, base, "metric_samples"))
 
 
+def rule_episodes_report(spark: SparkSession, base: str) -> DataFrame:
+    return rule_episodes(read_table(spark, base, "metric_samples"))
+
+
 def sustained_alerts_report(spark: SparkSession, base: str) -> DataFrame:
     return sustained_alerts(read_table(spark, base, "metric_samples"))
 

@@ -21,6 +21,7 @@ from pulsegrid.functions.batches import DEDUP_STATE, EPISODE_OUT, EPISODE_STATE,
 from pulsegrid.functions.expr import DEFAULT_AS_OF, alert_level, blank, hour_ceil, norm
 from pulsegrid.operators.alerts import apply_alert_actions
 from pulsegrid.operators.health import COMPONENTS, timeline_from_hourly
+from pulsegrid.operators.rules import SUSTAINED_RULES, rule_matches
 from pulsegrid.operators.traffic import FLOOD_TYPES, events, ingest_security_events, tag_ip_status, trailing_prior_count, LIMITS
 from pulsegrid.sources.logs import parse_lines
 from pulsegrid.sources.tables import path_exists, read_table
@@ -141,13 +142,13 @@ def status_changes(timeline: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- sustained rule alerts
 
 
-def rule_episodes_stream(samples: DataFrame, component: str = "wms", name: str = "error_rate_percent",
-                         threshold: float = 5.0, hold_seconds: int = 900) -> DataFrame:
-    s = samples.where((F.col("component") == component) & (F.col("metric_name") == name) & F.col("metric_value").isNotNull())
-    s = s.select("component", "metric_name", "id", F.unix_micros("ts").alias("ts_us"), F.col("metric_value").cast("double").alias("v"))
-    step = partial(episode_step, threshold=threshold, hold_us=hold_seconds * 1_000_000)
-    return s.groupBy("component", "metric_name").applyInPandasWithState(
-        step, EPISODE_OUT, EPISODE_STATE, "update", GroupStateTimeout.NoTimeout)
+def rule_episodes_stream(samples: DataFrame, rules=SUSTAINED_RULES) -> DataFrame:
+    """Episodes of the sustained rules; state per (rule, series) holds the open run and its pending-since time."""
+    m = rule_matches(samples, rules).select(
+        "rule", "component", "metric_name", "id", F.unix_micros("ts").alias("ts_us"), "on",
+        (F.col("hold_seconds").cast("long") * 1_000_000).alias("hold_us"))
+    return m.groupBy("rule", "component", "metric_name").applyInPandasWithState(
+        episode_step, EPISODE_OUT, EPISODE_STATE, "update", GroupStateTimeout.NoTimeout)
 
 
 def stream_rule_alerts(spark: SparkSession, base: str, work: str, max_files: int | None = None):
@@ -157,7 +158,7 @@ def stream_rule_alerts(spark: SparkSession, base: str, work: str, max_files: int
 
 
 def rule_alerts_result(spark: SparkSession, work: str) -> DataFrame:
-    return latest(spark, f"{work}/changelog", ["component", "metric_name", "pending_since"])
+    return latest(spark, f"{work}/changelog", ["rule", "component", "metric_name", "pending_since"])
 
 
 # --------------------------------------------------------------------------- alert lifecycle

@@ -100,5 +100,7 @@ def test_alert_lifecycle_equals_batch(spark, small):
 def test_rule_episodes_equal_batch(spark, small):
     from pulsegrid.operators import rules
 
-    got = jobs.stream_rule_alerts_report(spark, small).select("pending_since", "fired_at", "ended_at", "samples")
-    same(got, rules.sustained_alerts(read_table(spark, small, "metric_samples")))
+    got = jobs.stream_rule_alerts_report(spark, small)
+    want = rules.rule_episodes(read_table(spark, small, "metric_samples"))
+    same(got.select(*want.columns), want)
+    assert got.select("rule").distinct().count() > 1
