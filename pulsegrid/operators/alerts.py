@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.batches import dedup_sorted
 from pulsegrid.functions.expr import DEFAULT_AS_OF, alert_level, blank, norm, trailing, ts_lit, whole_seconds
-from pulsegrid.sources.tables import path_exists, read_table
+from pulsegrid.sources.tables import path_exists, read_table, table_job
 from pulsegrid.functions.sqlref import normalise_module
 
 MINUTE = 60
@@ -384,28 +384,23 @@ def write_outbox(outbox: DataFrame, path: str) -> None:
 # --------------------------------------------------------------------------- table-level jobs
 
 
-def alert_intake_report(spark: SparkSession, base: str) -> DataFrame:
-    return alert_intake(read_table(spark, base, "alerts"))
+alert_intake_report = table_job(alert_intake, ["alerts"])
 
 
 def alert_state_apply_report(spark: SparkSession, base: str) -> DataFrame:
     return apply_alert_actions(read_table(spark, base, "alerts"), read_table(spark, base, "alert_actions"))
 
 
-def alert_stats_report(spark: SparkSession, base: str) -> DataFrame:
-    return alert_stats(read_table(spark, base, "alerts"))
+alert_stats_report = table_job(alert_stats, ["alerts"])
 
 
-def group_active_alerts_report(spark: SparkSession, base: str) -> DataFrame:
-    return group_active_alerts(read_table(spark, base, "alerts"))
+group_active_alerts_report = table_job(group_active_alerts, ["alerts"])
 
 
-def alert_routing_report(spark: SparkSession, base: str) -> DataFrame:
-    return route_alerts(read_table(spark, base, "alerts"))
+alert_routing_report = table_job(route_alerts, ["alerts"])
 
 
-def escalate_alerts_report(spark: SparkSession, base: str) -> DataFrame:
-    return escalate_alerts(read_table(spark, base, "alerts"))
+escalate_alerts_report = table_job(escalate_alerts, ["alerts"])
 
 
 def active_critical_alerts_report(spark: SparkSession, base: str) -> DataFrame:

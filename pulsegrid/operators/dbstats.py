@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.expr import pct
-from pulsegrid.sources.tables import read_table
+from pulsegrid.sources.tables import read_table, table_job, table_job
 from pulsegrid.functions.sqlref import normalise_module
 
 TABLE_KEY = ["instance", "snapshot_ts", "schemaname", "tablename"]
@@ -251,21 +251,11 @@ FROM g WHERE pc IS NOT NULL
 
 
 def _tables(fn):
-    def run(spark: SparkSession, base: str) -> DataFrame:
-        return fn(read_table(spark, base, "table_stats"))
-
-    run.__name__ = fn.__name__ + "_report"
-    run.__doc__ = fn.__doc__
-    return run
+    return table_job(fn, ['table_stats'])
 
 
 def _statements(fn):
-    def run(spark: SparkSession, base: str) -> DataFrame:
-        return fn(read_table(spark, base, "statement_stats"))
-
-    run.__name__ = fn.__name__ + "_report"
-    run.__doc__ = fn.__doc__
-    return run
+    return table_job(fn, ['statement_stats'])
 
 
 table_sizes_report = _tables(table_sizes)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.expr import DEFAULT_AS_OF, hour_ceil, ts_lit
-from pulsegrid.sources.tables import read_table
+from pulsegrid.sources.tables import read_table, table_job
 from pulsegrid.functions.sqlref import normalise_module
 
 COMPONENTS = ["ingestion", "analytics", "wms", "api", "data", "infrastructure"]
@@ -192,16 +192,13 @@ FROM h
 """
 
 
-def component_health_report(spark: SparkSession, base: str) -> DataFrame:
-    return component_health(read_table(spark, base, "metric_samples"))
+component_health_report = table_job(component_health, ["metric_samples"])
 
 
-def health_history_merge_report(spark: SparkSession, base: str) -> DataFrame:
-    return health_history_merge(read_table(spark, base, "metric_samples"))
+health_history_merge_report = table_job(health_history_merge, ["metric_samples"])
 
 
-def heartbeat_health_report(spark: SparkSession, base: str) -> DataFrame:
-    return heartbeat_health(read_table(spark, base, "metric_samples"))
+heartbeat_health_report = table_job(heartbeat_health, ["metric_samples"])
 
 
 def overall_health_report(spark: SparkSession, base: str) -> DataFrame:

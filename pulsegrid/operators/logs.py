@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pulsegrid.functions.expr import DEFAULT_AS_OF, ipct, trailing, ts_lit, whole_seconds
 from pulsegrid.functions.ordered import running_count
 from pulsegrid.sources.logs import log_records
-from pulsegrid.sources.tables import read_table
+from pulsegrid.sources.tables import read_table, table_job
 from pulsegrid.functions.sqlref import normalise_module
 
 HOUR = 3600
@@ -830,12 +830,7 @@ def upstream_batches(logs: DataFrame, prefix: str = "api/") -> DataFrame:
 
 
 def _logs(fn):
-    def run(spark: SparkSession, base: str) -> DataFrame:
-        return fn(log_records(read_table(spark, base, "log_lines")))
-
-    run.__name__ = fn.__name__ + "_report"
-    run.__doc__ = fn.__doc__
-    return run
+    return table_job(fn, ['log_lines'], adapt=log_records)
 
 
 def log_ingest_report(spark: SparkSession, base: str) -> DataFrame:

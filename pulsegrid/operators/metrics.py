@@ -25,7 +25,7 @@ from pulsegrid.functions.expr import (
 )
 from pulsegrid.functions.labels import label, parse_labels
 from pulsegrid.functions.quantiles import exact_percentiles
-from pulsegrid.sources.tables import read_table
+from pulsegrid.sources.tables import read_table, table_job
 from pulsegrid.functions.sqlref import normalise_module
 
 DAY = 86400
@@ -890,104 +890,79 @@ WHERE metric_value IS NOT NULL AND ts > TIMESTAMPTZ '2024-03-31 23:00:00+00' AND
 # --------------------------------------------------------------------------- table-level jobs
 
 
-def metrics_summary_report(spark: SparkSession, base: str) -> DataFrame:
-    return metrics_summary(read_table(spark, base, "metric_samples"))
+metrics_summary_report = table_job(metrics_summary, ["metric_samples"])
 
 
-def latest_metric_report(spark: SparkSession, base: str) -> DataFrame:
-    return latest_metric(read_table(spark, base, "metric_samples"))
+latest_metric_report = table_job(latest_metric, ["metric_samples"])
 
 
-def latest_snapshot_report(spark: SparkSession, base: str) -> DataFrame:
-    return latest_snapshot(read_table(spark, base, "metric_samples"))
+latest_snapshot_report = table_job(latest_snapshot, ["metric_samples"])
 
 
-def hourly_rollup_report(spark: SparkSession, base: str) -> DataFrame:
-    return hourly_rollup(read_table(spark, base, "metric_samples"))
+hourly_rollup_report = table_job(hourly_rollup, ["metric_samples"])
 
 
-def weekly_rollup_report(spark: SparkSession, base: str) -> DataFrame:
-    return rollup_metrics(read_table(spark, base, "metric_samples"))
+weekly_rollup_report = table_job(rollup_metrics, ["metric_samples"])
 
 
-def metric_percentiles_report(spark: SparkSession, base: str) -> DataFrame:
-    return metric_percentiles(read_table(spark, base, "metric_samples"))
+metric_percentiles_report = table_job(metric_percentiles, ["metric_samples"])
 
 
-def approx_quantiles_report(spark: SparkSession, base: str) -> DataFrame:
-    return approx_quantiles(read_table(spark, base, "metric_samples"))
+approx_quantiles_report = table_job(approx_quantiles, ["metric_samples"])
 
 
-def metric_by_label_report(spark: SparkSession, base: str) -> DataFrame:
-    return metric_by_label(read_table(spark, base, "metric_samples"))
+metric_by_label_report = table_job(metric_by_label, ["metric_samples"])
 
 
-def metric_series_report(spark: SparkSession, base: str) -> DataFrame:
-    return metric_series(read_table(spark, base, "metric_samples"))
+metric_series_report = table_job(metric_series, ["metric_samples"])
 
 
-def cache_and_error_rates_report(spark: SparkSession, base: str) -> DataFrame:
-    return cache_and_error_rates(read_table(spark, base, "metric_samples"))
+cache_and_error_rates_report = table_job(cache_and_error_rates, ["metric_samples"])
 
 
-def metric_trend_report(spark: SparkSession, base: str) -> DataFrame:
-    return metric_trend(read_table(spark, base, "metric_samples"))
+metric_trend_report = table_job(metric_trend, ["metric_samples"])
 
 
-def period_over_period_report(spark: SparkSession, base: str) -> DataFrame:
-    return period_over_period(read_table(spark, base, "metric_samples"))
+period_over_period_report = table_job(period_over_period, ["metric_samples"])
 
 
-def availability_report(spark: SparkSession, base: str) -> DataFrame:
-    return availability(read_table(spark, base, "metric_samples"))
+availability_report = table_job(availability, ["metric_samples"])
 
 
-def outage_intervals_report(spark: SparkSession, base: str) -> DataFrame:
-    return outage_intervals(read_table(spark, base, "metric_samples"))
+outage_intervals_report = table_job(outage_intervals, ["metric_samples"])
 
 
-def breach_windows_report(spark: SparkSession, base: str) -> DataFrame:
-    return breach_windows(read_table(spark, base, "metric_samples"))
+breach_windows_report = table_job(breach_windows, ["metric_samples"])
 
 
-def align_series_report(spark: SparkSession, base: str) -> DataFrame:
-    return align_series(read_table(spark, base, "metric_samples"))
+align_series_report = table_job(align_series, ["metric_samples"])
 
 
-def threshold_breaches_report(spark: SparkSession, base: str) -> DataFrame:
-    return threshold_breaches(read_table(spark, base, "metric_samples"))
+threshold_breaches_report = table_job(threshold_breaches, ["metric_samples"])
 
 
-def utilization_summary_report(spark: SparkSession, base: str) -> DataFrame:
-    return utilization_summary(read_table(spark, base, "metric_samples"))
+utilization_summary_report = table_job(utilization_summary, ["metric_samples"])
 
 
-def peak_periods_report(spark: SparkSession, base: str) -> DataFrame:
-    return peak_periods(read_table(spark, base, "metric_samples"))
+peak_periods_report = table_job(peak_periods, ["metric_samples"])
 
 
-def cyclic_profile_report(spark: SparkSession, base: str) -> DataFrame:
-    return cyclic_profile(read_table(spark, base, "metric_samples"))
+cyclic_profile_report = table_job(cyclic_profile, ["metric_samples"])
 
 
-def check_coverage_report(spark: SparkSession, base: str) -> DataFrame:
-    return check_coverage(read_table(spark, base, "metric_samples"))
+check_coverage_report = table_job(check_coverage, ["metric_samples"])
 
 
-def capacity_forecast_report(spark: SparkSession, base: str) -> DataFrame:
-    return capacity_forecast(read_table(spark, base, "metric_samples"))
+capacity_forecast_report = table_job(capacity_forecast, ["metric_samples"])
 
 
-def validation_board_report(spark: SparkSession, base: str) -> DataFrame:
-    return validation_board(read_table(spark, base, "metric_samples"))
+validation_board_report = table_job(validation_board, ["metric_samples"])
 
 
-def counter_change_report(spark: SparkSession, base: str) -> DataFrame:
-    return counter_change(read_table(spark, base, "metric_samples"))
+counter_change_report = table_job(counter_change, ["metric_samples"])
 
 
-def month_over_month_report(spark: SparkSession, base: str) -> DataFrame:
-    return month_over_month(read_table(spark, base, "metric_samples"))
+month_over_month_report = table_job(month_over_month, ["metric_samples"])
 
 
 def baseline_deviation_report(spark: SparkSession, base: str) -> DataFrame:

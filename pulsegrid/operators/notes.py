@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.expr import DEFAULT_AS_OF, pct, trailing, ts_lit, whole_seconds
 from pulsegrid.functions.geometry import in_box, polygon_strictly_contains
-from pulsegrid.sources.tables import read_table
+from pulsegrid.sources.tables import read_table, table_job, table_job
 from pulsegrid.functions.sqlref import normalise_module
 
 HOUR = 3600
@@ -531,21 +531,11 @@ def sync_gap_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _notes(fn):
-    def run(spark: SparkSession, base: str) -> DataFrame:
-        return fn(read_table(spark, base, "notes"))
-
-    run.__name__ = fn.__name__ + "_report"
-    run.__doc__ = fn.__doc__
-    return run
+    return table_job(fn, ['notes'])
 
 
 def _notes_regions(fn):
-    def run(spark: SparkSession, base: str) -> DataFrame:
-        return fn(read_table(spark, base, "notes"), read_table(spark, base, "regions"))
-
-    run.__name__ = fn.__name__ + "_report"
-    run.__doc__ = fn.__doc__
-    return run
+    return table_job(fn, ['notes', 'regions'])
 
 
 stale_records_report = _notes(stale_records)

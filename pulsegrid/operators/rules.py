@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.expr import DEFAULT_AS_OF, MICROS
 from pulsegrid.functions.ordered import running_count
-from pulsegrid.sources.tables import read_table
+from pulsegrid.sources.tables import read_table, table_job
 from pulsegrid.functions.sqlref import normalise_module
 
 # Fixed thresholds on latest values: (component, metric, comparison, threshold, level).
@@ -177,16 +177,13 @@ FROM p GROUP BY run HAVING count(*) FILTER (WHERE on_) > 0
 """
 
 
-def threshold_alerts_report(spark: SparkSession, base: str) -> DataFrame:
-    return threshold_alerts(read_table(spark, base, "metric_samples"))
+threshold_alerts_report = table_job(threshold_alerts, ["metric_samples"])
 
 
-def rule_episodes_report(spark: SparkSession, base: str) -> DataFrame:
-    return rule_episodes(read_table(spark, base, "metric_samples"))
+rule_episodes_report = table_job(rule_episodes, ["metric_samples"])
 
 
-def sustained_alerts_report(spark: SparkSession, base: str) -> DataFrame:
-    return sustained_alerts(read_table(spark, base, "metric_samples"))
+sustained_alerts_report = table_job(sustained_alerts, ["metric_samples"])
 
 
 normalise_module(globals())

@@ -23,7 +23,7 @@ from pulsegrid.functions.expr import (
     whole_seconds,
 )
 from pulsegrid.functions.ordered import next_after, previous_value
-from pulsegrid.sources.tables import read_table
+from pulsegrid.sources.tables import read_table, table_job
 from pulsegrid.functions.sqlref import normalise_module
 
 HOUR = 3600
@@ -439,12 +439,7 @@ FROM a
 
 
 def _job(fn):
-    def run(spark: SparkSession, base: str) -> DataFrame:
-        return fn(read_table(spark, base, "job_runs"))
-
-    run.__name__ = fn.__name__ + "_report"
-    run.__doc__ = fn.__doc__
-    return run
+    return table_job(fn, ['job_runs'])
 
 
 run_summary_report = _job(run_summary)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.expr import DEFAULT_AS_OF, blank, bucket_floor, days_covering, hour_floor, ipct, norm, trailing, ts_lit
-from pulsegrid.sources.tables import read_table
+from pulsegrid.sources.tables import read_table, table_job, table_job
 from pulsegrid.functions.sqlref import normalise_module
 
 MINUTE = 60
@@ -666,21 +666,11 @@ WHERE et IN ('rate_limit', 'ddos', 'abuse', 'block', 'unblock') AND ts IS NOT NU
 
 
 def _req(fn):
-    def run(spark: SparkSession, base: str) -> DataFrame:
-        return fn(read_table(spark, base, "api_requests"))
-
-    run.__name__ = fn.__name__ + "_report"
-    run.__doc__ = fn.__doc__
-    return run
+    return table_job(fn, ['api_requests'])
 
 
 def _req_lists(fn):
-    def run(spark: SparkSession, base: str) -> DataFrame:
-        return fn(read_table(spark, base, "api_requests"), read_table(spark, base, "ip_list_actions"))
-
-    run.__name__ = fn.__name__ + "_report"
-    run.__doc__ = fn.__doc__
-    return run
+    return table_job(fn, ['api_requests', 'ip_list_actions'])
 
 
 def security_event_ingest_report(spark: SparkSession, base: str) -> DataFrame:

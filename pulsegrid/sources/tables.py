@@ -6,6 +6,10 @@ projection reaches the Parquet scan as a pruned ``ReadSchema``.
 
 from __future__ import annotations
 
+import datetime as dt
+import inspect
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS: dict[str, str] = {
@@ -86,3 +90,24 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.base, name)
+
+
+def table_job(fn: Callable[..., DataFrame], tables: list[str], adapt: Callable[[DataFrame], DataFrame] | None = None):
+    """A report over the tables of one folder: ``run(spark, base, as_of=None)``.
+
+    The tables are read in order (the first one through ``adapt`` when given)
+    and passed to ``fn``; ``as_of`` is passed on when given and ``fn`` takes it.
+    """
+    takes_as_of = "as_of" in inspect.signature(fn).parameters
+
+    def run(spark: SparkSession, base: str, as_of: dt.datetime | None = None) -> DataFrame:
+        dfs = [read_table(spark, base, t) for t in tables]
+        if adapt is not None:
+            dfs[0] = adapt(dfs[0])
+        if as_of is not None and takes_as_of:
+            return fn(*dfs, as_of=as_of)
+        return fn(*dfs)
+
+    run.__name__ = fn.__name__ + "_report"
+    run.__doc__ = fn.__doc__
+    return run

@@ -14,11 +14,13 @@ MODULES = [
 
 
 def _is_job(fn) -> bool:
-    """A table-level job takes exactly (spark, base)."""
+    """A table-level job takes (spark, base) and optional keywords only."""
     try:
-        return list(inspect.signature(fn).parameters) == ["spark", "base"]
+        params = list(inspect.signature(fn).parameters.values())
     except (TypeError, ValueError):
         return False
+    names = [p.name for p in params]
+    return names[:2] == ["spark", "base"] and all(p.default is not inspect.Parameter.empty for p in params[2:])
 
 
 def pairs():
