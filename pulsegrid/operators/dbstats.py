@@ -9,7 +9,7 @@ execution turns into a broadcast once its real size is known.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.expr import pct
@@ -338,28 +338,50 @@ def lock_summary(locks: DataFrame) -> DataFrame:
 LOCK_IDENTITY = ["locktype", "database", "relation", "page", "tuple", "virtualxid", "transactionid", "classid", "objid", "objsubid"]
 
 
-def blocking_pairs(locks: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Each waiting lock with every other process holding or waiting on the same lock object.
+def lock_object(locks: DataFrame) -> Column:
+    """One exact key per lock object: the lock type and nine nullable identity columns.
 
-    Lock identity is the lock type and nine nullable columns, compared
-    null-safely; the pair is an equi-join on the snapshot and lock type with
-    null-safe equality on the rest.
+    ``to_json`` leaves null fields out and names the others, so two rows get
+    the same key exactly when their identity columns are null-safely equal.
     """
-    w = locks.where(~F.col("granted")).alias("w")
-    o = locks.alias("o")
-    cond = [F.col("w.instance") == F.col("o.instance"), F.col("w.snapshot_ts") == F.col("o.snapshot_ts"),
-            F.col("w.locktype") == F.col("o.locktype"), F.col("w.pid") != F.col("o.pid")]
-    cond += [F.col(f"w.{c}").eqNullSafe(F.col(f"o.{c}")) for c in LOCK_IDENTITY[1:]]
-    p = w.join(o, cond).select(
-        F.col("w.instance").alias("instance"), F.col("w.snapshot_ts").alias("snapshot_ts"), F.col("w.locktype").alias("locktype"),
-        F.col("w.pid").alias("waiting_pid"), F.col("o.pid").alias("other_pid"), F.col("o.granted").alias("other_granted"),
-        F.col("w.mode").alias("waiting_mode"), F.col("o.mode").alias("other_mode"))
-    s = sessions.select("instance", "snapshot_ts", "pid", "usename", "query")
-    ws = s.select("instance", "snapshot_ts", F.col("pid").alias("waiting_pid"), F.col("usename").alias("waiting_user"),
-                  F.col("query").alias("waiting_query"))
-    bs = s.select("instance", "snapshot_ts", F.col("pid").alias("other_pid"), F.col("usename").alias("other_user"),
-                  F.col("query").alias("other_query"))
-    return p.join(ws, ["instance", "snapshot_ts", "waiting_pid"]).join(bs, ["instance", "snapshot_ts", "other_pid"])
+    return F.to_json(F.struct(*[locks[c] for c in LOCK_IDENTITY]))
+
+
+def lock_waits(locks: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each waiting lock with the processes that may block it.
+
+    A waiting lock may be blocked by every other process with a lock on the
+    same object, granted or not.  Instead of one row per (waiter, other) pair,
+    which grows with the square of the processes queued on a busy object, each
+    waiting lock gets exact counts of those processes (``others``) and of the
+    ones holding a granted lock (``granted_others``), plus the head blocker:
+    the granted holder whose query started first (lowest pid on ties),
+    excluding the waiter itself.  Every step is an aggregate or a join on
+    ``(instance, snapshot_ts, object[, pid])``; the head blocker comes from a
+    row-number limit of 2 per object, which Spark applies before the shuffle.
+    """
+    snap = ["instance", "snapshot_ts"]
+    obj = snap + ["object"]
+    lk = locks.withColumn("object", lock_object(locks))
+    procs = lk.groupBy(*obj, "pid").agg(F.max(F.col("granted").cast("int")).alias("holds"))
+    per_obj = procs.groupBy(*obj).agg(F.count("*").alias("procs"), F.sum("holds").alias("holders"))
+    s = sessions.select(*snap, "pid", "usename", "query", "query_start")
+    holders = procs.where(F.col("holds") == 1).join(s, snap + ["pid"], "left")
+    w = Window.partitionBy(*obj).orderBy(F.asc_nulls_last("query_start"), "pid")
+    held = F.struct("pid", "usename", "query", "query_start")
+    top = holders.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= 2).groupBy(*obj).agg(
+        F.max(F.when(F.col("rn") == 1, held)).alias("h1"), F.max(F.when(F.col("rn") == 2, held)).alias("h2"))
+    waiting = lk.where(~F.col("granted")).select(*obj, "pid", "locktype", "mode", "relation")
+    j = (waiting.join(procs, obj + ["pid"], "left").join(per_obj, obj, "left").join(top, obj, "left")
+         .join(s.select(*snap, "pid", F.col("usename").alias("waiting_user"), F.col("query").alias("waiting_query"),
+                        F.col("query_start").alias("waiting_since")), snap + ["pid"], "left"))
+    head = F.when(F.col("h1.pid") != F.col("pid"), F.col("h1")).otherwise(F.col("h2"))
+    return j.select(
+        *snap, F.col("pid").alias("waiting_pid"), "locktype", F.col("mode").alias("waiting_mode"), "relation",
+        "waiting_user", "waiting_query", "waiting_since",
+        (F.col("procs") - 1).alias("others"), (F.col("holders") - F.coalesce(F.col("holds"), F.lit(0))).alias("granted_others"),
+        head["pid"].alias("blocker_pid"), head["usename"].alias("blocker_user"), head["query"].alias("blocker_query"),
+        head["query_start"].alias("blocker_since"))
 
 
 def database_activity(stats: DataFrame) -> DataFrame:
@@ -378,10 +400,13 @@ def session_report(sessions: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def lock_blocking(locks: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Lock counts joined to the number of sessions each waiting lock may be blocked by."""
-    pairs = blocking_pairs(locks, sessions).groupBy("instance", "snapshot_ts", "waiting_pid").agg(
-        F.count("*").alias("blockers"), F.collect_set("other_pid").alias("blocker_pids"))
-    return pairs
+    """Waiting locks with their possible blockers, and the lock counts of their (type, mode, relation) group."""
+    key = ["instance", "snapshot_ts", "locktype", "mode", "relation"]
+    counts = locks.groupBy(*key).agg(F.count("*").alias("mode_locks"), F.count_if(~F.col("granted")).alias("mode_waiting"))
+    waits = lock_waits(locks, sessions).withColumnRenamed("waiting_mode", "mode").alias("w")
+    c = counts.alias("c")
+    j = waits.join(c, [F.col(f"w.{k}").eqNullSafe(F.col(f"c.{k}")) for k in key], "left")
+    return j.select("w.*", F.col("c.mode_locks"), F.col("c.mode_waiting")).withColumnRenamed("mode", "waiting_mode")
 
 
 normalise_module(globals())

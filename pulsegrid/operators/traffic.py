@@ -625,28 +625,36 @@ def ipv4_number(ip: Column) -> Column:
 
 
 def geo_policy(requests: DataFrame, ranges: DataFrame, allowed: list[str] | None = None, blocked: list[str] | None = None,
-               prefix_bits: int = 16) -> DataFrame:
-    """Allow or deny each event by the country of its IP.
+               actions: DataFrame | None = None, prefix_bits: int = 16) -> DataFrame:
+    """Allow or deny each event by the country of its IP and, when given, the IP lists.
 
     ``ranges`` holds ``(first_ip, last_ip, country_code)`` as IPv4 numbers.  Each
     range is expanded into the address prefixes it covers, so the range join
     is an equi-join on the prefix plus a range filter.  An unknown country
     passes; a blocked one fails; with an allow list, any other country fails.
+    With ``actions`` (IP list changes), the lists live at the event's time
+    come first: a whitelisted IP passes and a blocked one fails whatever its
+    country.
     """
     shift = 32 - prefix_bits
-    e = events(requests).withColumn("ipn", ipv4_number(F.col("ip_address"))).withColumn(
+    e = events(requests).dropDuplicates(["id"]).withColumn("ipn", ipv4_number(F.col("ip_address"))).withColumn(
         "prefix", F.shiftright(F.col("ipn"), shift))
+    if actions is not None:
+        e = tag_ip_status(e, actions).withColumnRenamed("status", "list_status")
+    else:
+        e = e.withColumn("list_status", F.lit(None).cast("string"))
     r = ranges.select("first_ip", "last_ip", "country_code").withColumn(
         "prefix", F.explode(F.sequence(F.shiftright("first_ip", shift), F.shiftright("last_ip", shift))))
     j = e.join(r, (e.prefix == r.prefix) & (e.ipn >= r.first_ip) & (e.ipn <= r.last_ip), "left")
     c = F.col("country_code")
-    decision = F.when(c.isNull(), "allow")
+    ls = F.col("list_status")
+    decision = F.when(ls == "WHITELISTED", "allow").when(ls == "BLOCKED", "deny").when(c.isNull(), "allow")
     if blocked:
         decision = decision.when(c.isin(list(blocked)), "deny")
     if allowed:
         decision = decision.when(~c.isin(list(allowed)), "deny")
     decision = decision.otherwise("allow")
-    return j.select("id", "ip_address", "ts", "country_code", decision.alias("decision"))
+    return j.select("id", "ip_address", "ts", "country_code", "list_status", decision.alias("decision"))
 
 
 SECURITY_EVENT_INGEST_SQL = """

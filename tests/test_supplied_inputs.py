@@ -29,6 +29,14 @@ def test_geo_policy(spark):
                                    "first_ip long, last_ip long, country_code string")
     got = {r.id: (r.country_code, r.decision) for r in traffic.geo_policy(ev, ranges, allowed=["AA"], blocked=["CC"]).collect()}
     assert got == {"1": ("AA", "allow"), "2": ("AA", "allow"), "3": (None, "allow"), "4": (None, "allow"), "5": ("BB", "deny")}
+    acts = spark.createDataFrame([
+        (1, "11.0.0.1", "add", "whitelist", "partner", T - dt.timedelta(hours=1), None, "ops"),
+        (2, "10.0.0.5", "add", "blacklist", "abuse", T - dt.timedelta(hours=1), None, "ops"),
+        (3, "10.0.0.5", "remove", "blacklist", "appeal", T + dt.timedelta(hours=1), None, "ops"),
+    ], "seq long, ip_address string, action string, list_type string, reason string, ts timestamp, expires_at timestamp, actor string")
+    listed = {r.id: (r.list_status, r.decision) for r in traffic.geo_policy(ev.unionByName(ev), ranges, allowed=["AA"], actions=acts).collect()}
+    assert listed == {"1": ("BLOCKED", "deny"), "2": ("NORMAL", "allow"), "3": ("NORMAL", "allow"), "4": ("NORMAL", "allow"),
+                      "5": ("WHITELISTED", "allow")}
 
 
 def test_reset_counters(spark):
@@ -64,11 +72,67 @@ def test_sessions_and_locks(spark):
         ("db", T, 1, "relation", "AccessExclusiveLock", True, 5, 77, None, None, None, None, None, None, None),
         ("db", T, 2, "relation", "AccessShareLock", True, 5, 78, None, None, None, None, None, None, None),
     ], LOCKS)
-    pairs = [(r.waiting_pid, r.other_pid) for r in dbstats.blocking_pairs(locks, s).collect()]
-    assert pairs == [(3, 1)]
+    waits = [(r.waiting_pid, r.others, r.granted_others, r.blocker_pid) for r in dbstats.lock_waits(locks, s).collect()]
+    assert waits == [(3, 1, 1, 1)]
     assert dbstats.lock_summary(locks).count() == 3
 
 
+def brute_force_waits(locks, sessions):
+    """Pair every waiting lock with every other process on the same object, then summarise the pairs."""
+    start = {(r.instance, r.snapshot_ts, r.pid): r.query_start for r in sessions}
+    ident = dbstats.LOCK_IDENTITY
+    out = set()
+    for w in locks:
+        if w.granted:
+            continue
+        same = [o for o in locks if (o.instance, o.snapshot_ts) == (w.instance, w.snapshot_ts) and o.pid != w.pid
+                and all(getattr(o, c) == getattr(w, c) for c in ident)]
+        granted = {o.pid for o in same if o.granted}
+        def order(pid):
+            t = start.get((w.instance, w.snapshot_ts, pid))
+            return (t is None, t or T, pid)
+        head = min(granted, key=order) if granted else None
+        out.add((w.snapshot_ts, w.pid, w.locktype, w.relation, len({o.pid for o in same}), len(granted), head))
+    return out
+
+
+def test_lock_waits_against_pairs(spark):
+    t2 = T + dt.timedelta(minutes=5)
+    s = spark.createDataFrame([
+        ("db", T, 1, "u", "etl", "active", None, T, T - dt.timedelta(seconds=40), "alter table x"),
+        ("db", T, 3, "u", "api", "active", "Lock", T, T - dt.timedelta(seconds=5), "update x"),
+        ("db", T, 4, "u", "api", "active", "Lock", T, T - dt.timedelta(seconds=3), "update x"),
+        ("db", T, 5, "u", "api", "active", None, T, T - dt.timedelta(seconds=90), "select x"),
+        ("db", T, 6, "u", "api", "active", None, T, None, "select x"),
+        ("db", t2, 1, "u", "etl", "active", None, T, T - dt.timedelta(seconds=40), "alter table x"),
+        ("db", t2, 3, "u", "api", "active", "Lock", T, T - dt.timedelta(seconds=5), "update x"),
+    ], SESS)
+
+    def rel(pid, mode, granted, relation, ts=T):
+        return ("db", ts, pid, "relation", mode, granted, 5, relation, None, None, None, None, None, None, None)
+
+    def vx(pid, granted, xid, ts=T):
+        return ("db", ts, pid, "virtualxid", "ExclusiveLock", granted, None, None, None, None, xid, None, None, None, None)
+
+    locks = spark.createDataFrame([
+        rel(1, "AccessExclusiveLock", True, 77), rel(3, "RowExclusiveLock", False, 77), rel(3, "AccessShareLock", True, 77),
+        rel(4, "RowExclusiveLock", False, 77), rel(5, "AccessShareLock", True, 77), rel(6, "AccessShareLock", True, 77),
+        rel(5, "AccessShareLock", True, 78), rel(6, "RowExclusiveLock", False, 78),
+        vx(1, True, "1/9"), vx(4, False, "1/9"), vx(3, False, "3/2"),
+        rel(1, "AccessExclusiveLock", True, 77, t2), rel(3, "RowExclusiveLock", False, 77, t2),
+        rel(3, "RowExclusiveLock", False, 77, t2),
+    ], LOCKS)
+    got = {(r.snapshot_ts, r.waiting_pid, r.locktype, r.relation, r.others, r.granted_others, r.blocker_pid)
+           for r in dbstats.lock_waits(locks, s).collect()}
+    assert got == brute_force_waits(locks.collect(), s.collect())
+    assert (T, 3, "relation", 77, 4, 3, 5) in got   # its own granted lock does not count; 5 started first
+    assert (T, 3, "virtualxid", None, 0, 0, None) in got
+    blocking = dbstats.lock_blocking(locks, s)
+    assert blocking.count() == dbstats.lock_waits(locks, s).count()
+    r = blocking.where("waiting_pid = 4 AND locktype = 'virtualxid'").first()
+    assert (r.blocker_pid, r.mode_locks, r.mode_waiting) == (1, 3, 2)
+
+
 def test_file_audit_finds_bad_files(spark, tmp_path):
     root = tmp_path / "files"
     (root / "backups").mkdir(parents=True)
