@@ -47,14 +47,19 @@ def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str,
         "_bk", "_prev", "_first", "_last", "_carry")
 
 
-def next_after(df: DataFrame, keys: list[str], ts: str, candidate: Column, value: Column, bucket: Column, name: str) -> DataFrame:
+def next_after(df: DataFrame, keys: list[str], ts: str, candidate: Column, value: Column, bucket: Column, name: str,
+               order: list[str] | None = None) -> DataFrame:
     """Add ``name``: the smallest ``value`` of candidate rows of the key with ``ts`` strictly later than this row's.
 
-    ``value`` must be ordered like ``ts`` (for example ``struct(ts, id)``).
+    ``value`` must be ordered like ``ts`` (for example ``struct(ts, id)``).  With
+    ``order`` (a total row order such as ``["ts", "id"]``), "later" means later
+    in that order, so rows tied on ``ts`` count when they come after.
     """
     d = df.withColumn("_bk", bucket).withColumn("_cand", F.when(candidate, value))
-    us = F.unix_micros(ts)
-    w = Window.partitionBy(*keys, "_bk").orderBy(us).rangeBetween(1, Window.unboundedFollowing)
+    if order is None:
+        w = Window.partitionBy(*keys, "_bk").orderBy(F.unix_micros(ts)).rangeBetween(1, Window.unboundedFollowing)
+    else:
+        w = Window.partitionBy(*keys, "_bk").orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
     d = d.withColumn("_in", F.min("_cand").over(w)).withColumn("_f", F.min("_cand").over(Window.partitionBy(*keys, "_bk")))
     firsts = d.select(*keys, "_bk", "_f").dropDuplicates([*keys, "_bk"])
     wb = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(1, Window.unboundedFollowing)

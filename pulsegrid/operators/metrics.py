@@ -24,6 +24,7 @@ from pulsegrid.functions.expr import (
     whole_seconds,
 )
 from pulsegrid.functions.labels import label, parse_labels
+from pulsegrid.functions.ordered import next_after, previous_value
 from pulsegrid.functions.quantiles import exact_percentiles
 from pulsegrid.sources.tables import read_table, table_job
 from pulsegrid.functions.sqlref import normalise_module
@@ -395,21 +396,17 @@ def outage_intervals(samples: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, com
                      name: str = "service_availability", window: int = WEEK) -> DataFrame:
     """Outages of a 0/1 series: a 0 that is first or follows a 1, to the next 1 or ``as_of``.
 
-    The window is partitioned by series and bounded by the time filter, so each
-    task sorts one series' trailing window only.
+    The previous value and the next 1 are found inside (series, hour)
+    partitions and carried across hours by per-hour summaries, so no task
+    sorts more than one hour of a series.
     """
     samples = days_covering(samples, as_of, window)
     s = collapse_repeats(series(samples, component, name).where(trailing("ts", as_of, window)))
     up = F.when(F.col("metric_value") == 0, 0).otherwise(1)
-    w = Window.partitionBy(*SERIES).orderBy("ts", "id")
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    s = s.select(
-        *SERIES, "ts", "id", up.alias("up")
-    ).select(
-        "ts", "up",
-        F.lag("up").over(w).alias("prev"),
-        F.first(F.when(F.col("up") == 1, F.col("ts")), ignorenulls=True).over(after).alias("next_up"),
-    )
+    s = s.select(*SERIES, "ts", "id", up.alias("up"))
+    hour = hour_floor("ts")
+    s = previous_value(s, SERIES, ["ts", "id"], "up", hour, "prev")
+    s = next_after(s, SERIES, "ts", F.col("up") == 1, F.col("ts"), hour, "next_up", order=["ts", "id"])
     starts = s.where((F.col("up") == 0) & (F.col("prev").isNull() | (F.col("prev") == 1)))
     end = F.coalesce(F.col("next_up"), ts_lit(as_of))
     return starts.select(

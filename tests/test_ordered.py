@@ -41,6 +41,16 @@ def test_next_after(data, size):
     assert sorted(rows_of_spark(got.select("id", "n"))) == sorted(rows_of_spark(want.select("id", "n")))
 
 
+@pytest.mark.parametrize("size", [7, 100000])
+def test_next_after_in_row_order(data, size):
+    """With a row order, rows tied on the time count when they come later in that order."""
+    pos = F.struct("t", "id")
+    got = next_after(data, ["k"], "ts", F.col("f"), pos, (F.col("t") / size).cast("long"), "n", order=["t", "id"])
+    w = Window.partitionBy("k").orderBy("t", "id").rowsBetween(1, Window.unboundedFollowing)
+    want = data.withColumn("n", F.first(F.when(F.col("f"), pos), ignorenulls=True).over(w))
+    assert sorted(rows_of_spark(got.select("id", "n"))) == sorted(rows_of_spark(want.select("id", "n")))
+
+
 def test_exact_percentiles_match_numpy(spark):
     import numpy as np
 
