@@ -19,57 +19,6 @@ except Exception:  # an older cloudpickle without by-value registration
     pass
 
 
-def dedup_scan(pdf: pd.DataFrame, window_us: int) -> pd.DataFrame:
-    """Keep or drop each candidate of one session, in (created, id) order.
-
-    A candidate is dropped when a kept candidate younger than the window is
-    still active at its time (resolved_us null or later).  Dropped candidates
-    never suppress anything.
-    """
-    pdf = pdf.sort_values(["created_us", "id"], kind="mergesort")
-    kept_t: list[int] = []
-    kept_r: list[float] = []
-    ids, flags = [], []
-    for cid, t, r in zip(pdf["id"].tolist(), pdf["created_us"].tolist(), pdf["resolved_us"].tolist()):
-        while kept_t and t - kept_t[0] >= window_us:
-            kept_t.pop(0)
-            kept_r.pop(0)
-        drop = any(pd.isna(kr) or kr > t for kr in kept_r)
-        if not drop:
-            kept_t.append(t)
-            kept_r.append(r)
-        ids.append(cid)
-        flags.append(not drop)
-    return pd.DataFrame({"id": ids, "kept": flags})
-
-
-def dedup_sorted(batches, window_us: int, group_cols: list[str]):
-    """``mapInPandas`` form of :func:`dedup_scan` over rows sorted by group, then time and id.
-
-    State is carried across batch boundaries, so a session may span batches.
-    """
-    current = None
-    kept_t: list[int] = []
-    kept_r: list[float] = []
-    for pdf in batches:
-        ids, flags = [], []
-        keys = list(zip(*[pdf[c].tolist() for c in group_cols]))
-        for key, cid, t, r in zip(keys, pdf["id"].tolist(), pdf["created_us"].tolist(), pdf["resolved_us"].tolist()):
-            if key != current:
-                current = key
-                kept_t, kept_r = [], []
-            while kept_t and t - kept_t[0] >= window_us:
-                kept_t.pop(0)
-                kept_r.pop(0)
-            drop = any(pd.isna(kr) or kr > t for kr in kept_r)
-            if not drop:
-                kept_t.append(t)
-                kept_r.append(r)
-            ids.append(cid)
-            flags.append(not drop)
-        yield pd.DataFrame({"id": ids, "kept": flags})
-
-
 def _ts(us):
     return None if us is None else pd.Timestamp(int(us), unit="us")
 

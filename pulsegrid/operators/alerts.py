@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.batches import dedup_sorted
+from pulsegrid.functions.ordered import next_after
 from pulsegrid.functions.expr import DEFAULT_AS_OF, alert_level, blank, norm, trailing, ts_lit, whole_seconds
 from pulsegrid.sources.tables import path_exists, read_table, table_job
+from pulsegrid.streaming.runner import shared_dir
 from pulsegrid.functions.sqlref import normalise_module
 
 MINUTE = 60
@@ -52,40 +51,69 @@ def validate_alerts(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
-DEDUP_SCHEMA = "id string, kept boolean"
+def dedup_next(valid: DataFrame, window_us: int) -> tuple[DataFrame, DataFrame]:
+    """Next-kept pointers and chain heads for :func:`deduplicate_alerts`.
+
+    If ``k`` is the last kept alert of its key, the next kept one is the first
+    later alert (in ``(created, id)`` order) created at or after
+    ``min(k.created + window, k.resolved)``: until then ``k`` is active and
+    young enough to suppress, and every older kept alert already is not.
+    A head is an alert with no other alert of its key in the window before
+    it; it is always kept.  Both come from one as-of lookup over the alerts
+    and two probes per alert, run in (key, window-sized bucket) partitions.
+    """
+    t, r = F.col("t"), F.col("r")
+    thr = F.when(r.isNull(), t + window_us).otherwise(F.least(t + window_us, r))
+    none_s = F.lit(None).cast("string")
+    rows = valid.select("_k", t.alias("_at"), F.lit(2).alias("_kind"), "id", none_s.alias("_of"))
+    ahead = valid.select("_k", thr.alias("_at"), F.lit(1).alias("_kind"), none_s.alias("id"), F.col("id").alias("_of"))
+    behind = valid.select("_k", (t - window_us + 1).alias("_at"), F.lit(0).alias("_kind"), none_s.alias("id"),
+                          F.col("id").alias("_of"))
+    u = rows.unionByName(ahead).unionByName(behind)
+    # For a row: its successor.  For a probe at x: the first alert created at or after x.
+    u = next_after(u, ["_k"], "_at", F.col("_kind") == 2, F.struct("_at", "id"), F.floor(F.col("_at") / window_us),
+                   "_n", order=["_at", "_kind", "id"])
+    shared_dir(valid.sparkSession)
+    u = u.select("_kind", "id", "_of", "_n").checkpoint()
+    succ = u.where(F.col("_kind") == 2).select("id", F.col("_n").alias("succ"))
+    first = u.where(F.col("_kind") == 1).select(F.col("_of").alias("id"), F.col("_n").alias("ge"))
+    nxt = F.when(F.col("succ").isNotNull() & F.col("ge").isNotNull(), F.greatest("succ", "ge"))
+    jump = succ.join(first, "id").select("id", nxt["id"].alias("nid")).where(F.col("nid").isNotNull())
+    heads = u.where((F.col("_kind") == 0) & (F.col("_n.id") == F.col("_of"))).select(F.col("_of").alias("id"))
+    return jump, heads
 
 
 def deduplicate_alerts(valid: DataFrame, window: int = HOUR) -> DataFrame:
     """Drop a candidate when a kept, still active alert with the same key is younger than the window.
 
-    The decision is sequential per key, but a candidate that follows the
-    previous candidate of its key by at least the window can never be dropped,
-    so each key is cut into independent sessions at such gaps (one JVM-side
-    sort per key).  Sessions with
-    one candidate are kept without leaving the JVM; the others are hashed by
-    session, sorted within partitions and scanned once per partition by
-    ``mapInPandas``, so a hot key is split into many sessions across tasks.
+    The kept alerts of a key form a chain: each kept alert points to the next
+    one (:func:`dedup_next`), and the chains start at heads.  The chains are
+    followed by pointer doubling: after round i the kept set holds the first
+    2^i alerts of every chain and the jump table maps an alert to the one
+    2^i steps on, so a chain of n kept alerts takes about log2(n) rounds.
+    Every join is on the alert id, so one key with a large share of the
+    alerts spreads over all tasks like any other; each round is
+    checkpointed to the shared checkpoint folder.  Alerts without a
+    creation time are kept.
     """
     window_us = window * 1_000_000
-    v = valid.select(*DEDUP_KEY, "id", F.unix_micros("created_at").alias("created_us"),
-                     F.unix_micros("resolved_at").cast("double").alias("resolved_us"))
-    w = Window.partitionBy(*DEDUP_KEY).orderBy("created_us", "id")
-    gap = F.col("created_us") - F.lag("created_us").over(w)
-    v = v.withColumn("new_session", F.when(gap.isNull() | (gap >= window_us), 1).otherwise(0))
-    v = v.withColumn("session", F.sum("new_session").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    v = v.withColumn("size", F.count("*").over(Window.partitionBy(*DEDUP_KEY, "session")))
-    single = v.where(F.col("size") == 1).select("id")
-    group_cols = [*DEDUP_KEY, "session"]
-    multi = (
-        v.where(F.col("size") > 1)
-        .repartition(*group_cols)
-        .sortWithinPartitions(*group_cols, "created_us", "id")
-        .select(*group_cols, "id", "created_us", "resolved_us")
-        .mapInPandas(partial(dedup_sorted, window_us=window_us, group_cols=group_cols), schema=DEDUP_SCHEMA)
-        .where("kept")
-        .select("id")
-    )
-    return valid.join(single.unionByName(multi), "id", "left_semi")
+    v = valid.select("id", F.to_json(F.struct(*DEDUP_KEY)).alias("_k"), F.unix_micros("created_at").alias("t"),
+                     F.unix_micros("resolved_at").alias("r"))
+    timeless = v.where(F.col("t").isNull()).select("id")
+    jump, heads = dedup_next(v.where(F.col("t").isNotNull()), window_us)
+    kept = heads.checkpoint()
+    n = kept.count()
+    jump = jump.checkpoint()
+    while not jump.isEmpty():
+        step = kept.join(jump, "id").select(F.col("nid").alias("id"))
+        grown = kept.unionByName(step).distinct().checkpoint()
+        m = grown.count()
+        if m == n:
+            break
+        kept, n = grown, m
+        jump = jump.alias("a").join(jump.alias("b"), F.col("a.nid") == F.col("b.id")).select(
+            F.col("a.id").alias("id"), F.col("b.nid").alias("nid")).checkpoint()
+    return valid.join(kept.unionByName(timeless), "id", "left_semi")
 
 
 def alert_intake(candidates: DataFrame, window: int = HOUR) -> DataFrame:

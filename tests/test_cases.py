@@ -73,6 +73,22 @@ def test_dedup_matches_brute_force(spark):
     assert got == brute_dedup(rows)
 
 
+def test_dedup_hot_key_matches_brute_force(spark):
+    """One key repeating every few minutes for days: long kept chains, tied times, resolutions before creation."""
+    rnd = random.Random(11)
+    rows, m = [], 0
+    for i in range(3000):
+        m += rnd.choice([0, 0, 1, 2, 3, 5, 8, 13, 61, 200])
+        res = None
+        if rnd.random() < 0.3:
+            res = minutes(m) + dt.timedelta(seconds=rnd.randrange(-600, 5400))
+        key = ("wms", "slow", "tile slow") if rnd.random() < 0.9 else ("api", "down", "api down")
+        rows.append((f"h{i:05d}", key[0], "warning", key[1], key[2], "active", minutes(m), res, {}))
+    df = spark.createDataFrame(rows, ALERT_SCHEMA)
+    got = {r.id for r in alerts.alert_intake(df).collect()}
+    assert got == brute_dedup(rows)
+
+
 # --------------------------------------------------------------------------- alert state
 
 
