@@ -87,19 +87,22 @@ def _actions(actions: DataFrame) -> DataFrame:
     )
 
 
+LIST_STATE_FIELDS = ["last_add", "rm_whitelist", "rm_blacklist", "rm_temp_block", "unblock"]
+
+
 def _list_state_aggs(order_frame=None) -> list[Column]:
     """Aggregates whose values determine the list entry after replaying a set of actions."""
     a, t, s = F.col("action"), F.col("list_type"), F.col("seq")
     add = (a == "add") & t.isin(LIST_TYPES)
     entry = F.struct(s.alias("seq"), t.alias("list_type"), F.col("reason"), F.col("ts").alias("created_at"),
                      F.col("expires_at"), F.col("actor").alias("created_by"))
-    specs = [
-        (F.max(F.when(add, entry)), "last_add"),
-        (F.max(F.when((a == "remove") & (t == "whitelist"), s)), "rm_whitelist"),
-        (F.max(F.when((a == "remove") & (t == "blacklist"), s)), "rm_blacklist"),
-        (F.max(F.when((a == "remove") & (t == "temp_block"), s)), "rm_temp_block"),
-        (F.max(F.when(a == "unblock", s)), "unblock"),
-    ]
+    specs = list(zip([
+        F.max(F.when(add, entry)),
+        F.max(F.when((a == "remove") & (t == "whitelist"), s)),
+        F.max(F.when((a == "remove") & (t == "blacklist"), s)),
+        F.max(F.when((a == "remove") & (t == "temp_block"), s)),
+        F.max(F.when(a == "unblock", s)),
+    ], LIST_STATE_FIELDS))
     if order_frame is None:
         return [c.alias(n) for c, n in specs]
     return [c.over(order_frame).alias(n) for c, n in specs]
@@ -166,9 +169,20 @@ def list_change_points(actions: DataFrame) -> DataFrame:
 
     ``state.has`` is false when the IP has no entry at that time.
     """
-    a = _actions(actions)
-    w = Window.partitionBy("ip_address").orderBy(F.unix_micros("ts")).rangeBetween(Window.unboundedPreceding, 0)
-    s = a.select("ip_address", "ts", *_list_state_aggs(w))
+    a = _actions(actions).withColumn("_day", F.date_trunc("DAY", "ts"))
+    # The state aggregates are maxima, so a running max per (IP, day) combined with
+    # the maxima of the IP's earlier days equals the running max over all its actions.
+    w = Window.partitionBy("ip_address", "_day").orderBy(F.unix_micros("ts")).rangeBetween(Window.unboundedPreceding, 0)
+    names = LIST_STATE_FIELDS
+    s = a.select("ip_address", "ts", "_day", *_list_state_aggs(w))
+    days = a.groupBy("ip_address", "_day").agg(*_list_state_aggs())
+    before = Window.partitionBy("ip_address").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = days.select("ip_address", "_day", *[F.max(n).over(before).alias(f"_c_{n}") for n in names])
+    s, c = s.alias("s"), carry.alias("c")
+    same = [F.col(f"s.{k}").eqNullSafe(F.col(f"c.{k}")) for k in ("ip_address", "_day")]
+    s = s.join(c, same, "left").select(
+        F.col("s.ip_address").alias("ip_address"), F.col("s.ts").alias("ts"),
+        *[F.greatest(f"s.{n}", f"c._c_{n}").alias(n) for n in names])
     e = _entry_from_state()
     return s.select("ip_address", F.col("ts").alias("point_ts"),
                     F.struct(e.isNotNull().alias("has"), e.alias("entry")).alias("state")).dropDuplicates(["ip_address", "point_ts"])

@@ -65,3 +65,20 @@ def test_exact_percentiles_match_numpy(spark):
         vals = np.array([v for kk, v in rows if kk == k and v is not None])
         want = tuple(float(np.percentile(vals, q, method="linear")) for q in (50, 95, 99))
         assert got[k] == pytest.approx(want)
+
+
+@pytest.mark.parametrize("folder", ["odd", "small"])
+def test_list_change_points_equal_whole_ip_window(spark, request, folder):
+    """The per-(IP, day) replay with carried maxima equals one running window over each IP's actions."""
+    from pulsegrid.operators import traffic
+    from pulsegrid.sources.tables import read_table
+
+    acts = read_table(spark, request.getfixturevalue(folder), "ip_list_actions")
+    a = traffic._actions(acts)
+    w = Window.partitionBy("ip_address").orderBy(F.unix_micros("ts")).rangeBetween(Window.unboundedPreceding, 0)
+    e = traffic._entry_from_state()
+    want = a.select("ip_address", "ts", *traffic._list_state_aggs(w)).select(
+        "ip_address", F.col("ts").alias("point_ts"), F.struct(e.isNotNull().alias("has"), e.alias("entry")).alias("state")
+    ).dropDuplicates(["ip_address", "point_ts"])
+    got = traffic.list_change_points(acts)
+    assert sorted(map(str, rows_of_spark(got))) == sorted(map(str, rows_of_spark(want)))
