@@ -16,9 +16,10 @@ runs inside whole-stage code generation with no Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.ordered import running_count
 from pulsegrid.sources.tables import prepare
 
 TS = r"(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(?:[.,]\d+)?(?:Z|[+-]\d{2}:?\d{2})?"
@@ -81,7 +82,7 @@ def log_records(log_lines: DataFrame) -> DataFrame:
 def read_log_files(spark: SparkSession, path: str, glob: str = "*.log", root: str | None = None) -> DataFrame:
     """Read a tree of text log files into ``(file, line_no, line)`` in line order per file.
 
-    The text source has no line number: lines are ranked inside each file by the
+    The text source has no line number: lines are ordered inside each file by the
     split offset and a monotonically increasing id taken straight after the
     scan.  ``file`` is the path relative to ``root`` (default: ``path``).
     """
@@ -97,8 +98,10 @@ def read_log_files(spark: SparkSession, path: str, glob: str = "*.log", root: st
     )
     prefix = (root or path).rstrip("/") + "/"
     rel = F.regexp_replace(F.regexp_replace("path", "^file:", ""), "^" + _quote(prefix.replace("file:", "")), "")
-    w = Window.partitionBy("path").orderBy("block", "mid")
-    return raw.select(rel.alias("file"), F.row_number().over(w).cast("long").alias("line_no"), "line")
+    # Line numbers count within each (file, block) and add the line counts of the file's
+    # earlier blocks, so a large file is numbered by as many tasks as it has blocks.
+    numbered = running_count(raw, ["path"], ["block", "mid"], F.lit(True), F.col("block"), "line_no")
+    return numbered.select(rel.alias("file"), F.col("line_no").cast("long").alias("line_no"), "line")
 
 
 def _quote(s: str) -> str:

@@ -19,6 +19,23 @@ def write(root, rel, lines):
     p.write_text("\n".join(lines) + "\n")
 
 
+def test_read_log_files_numbers_lines_across_blocks(spark, tmp_path):
+    """A file read as many splits is numbered in line order across them."""
+    lines = [f"2024-03-31 12:{i // 60:02d}:{i % 60:02d} [INFO] etl: row {i} " + "x" * (i % 37) for i in range(3000)]
+    write(tmp_path, "etl/big.log", lines)
+    write(tmp_path, "daemon/a.log", A)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_log_files(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path / "etl")).rdd.getNumPartitions() > 10
+        got = {(r.file, r.line_no): r.line for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert [got[("etl/big.log", i + 1)] for i in range(3000)] == lines
+    assert len(got) == 3003
+
+
 def test_read_log_files_numbers_lines_in_order(spark, tmp_path):
     write(tmp_path, "daemon/a.log", A)
     write(tmp_path, "api/b.log", B)
