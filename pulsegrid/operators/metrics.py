@@ -444,10 +444,11 @@ def breach_windows(samples: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, compo
     trig = collapse_repeats(
         series(samples, component, trigger).where(trailing("ts", as_of, window) & (F.col("metric_value") > threshold))
     )
-    w = Window.partitionBy(*SERIES).orderBy("ts", "id")
+    # The next breaching sample of the series, found per (series, hour) with later hours carried in.
+    trig = next_after(trig, SERIES, "ts", F.lit(True), F.col("ts"), hour_floor("ts"), "next_ts", order=["ts", "id"])
     iv = trig.select(
         F.col("ts").alias("breach_start"),
-        F.coalesce(F.lead("ts").over(w), ts_lit(as_of)).alias("breach_end"),
+        F.coalesce(F.col("next_ts"), ts_lit(as_of)).alias("breach_end"),
         F.col("metric_value").alias("trigger_value"),
     )
     hours = iv.withColumn(
