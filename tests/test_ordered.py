@@ -51,20 +51,25 @@ def test_next_after_in_row_order(data, size):
     assert sorted(rows_of_spark(got.select("id", "n"))) == sorted(rows_of_spark(want.select("id", "n")))
 
 
-def test_exact_percentiles_match_numpy(spark):
+@pytest.mark.parametrize("bands", [1, 3, 100, 5000])
+def test_exact_percentiles_match_numpy(spark, bands):
     import numpy as np
 
     from pulsegrid.functions.quantiles import exact_percentiles
 
     rnd = random.Random(8)
     rows = [(rnd.choice(["a", "b", "c", "d"]), float(rnd.choice(range(0, 40))) if rnd.random() > 0.05 else None) for _ in range(3000)]
+    rows += [("a", rnd.gauss(0, 1000)) for _ in range(2000)]
     rows.append(("single", 7.0))
     df = spark.createDataFrame(rows, "k string, v double")
-    got = {r.k: (r.p50, r.p95, r.p99) for r in exact_percentiles(df, ["k"], F.col("v"), (0.5, 0.95, 0.99), ["p50", "p95", "p99"]).collect()}
+    ps, names = (0.0, 0.5, 0.95, 0.99, 1.0), ["p0", "p50", "p95", "p99", "p100"]
+    got = {r.k: tuple(r[n] for n in names) for r in exact_percentiles(df, ["k"], F.col("v"), ps, names, bands=bands).collect()}
     for k in {r[0] for r in rows}:
         vals = np.array([v for kk, v in rows if kk == k and v is not None])
-        want = tuple(float(np.percentile(vals, q, method="linear")) for q in (50, 95, 99))
+        want = tuple(float(np.percentile(vals, q * 100, method="linear")) for q in ps)
         assert got[k] == pytest.approx(want)
+    whole = exact_percentiles(df, [], F.col("v"), (0.5,), ["p50"], bands=bands).first().p50
+    assert whole == pytest.approx(float(np.percentile(np.array([v for _, v in rows if v is not None]), 50, method="linear")))
 
 
 @pytest.mark.parametrize("folder", ["odd", "small"])
