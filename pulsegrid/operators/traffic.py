@@ -195,7 +195,9 @@ def tag_ip_status(df: DataFrame, actions: DataFrame, ip: str = "ip_address", ts:
     entry is live if its expiry is null or strictly later than t.  Each input
     row travels as a payload through one time-ordered union per (IP, hour)
     with the hour's seed state and change points, so the input is scanned for
-    the hour keys and once more for the rows, and never joined back.
+    the hour keys and once more for the rows, and never joined back.  The seed
+    state of an hour is found per (IP, day), with the last change point of the
+    IP's earlier days carried in.
     """
     pts = list_change_points(actions)
     state_t = pts.schema["state"].dataType
@@ -206,9 +208,16 @@ def tag_ip_status(df: DataFrame, actions: DataFrame, ip: str = "ip_address", ts:
     seed = keys.select("_ip", F.col("_h").alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast(state_t).alias("_st"), "_h").unionByName(
         pts.select(F.col("ip_address").alias("_ip"), F.col("point_ts").alias("_t"), F.lit(1).alias("_kind"), F.col("state").alias("_st"),
                    F.lit(None).cast("timestamp").alias("_h")))
-    wi = Window.partitionBy("_ip").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    seed = seed.withColumn("_carry", F.last("_st", ignorenulls=True).over(wi)).where(F.col("_kind") == 0).select(
-        "_ip", "_h", F.col("_carry").alias("_st"))
+    # Carried per (IP, day): the last point earlier in the day, else the last point of the IP's earlier days.
+    seed = seed.withColumn("_d", F.date_trunc("DAY", "_t"))
+    wi = Window.partitionBy("_ip", "_d").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    seed = seed.withColumn("_carry", F.last("_st", ignorenulls=True).over(wi)).where(F.col("_kind") == 0)
+    day_last = pts.groupBy(F.col("ip_address").alias("_ip"), F.date_trunc("DAY", "point_ts").alias("_d")).agg(
+        F.coalesce(F.max_by("state", "point_ts"), F.first("state", ignorenulls=True)).alias("_last"))
+    days = keys.select("_ip", F.date_trunc("DAY", "_h").alias("_d")).distinct().join(day_last, ["_ip", "_d"], "full")
+    before = Window.partitionBy("_ip").orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
+    prior = days.select("_ip", "_d", F.last("_last", ignorenulls=True).over(before).alias("_prior"))
+    seed = seed.join(prior, ["_ip", "_d"], "left").select("_ip", "_h", F.coalesce("_carry", "_prior").alias("_st"))
     none = F.lit(None).cast(payload_t)
     in_hour_pts = pts.select(F.col("ip_address").alias("_ip"), hour_floor("point_ts").alias("_h"), F.col("point_ts").alias("_t"),
                              F.lit(1).alias("_kind"), F.col("state").alias("_st"), none.alias("_p")).join(keys, ["_ip", "_h"], "left_semi")
