@@ -6,7 +6,7 @@ all events of one IP (or one rate-limit identifier) into one task:
 * trailing-window counts (rate limits) are computed per (identifier, window
   bucket) with the previous bucket copied in as context rows, so a window
   partition never holds more than two buckets of one identifier;
-* the as-of lookup of IP list state uses per (IP, hour) partitions, seeded with
+* the as-of lookup of IP list state uses per (IP, minute) partitions, seeded with
   the state at the start of the hour from a small per-IP table of change points;
 * detectors are grouped aggregates with map-side partial aggregation.
 """
@@ -188,23 +188,25 @@ def list_change_points(actions: DataFrame) -> DataFrame:
                     F.struct(e.isNotNull().alias("has"), e.alias("entry")).alias("state")).dropDuplicates(["ip_address", "point_ts"])
 
 
-def tag_ip_status(df: DataFrame, actions: DataFrame, ip: str = "ip_address", ts: str = "ts", key: str = "id") -> DataFrame:
+def tag_ip_status(df: DataFrame, actions: DataFrame, ip: str = "ip_address", ts: str = "ts", key: str = "id",
+                  bucket_seconds: int = MINUTE) -> DataFrame:
     """Add ``status`` (WHITELISTED, BLOCKED, NORMAL) and ``list_type`` from the lists live at each row's time.
 
     The list state at time t is the replay of all actions with ts <= t; an
     entry is live if its expiry is null or strictly later than t.  Each input
-    row travels as a payload through one time-ordered union per (IP, hour)
-    with the hour's seed state and change points, so the input is scanned for
-    the hour keys and once more for the rows, and never joined back.  The seed
-    state of an hour is found per (IP, day), with the last change point of the
-    IP's earlier days carried in.
+    row travels as a payload through one time-ordered union per (IP, bucket)
+    with the bucket's seed state and change points, so the input is scanned for
+    the bucket keys and once more for the rows, and never joined back.  Buckets
+    are ``bucket_seconds`` long (a minute), so a busy IP's events spread over
+    one task per minute.  The seed state of a bucket is found per (IP, day),
+    with the last change point of the IP's earlier days carried in.
     """
     pts = list_change_points(actions)
     state_t = pts.schema["state"].dataType
     payload_t = df.select(F.struct(*df.columns).alias("p")).schema["p"].dataType
-    keys = df.select(F.col(ip).alias("_ip"), hour_floor(ts).alias("_h")).where(F.col("_h").isNotNull()).distinct()
+    keys = df.select(F.col(ip).alias("_ip"), bucket_floor(ts, bucket_seconds).alias("_h")).where(F.col("_h").isNotNull()).distinct()
     keys = keys.join(pts.select(F.col("ip_address").alias("_ip")).distinct(), "_ip", "left_semi")
-    # State at the start of each hour that has events: the last change point strictly before it.
+    # State at the start of each bucket that has events: the last change point strictly before it.
     seed = keys.select("_ip", F.col("_h").alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast(state_t).alias("_st"), "_h").unionByName(
         pts.select(F.col("ip_address").alias("_ip"), F.col("point_ts").alias("_t"), F.lit(1).alias("_kind"), F.col("state").alias("_st"),
                    F.lit(None).cast("timestamp").alias("_h")))
@@ -219,12 +221,12 @@ def tag_ip_status(df: DataFrame, actions: DataFrame, ip: str = "ip_address", ts:
     prior = days.select("_ip", "_d", F.last("_last", ignorenulls=True).over(before).alias("_prior"))
     seed = seed.join(prior, ["_ip", "_d"], "left").select("_ip", "_h", F.coalesce("_carry", "_prior").alias("_st"))
     none = F.lit(None).cast(payload_t)
-    in_hour_pts = pts.select(F.col("ip_address").alias("_ip"), hour_floor("point_ts").alias("_h"), F.col("point_ts").alias("_t"),
+    in_hour_pts = pts.select(F.col("ip_address").alias("_ip"), bucket_floor("point_ts", bucket_seconds).alias("_h"), F.col("point_ts").alias("_t"),
                              F.lit(1).alias("_kind"), F.col("state").alias("_st"), none.alias("_p")).join(keys, ["_ip", "_h"], "left_semi")
     rows = (
         seed.select("_ip", "_h", F.col("_h").alias("_t"), F.lit(0).alias("_kind"), "_st", none.alias("_p"))
         .unionByName(in_hour_pts)
-        .unionByName(df.select(F.col(ip).alias("_ip"), hour_floor(ts).alias("_h"), F.col(ts).alias("_t"), F.lit(2).alias("_kind"),
+        .unionByName(df.select(F.col(ip).alias("_ip"), bucket_floor(ts, bucket_seconds).alias("_h"), F.col(ts).alias("_t"), F.lit(2).alias("_kind"),
                                F.lit(None).cast(state_t).alias("_st"), F.struct(*df.columns).alias("_p")))
     )
     wh = Window.partitionBy("_ip", "_h").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
