@@ -7,7 +7,7 @@ all events of one IP (or one rate-limit identifier) into one task:
   bucket) with the previous bucket copied in as context rows, so a window
   partition never holds more than two buckets of one identifier;
 * the as-of lookup of IP list state uses per (IP, minute) partitions, seeded with
-  the state at the start of the hour from a small per-IP table of change points;
+  the state at the start of the minute from a small per-IP table of change points;
 * detectors are grouped aggregates with map-side partial aggregation.
 """
 
