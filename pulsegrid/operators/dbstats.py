@@ -9,11 +9,11 @@ execution turns into a broadcast once its real size is known.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.expr import pct
-from pulsegrid.sources.tables import read_table, table_job, table_job
+from pulsegrid.sources.tables import table_job
 from pulsegrid.functions.sqlref import normalise_module
 
 TABLE_KEY = ["instance", "snapshot_ts", "schemaname", "tablename"]
