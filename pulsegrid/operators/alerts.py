@@ -58,28 +58,29 @@ def dedup_next(valid: DataFrame, window_us: int) -> tuple[DataFrame, DataFrame]:
     later alert (in ``(created, id)`` order) created at or after
     ``min(k.created + window, k.resolved)``: until then ``k`` is active and
     young enough to suppress, and every older kept alert already is not.
-    A head is an alert with no other alert of its key in the window before
-    it; it is always kept.  Both come from one as-of lookup over the alerts
-    and two probes per alert, run in (key, window-sized bucket) partitions.
+    A head is an alert whose predecessor of the same key was created at least
+    a window before it (or that has none); it is always kept.  Both come from
+    one as-of lookup over the alerts and one probe per alert, run in (key,
+    window-sized bucket) partitions.
     """
     t, r = F.col("t"), F.col("r")
     thr = F.when(r.isNull(), t + window_us).otherwise(F.least(t + window_us, r))
     none_s = F.lit(None).cast("string")
     rows = valid.select("_k", t.alias("_at"), F.lit(2).alias("_kind"), "id", none_s.alias("_of"))
     ahead = valid.select("_k", thr.alias("_at"), F.lit(1).alias("_kind"), none_s.alias("id"), F.col("id").alias("_of"))
-    behind = valid.select("_k", (t - window_us + 1).alias("_at"), F.lit(0).alias("_kind"), none_s.alias("id"),
-                          F.col("id").alias("_of"))
-    u = rows.unionByName(ahead).unionByName(behind)
+    u = rows.unionByName(ahead)
     # For a row: its successor.  For a probe at x: the first alert created at or after x.
     u = next_after(u, ["_k"], "_at", F.col("_kind") == 2, F.struct("_at", "id"), F.floor(F.col("_at") / window_us),
                    "_n", order=["_at", "_kind", "id"])
     shared_dir(valid.sparkSession)
-    u = u.select("_kind", "id", "_of", "_n").checkpoint()
+    u = u.select("_kind", "_at", "id", "_of", "_n").checkpoint()
     succ = u.where(F.col("_kind") == 2).select("id", F.col("_n").alias("succ"))
     first = u.where(F.col("_kind") == 1).select(F.col("_of").alias("id"), F.col("_n").alias("ge"))
     nxt = F.when(F.col("succ").isNotNull() & F.col("ge").isNotNull(), F.greatest("succ", "ge"))
     jump = succ.join(first, "id").select("id", nxt["id"].alias("nid")).where(F.col("nid").isNotNull())
-    heads = u.where((F.col("_kind") == 0) & (F.col("_n.id") == F.col("_of"))).select(F.col("_of").alias("id"))
+    # Not a head: the successor of an alert created less than a window before it.
+    followers = u.where((F.col("_kind") == 2) & (F.col("_n._at") - F.col("_at") < window_us)).select(F.col("_n.id").alias("id"))
+    heads = u.where(F.col("_kind") == 2).select("id").join(followers, "id", "left_anti")
     return jump, heads
 
 
