@@ -4,8 +4,8 @@ Percentile ``p`` of ``n`` sorted values ``v[0..n-1]`` is the linear
 interpolation at position ``p * (n - 1)``.  Values are first counted per
 (group, value) with map-side partial aggregation.  The rank of each distinct
 value is its cumulative count within the group: it is computed inside
-(group, band) partitions, where the bands cut the group's value range at its
-approximate quantiles (a bounded-memory sketch), and the totals of the
+(group, band) partitions, where the bands cut the group's distinct values at
+their approximate quantiles (a bounded-memory sketch), and the totals of the
 group's lower bands are added.  A group holding most of the values is thus
 sorted by as many tasks as it has bands.  A final grouped aggregate picks the
 two values around each position and interpolates; the result is exact.
@@ -28,7 +28,8 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: Column, ps: tuple[f
         v = v.withColumn("_g", F.lit(0))
     hist = v.groupBy(*gk, "_v").agg(F.count("*").alias("_c"))
     cuts = [i / bands for i in range(1, bands)]
-    bounds = v.groupBy(*gk).agg(F.percentile_approx("_v", cuts, 1000).alias("_cuts"))
+    # Cut at quantiles of the distinct values: the windows below sort distinct values.
+    bounds = hist.groupBy(*gk).agg(F.percentile_approx("_v", cuts, 1000).alias("_cuts"))
     h, b = hist.alias("h"), bounds.alias("b")
     hist = h.join(b, [F.col(f"h.{k}").eqNullSafe(F.col(f"b.{k}")) for k in gk]).select("h.*", "b._cuts")
     # Band = number of cut points at or below the value: non-decreasing in the value.
