@@ -221,11 +221,11 @@ def tag_ip_status(df: DataFrame, actions: DataFrame, ip: str = "ip_address", ts:
     prior = days.select("_ip", "_d", F.last("_last", ignorenulls=True).over(before).alias("_prior"))
     seed = seed.join(prior, ["_ip", "_d"], "left").select("_ip", "_h", F.coalesce("_carry", "_prior").alias("_st"))
     none = F.lit(None).cast(payload_t)
-    in_hour_pts = pts.select(F.col("ip_address").alias("_ip"), bucket_floor("point_ts", bucket_seconds).alias("_h"), F.col("point_ts").alias("_t"),
+    in_bucket_pts = pts.select(F.col("ip_address").alias("_ip"), bucket_floor("point_ts", bucket_seconds).alias("_h"), F.col("point_ts").alias("_t"),
                              F.lit(1).alias("_kind"), F.col("state").alias("_st"), none.alias("_p")).join(keys, ["_ip", "_h"], "left_semi")
     rows = (
         seed.select("_ip", "_h", F.col("_h").alias("_t"), F.lit(0).alias("_kind"), "_st", none.alias("_p"))
-        .unionByName(in_hour_pts)
+        .unionByName(in_bucket_pts)
         .unionByName(df.select(F.col(ip).alias("_ip"), bucket_floor(ts, bucket_seconds).alias("_h"), F.col(ts).alias("_t"), F.lit(2).alias("_kind"),
                                F.lit(None).cast(state_t).alias("_st"), F.struct(*df.columns).alias("_p")))
     )
