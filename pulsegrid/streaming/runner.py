@@ -22,13 +22,16 @@ from pulsegrid.sources.tables import SCHEMAS, prepare, table_path
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; set a private one only when none is configured."""
+    sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
+        d = sc.getCheckpointDir()
     if not d:
         d = tempfile.mkdtemp(prefix="pulsegrid-")
-        spark.sparkContext.setCheckpointDir(d)
         spark.conf.set("spark.checkpoint.dir", d)
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint() writes under the context's folder; point it at the shared one.
+        sc.setCheckpointDir(d)
     return d.rstrip("/")
 
 
