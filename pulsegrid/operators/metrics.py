@@ -24,7 +24,7 @@ from pulsegrid.functions.expr import (
     whole_seconds,
 )
 from pulsegrid.functions.labels import label, parse_labels
-from pulsegrid.functions.ordered import next_after, previous_value
+from pulsegrid.functions.ordered import next_after
 from pulsegrid.functions.quantiles import exact_percentiles
 from pulsegrid.sources.tables import read_table, table_job
 from pulsegrid.functions.sqlref import normalise_module
@@ -397,16 +397,28 @@ def outage_intervals(samples: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, com
     """Outages of a 0/1 series: a 0 that is first or follows a 1, to the next 1 or ``as_of``.
 
     The previous value and the next 1 are found inside (series, hour)
-    partitions and carried across hours by per-hour summaries, so no task
-    sorts more than one hour of a series.
+    partitions and carried across hours by one per-hour summary row (the
+    hour's last value and first 1), so no task sorts more than one hour of a
+    series.
     """
     samples = days_covering(samples, as_of, window)
     s = collapse_repeats(series(samples, component, name).where(trailing("ts", as_of, window)))
     up = F.when(F.col("metric_value") == 0, 0).otherwise(1)
-    s = s.select(*SERIES, "ts", "id", up.alias("up"))
-    hour = hour_floor("ts")
-    s = previous_value(s, SERIES, ["ts", "id"], "up", hour, "prev")
-    s = next_after(s, SERIES, "ts", F.col("up") == 1, F.col("ts"), hour, "next_up", order=["ts", "id"])
+    s = s.select(*SERIES, "ts", "id", up.alias("up"), hour_floor("ts").alias("_hr"))
+    up_ts = F.when(F.col("up") == 1, F.col("ts"))
+    part = Window.partitionBy(*SERIES, "_hr")
+    w = part.orderBy("ts", "id")
+    s = s.select(*SERIES, "_hr", "ts", "up", F.lag("up").over(w).alias("_prev"), (F.row_number().over(w) == 1).alias("_first"),
+                 F.min(up_ts).over(w.rowsBetween(1, Window.unboundedFollowing)).alias("_next"),
+                 F.max_by("up", F.struct("ts", "id")).over(part).alias("_last"), F.min(up_ts).over(part).alias("_first_up"))
+    # One row per (series, hour) carries the previous hour's last value and the first 1 of any later hour.
+    hours = s.select(*SERIES, "_hr", "_last", "_first_up").dropDuplicates([*SERIES, "_hr"])
+    wb = Window.partitionBy(*SERIES).orderBy("_hr")
+    carry = hours.select(*SERIES, "_hr", F.lag("_last").over(wb).alias("_prev_hour"),
+                         F.min("_first_up").over(wb.rowsBetween(1, Window.unboundedFollowing)).alias("_later_up"))
+    s = s.join(carry, [*SERIES, "_hr"]).select(
+        "ts", "up", F.when(F.col("_first"), F.col("_prev_hour")).otherwise(F.col("_prev")).alias("prev"),
+        F.coalesce("_next", "_later_up").alias("next_up"))
     starts = s.where((F.col("up") == 0) & (F.col("prev").isNull() | (F.col("prev") == 1)))
     end = F.coalesce(F.col("next_up"), ts_lit(as_of))
     return starts.select(

@@ -87,3 +87,32 @@ def test_list_change_points_equal_whole_ip_window(spark, request, folder):
     ).dropDuplicates(["ip_address", "point_ts"])
     got = traffic.list_change_points(acts)
     assert sorted(map(str, rows_of_spark(got))) == sorted(map(str, rows_of_spark(want)))
+
+
+def test_outage_intervals_against_python(spark):
+    """Outages of a 0/1 series with tied times and runs across many hours, recomputed in Python."""
+    import datetime as dt
+    import decimal
+    import math
+
+    from pulsegrid.operators import metrics
+
+    as_of = dt.datetime(2024, 4, 1)
+    rnd = random.Random(5)
+    rows, t = [], as_of - dt.timedelta(days=3)
+    for i in range(1500):
+        t += dt.timedelta(seconds=rnd.choice([0, 0, 30, 200, 1800, 5000]))
+        if t >= as_of:
+            break
+        up = rnd.random() < (0.2 if (i // 40) % 2 else 0.9)
+        rows.append((f"s{rnd.randrange(10**6):06d}-{i}", "wms", "service_availability", decimal.Decimal(1 if up else 0), None, t, None))
+    df = spark.createDataFrame(rows, "id string, component string, metric_name string, metric_value decimal(24,6), "
+                                     "metric_unit string, ts timestamp, labels string")
+    got = sorted((r.outage_start, r.outage_end, r.seconds) for r in metrics.outage_intervals(df, as_of).collect())
+    order = sorted(rows, key=lambda r: (r[5], r[0]))
+    want = []
+    for i, r in enumerate(order):
+        if r[3] == 0 and (i == 0 or order[i - 1][3] == 1):
+            end = next((x[5] for x in order[i + 1:] if x[3] == 1), as_of)
+            want.append((r[5], end, math.floor((end - r[5]).total_seconds())))
+    assert got == sorted(want) and len(want) > 5
