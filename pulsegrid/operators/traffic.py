@@ -341,6 +341,26 @@ def detect_floods(requests: DataFrame, actions: DataFrame, as_of: dt.datetime =
     return a.join(wl.select("ip_address"), "ip_address", "left_anti")
 
 
+FLOOD_DETECTION_SQL = """
+WITH e AS (
+  SELECT trim(ip_address) AS ip FROM api_requests
+  WHERE lower(trim(event_type)) IN ('rate_limit', 'ddos') AND ip_address IS NOT NULL AND ts IS NOT NULL
+    AND ts > TIMESTAMPTZ '2024-03-31 23:59:00+00' AND ts <= TIMESTAMPTZ '2024-04-01 00:00:00+00'),
+c AS (SELECT ip, count(*) AS events FROM e GROUP BY ip),
+a AS (SELECT seq, trim(ip_address) AS ip, lower(trim(action)) AS action, lower(trim(list_type)) AS lt, expires_at
+      FROM ip_list_actions WHERE ts <= TIMESTAMPTZ '2024-04-01 00:00:00+00'),
+l AS (SELECT ip,
+             arg_max_null((seq, lt, expires_at), seq) FILTER (WHERE action = 'add' AND lt IN ('whitelist', 'blacklist', 'temp_block')) AS la,
+             max(seq) FILTER (WHERE action = 'remove' AND lt = 'whitelist') AS rw
+      FROM a GROUP BY ip),
+wl AS (SELECT ip FROM l
+       WHERE la IS NOT NULL AND la[2] = 'whitelist' AND NOT coalesce(rw > la[1], false)
+         AND (la[3] IS NULL OR la[3] > TIMESTAMPTZ '2024-04-01 00:00:00+00'))
+SELECT ip AS ip_address, events, events // 60 AS per_second
+FROM c WHERE events // 60 >= 100 AND NOT EXISTS (SELECT 1 FROM wl WHERE wl.ip = c.ip)
+"""
+
+
 def flood_windows(requests: DataFrame, window: int = MINUTE, rps: int = 5) -> DataFrame:
     """Every IP and tumbling window whose rate_limit and ddos events reach ``rps`` per second."""
     e = events(requests).where(F.col("event_type").isin(FLOOD_TYPES))

@@ -52,3 +52,32 @@ def test_threshold_breaches_and_utilization(spark):
     assert [(r.id, float(r.excess)) for r in metrics.threshold_breaches(s).collect()] == [("a", 500.0)]
     u = metrics.utilization_summary(s).first()
     assert (u.metric_name, u.above, u.samples) == ("cpu_usage_percent", 1, 2)
+
+
+def test_flood_detection_matches_reference_sql_when_it_fires(spark, tmp_path):
+    """Floods, a whitelisted flood, an expired and a removed whitelist, checked against the reference SQL."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tests.compare import assert_same, duck
+
+    start = AS_OF - dt.timedelta(seconds=59)
+    rows = (burst("6.6.6.6", 6100, start, 9) + burst("7.7.7.7", 6100, start, 9) + burst("8.8.8.8", 100, start, 9)
+            + burst(" 9.9.9.9 ", 6500, start, 9, kind=" RATE_LIMIT") + burst("5.5.5.5", 6100, start, 9)
+            + burst("4.4.4.4", 7000, start - dt.timedelta(minutes=5), 1))
+    acts = [
+        (1, "7.7.7.7", "add", "whitelist", "partner", AS_OF - dt.timedelta(days=1), None, "ops"),
+        (2, "9.9.9.9", "add", "whitelist", "partner", AS_OF - dt.timedelta(days=2), AS_OF - dt.timedelta(days=1), "ops"),
+        (3, "5.5.5.5", "add", "whitelist", "partner", AS_OF - dt.timedelta(days=2), None, "ops"),
+        (4, "5.5.5.5", "remove", "whitelist", "ended", AS_OF - dt.timedelta(days=1), None, "ops"),
+    ]
+    req_cols = ["id", "event_type", "ip_address", "endpoint", "user_agent", "api_key", "http_status", "request_count", "ts"]
+    req_types = [pa.string()] * 6 + [pa.int32(), pa.int32(), pa.timestamp("us")]
+    act_cols = ["seq", "ip_address", "action", "list_type", "reason", "ts", "expires_at", "actor"]
+    act_types = [pa.int64()] + [pa.string()] * 4 + [pa.timestamp("us"), pa.timestamp("us"), pa.string()]
+    for name, data, cols, types in [("api_requests", rows, req_cols, req_types), ("ip_list_actions", acts, act_cols, act_types)]:
+        table = pa.table({c: pa.array([r[i] for r in data], type=t) for i, (c, t) in enumerate(zip(cols, types))})
+        pq.write_table(table, str(tmp_path / f"{name}.parquet"))
+    got = traffic.flood_detection_report(spark, str(tmp_path))
+    assert {r.ip_address for r in got.collect()} == {"6.6.6.6", "9.9.9.9", "5.5.5.5"}
+    assert_same(got, duck(str(tmp_path)), traffic.FLOOD_DETECTION_SQL)
