@@ -801,6 +801,21 @@ def baseline_deviation(samples: DataFrame, baselines: DataFrame, as_of: dt.datet
     )
 
 
+BASELINE_DEVIATION_SQL = """
+WITH cur AS (
+  SELECT metric_name, avg(metric_value::DOUBLE) AS current_avg FROM metric_samples
+  WHERE metric_value IS NOT NULL AND ts > TIMESTAMPTZ '2024-03-31 00:00:00+00' AND ts <= TIMESTAMPTZ '2024-04-01 00:00:00+00'
+  GROUP BY metric_name),
+b AS (
+  SELECT metric_name, avg(metric_value::DOUBLE) AS baseline_value FROM metric_samples
+  WHERE metric_value IS NOT NULL AND ts > TIMESTAMPTZ '2024-03-24 00:00:00+00' AND ts <= TIMESTAMPTZ '2024-03-31 00:00:00+00'
+  GROUP BY metric_name)
+SELECT cur.metric_name, current_avg, baseline_value,
+       CASE WHEN baseline_value = 0 THEN NULL ELSE round((current_avg - baseline_value) * 100.0 / baseline_value, 2) END AS deviation_pct
+FROM cur JOIN b ON cur.metric_name = b.metric_name
+"""
+
+
 def trailing_baselines(samples: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days: int = 7, skip: int = DAY) -> DataFrame:
     """Baseline per metric: its mean over the ``days`` before the current window."""
     end = as_of - dt.timedelta(seconds=skip)
