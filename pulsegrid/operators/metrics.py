@@ -248,6 +248,18 @@ def metric_by_label(
     )
 
 
+METRIC_BY_LABEL_SQL = """
+WITH s AS (
+  SELECT metric_value, string_split(coalesce(labels, ''), ',') AS items FROM metric_samples
+  WHERE metric_value IS NOT NULL AND metric_name = 'tile_generation_time_ms'
+    AND ts > TIMESTAMPTZ '2024-03-25 00:00:00+00' AND ts <= TIMESTAMPTZ '2024-04-01 00:00:00+00'),
+z AS (SELECT metric_value, list_filter(items, lambda x: strpos(x, '=') > 0 AND trim(split_part(x, '=', 1)) = 'zoom') AS hits FROM s)
+SELECT trim(substr(hits[-1], strpos(hits[-1], '=') + 1)) AS zoom, avg(metric_value::DOUBLE) AS avg_value, count(*) AS samples
+FROM z WHERE len(hits) > 0
+GROUP BY 1
+"""
+
+
 def metric_series(
     samples: DataFrame,
     component: str = "wms",
