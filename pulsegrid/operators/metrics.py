@@ -279,6 +279,20 @@ def metric_series(
     return s.select("id", "ts", "metric_value", *[label(F.col("m"), c).alias(c) for c in columns])
 
 
+METRIC_SERIES_SQL = """
+WITH s AS (
+  SELECT id, ts, metric_value, string_split(coalesce(labels, ''), ',') AS items FROM metric_samples
+  WHERE component = 'wms' AND metric_name = 'tile_generation_time_ms'
+    AND ts > TIMESTAMPTZ '2024-03-31 00:00:00+00' AND ts <= TIMESTAMPTZ '2024-04-01 00:00:00+00'),
+z AS (SELECT id, ts, metric_value,
+             list_filter(items, lambda x: strpos(x, '=') > 0 AND trim(split_part(x, '=', 1)) = 'zoom') AS zs,
+             list_filter(items, lambda x: strpos(x, '=') > 0 AND trim(split_part(x, '=', 1)) = 'layer') AS ls FROM s)
+SELECT id, ts, metric_value, trim(substr(zs[-1], strpos(zs[-1], '=') + 1)) AS zoom,
+       CASE WHEN len(ls) > 0 THEN trim(substr(ls[-1], strpos(ls[-1], '=') + 1)) END AS layer
+FROM z WHERE len(zs) > 0
+"""
+
+
 # --------------------------------------------------------------------------- trends and rates
 
 
