@@ -749,6 +749,23 @@ def validation_board(samples: DataFrame, name: str = "validation_status", key: s
     return latest.select("check_name", status.alias("status"), "last_value", "last_run")
 
 
+VALIDATION_BOARD_SQL = """
+WITH s AS (
+  SELECT id, ts, metric_value, string_split(coalesce(labels, ''), ',') AS items FROM metric_samples
+  WHERE metric_value IS NOT NULL AND metric_name = 'validation_status'),
+c AS (SELECT id, ts, metric_value,
+             list_filter(items, lambda x: strpos(x, '=') > 0 AND trim(split_part(x, '=', 1)) = 'check') AS hits FROM s),
+k AS (SELECT trim(substr(hits[-1], strpos(hits[-1], '=') + 1)) AS check_name, id, ts, metric_value FROM c WHERE len(hits) > 0),
+r AS (SELECT check_name, metric_value, max(ts) OVER (PARTITION BY check_name) AS last_run,
+             row_number() OVER (PARTITION BY check_name ORDER BY ts DESC, id DESC) AS rn FROM k)
+SELECT check_name,
+       CASE WHEN metric_value = 1 THEN 'passed' WHEN metric_value = 0 THEN 'failed' WHEN metric_value = 2 THEN 'running'
+            ELSE 'unknown' END AS status,
+       metric_value AS last_value, last_run
+FROM r WHERE rn = 1
+"""
+
+
 def counter_change(samples: DataFrame, component: str = "api", name: str = "rate_limit_hits_total") -> DataFrame:
     """Reset-aware increase, per-second rate and delta of a counter per clock hour.
 
