@@ -134,6 +134,23 @@ def latest_snapshot(samples: DataFrame, names: list[str] = SNAPSHOT_METRICS) ->
     return s.groupBy("component").agg(*aggs, F.max("ts").alias("newest_ts"))
 
 
+LATEST_SNAPSHOT_SQL = """
+SELECT component,
+       arg_max(metric_value, (ts, id)) FILTER (WHERE metric_name = 'cpu_usage_percent') AS cpu_usage_percent,
+       arg_max(metric_value, (ts, id)) FILTER (WHERE metric_name = 'memory_usage_percent') AS memory_usage_percent,
+       arg_max(metric_value, (ts, id)) FILTER (WHERE metric_name = 'disk_usage_percent') AS disk_usage_percent,
+       arg_max(metric_value, (ts, id)) FILTER (WHERE metric_name = 'db_connections_active') AS db_connections_active,
+       arg_max(metric_value, (ts, id)) FILTER (WHERE metric_name = 'service_availability') AS service_availability,
+       arg_max(metric_value, (ts, id)) FILTER (WHERE metric_name = 'cache_hit_rate_percent') AS cache_hit_rate_percent,
+       max(ts) AS newest_ts
+FROM metric_samples
+WHERE metric_value IS NOT NULL
+  AND metric_name IN ('cpu_usage_percent', 'memory_usage_percent', 'disk_usage_percent', 'db_connections_active',
+                      'service_availability', 'cache_hit_rate_percent')
+GROUP BY component
+"""
+
+
 def with_ratio(snapshot: DataFrame, name: str, num: str, den: str) -> DataFrame:
     """Derived ratio ``100 * num / den``, 0 when the denominator is not positive."""
     return snapshot.withColumn(
