@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -73,15 +73,17 @@ def labelled_sample(
 
     Rows are taken in the order of a hash of their key, so a sample is stable and
     does not depend on how the table is stored.  Rows without text or label are
-    not taken.
+    not taken.  Labels are few: their counts go to every task.
     """
-    from pyspark.sql import Window
-
-    order = Window.partitionBy("label").orderBy("h", "key")
+    known = rows.where(F.col(text).isNotNull() & F.col(label).isNotNull() & F.col(key).isNotNull()).select(
+        F.col(key).alias("key"), F.col(label).alias("label"), F.octet_length(text).alias("n"), F.xxhash64(key).alias("h")
+    )
+    # Hashes under this share hold about four times the rows that are wanted, however many there are.
+    share = known.groupBy("label").agg((F.lit(4.0 * per_label) / F.count(F.lit(1))).alias("share"))
     ranked = (
-        rows.where(F.col(text).isNotNull() & F.col(label).isNotNull() & F.col(key).isNotNull())
-        .select(F.col(key).alias("key"), F.col(label).alias("label"), F.octet_length(text).alias("n"), F.xxhash64(key).alias("h"))
-        .withColumn("at", F.row_number().over(order))
+        known.join(F.broadcast(share), "label")
+        .where(F.pmod("h", F.lit(1 << 30)) < F.col("share") * (1 << 30))
+        .withColumn("at", F.row_number().over(Window.partitionBy("label").orderBy("h", "key")))
         .where(F.col("at") <= per_label)
     )
     taken, total = [], 0
