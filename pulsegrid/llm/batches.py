@@ -67,16 +67,17 @@ def crc_fold(key: Column, folds: int) -> Column:
 
 
 def labelled_sample(
-    rows: DataFrame, key: str, text: str, label: str, per_label: int, max_bytes: int
+    docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_label: int, max_bytes: int
 ) -> list[tuple[bytes, object]]:
     """At most ``per_label`` texts of each label and ``max_bytes`` in all, as (text, label) on the driver.
 
-    Rows are taken in the order of a hash of their key, so a sample is stable and
-    does not depend on how the table is stored.  Rows without text or label are
-    not taken.  Labels are few: their counts go to every task.
+    ``labels`` has ``key`` and ``label``; only keys are ranked, and only the chosen
+    texts leave their files.  Rows are taken in the order of a hash of their key, so a
+    sample is stable and does not depend on how the table is stored.  Rows without
+    text or label are not taken.  Labels are few: their counts go to every task.
     """
-    known = rows.where(F.col(text).isNotNull() & F.col(label).isNotNull() & F.col(key).isNotNull()).select(
-        F.col(key).alias("key"), F.col(label).alias("label"), F.octet_length(text).alias("n"), F.xxhash64(key).alias("h")
+    known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(
+        F.col(key).alias("key"), F.col(label).alias("label"), F.xxhash64(key).alias("h")
     )
     # Hashes under this share hold about four times the rows that are wanted, however many there are.
     share = known.groupBy("label").agg((F.lit(4.0 * per_label) / F.count(F.lit(1))).alias("share"))
@@ -85,15 +86,20 @@ def labelled_sample(
         .where(F.pmod("h", F.lit(1 << 30)) < F.col("share") * (1 << 30))
         .withColumn("at", F.row_number().over(Window.partitionBy("label").orderBy("h", "key")))
         .where(F.col("at") <= per_label)
+        .select("key", "label", "at")
     )
-    taken, total = [], 0
-    for r in sorted(ranked.collect(), key=lambda r: (r["at"], str(r["label"]))):
-        if total + r["n"] <= max_bytes:
-            taken.append((r["key"],))
-            total += r["n"]
-    if not taken:
-        return []
-    spark = rows.sparkSession
-    ids = spark.createDataFrame(taken, StructType([StructField(key, rows.schema[key].dataType)]))
-    found = rows.join(F.broadcast(ids), key, "left_semi").select(key, text, label).where(F.col(label).isNotNull())
-    return [(r[1].encode(), r[2]) for r in sorted(found.where(F.col(text).isNotNull()).collect(), key=lambda r: (str(r[0]), r[1]))]
+    chosen = sorted(map(tuple, ranked.collect()), key=lambda r: (r[2], str(r[1])))
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
+
+    def of(keys: list) -> DataFrame:
+        kind = StructType([StructField("key", docs.schema[key].dataType)])
+        return texts.join(F.broadcast(docs.sparkSession.createDataFrame([(k,) for k in keys], kind)), "key", "left_semi")
+
+    size = dict(map(tuple, of([k for k, *_ in chosen]).select("key", F.octet_length("text")).collect()))
+    taken, total = {}, 0
+    for k, value, _ in chosen:
+        if k in size and total + size[k] <= max_bytes:
+            taken[k] = value
+            total += size[k]
+    found = {k: t.encode() for k, t in of(list(taken)).collect()}
+    return [(found[k], value) for k, value in taken.items() if k in found]

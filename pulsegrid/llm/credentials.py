@@ -63,10 +63,14 @@ def surprise(token: Column) -> Column:
     changes = F.length(F.regexp_replace(kinds, r"(.)\1*", "x")) - 1
     runs = (changes - CHANGES * (n - 1)) / F.sqrt(CHANGES * (1 - CHANGES) * (n - 1))
     codes = F.transform(chars, lambda c: F.ascii(c).cast("double"))
-    mean = F.aggregate(codes, F.lit(0.0), lambda s, c: s + c) / n
-    spread = F.aggregate(codes, F.lit(0.0), lambda s, c: s + (c - mean) * (c - mean))
-    paired = F.aggregate(F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1), lambda a, b: (a - mean) * (b - mean)), F.lit(0.0), lambda s, c: s + c)
-    serial = F.when(spread > 0, 1 - F.abs(paired / spread) * F.sqrt(n)).otherwise(-F.sqrt(n))
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda s, c: s + c)
+    mean = total(codes) / n
+    # Sums of products about the mean, from plain sums: one pass each, whatever the length.
+    spread = total(F.transform(codes, lambda c: c * c)) - n * mean * mean
+    products = total(F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1), lambda a, b: a * b))
+    ends = F.element_at(codes, 1) + F.element_at(codes, -1)
+    paired = products - mean * (2 * n * mean - ends) + (n - 1) * mean * mean
+    serial = F.when(spread > 1e-6 * n, 1 - F.abs(paired / spread) * F.sqrt(n)).otherwise(-F.sqrt(n))
     z = F.greatest(F.lit(-8.0), F.least(F.lit(8.0), (uniform + runs + serial) / 3**0.5))
     return 1 / (1 + F.exp(1.5976 * z + 0.070566 * z * z * z))  # normal tail, logistic approximation
 

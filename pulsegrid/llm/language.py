@@ -158,7 +158,7 @@ def predict(docs: DataFrame, net: ByteNet, text: str = "text", lang: str = "lang
 
 def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = PER_LANGUAGE) -> ByteNet | None:
     """Train on at most ``per_language`` documents of each language and ``SAMPLE_BYTES`` of text; None without labels."""
-    sample = labelled_sample(docs, key, text, lang, per_language, SAMPLE_BYTES)
+    sample = labelled_sample(docs, docs, key, text, lang, per_language, SAMPLE_BYTES)
     return train(sample) if sample else None
 
 

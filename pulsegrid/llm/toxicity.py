@@ -251,7 +251,6 @@ def toxicity_report(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document, learned on labels of four of five folds; ``held_out`` marks the fifth."""
     docs, labels = load(spark, base, "documents"), load(spark, base, "labels")
     held_out = crc_fold(F.col("doc_id"), 5) == 0
-    taught = docs.select("doc_id", "text").join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id")
-    model = train(labelled_sample(taught, "doc_id", "text", "toxic", PER_LABEL, SAMPLE_BYTES))
+    model = train(labelled_sample(docs, labels.where(~held_out), "doc_id", "text", "toxic", PER_LABEL, SAMPLE_BYTES))
     found = toxicity(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
