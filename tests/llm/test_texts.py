@@ -143,8 +143,8 @@ def test_toxicity_on_held_out_documents(spark, tables):
 def test_toxicity_tolerates_gaps_and_odd_texts(spark):
     """Made-up sentences in which one insult marks the toxic ones."""
     rng = random.Random(8)
-    plain = lambda: " ".join(rng.choice("river stone market evening garden window letter bridge morning paper".split()) for _ in range(9))
-    sample = [(f"{plain()} you moron {plain()}.".encode(), 1) for _ in range(80)] + [(f"{plain()}.".encode(), 0) for _ in range(80)]
+    plain = lambda: " ".join(rng.choice("river stone market evening garden window letter bridge morning paper".split() + ["you", "what"]) for _ in range(rng.randint(1, 9)))
+    sample = [(f"{plain()} moron {plain()}.".encode(), 1) for _ in range(80)] + [(f"{plain()}.".encode(), 0) for _ in range(80)]
     model = toxicity.train(sample)
     texts = ["what a moron", "what a m-o-r-o-n", "m o r o n", "morron", plain(), "", None, "stone " * 50_000]
     got = [r.score >= 0.5 for r in toxicity.toxicity(docs_of(spark, texts), model).orderBy("doc_id").collect()]
