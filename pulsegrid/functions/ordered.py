@@ -56,13 +56,14 @@ def next_after(df: DataFrame, keys: list[str], ts: str, candidate: Column, value
     in that order, so rows tied on ``ts`` count when they come after.
     """
     d = df.withColumn("_bk", bucket).withColumn("_cand", F.when(candidate, value))
+    # Rows run from last to first: a frame that starts with the partition grows by one row at a time.
     if order is None:
-        w = Window.partitionBy(*keys, "_bk").orderBy(F.unix_micros(ts)).rangeBetween(1, Window.unboundedFollowing)
+        w = Window.partitionBy(*keys, "_bk").orderBy((-F.unix_micros(ts)).asc_nulls_last()).rangeBetween(Window.unboundedPreceding, -1)
     else:
-        w = Window.partitionBy(*keys, "_bk").orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
+        w = Window.partitionBy(*keys, "_bk").orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_in", F.min("_cand").over(w)).withColumn("_f", F.min("_cand").over(Window.partitionBy(*keys, "_bk")))
     firsts = d.select(*keys, "_bk", "_f").dropDuplicates([*keys, "_bk"])
-    wb = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(1, Window.unboundedFollowing)
+    wb = Window.partitionBy(*keys).orderBy(F.desc("_bk")).rowsBetween(Window.unboundedPreceding, -1)
     later = firsts.select(*keys, "_bk", F.min("_f").over(wb).alias("_later"))
     d = d.join(later, [*keys, "_bk"])
     return d.withColumn(name, F.coalesce("_in", "_later")).drop("_bk", "_cand", "_in", "_f", "_later")

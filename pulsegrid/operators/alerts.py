@@ -139,7 +139,7 @@ def quarantine(rejected: DataFrame, path: str) -> None:
 # --------------------------------------------------------------------------- lifecycle
 
 
-def apply_alert_actions(alerts: DataFrame, actions: DataFrame) -> DataFrame:
+def apply_alert_actions(alerts: DataFrame, actions: DataFrame, flags: bool = False) -> DataFrame:
     """Fold acknowledge and resolve actions into each alert's current state.
 
     Transitions are monotone (active -> acknowledged -> resolved, or active ->
@@ -147,7 +147,8 @@ def apply_alert_actions(alerts: DataFrame, actions: DataFrame) -> DataFrame:
     first resolve in ``(ts, action, actor)`` order: acknowledge applies when the
     alert starts active and it comes before the first resolve; resolve applies
     unless the alert starts resolved.  One grouped aggregate over the actions,
-    one join to the alerts.
+    one join to the alerts.  ``flags`` adds whether a resolve applied, which an
+    action without an actor does not show otherwise.
     """
     a = distinct_alerts(alerts).select("id", norm("status").alias("start"), "resolved_at")
     act = (
@@ -170,6 +171,7 @@ def apply_alert_actions(alerts: DataFrame, actions: DataFrame) -> DataFrame:
         F.when(ack_ok, F.col("ack.actor")).alias("acknowledged_by"), F.when(ack_ok, F.col("ack.ts")).alias("acknowledged_at"),
         F.when(res_ok, F.col("res.actor")).alias("resolved_by"),
         F.when(res_ok, F.col("res.ts")).otherwise(F.col("resolved_at")).alias("resolved_at"),
+        *([F.coalesce(res_ok, F.lit(False)).alias("resolve_applied")] if flags else []),
     )
 
 
@@ -192,10 +194,10 @@ FROM j
 
 def applied_actions(alerts: DataFrame, actions: DataFrame) -> DataFrame:
     """Audit rows of the actions that changed an alert's state."""
-    s = apply_alert_actions(alerts, actions)
+    s = apply_alert_actions(alerts, actions, flags=True)
     ack = s.where(F.col("acknowledged_at").isNotNull()).select(
         "id", F.lit("acknowledge").alias("action"), F.col("acknowledged_by").alias("actor"), F.col("acknowledged_at").alias("ts"))
-    res = s.where(F.col("resolved_by").isNotNull()).select(
+    res = s.where("resolve_applied").select(
         "id", F.lit("resolve").alias("action"), F.col("resolved_by").alias("actor"), F.col("resolved_at").alias("ts"))
     return ack.unionByName(res)
 
@@ -240,8 +242,8 @@ GROUP BY 1, 2
 
 def list_alerts(alerts: DataFrame, component: str | None = None, status: str | None = None,
                 levels: list[str] | None = None, type_like: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF,
-                window: int | None = None, k: int = 100) -> DataFrame:
-    """Filtered alerts, newest first, at most k."""
+                window: int | None = None, k: int | None = None) -> DataFrame:
+    """Filtered alerts, newest first; at most k when given."""
     a = distinct_alerts(alerts)
     if component is not None:
         a = a.where(F.col("component") == component)
@@ -253,14 +255,15 @@ def list_alerts(alerts: DataFrame, component: str | None = None, status: str | N
         a = a.where(F.col("alert_type").like(type_like))
     if window is not None:
         a = a.where(trailing("created_at", as_of, window))
-    return a.orderBy(F.desc("created_at"), F.asc("id")).limit(k)
+    a = a.orderBy(F.desc("created_at"), F.asc("id"))
+    return a if k is None else a.limit(k)
 
 
 ACTIVE_CRITICAL_ALERTS_SQL = f"""
 SELECT id, component, alert_type, message, created_at FROM (SELECT DISTINCT ON (id) * FROM alerts)
 WHERE lower(trim(status)) = 'active' AND {LEVEL_SQL} = 'critical'
   AND created_at > TIMESTAMPTZ '2024-03-25 00:00:00+00' AND created_at <= TIMESTAMPTZ '2024-04-01 00:00:00+00'
-ORDER BY created_at DESC, id LIMIT 100
+ORDER BY created_at DESC, id
 """
 
 
@@ -433,7 +436,7 @@ escalate_alerts_report = table_job(escalate_alerts, ["alerts"])
 
 
 def active_critical_alerts_report(spark: SparkSession, base: str) -> DataFrame:
-    """Active critical alerts of the last 7 days, newest first, at most 100."""
+    """Active critical alerts of the last 7 days, newest first."""
     a = list_alerts(read_table(spark, base, "alerts"), status="active", levels=["critical"], window=7 * DAY)
     return a.select("id", "component", "alert_type", "message", "created_at")
 

@@ -35,7 +35,7 @@ def dashboard_documents(samples: DataFrame, alerts: DataFrame, as_of: dt.datetim
     metrics = ms.groupBy("component").agg(
         F.array_sort(F.collect_list(F.struct("metric_name", "avg_value", "min_value", "max_value", "samples", "last_ts"))).alias("metrics"))
     health = component_health(samples, as_of, components).select("component", F.col("status").alias("health"))
-    a = alerts.dropDuplicates(["id"]).where(F.col("component").isin(components) & trailing("created_at", as_of, window))
+    a = alerts.where(F.col("component").isin(components) & trailing("created_at", as_of, window))
     w = Window.partitionBy("component").orderBy(F.desc("created_at"), F.asc("id"))
     top = a.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k)
     lists = top.groupBy("component").agg(F.array_sort(F.collect_list(F.struct(
@@ -75,7 +75,7 @@ h AS (SELECT c.component, CASE WHEN coalesce(degraded, false) THEN 'degraded' WH
                                ELSE 'healthy' END AS health
       FROM c LEFT JOIN f USING (component) LEFT JOIN t USING (component)),
 r AS (SELECT *, row_number() OVER (PARTITION BY component ORDER BY created_at DESC, id) AS rn
-      FROM (SELECT DISTINCT ON (id) * FROM alerts) WHERE component IN (SELECT component FROM c)
+      FROM alerts WHERE component IN (SELECT component FROM c)
         AND created_at > TIMESTAMPTZ '2024-03-31 00:00:00+00' AND created_at <= TIMESTAMPTZ '2024-04-01 00:00:00+00'),
 a AS (SELECT component, list({'id': id, 'alert_level': alert_level, 'alert_type': alert_type, 'message': message, 'status': status,
                               'created_at': created_at} ORDER BY rn) AS alerts FROM r WHERE rn <= 50 GROUP BY 1)

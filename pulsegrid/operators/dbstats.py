@@ -9,11 +9,11 @@ execution turns into a broadcast once its real size is known.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.expr import pct
-from pulsegrid.sources.tables import table_job
+from pulsegrid.sources.tables import table_job, table_path
 from pulsegrid.functions.sqlref import normalise_module
 
 TABLE_KEY = ["instance", "snapshot_ts", "schemaname", "tablename"]
@@ -394,9 +394,12 @@ def database_activity(stats: DataFrame) -> DataFrame:
 def session_report(sessions: DataFrame, limits: DataFrame) -> DataFrame:
     """Sessions by state and application against the limit, with the longest-running non-idle query of each group."""
     c = connection_stats(sessions, limits, by=["application_name"])
-    lr = long_running_sessions(sessions, k=1 << 30).groupBy("instance", "snapshot_ts", "application_name").agg(
-        F.max("seconds").alias("longest_seconds"), F.count("*").alias("long_running"))
-    return c.join(lr, ["instance", "snapshot_ts", "application_name"], "left")
+    seconds = (F.unix_micros("snapshot_ts") - F.unix_micros("query_start")) / 1e6
+    busy = sessions.where(F.col("state") != "idle").withColumn("seconds", seconds).where("seconds > 1")
+    keys = ["instance", "snapshot_ts", "application_name"]
+    long = busy.groupBy(*keys).agg(F.max("seconds").alias("longest_seconds"), F.count("*").alias("long_running")).alias("l")
+    same = [F.col(f"c.{k}").eqNullSafe(F.col(f"l.{k}")) for k in keys]
+    return c.alias("c").join(long, same, "left").select("c.*", "longest_seconds", "long_running")
 
 
 def lock_blocking(locks: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -410,3 +413,20 @@ def lock_blocking(locks: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 normalise_module(globals())
+
+
+def _opened(snapshots: DataFrame, column: str) -> DataFrame:
+    """The structs of a list column of the database snapshots, one row each."""
+    return snapshots.select("instance", "snapshot_ts", F.inline(column))
+
+
+def session_overview_report(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions of every database snapshot against its connection limit, with the long-running ones."""
+    snapshots = spark.read.parquet(table_path(base, "db_snapshots"))
+    return session_report(_opened(snapshots, "sessions"), snapshots.select("instance", "snapshot_ts", "max_connections"))
+
+
+def lock_blocking_report(spark: SparkSession, base: str) -> DataFrame:
+    """Waiting locks of every database snapshot with the processes that may block them."""
+    snapshots = spark.read.parquet(table_path(base, "db_snapshots"))
+    return lock_blocking(_opened(snapshots, "locks"), _opened(snapshots, "sessions"))

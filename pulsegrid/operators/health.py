@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.expr import DEFAULT_AS_OF, hour_ceil, ts_lit
+from pulsegrid.functions.expr import DEFAULT_AS_OF, days_covering, hour_ceil, trailing, ts_lit
 from pulsegrid.sources.tables import read_table, table_job
 from pulsegrid.functions.sqlref import normalise_module
 
@@ -82,10 +82,11 @@ def timeline_from_hourly(h: DataFrame, start: dt.datetime, end: dt.datetime, ste
 
 
 def component_health(samples: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, components: list[str] = COMPONENTS) -> DataFrame:
-    """Health of each component at ``as_of`` from its metrics in the last 24 hours."""
-    if as_of.minute or as_of.second or as_of.microsecond:
-        raise ValueError("as_of must be on a clock hour")
-    t = health_timeline(samples, as_of, as_of, 1, components)
+    """Health of each component at ``as_of``, any time, from its metrics in the 24 hours before it."""
+    recent = days_covering(samples, as_of, DAY).where(
+        trailing("ts", as_of, DAY) & F.col("metric_value").isNotNull() & F.col("component").isin(components))
+    latest = recent.groupBy("component", "metric_name", ts_lit(as_of).alias("bucket")).agg(F.max(F.struct("ts", "id", "metric_value")).alias("l"))
+    t = timeline_from_hourly(latest, as_of, as_of, 1, components)
     return t.select("component", "status", "last_sample")
 
 

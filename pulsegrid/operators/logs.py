@@ -25,7 +25,7 @@ DAY = 86400
 
 # DuckDB form of the log layouts, shared by the reference SQL of the log reports.
 PARSED_SQL = r"""
-WITH src AS (SELECT DISTINCT ON (file, line_no) file, line_no, line FROM log_lines),
+WITH src AS (SELECT file, line_no, line FROM log_lines),
 m AS (
   SELECT *, '(?s)^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(?:[.,]\d+)?(?:Z|[+-]\d{2}:?\d{2})? \[([^\]]+)\] (.+?): (.*)$' AS rb,
          '(?s)^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(?:[.,]\d+)?(?:Z|[+-]\d{2}:?\d{2})? - (?:(\S+:\S+:\d+) - )?(\w+) - (.*)$' AS rd,
@@ -399,7 +399,7 @@ SELECT file, day, sum(facts)::BIGINT AS facts, sum(new_facts)::BIGINT AS new_fac
 FROM t WHERE coalesce(facts, new_facts, updated_facts, dimensions) IS NOT NULL GROUP BY 1, 2
 """
 
-TIMING = r"\[TIMING\] Stage: ([^-]+?) - Duration: (\d+(?:\.\d+)?) seconds"
+TIMING = r"\[TIMING\] Stage: (.+?) - Duration: (\d+(?:\.\d+)?) seconds"
 FINISHED = r"FINISHED __(\w+) IN"
 TOOK = r"^Took: (\d+)h:(\d+)m:(\d+)s"
 
@@ -432,9 +432,9 @@ def stage_timings(logs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, window: i
 
 
 STAGE_TIMINGS_SQL = PARSED_SQL + f"""
-, one AS (SELECT trim(regexp_extract(line, '\\[TIMING\\] Stage: ([^-]+?) - Duration: (\\d+(?:\\.\\d+)?) seconds', 1)) AS stage,
-            round(regexp_extract(line, '\\[TIMING\\] Stage: ([^-]+?) - Duration: (\\d+(?:\\.\\d+)?) seconds', 2)::DOUBLE) AS seconds
-     FROM parsed WHERE {IN_24H} AND regexp_matches(line, '\\[TIMING\\] Stage: ([^-]+?) - Duration: (\\d+(?:\\.\\d+)?) seconds')),
+, one AS (SELECT trim(regexp_extract(line, '\\[TIMING\\] Stage: (.+?) - Duration: (\\d+(?:\\.\\d+)?) seconds', 1)) AS stage,
+            round(regexp_extract(line, '\\[TIMING\\] Stage: (.+?) - Duration: (\\d+(?:\\.\\d+)?) seconds', 2)::DOUBLE) AS seconds
+     FROM parsed WHERE {IN_24H} AND regexp_matches(line, '\\[TIMING\\] Stage: (.+?) - Duration: (\\d+(?:\\.\\d+)?) seconds')),
 fin AS (SELECT file, line_no + 1 AS nx, replace(regexp_extract(line, 'FINISHED __(\\w+) IN', 1), '_', ' ') AS stage
         FROM parsed WHERE {IN_24H} AND regexp_matches(line, 'FINISHED __(\\w+) IN')),
 took AS (SELECT file, line_no, (regexp_extract(line, '^Took: (\\d+)h:(\\d+)m:(\\d+)s', 1)::BIGINT * 3600
@@ -698,10 +698,11 @@ def absence_alerts(logs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, silent_a
     line = F.col("line")
     cyc = line.rlike(rf"Cycle \d+ completed successfully|Cycle \d+ failed")
     dl = line.contains(DOWNLOADED)
-    a = logs.where(F.col("ts").isNull() | (F.col("ts") <= ts_lit(as_of))).groupBy("file").agg(
+    past = F.col("ts") <= ts_lit(as_of)
+    a = logs.groupBy("file").agg(
         F.max("ts").alias("last"),
-        F.max(F.when(cyc, F.col("ts"))).alias("last_cycle"),
-        F.max(F.when(dl, F.col("ts"))).alias("last_download"),
+        F.max(F.when(cyc & past, F.col("ts"))).alias("last_cycle"),
+        F.max(F.when(dl & past, F.col("ts"))).alias("last_download"),
     )
     is_d = under(daemon)
     silent = F.col("last").isNull() | (F.col("last") <= ts_lit(as_of - dt.timedelta(seconds=silent_after)))
@@ -720,9 +721,9 @@ def absence_alerts(logs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, silent_a
 
 ABSENCE_ALERTS_SQL = PARSED_SQL + f"""
 , a AS (SELECT file, max(ts) AS last,
-          max(ts) FILTER (WHERE regexp_matches(line, 'Cycle \\d+ completed successfully|Cycle \\d+ failed')) AS last_cycle,
-          max(ts) FILTER (WHERE contains(line, 'Successfully downloaded notes from API')) AS last_download
-   FROM parsed WHERE ts IS NULL OR ts <= {ASOF} GROUP BY file)
+          max(ts) FILTER (WHERE ts <= {ASOF} AND regexp_matches(line, 'Cycle \\d+ completed successfully|Cycle \\d+ failed')) AS last_cycle,
+          max(ts) FILTER (WHERE ts <= {ASOF} AND contains(line, 'Successfully downloaded notes from API')) AS last_download
+   FROM parsed GROUP BY file)
 SELECT file, 'log_silent' AS alert_type, 'warning' AS alert_level, last AS last_seen FROM a
  WHERE last IS NULL OR last <= {ASOF} - INTERVAL 24 HOUR
 UNION ALL

@@ -450,15 +450,16 @@ def outage_intervals(samples: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, com
     s = s.select(*SERIES, "ts", "id", up.alias("up"), hour_floor("ts").alias("_hr"))
     up_ts = F.when(F.col("up") == 1, F.col("ts"))
     part = Window.partitionBy(*SERIES, "_hr")
-    w = part.orderBy("ts", "id")
+    w, back = part.orderBy("ts", "id"), part.orderBy(F.desc("ts"), F.desc("id"))
     s = s.select(*SERIES, "_hr", "ts", "up", F.lag("up").over(w).alias("_prev"), (F.row_number().over(w) == 1).alias("_first"),
-                 F.min(up_ts).over(w.rowsBetween(1, Window.unboundedFollowing)).alias("_next"),
+                 F.min(up_ts).over(back.rowsBetween(Window.unboundedPreceding, -1)).alias("_next"),
                  F.max_by("up", F.struct("ts", "id")).over(part).alias("_last"), F.min(up_ts).over(part).alias("_first_up"))
     # One row per (series, hour) carries the previous hour's last value and the first 1 of any later hour.
     hours = s.select(*SERIES, "_hr", "_last", "_first_up").dropDuplicates([*SERIES, "_hr"])
     wb = Window.partitionBy(*SERIES).orderBy("_hr")
     carry = hours.select(*SERIES, "_hr", F.lag("_last").over(wb).alias("_prev_hour"),
-                         F.min("_first_up").over(wb.rowsBetween(1, Window.unboundedFollowing)).alias("_later_up"))
+                         F.min("_first_up").over(
+                             Window.partitionBy(*SERIES).orderBy(F.desc("_hr")).rowsBetween(Window.unboundedPreceding, -1)).alias("_later_up"))
     s = s.join(carry, [*SERIES, "_hr"]).select(
         "ts", "up", F.when(F.col("_first"), F.col("_prev_hour")).otherwise(F.col("_prev")).alias("prev"),
         F.coalesce("_next", "_later_up").alias("next_up"))
@@ -931,7 +932,7 @@ def metric_ratio(samples: DataFrame, num: tuple[str, str], den: tuple[str, str],
     r = F.when(F.col("denominator") != 0, 100.0 * F.col("numerator") / F.col("denominator"))
     if complement:
         r = 100.0 - r
-    r = F.floor(r).cast("double") if truncate else F.round(r, 2)
+    r = r.cast("long").cast("double") if truncate else F.round(r, 2)
     return a.withColumn("pct", F.coalesce(r, F.lit(on_zero).cast("double")))
 
 
@@ -950,7 +951,7 @@ API_ERROR_RATIO_SQL = """
 SELECT date_trunc('hour', ts) AS bucket,
        coalesce(sum(metric_value::DOUBLE) FILTER (WHERE metric_name = 'error_count'), 0.0) AS numerator,
        coalesce(sum(metric_value::DOUBLE) FILTER (WHERE metric_name = 'request_count'), 0.0) AS denominator,
-       coalesce(floor(100.0 * numerator / nullif(denominator, 0)), 0.0) AS pct
+       coalesce(trunc(100.0 * numerator / nullif(denominator, 0)), 0.0) AS pct
 FROM metric_samples WHERE component = 'api' AND metric_name IN ('error_count', 'request_count') AND metric_value IS NOT NULL
 GROUP BY 1
 """

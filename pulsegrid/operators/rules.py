@@ -45,28 +45,28 @@ def rules_frame(spark: SparkSession, rules=THRESHOLD_RULES) -> DataFrame:
     )
 
 
-def latest_values(samples: DataFrame) -> DataFrame:
+def latest_values(samples: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Latest non-null sample per series over all history (ties on ts to the greatest id)."""
     s = samples.where(F.col("metric_value").isNotNull())
-    return s.groupBy("component", "metric_name").agg(
+    return s.groupBy("component", "metric_name", *by).agg(
         F.max_by(F.struct("metric_value", "ts"), F.struct("ts", "id")).alias("l")
-    ).select("component", "metric_name", "l.metric_value", "l.ts")
+    ).select("component", "metric_name", *by, "l.metric_value", "l.ts")
 
 
-def threshold_alerts(samples: DataFrame, rules=THRESHOLD_RULES) -> DataFrame:
+def threshold_alerts(samples: DataFrame, rules=THRESHOLD_RULES, by: tuple[str, ...] = ()) -> DataFrame:
     """One alert candidate per series whose latest value breaks a rule; the highest level wins.
 
     Latest values (one row per series) meet the rule table in a broadcast
-    equi-join on the series key.
+    equi-join on the series key.  Columns in ``by`` tell series of one metric apart.
     """
-    lv = latest_values(samples)
+    lv = latest_values(samples, by)
     r = rules_frame(samples.sparkSession, rules)
     j = lv.join(F.broadcast(r), ["component", "metric_name"])
     v = F.col("metric_value").cast("double")
     t = F.col("threshold")
     hit = F.when(F.col("op") == ">", v > t).when(F.col("op") == "<", v < t).when(F.col("op") == "=", v == t).otherwise(F.lit(False))
     f = j.where(hit)
-    return f.groupBy("component", "metric_name").agg(
+    return f.groupBy("component", "metric_name", *by).agg(
         F.first("metric_value").alias("metric_value"), F.first("ts").alias("ts"),
         F.max_by("alert_level", "rank").alias("alert_level"),
     )

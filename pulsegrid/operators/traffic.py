@@ -252,23 +252,25 @@ LIMITS = {"api_key": 100, "ip_endpoint": 200, "ip": 60}
 def trailing_prior_count(df: DataFrame, key: str, ts: str, tiebreak: str, counted: Column, window: int) -> DataFrame:
     """Add ``prior``: rows of the same key strictly earlier in (ts, tiebreak) order with ts in (ts - W, ts].
 
-    Only rows where ``counted`` is true are counted.  Rows are bucketed by W;
-    each row is emitted for its own bucket and, as context, for the next one
-    (one ``explode``, no second pass over the input), so the range window runs
-    per (key, bucket) and covers exactly the trailing W.
+    Only rows where ``counted`` is true are counted.  Rows are bucketed by W.
+    Each row enters its own bucket and leaves in the next one, W later (one
+    ``explode``, no second pass over the input).  The count is what the bucket
+    before left behind, plus entries, minus exits up to the row: one running sum
+    per (key, bucket), linear in its rows.
     """
     w_us = window * 1_000_000
-    d = df.withColumn("_us", F.unix_micros(ts)).withColumn("_c", F.coalesce(counted, F.lit(False)).cast("int"))
+    d = df.withColumn("_us", F.unix_micros(ts)).withColumn("_c", F.coalesce(counted, F.lit(False)).cast("long"))
     b = F.floor(F.col("_us") / F.lit(w_us)).cast("long")
     u = d.withColumn("_x", F.explode(F.array(
-        F.struct(b.alias("b"), F.lit(False).alias("ctx")), F.struct((b + 1).alias("b"), F.lit(True).alias("ctx")))))
-    u = u.withColumn("_b", F.col("_x.b")).withColumn("_ctx", F.col("_x.ctx")).drop("_x")
-    wr = Window.partitionBy(key, "_b").orderBy("_us").rangeBetween(-(w_us - 1), 0)
-    u = u.withColumn("_range", F.sum("_c").over(wr))
-    o = u.where(~F.col("_ctx"))
-    wt = Window.partitionBy(key, "_b", "_us").orderBy(F.desc(tiebreak)).rowsBetween(Window.unboundedPreceding, 0)
-    o = o.withColumn("_ties", F.sum("_c").over(wt))
-    return o.withColumn("prior", (F.col("_range") - F.col("_ties")).cast("long")).drop("_us", "_b", "_c", "_ctx", "_range", "_ties")
+        F.struct(b.alias("b"), F.col("_us").alias("at"), F.lit(1).alias("own")),
+        F.struct((b + 1).alias("b"), (F.col("_us") + w_us).alias("at"), F.lit(0).alias("own")))))
+    u = u.select("*", F.col("_x.b").alias("_b"), F.col("_x.at").alias("_at"), F.col("_x.own").alias("_own")).drop("_x")
+    part = Window.partitionBy(key, "_b")
+    before = part.orderBy("_at", "_own", tiebreak).rowsBetween(Window.unboundedPreceding, -1)
+    left_behind = F.sum(F.when(F.col("_own") == 0, F.col("_c")).otherwise(0)).over(part)
+    running = F.sum(F.when(F.col("_own") == 0, -F.col("_c")).otherwise(F.col("_c"))).over(before)
+    u = u.withColumn("prior", left_behind + F.coalesce(running, F.lit(0)))
+    return u.where(F.col("_own") == 1).drop("_us", "_c", "_b", "_at", "_own")
 
 
 def rate_limit_decisions(requests: DataFrame, actions: DataFrame, window: int = MINUTE, burst: int = 10,

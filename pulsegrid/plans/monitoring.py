@@ -74,10 +74,10 @@ def daemon_metrics(logs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, prefix:
 
 def cycle_candidates(samples: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, rules=DAEMON_RULES) -> DataFrame:
     """Alert candidates of the cycle, shaped like alert rows."""
-    a = threshold_alerts(samples, rules)
-    msg = F.format_string("%s is %s", F.col("metric_name"), F.col("metric_value").cast("double").cast("string"))
+    a = threshold_alerts(samples, rules, by=("labels",))  # every daemon file is a series of its own
+    msg = F.format_string("%s is %s (%s)", F.col("metric_name"), F.col("metric_value").cast("double").cast("string"), F.col("labels"))
     return a.select(
-        F.sha2(F.concat_ws("|", F.col("component"), F.col("metric_name"), F.lit(as_of.isoformat())), 256).alias("id"),
+        F.sha2(F.concat_ws("|", F.col("component"), F.col("metric_name"), F.col("labels"), F.lit(as_of.isoformat())), 256).alias("id"),
         "component", "alert_level", F.col("metric_name").alias("alert_type"), msg.alias("message"),
         F.lit("active").alias("status"), ts_lit(as_of).alias("created_at"), F.lit(None).cast("timestamp").alias("resolved_at"),
         F.create_map().cast("map<string,string>").alias("metadata"),

@@ -75,8 +75,8 @@ def parse_lines(lines: DataFrame, cron_year: int = CRON_YEAR) -> DataFrame:
 
 
 def log_records(log_lines: DataFrame) -> DataFrame:
-    """Parsed records of a line table; rows repeating (file, line_no) are copies and kept once."""
-    return parse_lines(log_lines.dropDuplicates(["file", "line_no"]))
+    """Parsed records of a line table, one per row: filters on the records reach the scan."""
+    return parse_lines(log_lines)
 
 
 def read_log_files(spark: SparkSession, path: str, glob: str = "*.log", root: str | None = None) -> DataFrame:

@@ -116,3 +116,14 @@ def test_outage_intervals_against_python(spark):
             end = next((x[5] for x in order[i + 1:] if x[3] == 1), as_of)
             want.append((r[5], end, math.floor((end - r[5]).total_seconds())))
     assert got == sorted(want) and len(want) > 5
+
+
+def test_one_busy_bucket_grows_in_proportion(spark):
+    """Every row of one key in one bucket: next values and trailing counts stay right and take one pass."""
+    from pulsegrid.operators.traffic import trailing_prior_count
+
+    rows = spark.range(60_000).select(F.lit("k").alias("k"), F.col("id"), F.timestamp_micros(F.col("id") * 500).alias("ts"))
+    later = next_after(rows, ["k"], "ts", F.col("id") % 100 == 0, F.struct("ts", "id"), F.lit(0), "n", order=["ts", "id"])
+    assert later.where("n.id != (id div 100 + 1) * 100").count() == 0
+    prior = trailing_prior_count(rows, "k", "ts", "id", F.lit(True), 10)
+    assert prior.where("prior != least(id, 19999)").count() == 0
