@@ -18,16 +18,22 @@ anchor form a run.  Then:
    repeats when some other text shares the bytes to the right of the anchor and
    those to its left.
 
-Copies count once from step 2 on, however many there are.
+Copies count once from step 2 on, however many there are.  An anchor with more than
+``CROWD`` different surroundings is not brought together: its runs are cut into
+pieces of neighbouring starts, which must share more than the anchor to be equal, and
+the pieces go through the same steps by that longer core.  The last cut leaves single
+starts, whose core is the whole string, so no group is ever too large for a task.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -40,6 +46,8 @@ LENGTH, GRAM = 200, 64
 REACH = LENGTH - GRAM
 #: Bytes hashed at once, and texts put in order together (whole anchor groups).
 STEP, TOGETHER = 1 << 18, 20_000
+#: Different runs around one anchor that a task compares, and the starts per piece where there are more.
+CROWD, PIECES = 5_000, (16, 1)
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 U = np.uint64
 
@@ -203,6 +211,29 @@ def _cut_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield _record(list(zip(*rows)), SIDES)
 
 
+def _cut_pieces(width: int):
+    """Runs cut into pieces of at most ``width`` starts; their ``gram`` is a hash of all that equal strings in them share."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                b, rows = batch.slice(at, 500), []
+                for h, n, text, wanted in zip(*(c.to_pylist() for c in (b.column(0), b.column(1), b.column(2).cast(pa.binary()), b.column(3)))):
+                    for w in wanted:
+                        a, last = w["start"] + w["back"], w["back"]
+                        first = last - w["count"] + 1
+                        for low in range(first - first % width, last + 1, width):
+                            high = min(low + width - 1, REACH)
+                            near, far = max(first, low), min(last, high)
+                            core = xxhash.xxh64_intdigest(text[a - low : a + LENGTH - high], low)
+                            whole = xxhash.xxh64_intdigest(text[a - far : a - near + LENGTH], near * 1024 + far)
+                            rows.append((h, n, core - (1 << 63), whole - (1 << 63), a - far, far - near + 1, far))
+                if rows:
+                    yield _record(list(zip(*rows)), RUN)
+
+    return run
+
+
 def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated starts of runs that arrive in order of their anchor."""
 
@@ -250,7 +281,7 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _record(list(zip(*rows)), KEPT)
 
 
-def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD) -> DataFrame:
     """What is left of texts that hold repeated strings: ``h, n, n_removed, n_spans, kept``.
 
     One row per such text, known by its ``xxhash64`` and length in bytes, so all its
@@ -264,18 +295,24 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     texts = _keyed(docs, text)
-    runs = texts.mapInArrow(_find_runs, RUN)
-    shared = runs.groupBy("gram").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select("gram")
-    live = stored(runs.join(shared, "gram"), "live")
-    place = F.struct("h", "n", "start", "count", "back")
-    kinds = stored(live.groupBy("gram", "whole").agg(F.count(F.lit(1)).alias("k"), F.min(place).alias("one")), "kinds")
-    full = live.join(kinds.where("k > 1").select("gram", "whole"), ["gram", "whole"], "left_semi").select("h", "n", "start", "count").distinct()
-    mixed = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds"), F.min("k").alias("least")).where("kinds > 1 AND least = 1").select("gram")
-    run = F.struct("gram", "whole", "one.start", "one.count", "one.back")
-    wanted = kinds.join(mixed, "gram").groupBy("one.h", "one.n").agg(F.collect_list(run).alias("runs"))
-    sides = _texts_with(texts, stored(wanted, "wanted")).select("h", "n", "text", "runs").mapInArrow(_cut_sides, SIDES)
-    part = sides.repartition("gram").sortWithinPartitions("gram", "whole").mapInArrow(_resolve, SPAN)
-    spans = stored(full.union(part).groupBy("h", "n").agg(F.collect_list(F.struct("start", "count")).alias("spans")), "spans")
+    runs, found = texts.mapInArrow(_find_runs, RUN), []
+    place, run = F.struct("h", "n", "start", "count", "back"), F.struct("gram", "whole", "one.start", "one.count", "one.back")
+    for level, width in enumerate((*PIECES, None)):
+        shared = runs.groupBy("gram").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select("gram")
+        live = stored(runs.join(shared, "gram"), f"live-{level}")
+        kinds = stored(live.groupBy("gram", "whole").agg(F.count(F.lit(1)).alias("k"), F.min(place).alias("one")), f"kinds-{level}")
+        found.append(live.join(kinds.where("k > 1").select("gram", "whole"), ["gram", "whole"], "left_semi").select("h", "n", "start", "count").distinct())
+        mixed = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds"), F.min("k").alias("least")).where("kinds > 1 AND least = 1")
+        crowded = F.col("kinds") > crowd if width else F.lit(False)
+        wanted = kinds.join(mixed.select("gram", crowded.alias("crowded")), "gram").groupBy("one.h", "one.n", "crowded").agg(F.collect_list(run).alias("runs"))
+        wanted = stored(wanted, f"wanted-{level}")
+        sides = _texts_with(texts, wanted.where("NOT crowded")).select("h", "n", "text", "runs").mapInArrow(_cut_sides, SIDES)
+        found.append(sides.repartition("gram").sortWithinPartitions("gram", "whole").mapInArrow(_resolve, SPAN))
+        rest = wanted.where("crowded")
+        if rest.isEmpty():
+            break
+        runs = _texts_with(texts, rest).select("h", "n", "text", "runs").mapInArrow(_cut_pieces(width), RUN)
+    spans = stored(reduce(DataFrame.union, found).groupBy("h", "n").agg(F.collect_list(F.struct("start", "count")).alias("spans")), "spans")
     return _texts_with(texts, spans).select("h", "n", "text", "spans").mapInArrow(_kept, KEPT)
 
 

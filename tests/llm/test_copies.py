@@ -133,8 +133,9 @@ def test_repeated_passages(spark):
                 gone[i : i + 200] = b"\1" * 200
         if any(gone):
             want[t] = (sum(gone), len([x for x in bytes(gone).split(b"\0") if x]), bytes(c for c, g in zip(t, gone) if not g))
-    found = passages.remove_repeats(docs)
-    got = {(r.h, r.n): (r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()}
     assert len(want) > 30
-    assert got == {(xxhash.xxh64_intdigest(t, 42) - (1 << 64 if xxhash.xxh64_intdigest(t, 42) >> 63 else 0), len(t)): v for t, v in want.items()}
+    for crowd in (passages.CROWD, 2):  # the second cuts almost all anchors into pieces
+        found = passages.remove_repeats(docs, crowd=crowd)
+        got = {(r.h, r.n): (r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()}
+        assert got == {(xxhash.xxh64_intdigest(t, 42) - (1 << 64 if xxhash.xxh64_intdigest(t, 42) >> 63 else 0), len(t)): v for t, v in want.items()}
     assert passages.remove_repeats(docs.limit(0)).count() == 0
