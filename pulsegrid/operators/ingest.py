@@ -151,8 +151,8 @@ def export_metrics(samples: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, compo
 
 
 def write_export(exported: DataFrame, path: str) -> None:
-    """One folder per component, as JSON lines and as CSV with a header."""
-    out = exported.repartition("component").sortWithinPartitions("component", F.desc("ts"), F.asc("id"))
+    """One folder per component, as JSON lines and as CSV with a header; a large component is split by time."""
+    out = exported.repartitionByRange("component", F.desc("ts")).sortWithinPartitions("component", F.desc("ts"), F.asc("id"))
     out.write.mode("overwrite").partitionBy("component").json(f"{path.rstrip('/')}/json")
     out.write.mode("overwrite").partitionBy("component").option("header", True).csv(f"{path.rstrip('/')}/csv")
 

@@ -553,26 +553,26 @@ SELECT file, count(*) FILTER (WHERE st) AS starts, count(*) FILTER (WHERE ok) AS
 FROM t GROUP BY file
 """
 
+#: Progress phrases of the mart and export jobs.
 GAUGES = {
     "countries": r"processing (\d+) countries",
-    "parallelism": r"(\d+) (?:parallel|threads|concurrent)",
+    "parallelism": r"with (\d+) parallel threads",
     "users_processed": r"(\d+) users processed",
-    "users_pending": r"(\d+) (?:pending|remaining|to process)",
-    "progress_pct": r"(?:progress|complete|percent)\D{0,3}(\d+)",
-    "records": r"(\d+) (?:records|rows|entries)",
+    "users_pending": r"users processed, (\d+) pending",
+    "progress_pct": r"progress (\d+) percent",
+    "records": r"(\d+) records",
 }
-UPDATE_WORDS = r"updated|last update|refreshed"
 
 
 def log_gauges(logs: DataFrame, prefixes: tuple[str, ...] = ("datamart/", "export/"), gauges: dict[str, str] = GAUGES) -> DataFrame:
-    """Last reported value per job log for each named gauge pattern, and the last update time."""
+    """Last reported value per job log for each named gauge pattern, and the time of the last completed run."""
     line = F.col("line")
     cond = None
     for p in prefixes:
         cond = under(p) if cond is None else cond | under(p)
     t = logs.where(cond)
     aggs = [F.max_by(_num(line, pat), F.when(line.rlike(pat), F.col("line_no"))).alias(name) for name, pat in gauges.items()]
-    aggs.append(F.max(F.when(line.rlike(UPDATE_WORDS), F.col("ts"))).alias("last_update"))
+    aggs.append(F.max(F.when(line.contains("completed successfully"), F.col("ts"))).alias("last_update"))
     return t.groupBy("file").agg(*aggs)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.expr import DEFAULT_AS_OF, pct, trailing, ts_lit, whole_seconds
 from pulsegrid.functions.geometry import in_box, polygon_strictly_contains
-from pulsegrid.sources.tables import read_table, table_job
+from pulsegrid.sources.tables import read_table, table_job, table_path
 from pulsegrid.functions.sqlref import normalise_module
 
 HOUR = 3600
@@ -277,6 +277,59 @@ FROM notes n LEFT JOIN regions r ON r.id = n.country_id
 """
 
 
+def _lacking(relation: str, records: DataFrame, counterparts: DataFrame) -> DataFrame:
+    """How many of ``records(key)`` have no equal key in ``counterparts(key)``; keys are counted before they are joined."""
+    there = counterparts.distinct().withColumn("there", F.lit(True))
+    j = records.groupBy("key").agg(F.count("*").alias("n")).join(there, "key", "left")
+    return j.agg(F.sum("n").alias("checked"), F.sum(F.when(F.col("there").isNull(), F.col("n"))).alias("missing")).select(
+        F.lit(relation).alias("relation"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("checked", "missing")])
+
+
+def missing_counterparts(alerts: DataFrame, alert_actions: DataFrame, regions: DataFrame, notes: DataFrame,
+                         api_requests: DataFrame, ip_list_actions: DataFrame, db_snapshots: DataFrame) -> DataFrame:
+    """One row per relation between tables: records checked, and those without the counterpart they should have.
+
+    Actions need their alert, resolved alerts a resolve action, regions a note,
+    blocked addresses an entry in the IP lists, and database locks a session of
+    the same snapshot.  Codes and addresses are compared trimmed and in lower case.
+    """
+    word = lambda c: F.lower(F.trim(c))
+    key = lambda df, c: df.select(F.col(c).alias("key"))
+    address = lambda df: df.select(word("ip_address").alias("key")).where(F.col("key").isNotNull())
+    own_session = F.col("lock.pid").isNotNull() & F.coalesce(F.array_contains("pids", F.col("lock.pid")), F.lit(False))
+    locks = db_snapshots.select(F.explode("locks").alias("lock"), F.col("sessions.pid").alias("pids")).where(F.col("lock").isNotNull())
+    return (
+        _lacking("actions_without_alert", key(alert_actions, "alert_id"), key(alerts, "id"))
+        .union(_lacking("resolved_without_action", key(alerts.where(word("status") == "resolved"), "id").distinct(),
+                        key(alert_actions.where(word("action") == "resolve"), "alert_id")))
+        .union(_lacking("regions_without_notes", key(regions, "id"), key(notes, "country_id")))
+        .union(_lacking("blocked_without_list_entry", address(api_requests.where(word("event_type") == "block")).distinct(), address(ip_list_actions)))
+        .union(locks.agg(F.count("*"), F.count_if(~own_session)).select(F.lit("locks_without_session"), "*"))
+    )
+
+
+MISSING_COUNTERPARTS_SQL = """
+SELECT 'actions_without_alert' AS relation, count(*) AS checked,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM alerts a WHERE a.id = x.alert_id)) AS missing
+FROM alert_actions x
+UNION ALL
+SELECT 'resolved_without_action', count(DISTINCT id),
+       count(DISTINCT id) FILTER (WHERE NOT EXISTS (SELECT 1 FROM alert_actions x WHERE x.alert_id = a.id AND lower(trim(x.action)) = 'resolve'))
+FROM alerts a WHERE lower(trim(status)) = 'resolved'
+UNION ALL
+SELECT 'regions_without_notes', count(*), count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM notes n WHERE n.country_id = r.id))
+FROM regions r
+UNION ALL
+SELECT 'blocked_without_list_entry', count(DISTINCT lower(trim(ip_address))),
+       count(DISTINCT lower(trim(ip_address))) FILTER (WHERE NOT EXISTS (
+           SELECT 1 FROM ip_list_actions l WHERE lower(trim(l.ip_address)) = lower(trim(q.ip_address))))
+FROM api_requests q WHERE lower(trim(event_type)) = 'block' AND ip_address IS NOT NULL
+UNION ALL
+SELECT 'locks_without_session', count(*), count(*) FILTER (WHERE k.pid IS NULL OR NOT coalesce(list_contains(pids, k.pid), false))
+FROM (SELECT unnest(locks) AS k, list_transform(sessions, lambda s: s.pid) AS pids FROM db_snapshots) WHERE k IS NOT NULL
+"""
+
+
 def spatial_mismatch(notes: DataFrame, regions: DataFrame) -> DataFrame:
     """Located notes outside their assigned region by bounding box or by polygon."""
     r = regions.select(
@@ -562,6 +615,12 @@ def validation_suite_report(spark: SparkSession, base: str) -> DataFrame:
     return validation_suite(note_checks(notes, regions))
 
 
+def missing_counterparts_report(spark: SparkSession, base: str) -> DataFrame:
+    """Records without their counterpart in another table, per relation."""
+    names = ("alerts", "alert_actions", "regions", "notes", "api_requests", "ip_list_actions")
+    return missing_counterparts(*[read_table(spark, base, t) for t in names], spark.read.parquet(table_path(base, "db_snapshots")))
+
+
 def table_freshness_report(spark: SparkSession, base: str) -> DataFrame:
     return table_freshness(monitored_times(spark, base))
 

@@ -1,8 +1,8 @@
 """Stream plumbing: shared folders, file sources, changelog sinks and latest-row reads.
 
 Checkpoints and stream outputs live under the cluster's shared checkpoint
-folder (``spark.checkpoint.dir``); a private folder is only created when the
-session names none, as in local tests.  Aggregates that must stay open for
+folder (``spark.checkpoint.dir``); a private folder is only created for a local
+session that names none.  Aggregates that must stay open for
 late rows run in update mode into an append-only changelog (one row per key
 and micro-batch); the current table is the latest row per key.
 """
@@ -21,12 +21,14 @@ from pulsegrid.sources.tables import SCHEMAS, prepare, table_path
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; set a private one only when none is configured."""
+    """The session's shared checkpoint folder; a local session without one gets a private folder."""
     sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = sc.getCheckpointDir()
     if not d:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
         d = tempfile.mkdtemp(prefix="pulsegrid-")
         spark.conf.set("spark.checkpoint.dir", d)
     if not sc.getCheckpointDir():
