@@ -330,20 +330,19 @@ ESCALATION_MINUTES = (15, 30, 60)
 
 
 def escalate_alerts(alerts: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, minutes: tuple[int, ...] = ESCALATION_MINUTES,
-                    warning_factor: int = 2, current_level: int = 0) -> DataFrame:
-    """Active alerts whose whole-minute age reached the next threshold move up one level.
+                    warning_factor: int = 2, current_level: Column | int = 0) -> DataFrame:
+    """Active alerts whose whole-minute age reached the threshold of their next level move up one level.
 
-    Warnings use the thresholds times ``warning_factor``; info never escalates.
+    ``current_level`` is the level alerts are at: a column of ``alerts``, or one number
+    for all.  Warnings use the thresholds times ``warning_factor``; info never
+    escalates, nor do alerts at the last level.
     """
-    a = distinct_alerts(alerts).where(norm("status") == "active").withColumn("lv", alert_level("alert_level"))
+    at = F.coalesce(current_level if isinstance(current_level, Column) else F.lit(current_level), F.lit(0)).cast("int")
+    a = distinct_alerts(alerts.withColumn("at_level", at)).where(norm("status") == "active").withColumn("lv", alert_level("alert_level"))
     age = F.floor(whole_seconds(ts_lit(as_of), F.col("created_at")) / 60).cast("long")
-    nxt = minutes[current_level] if current_level < len(minutes) else None
-    if nxt is None:
-        return a.limit(0).select("id", F.col("lv").alias("alert_level"), age.alias("age_minutes"), F.lit(0).alias("new_level"))
-    limit = F.when(F.col("lv") == "critical", nxt).when(F.col("lv") == "warning", nxt * warning_factor)
-    return a.select("id", F.col("lv").alias("alert_level"), age.alias("age_minutes"), limit.alias("lim")).where(
-        F.col("lim").isNotNull() & (F.col("age_minutes") >= F.col("lim"))
-    ).select("id", "alert_level", "age_minutes", F.lit(current_level + 1).cast("int").alias("new_level"))
+    following = F.get(F.array(*map(F.lit, minutes)), F.col("at_level"))
+    limit = F.when(F.col("lv") == "critical", following).when(F.col("lv") == "warning", following * warning_factor)
+    return a.where(age >= limit).select("id", F.col("lv").alias("alert_level"), age.alias("age_minutes"), (F.col("at_level") + 1).alias("new_level"))
 
 
 ESCALATE_ALERTS_SQL = f"""

@@ -43,7 +43,9 @@ def traffic_check(requests: DataFrame, actions: DataFrame, as_of: dt.datetime =
 
 
 def list_changes(blocks: DataFrame, first_seq: int = 0) -> DataFrame:
-    return block_list_actions(blocks.dropDuplicates(["ip_address"]), first_seq)
+    """List actions for the blocks of a check; an IP with several findings gets its longest block."""
+    longest = F.max_by(F.struct("*"), F.struct("expires_at", "finding")).alias("block")
+    return block_list_actions(blocks.groupBy("ip_address").agg(longest).select("block.*"), first_seq)
 
 
 def traffic_protection_report(spark: SparkSession, base: str) -> DataFrame:
