@@ -135,9 +135,13 @@ def audit_batches(batches):
                 name = path[:-3] if path.endswith(".gz") else path
                 if ok and name.endswith(".json"):
                     try:
-                        for line in text.decode("utf-8").splitlines():
-                            if line.strip():
-                                json.loads(line)
+                        decoded = text.decode("utf-8")
+                        try:
+                            json.loads(decoded)
+                        except ValueError:  # not one document: every line has to be one
+                            for line in decoded.splitlines():
+                                if line.strip():
+                                    json.loads(line)
                     except (ValueError, UnicodeDecodeError):
                         ok, problem = False, "json"
             oks.append(ok)

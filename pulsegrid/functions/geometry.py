@@ -51,7 +51,12 @@ def _ring_touch(ring: str, x: str, y: str) -> str:
 
 
 def polygon_strictly_contains(rings: str, x: str, y: str) -> Column:
-    """True when the point is strictly inside the outer ring and outside every hole.
+    """:func:`strictly_contains` as a column."""
+    return F.expr(strictly_contains(rings, x, y))
+
+
+def strictly_contains(rings: str, x: str, y: str) -> str:
+    """SQL text that is true when the point is strictly inside the outer ring and outside every hole.
 
     A point on any edge is not contained; null or empty rings contain nothing.
     """
@@ -60,9 +65,8 @@ def polygon_strictly_contains(rings: str, x: str, y: str) -> Column:
         f"exists(slice({rings}, 2, greatest(size({rings}) - 1, 0)), "
         f"h -> {_ring_inside('h', x, y)} OR {_ring_touch('h', x, y)})"
     )
-    sql = (
+    return (
         f"coalesce({rings} IS NOT NULL AND size({rings}) > 0 AND {outer} IS NOT NULL "
         f"AND {_ring_inside(outer, x, y)} AND NOT {_ring_touch(outer, x, y)} "
         f"AND NOT {hole_hit}, false)"
     )
-    return F.expr(sql)

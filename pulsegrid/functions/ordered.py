@@ -19,7 +19,13 @@ def running_count(df: DataFrame, keys: list[str], order: list[str], flag: Column
 
     ``bucket`` must be non-decreasing along ``order``.
     """
-    d = df.withColumn("_bk", bucket).withColumn("_fl", F.coalesce(flag, F.lit(False)).cast("long"))
+    return running_sum(df, keys, order, F.coalesce(flag, F.lit(False)).cast("long"), bucket, name, inclusive)
+
+
+def running_sum(df: DataFrame, keys: list[str], order: list[str], amount: Column, bucket: Column,
+                name: str, inclusive: bool = True) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over the key's rows up to this one in ``order``."""
+    d = df.withColumn("_bk", bucket).withColumn("_fl", amount)
     end = 0 if inclusive else -1
     part = Window.partitionBy(*keys, "_bk")
     w = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
@@ -32,6 +38,19 @@ def running_count(df: DataFrame, keys: list[str], order: list[str], flag: Column
         "_bk", "_fl", "_local", "_tot", "_off")
 
 
+def running_max(df: DataFrame, keys: list[str], order: list[str], value: Column, bucket: Column, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` of the key up to this row in ``order``; nulls are skipped."""
+    d = df.withColumn("_bk", bucket).withColumn("_v", value)
+    part = Window.partitionBy(*keys, "_bk")
+    w = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_in", F.max("_v").over(w)).withColumn("_top", F.max("_v").over(part))
+    tops = d.select(*keys, "_bk", "_top").dropDuplicates([*keys, "_bk"])
+    wb = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = tops.select(*keys, "_bk", F.max("_top").over(wb).alias("_earlier"))
+    return d.join(earlier, [*keys, "_bk"]).withColumn(name, F.greatest("_in", "_earlier")).drop(
+        "_bk", "_v", "_in", "_top", "_earlier")
+
+
 def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str, bucket: Column, name: str) -> DataFrame:
     """Add ``name``: ``value`` of the previous row of the key in ``order`` (null for the first)."""
     d = df.withColumn("_bk", bucket)

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.expr import pct
-from pulsegrid.sources.tables import table_job, table_path
+from pulsegrid.functions.expr import pct, whole_seconds
+from pulsegrid.sources.tables import read_table, table_job
 from pulsegrid.functions.sqlref import normalise_module
 
 TABLE_KEY = ["instance", "snapshot_ts", "schemaname", "tablename"]
@@ -384,11 +384,37 @@ def lock_waits(locks: DataFrame, sessions: DataFrame) -> DataFrame:
         head["query_start"].alias("blocker_since"))
 
 
-def database_activity(stats: DataFrame) -> DataFrame:
-    """Cache-hit pct, commits, rollbacks, row counters and deadlocks per instance and snapshot."""
-    return stats.select(
-        "instance", "snapshot_ts", pct(F.col("blks_hit"), F.col("blks_hit") + F.col("blks_read")).alias("cache_hit_pct"),
-        "xact_commit", "xact_rollback", "tup_returned", "tup_fetched", "tup_inserted", "tup_updated", "tup_deleted", "deadlocks")
+def database_activity(snapshots: DataFrame) -> DataFrame:
+    """What each instance did between consecutive snapshots: commits, rollbacks, deadlocks and the cache-hit share.
+
+    Counters grow until they are reset; after a reset the value itself is what was added.
+    """
+    counters = ["commits", "rollbacks", "deadlocks", "blks_hit", "blks_read"]
+    w = Window.partitionBy("instance").orderBy("snapshot_ts")
+    s = snapshots.select("instance", "snapshot_ts", *counters).dropDuplicates(["instance", "snapshot_ts"])
+    s = s.select("*", F.lag("snapshot_ts").over(w).alias("before"), *[F.lag(c).over(w).alias(f"{c}_before") for c in counters])
+    added = {c: F.when(F.col(c) >= F.col(f"{c}_before"), F.col(c) - F.col(f"{c}_before")).when(F.col(f"{c}_before").isNotNull(), F.col(c))
+             for c in counters}
+    return s.where(F.col("before").isNotNull()).select(
+        "instance", "snapshot_ts", whole_seconds(F.col("snapshot_ts"), F.col("before")).alias("seconds"),
+        *[added[c].alias(c) for c in ("commits", "rollbacks", "deadlocks")],
+        pct(added["rollbacks"], added["commits"] + added["rollbacks"]).alias("rollback_pct"),
+        pct(added["blks_hit"], added["blks_hit"] + added["blks_read"]).alias("cache_hit_pct"))
+
+
+DATABASE_ACTIVITY_SQL = """
+WITH s AS (SELECT DISTINCT ON (instance, snapshot_ts) * FROM db_snapshots),
+d AS (SELECT instance, snapshot_ts, floor(epoch(snapshot_ts) - epoch(lag(snapshot_ts) OVER w))::BIGINT AS seconds,
+             commits - lag(commits) OVER w AS c, rollbacks - lag(rollbacks) OVER w AS r, deadlocks - lag(deadlocks) OVER w AS k,
+             blks_hit - lag(blks_hit) OVER w AS h, blks_read - lag(blks_read) OVER w AS m, commits, rollbacks, deadlocks, blks_hit, blks_read
+      FROM s WINDOW w AS (PARTITION BY instance ORDER BY snapshot_ts)),
+a AS (SELECT instance, snapshot_ts, seconds, if(c < 0, commits, c) AS commits, if(r < 0, rollbacks, r) AS rollbacks,
+             if(k < 0, deadlocks, k) AS deadlocks, if(h < 0, blks_hit, h) AS hit, if(m < 0, blks_read, m) AS missed
+      FROM d WHERE seconds IS NOT NULL)
+SELECT instance, snapshot_ts, seconds, commits, rollbacks, deadlocks,
+       round(100.0 * rollbacks / nullif(commits + rollbacks, 0), 2) AS rollback_pct, round(100.0 * hit / nullif(hit + missed, 0), 2) AS cache_hit_pct
+FROM a
+"""
 
 
 def session_report(sessions: DataFrame, limits: DataFrame) -> DataFrame:
@@ -420,13 +446,24 @@ def _opened(snapshots: DataFrame, column: str) -> DataFrame:
     return snapshots.select("instance", "snapshot_ts", F.inline(column))
 
 
+database_activity_report = table_job(database_activity, ["db_snapshots"])
+
+
+def index_usage_report(spark: SparkSession, base: str) -> DataFrame:
+    """Indexes of each instance's latest reading by fewest scans, with the reason where one looks unused."""
+    snapshots = read_table(spark, base, "db_snapshots")
+    indexes = _opened(snapshots.where(F.col("indexes").isNotNull()), "indexes")  # read about once a day
+    unused = unused_indexes(indexes).select("instance", "schemaname", "tablename", "indexname", "reason")
+    return index_usage(indexes).join(unused, ["instance", "schemaname", "tablename", "indexname"], "left")
+
+
 def session_overview_report(spark: SparkSession, base: str) -> DataFrame:
     """Sessions of every database snapshot against its connection limit, with the long-running ones."""
-    snapshots = spark.read.parquet(table_path(base, "db_snapshots"))
+    snapshots = read_table(spark, base, "db_snapshots")
     return session_report(_opened(snapshots, "sessions"), snapshots.select("instance", "snapshot_ts", "max_connections"))
 
 
 def lock_blocking_report(spark: SparkSession, base: str) -> DataFrame:
     """Waiting locks of every database snapshot with the processes that may block them."""
-    snapshots = spark.read.parquet(table_path(base, "db_snapshots"))
+    snapshots = read_table(spark, base, "db_snapshots")
     return lock_blocking(_opened(snapshots, "locks"), _opened(snapshots, "sessions"))

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.expr import DEFAULT_AS_OF, pct, trailing, ts_lit, whole_seconds
-from pulsegrid.functions.geometry import in_box, polygon_strictly_contains
-from pulsegrid.sources.tables import read_table, table_job, table_path
+from pulsegrid.functions.geometry import in_box, polygon_strictly_contains, strictly_contains
+from pulsegrid.sources.tables import read_table, table_job
 from pulsegrid.functions.sqlref import normalise_module
 
 HOUR = 3600
@@ -330,6 +330,45 @@ FROM (SELECT unnest(locks) AS k, list_transform(sessions, lambda s: s.pid) AS pi
 """
 
 
+#: Side in degrees of the map cells that narrow down the regions of a point.
+CELL = 10
+
+
+def located_region(notes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Notes with ``new_region``: the smallest id among the regions whose polygon contains them, null if none does.
+
+    Every map cell has the list of regions that reach into it.  A note looks up
+    the list of its cell and tests its point against those polygons, so notes are
+    neither shuffled nor multiplied.
+    """
+    first = F.col("rings")[0]
+    cells = lambda axis: F.sequence(
+        F.floor(F.array_min(first[axis]) / CELL), F.floor(F.array_max(first[axis]) / CELL))
+    by_cell = (
+        regions.where(F.size(F.coalesce(first, F.array())) > 0)
+        .select("id", "rings", F.explode(cells("lon")).alias("cell_x"), cells("lat").alias("ys"))
+        .select("cell_x", F.explode("ys").alias("cell_y"), F.struct("id", "rings").alias("region"))
+        .groupBy("cell_x", "cell_y").agg(F.collect_list("region").alias("near")))
+    n = notes.withColumn("cell_x", F.floor(F.col("longitude") / CELL)).withColumn("cell_y", F.floor(F.col("latitude") / CELL))
+    inside = strictly_contains("r.rings", "longitude", "latitude")
+    return n.join(F.broadcast(by_cell), ["cell_x", "cell_y"], "left").withColumn(
+        "new_region", F.expr(f"array_min(transform(filter(near, r -> {inside}), r -> r.id))")).drop("cell_x", "cell_y", "near")
+
+
+def region_reassignment(notes: DataFrame, regions: DataFrame) -> DataFrame:
+    """Located notes whose stored region is not the one that contains them."""
+    located = notes.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select("id", "country_id", "latitude", "longitude")
+    return located_region(located, regions).where(~F.col("country_id").eqNullSafe(F.col("new_region"))).select(
+        "id", F.col("country_id").alias("old_region"), "new_region")
+
+
+def write_reassigned(notes: DataFrame, regions: DataFrame, path: str) -> None:
+    """Write the notes with their new regions as a new table; notes without a position keep theirs."""
+    placed = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    moved = located_region(notes, regions).withColumn("country_id", F.when(placed, F.col("new_region")).otherwise(F.col("country_id")))
+    moved.select(*notes.columns).write.mode("errorifexists").parquet(path)
+
+
 def spatial_mismatch(notes: DataFrame, regions: DataFrame) -> DataFrame:
     """Located notes outside their assigned region by bounding box or by polygon."""
     r = regions.select(
@@ -603,6 +642,7 @@ rule_violations_report = _notes(rule_violations)
 validity_score_report = _notes(validity_score)
 orphans_report = _notes_regions(orphans)
 spatial_mismatch_report = _notes_regions(spatial_mismatch)
+region_reassignment_report = _notes_regions(region_reassignment)
 stale_assignments_report = _notes_regions(stale_assignments)
 region_distribution_report = _notes_regions(region_distribution)
 assignment_health_report = _notes_regions(assignment_health)
@@ -617,8 +657,8 @@ def validation_suite_report(spark: SparkSession, base: str) -> DataFrame:
 
 def missing_counterparts_report(spark: SparkSession, base: str) -> DataFrame:
     """Records without their counterpart in another table, per relation."""
-    names = ("alerts", "alert_actions", "regions", "notes", "api_requests", "ip_list_actions")
-    return missing_counterparts(*[read_table(spark, base, t) for t in names], spark.read.parquet(table_path(base, "db_snapshots")))
+    names = ("alerts", "alert_actions", "regions", "notes", "api_requests", "ip_list_actions", "db_snapshots")
+    return missing_counterparts(*[read_table(spark, base, t) for t in names])
 
 
 def table_freshness_report(spark: SparkSession, base: str) -> DataFrame:

@@ -11,8 +11,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.expr import DEFAULT_AS_OF, MICROS
-from pulsegrid.functions.ordered import running_count
+from pulsegrid.functions.expr import DEFAULT_AS_OF, MICROS, ts_lit
+from pulsegrid.functions.labels import label, parse_labels
+from pulsegrid.functions.ordered import previous_value, running_count, running_sum
 from pulsegrid.sources.tables import read_table, table_job
 from pulsegrid.functions.sqlref import normalise_module
 
@@ -177,6 +178,54 @@ FROM p GROUP BY run HAVING count(*) FILTER (WHERE on_) > 0
 """
 
 
+# Rules over several data checks: (rule, failed checks needed, hold seconds).
+COMBINED_RULES = [("any_failed", 1, 300), ("both_failed", 2, 120)]
+
+
+def combined_rule_alerts(samples: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, checks: tuple[str, ...] = ("MON-001", "MON-002"),
+                         rules=COMBINED_RULES) -> DataFrame:
+    """Episodes in which enough of the data checks are failed at the same time.
+
+    Each check keeps the state of its latest sample.  Only its changes matter: a
+    running sum of them is the number of failed checks at any time, and every rule
+    is a threshold on that number.
+    """
+    check = label(parse_labels("labels"), "check")
+    s = samples.where((F.col("component") == "analytics") & (F.col("metric_name") == "validation_status")
+                      & F.col("metric_value").isNotNull() & F.col("ts").isNotNull())
+    s = s.select(check.alias("check"), "ts", "id", (F.col("metric_value") == 0).cast("int").alias("failed")).where(F.col("check").isin(*checks))
+    states = s.groupBy("check", "ts").agg(F.max_by("failed", "id").alias("failed"))
+    states = previous_value(states, ["check"], ["ts"], "failed", F.to_date("ts"), "before")
+    change = F.col("failed") - F.coalesce("before", F.lit(0))
+    changes = states.where(change != 0).groupBy("ts").agg(F.sum(change).alias("change"))
+    rule = F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(n).alias("needed"), F.lit(h).alias("hold")) for r, n, h in rules])
+    c = changes.select("ts", F.col("ts").alias("id"), "change", F.inline(rule))
+    c = running_sum(c, ["rule", "hold"], ["ts"], F.col("change"), F.to_date("ts"), "down")
+    e = condition_episodes(c, F.col("down") >= F.col("needed"), F.col("hold"), ("rule", "hold"))
+    due = F.timestamp_micros(F.unix_micros("pending_since") + F.col("hold") * MICROS)
+    fires = (due <= ts_lit(as_of)) & (F.col("ended_at").isNull() | (F.col("ended_at") >= due))
+    return e.select("rule", "pending_since", F.when(fires, due).alias("fired_at"), "ended_at")
+
+
+COMBINED_RULE_ALERTS_SQL = """
+WITH s AS (SELECT ts, id, metric_value = 0 AS failed, trim(regexp_extract(labels, '(^|,) *check *=([^,]*)', 2)) AS chk FROM metric_samples
+           WHERE component = 'analytics' AND metric_name = 'validation_status' AND metric_value IS NOT NULL),
+t AS (SELECT DISTINCT ts FROM s WHERE chk IN ('MON-001', 'MON-002')),
+n AS (SELECT ts, coalesce((SELECT arg_max(failed, (s.ts, s.id)) FROM s WHERE chk = 'MON-001' AND s.ts <= t.ts), false)::INTEGER
+               + coalesce((SELECT arg_max(failed, (s.ts, s.id)) FROM s WHERE chk = 'MON-002' AND s.ts <= t.ts), false)::INTEGER AS down FROM t),
+r(rule, needed, hold) AS (VALUES ('any_failed', 1, INTERVAL 5 MINUTE), ('both_failed', 2, INTERVAL 2 MINUTE)),
+o AS (SELECT rule, hold, ts, down >= needed AS on_, lag(down >= needed, 1, false) OVER (PARTITION BY rule ORDER BY ts) AS was FROM n, r),
+e AS (SELECT rule, hold, ts AS pending_since, on_, lead(ts) OVER (PARTITION BY rule ORDER BY ts) AS ended_at FROM o WHERE on_ != was)
+SELECT rule, pending_since,
+       CASE WHEN pending_since + hold <= TIMESTAMPTZ '2024-04-01 00:00:00+00' AND (ended_at IS NULL OR ended_at >= pending_since + hold)
+            THEN pending_since + hold END AS fired_at, ended_at
+FROM e WHERE on_
+"""
+
+
+combined_rule_alerts_report = table_job(combined_rule_alerts, ["metric_samples"])
+
+
 threshold_alerts_report = table_job(threshold_alerts, ["metric_samples"])
 
 

@@ -460,4 +460,53 @@ run_activity_summary_report = _job(run_activity_summary)
 run_throughput_span_report = _job(run_throughput_span)
 
 
+LOADS = {
+    "facts": ("etl_incremental", "etl_full_load"),
+    "datamart_countries": ("datamart_countries",),
+    "datamart_users": ("datamart_users",),
+    "datamart_global": ("datamart_global",),
+}
+
+
+def warehouse_freshness(job_runs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Age and freshness band of the facts and of each mart, from their last successful load, and of the marts together.
+
+    The facts are due every hour, the marts every day.  One conditional aggregate
+    over the runs gives every last load; each object has its row even without one.
+    """
+    job, at = F.col("job_name"), F.col("execution_time")
+    runs = job_runs.where((status_kind("status") == "success") & (at <= ts_lit(as_of)) & job.isin([j for js in LOADS.values() for j in js]))
+    last = runs.agg(*[F.max(F.when(job.isin(*jobs), at)).alias(name) for name, jobs in LOADS.items()])
+    rows = last.select(F.inline(F.array(*[F.struct(F.lit(n).alias("object"), F.col(n).alias("last_update")) for n in LOADS])))
+    age, facts = F.col("age_seconds"), F.col("object") == "facts"
+    band = (F.when(age.isNull(), None)
+            .when(facts, F.when(age > 7200, "STALE").when(age > 3600, "WARNING").otherwise("FRESH"))
+            .when(age > 90000, "GAP").when(age > 86400, "OBSOLETE").otherwise("FRESH"))
+    rows = rows.withColumn("age_seconds", whole_seconds(ts_lit(as_of), F.col("last_update"))).withColumn("band", band)
+    marts = rows.where(~facts).agg(
+        F.max("age_seconds").alias("age_seconds"), F.avg("age_seconds").alias("mean_age_seconds"),
+        F.count_if(F.col("band").isin("GAP", "OBSOLETE")).alias("stale"))
+    return rows.unionByName(marts.withColumn("object", F.lit("marts")), allowMissingColumns=True).select(
+        "object", "last_update", "age_seconds", "band", "mean_age_seconds", "stale")
+
+
+WAREHOUSE_FRESHNESS_SQL = """
+WITH o(object, job) AS (VALUES ('facts', 'etl_incremental'), ('facts', 'etl_full_load'), ('datamart_countries', 'datamart_countries'),
+                               ('datamart_users', 'datamart_users'), ('datamart_global', 'datamart_global')),
+l AS (SELECT object, max(execution_time) AS last_update
+      FROM o LEFT JOIN job_runs r ON r.job_name = o.job AND lower(trim(r.status)) = 'success'
+                                 AND r.execution_time <= TIMESTAMPTZ '2024-04-01 00:00:00+00' GROUP BY 1),
+g AS (SELECT *, floor(epoch(TIMESTAMPTZ '2024-04-01 00:00:00+00') - epoch(last_update))::BIGINT AS age FROM l),
+b AS (SELECT *, CASE WHEN age IS NULL THEN NULL
+                     WHEN object = 'facts' THEN CASE WHEN age > 7200 THEN 'STALE' WHEN age > 3600 THEN 'WARNING' ELSE 'FRESH' END
+                     WHEN age > 90000 THEN 'GAP' WHEN age > 86400 THEN 'OBSOLETE' ELSE 'FRESH' END AS band FROM g)
+SELECT object, last_update, age AS age_seconds, band, NULL::DOUBLE AS mean_age_seconds, NULL::BIGINT AS stale FROM b
+UNION ALL
+SELECT 'marts', NULL, max(age), NULL, avg(age), count(*) FILTER (WHERE band IN ('GAP', 'OBSOLETE')) FROM b WHERE object != 'facts'
+"""
+
+
+warehouse_freshness_report = table_job(warehouse_freshness, ["job_runs"])
+
+
 normalise_module(globals())

@@ -672,27 +672,33 @@ def ipv4_number(ip: Column) -> Column:
 
 
 def geo_policy(requests: DataFrame, ranges: DataFrame, allowed: list[str] | None = None, blocked: list[str] | None = None,
-               actions: DataFrame | None = None, prefix_bits: int = 16) -> DataFrame:
+               actions: DataFrame | None = None, prefix_bits: int = 12) -> DataFrame:
     """Allow or deny each event by the country of its IP and, when given, the IP lists.
 
-    ``ranges`` holds ``(first_ip, last_ip, country_code)`` as IPv4 numbers.  Each
-    range is expanded into the address prefixes it covers, so the range join
-    is an equi-join on the prefix plus a range filter.  An unknown country
-    passes; a blocked one fails; with an allow list, any other country fails.
-    With ``actions`` (IP list changes), the lists live at the event's time
-    come first: a whitelisted IP passes and a blocked one fails whatever its
-    country.
+    ``ranges`` holds ``(first_ip, last_ip, country_code)`` as IPv4 numbers.  Ranges may
+    lie inside others; the narrowest one around an address names its country, and
+    ranges without a code say nothing.  Each address prefix has the list of the
+    ranges that reach into it, so an event looks its country up in one list and
+    stays one row; the range table has a fixed size.  An unknown country passes; a
+    blocked one fails; with an allow list, any other country fails.  With
+    ``actions`` (IP list changes), the lists live at the event's time come first: a
+    whitelisted IP passes and a blocked one fails whatever its country.
     """
     shift = 32 - prefix_bits
-    e = events(requests).dropDuplicates(["id"]).withColumn("ipn", ipv4_number(F.col("ip_address"))).withColumn(
-        "prefix", F.shiftright(F.col("ipn"), shift))
+    e = events(requests).dropDuplicates(["id"])
     if actions is not None:
         e = tag_ip_status(e, actions).withColumnRenamed("status", "list_status")
     else:
         e = e.withColumn("list_status", F.lit(None).cast("string"))
-    r = ranges.select("first_ip", "last_ip", "country_code").withColumn(
-        "prefix", F.explode(F.sequence(F.shiftright("first_ip", shift), F.shiftright("last_ip", shift))))
-    j = e.join(r, (e.prefix == r.prefix) & (e.ipn >= r.first_ip) & (e.ipn <= r.last_ip), "left")
+    e = e.withColumn("ipn", ipv4_number(F.col("ip_address"))).withColumn("prefix", F.shiftright("ipn", shift))
+    code = F.upper(F.trim("country_code"))
+    near = (
+        ranges.where((code != "") & (F.col("first_ip") <= F.col("last_ip")))
+        .select(F.struct((F.col("last_ip") - F.col("first_ip")).alias("width"), code.alias("code"), "first_ip", "last_ip").alias("range"),
+                F.explode(F.sequence(F.shiftright("first_ip", shift), F.shiftright("last_ip", shift))).alias("prefix"))
+        .groupBy("prefix").agg(F.collect_list("range").alias("near")))
+    around = F.filter("near", lambda r: F.col("ipn").between(r["first_ip"], r["last_ip"]))
+    j = e.join(F.broadcast(near), "prefix", "left").withColumn("country_code", F.array_min(around)["code"])
     c = F.col("country_code")
     ls = F.col("list_status")
     decision = F.when(ls == "WHITELISTED", "allow").when(ls == "BLOCKED", "deny").when(c.isNull(), "allow")
@@ -751,6 +757,16 @@ request_signatures_report = _req(request_signatures)
 incident_breakdown_report = _req(incident_breakdown)
 
 
+# Countries whose requests are refused unless their address is on the allow list.
+BLOCKED_COUNTRIES = ["QM", "XA"]
+
+
+def geo_policy_report(spark: SparkSession, base: str) -> DataFrame:
+    """Every security event allowed or denied by its country and the IP lists of its time."""
+    return geo_policy(read_table(spark, base, "api_requests"), read_table(spark, base, "ip_ranges"), blocked=BLOCKED_COUNTRIES,
+                      actions=read_table(spark, base, "ip_list_actions"))
+
+
 activity_gaps_report = _req(activity_gaps)
 approx_distinct_sources_report = _req(approx_distinct_sources)
 

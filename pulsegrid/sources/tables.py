@@ -53,6 +53,24 @@ SCHEMAS: dict[str, str] = {
         "total_exec_time double, mean_exec_time double, max_exec_time double, "
         "shared_blks_hit bigint, shared_blks_read bigint"
     ),
+    "db_snapshots": (
+        "instance string, snapshot_ts timestamp, max_connections int, commits bigint, rollbacks bigint, deadlocks bigint, "
+        "blks_hit bigint, blks_read bigint, "
+        "sessions array<struct<pid:bigint,usename:string,application_name:string,state:string,wait_event_type:string,"
+        "backend_start:timestamp,query_start:timestamp,query:string>>, "
+        "locks array<struct<pid:bigint,locktype:string,mode:string,granted:boolean,database:string,relation:string,page:bigint,"
+        "tuple:bigint,virtualxid:string,transactionid:bigint,classid:bigint,objid:bigint,objsubid:bigint>>, "
+        "indexes array<struct<schemaname:string,tablename:string,indexname:string,idx_scan:bigint,size_bytes:bigint>>"
+    ),
+    "host_samples": (
+        "host string, round_ts timestamp, cores int, cpu_idle_percent array<double>, mem_total_kb bigint, mem_used_kb bigint, "
+        "swap_total_kb bigint, swap_used_kb bigint, load_1m double, sectors_read bigint, sectors_written bigint, "
+        "interfaces array<struct<name:string,rx_bytes:bigint,tx_bytes:bigint>>, "
+        "processes array<struct<pid:bigint,command:string,cpu_percent:double,rss_kb:bigint>>, "
+        "probes array<struct<component:string,http_status:int,body:string,reachable:boolean,elapsed_ms:bigint>>"
+    ),
+    "stored_files": "path string, file_set string, modified_at timestamp, readable boolean, content binary",
+    "ip_ranges": "first_ip bigint, last_ip bigint, country_code string",
 }
 
 

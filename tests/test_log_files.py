@@ -68,8 +68,8 @@ def test_process_and_activity(spark):
                               "host string, round_ts timestamp, pid int, command string, cpu_percent double, rss_kb long")
     fam = {r.family: (r.cpu_percent, r.processes) for r in fleet.process_utilization(p, {"db": "^postgres", "etl": "etl"}).collect()}
     assert fam == {"db": (7.0, 2), "etl": (30.0, 1)}
-    s = spark.createDataFrame([("db", t, 90, 10, 100, 1, 5, 6, 7, 8, 9, 0)],
-                              "instance string, snapshot_ts timestamp, blks_hit long, blks_read long, xact_commit long, "
-                              "xact_rollback long, tup_returned long, tup_fetched long, tup_inserted long, tup_updated long, "
-                              "tup_deleted long, deadlocks long")
-    assert dbstats.database_activity(s).first().cache_hit_pct == 90.0
+    s = spark.createDataFrame([("db", t, 100, 1, 0, 910, 90), ("db", t + dt.timedelta(hours=1), 103, 2, 0, 90, 100)],
+                              "instance string, snapshot_ts timestamp, commits long, rollbacks long, deadlocks long, blks_hit long, blks_read long")
+    # The hits were reset in between: 90 of them and 10 reads are new.
+    got = dbstats.database_activity(s).first()
+    assert (got.seconds, got.commits, got.rollback_pct, got.cache_hit_pct) == (3600, 3, 25.0, 90.0)
