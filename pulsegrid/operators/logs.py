@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.expr import DEFAULT_AS_OF, ipct, trailing, ts_lit, whole_seconds
-from pulsegrid.functions.ordered import running_count
+from pulsegrid.functions.ordered import running_sum
 from pulsegrid.sources.logs import log_records
 from pulsegrid.sources.tables import read_table, table_job
 from pulsegrid.functions.sqlref import normalise_module
@@ -67,8 +67,9 @@ def _first_num(c: Column, patterns: list[str], kind: str = "long") -> Column:
     return F.coalesce(*[_num(c, p, 1, kind) for p in patterns])
 
 
-def under(prefix: str) -> Column:
-    return F.col("file").startswith(prefix)
+def under(*prefixes: str) -> Column:
+    """Lines of the files under any of the folders."""
+    return F.exists(F.array(*map(F.lit, prefixes)), lambda p: F.col("file").startswith(p)) if len(prefixes) > 1 else F.col("file").startswith(prefixes[0])
 
 
 def in_window(as_of: dt.datetime, seconds: int) -> Column:
@@ -333,26 +334,36 @@ CYCLE_END = rf"{CYCLE_OK}|{CYCLE_FAIL}"
 LINE_BLOCK = 100_000
 
 
-def cycles(logs: DataFrame, prefix: str = "daemon/") -> DataFrame:
-    """Daemon lines tagged with their cycle segment: the number of earlier cycle-end lines in the file.
+CYCLE_START = r"Cycle (\d+) started"
+#: Folders of the daemons that load notes in cycles.
+DAEMONS = ("daemon/", "loader/")
 
-    The segment of a cycle ends with its own end marker, so the running count is
-    taken over strictly earlier lines.  It is counted per block of line numbers
-    with a carried offset, so a long file is spread over several tasks.
+
+def cycles(logs: DataFrame, prefixes: tuple[str, ...] = DAEMONS) -> DataFrame:
+    """Daemon lines tagged with their cycle segment.
+
+    A segment ends with an end line and begins with a start line, where the daemon
+    writes one, so a cycle that never ended does not leave its lines to the next.
+    Both are counted per block of line numbers with a carried offset, which
+    spreads a long file over several tasks.
     """
-    d = logs.where(under(prefix)).withColumn("is_end", F.col("line").rlike(CYCLE_END))
+    line = F.col("line")
+    d = logs.where(under(*prefixes)).withColumn("is_end", line.rlike(CYCLE_END))
     block = (F.col("line_no") / F.lit(LINE_BLOCK)).cast("long")
-    return running_count(d, ["file"], ["line_no"], F.col("is_end"), block, "segment", inclusive=False)
+    end = F.coalesce(F.col("is_end"), F.lit(False)).cast("long")
+    bounds = end + F.coalesce(line.rlike(CYCLE_START), F.lit(False)).cast("long")
+    return running_sum(d, ["file"], ["line_no"], bounds, block, "segment").withColumn("segment", F.col("segment") - end)
 
 
-def cycle_volumes(logs: DataFrame, prefix: str = "daemon/") -> DataFrame:
+def cycle_volumes(logs: DataFrame, prefixes: tuple[str, ...] = DAEMONS) -> DataFrame:
     """Notes (total, new, updated), comments and notes per second for every daemon cycle.
 
     Explicit counts are summed within the cycle; upload table rows add to them;
-    without either, after minus before snapshots are used.  A positive
-    new + updated overrides the total.
+    without either, after minus before snapshots are used, and a falling count adds
+    nothing.  A positive new + updated overrides the total.  A cycle without an end
+    line has no end time, duration or speed.
     """
-    t = cycles(logs, prefix)
+    t = cycles(logs, prefixes)
     line = F.col("line")
     t = t.select(
         "file", "segment", "is_end", "ts", "line_no",
@@ -361,12 +372,11 @@ def cycle_volumes(logs: DataFrame, prefix: str = "daemon/") -> DataFrame:
         _num(line, UPLOAD_NOTES).alias("up_notes"), _num(line, UPLOAD_COMMENTS).alias("up_comments"),
         _num(line, NOTES_BEFORE).alias("nb"), _num(line, NOTES_AFTER).alias("na"),
         _num(line, COMMENTS_BEFORE).alias("cb"), _num(line, COMMENTS_AFTER).alias("ca"),
-        F.when(F.col("is_end"), _num(line, CYCLE_OK, 1)).alias("ok_cycle"),
-        F.when(F.col("is_end"), F.coalesce(_num(line, CYCLE_OK, 1), _num(line, CYCLE_FAIL, 1))).alias("cycle"),
+        F.coalesce(_num(line, CYCLE_OK, 1), _num(line, CYCLE_FAIL, 1), _num(line, CYCLE_START, 1)).alias("cycle"),
         F.when(F.col("is_end"), _num(line, CYCLE_OK, 2)).alias("duration"),
     )
     a = t.groupBy("file", "segment").agg(
-        F.max(F.when(F.col("is_end"), F.col("cycle"))).alias("cycle"),
+        F.max("cycle").alias("cycle"),
         F.max(F.when(F.col("is_end"), F.col("ts"))).alias("ended_at"),
         F.max(F.col("duration")).alias("duration"),
         F.sum("total").alias("total"), F.sum("new").alias("new"), F.sum("upd").alias("upd"),
@@ -378,16 +388,16 @@ def cycle_volumes(logs: DataFrame, prefix: str = "daemon/") -> DataFrame:
     ).where(F.col("cycle").isNotNull())
     explicit = F.when(F.col("total").isNotNull() | F.col("up_notes").isNotNull(),
                       F.coalesce("total", F.lit(0)) + F.coalesce("up_notes", F.lit(0)))
-    snapshot = F.when(F.col("na").isNotNull() & F.col("nb").isNotNull(), F.col("na") - F.col("nb"))
+    snapshot = F.when(F.col("na").isNotNull() & F.col("nb").isNotNull(), F.greatest(F.col("na") - F.col("nb"), F.lit(0)))
     notes = F.coalesce(explicit, snapshot, F.lit(0))
     nu = F.coalesce("new", F.lit(0)) + F.coalesce("upd", F.lit(0))
     notes = F.when(nu > 0, nu).otherwise(notes)
     c_explicit = F.when(F.col("comments").isNotNull() | F.col("up_comments").isNotNull(),
                         F.coalesce("comments", F.lit(0)) + F.coalesce("up_comments", F.lit(0)))
-    c_snap = F.when(F.col("ca").isNotNull() & F.col("cb").isNotNull(), F.col("ca") - F.col("cb"))
+    c_snap = F.when(F.col("ca").isNotNull() & F.col("cb").isNotNull(), F.greatest(F.col("ca") - F.col("cb"), F.lit(0)))
     out = a.select(
         "file", "cycle", "ended_at", "duration", notes.cast("long").alias("notes"),
-        F.coalesce("new", F.lit(0)).cast("long").alias("new_notes"), F.coalesce("upd", F.lit(0)).cast("long").alias("updated_notes"),
+        F.coalesce(F.col("new"), F.col("up_notes"), snapshot, F.lit(0)).cast("long").alias("new_notes"), F.coalesce("upd", F.lit(0)).cast("long").alias("updated_notes"),
         F.coalesce(c_explicit, c_snap, F.lit(0)).cast("long").alias("comments"),
     )
     return out.withColumn("notes_per_second", F.when(F.col("duration") > 0, F.col("notes") / F.col("duration")))
@@ -589,18 +599,20 @@ GAUGES = {
     "progress_pct": r"progress (\d+) percent",
     "records": r"(\d+) records",
 }
+LAST_UPDATE = r"last update (\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})"
 
 
-def log_gauges(logs: DataFrame, prefixes: tuple[str, ...] = ("datamart/", "export/"), gauges: dict[str, str] = GAUGES) -> DataFrame:
-    """Last reported value per job log for each named gauge pattern, and the time of the last completed run."""
+def log_gauges(logs: DataFrame, prefixes: tuple[str, ...] = ("datamart/", "export/", "marts/"), gauges: dict[str, str] = GAUGES) -> DataFrame:
+    """Last reported value per job log for each named gauge pattern, and the last update.
+
+    The last update is the one the job reports or, where it reports none, the time of its last completed run.
+    """
     line = F.col("line")
-    cond = None
-    for p in prefixes:
-        cond = under(p) if cond is None else cond | under(p)
-    t = logs.where(cond)
-    aggs = [F.max_by(_num(line, pat), F.when(line.rlike(pat), F.col("line_no"))).alias(name) for name, pat in gauges.items()]
-    aggs.append(F.max(F.when(line.contains("completed successfully"), F.col("ts"))).alias("last_update"))
-    return t.groupBy("file").agg(*aggs)
+    last = lambda value: F.max_by(value, F.when(value.isNotNull(), F.col("line_no")))
+    reported = F.try_to_timestamp(F.regexp_extract(line, LAST_UPDATE, 1), F.lit("yyyy-MM-dd HH:mm:ss"))
+    completed = F.max(F.when(line.contains("completed successfully"), F.col("ts")))
+    return logs.where(under(*prefixes)).groupBy("file").agg(
+        *[last(_num(line, pattern)).alias(name) for name, pattern in gauges.items()], F.coalesce(last(reported), completed).alias("last_update"))
 
 
 # --------------------------------------------------------------------------- map tiles, cron, checkers, downloads
@@ -766,32 +778,41 @@ SKIPPED = r"SKIPPED|[Ss]kipped"
 OPTIMIZED = r"optimi[sz]ed"
 SAVED = r"saved (\d+(?:\.\d+)?) seconds"
 SEQUENCE_SYNC = r"(?i)sequence.*sync|sync.*sequence"
-VALIDATION_TIME = r"[Vv]alidation.*?(\d+(?:\.\d+)?) seconds"
+VALIDATED = r"FINISHED __VALIDATE"
+TOOK = r"^Took: (\d+)h:(\d+)m:(\d+)s"
 
 
-def optimization_stats(logs: DataFrame, prefix: str = "daemon/") -> DataFrame:
-    """Statistics-cache hits and misses, skipped and optimised checks, sequence syncs and time saved.
+def validation_times(logs: DataFrame) -> DataFrame:
+    """Mean seconds of the validations of each file that took any time.
 
-    An ANALYZE line is a hit unless it says miss.  Time saved is the skipped
-    checks times the mean non-zero validation time, plus stated savings.
+    A ``Took:`` line gives the duration of the step named on the line before it, so both meet under one line number.
     """
     line = F.col("line")
-    t = logs.where(under(prefix))
-    an = line.contains(ANALYZE)
-    miss = an & F.lower(line).contains("miss")
-    vt = _num(line, VALIDATION_TIME, 1, "double")
+    named = line.rlike(VALIDATED)
+    seconds = _num(line, TOOK, 1) * 3600 + _num(line, TOOK, 2) * 60 + _num(line, TOOK, 3)
+    steps = logs.where(named | line.rlike(TOOK)).groupBy("file", (F.col("line_no") + named.cast("int")).alias("at")).agg(
+        F.bool_or(named).alias("named"), F.max(seconds).alias("seconds"))
+    return steps.where(F.col("named") & (F.col("seconds") > 0)).groupBy("file").agg(F.avg("seconds").alias("mean_validation_seconds"))
+
+
+def optimization_stats(logs: DataFrame, prefixes: tuple[str, ...] = DAEMONS) -> DataFrame:
+    """Statistics-cache hits and misses, skipped and optimised checks, sequence syncs and time saved per daemon file.
+
+    An ANALYZE line that names neither a hit nor a miss, such as a refresh, counts as
+    neither.  Time saved is the skipped checks times the mean time of a validation,
+    plus stated savings.
+    """
+    line = F.col("line")
+    t = logs.where(under(*prefixes))
+    cache = lambda word: F.count_if(line.contains(ANALYZE) & F.lower(line).rlike(rf"\b{word}\b"))
     a = t.groupBy("file").agg(
-        F.count_if(an & ~miss).alias("cache_hits"), F.count_if(miss).alias("cache_misses"),
+        cache("hit").alias("cache_hits"), cache("miss").alias("cache_misses"),
         F.count_if(line.rlike(SKIPPED)).alias("skipped"), F.count_if(line.rlike(OPTIMIZED)).alias("optimized"),
-        F.count_if(line.rlike(SEQUENCE_SYNC)).alias("sequence_syncs"),
-        F.sum(_num(line, SAVED, 1, "double")).alias("stated_savings"),
-        F.avg(F.when(vt > 0, vt)).alias("mean_validation_seconds"),
-    )
-    return a.select(
+        F.count_if(line.rlike(SEQUENCE_SYNC)).alias("sequence_syncs"), F.sum(_num(line, SAVED, 1, "double")).alias("stated_savings"))
+    return a.join(validation_times(t), "file", "left").select(
         "file", "cache_hits", "cache_misses", ipct(F.col("cache_hits"), F.col("cache_hits") + F.col("cache_misses")).alias("hit_pct"),
         "skipped", "optimized", "sequence_syncs",
-        (F.col("skipped") * F.coalesce("mean_validation_seconds", F.lit(0.0)) + F.coalesce("stated_savings", F.lit(0.0))).alias("seconds_saved"),
-    )
+        (F.col("skipped") * F.coalesce("mean_validation_seconds", F.lit(0.0)) + F.coalesce("stated_savings", F.lit(0.0))).alias("seconds_saved"))
 
 
 ETL_OK = r"ETL.*?(?:completed successfully|finished) in (\d+) seconds"
@@ -861,6 +882,17 @@ def _logs(fn):
     return table_job(fn, ['log_lines'], adapt=log_records)
 
 
+def _all_logs(fn):
+    """A report over the lines of both log tables."""
+
+    def run(spark: SparkSession, base: str) -> DataFrame:
+        lines = read_table(spark, base, "log_lines").unionByName(read_table(spark, base, "service_logs"))
+        return fn(log_records(lines))
+
+    run.__doc__ = fn.__doc__
+    return run
+
+
 def log_ingest_report(spark: SparkSession, base: str) -> DataFrame:
     return log_ingest(read_table(spark, base, "log_lines"))
 
@@ -873,19 +905,19 @@ log_error_patterns_report = _logs(log_error_patterns)
 api_log_metrics_report = _logs(api_log_metrics)
 api_log_volumes_report = _logs(api_log_volumes)
 daemon_cycle_stats_report = _logs(daemon_cycle_stats)
-cycle_volumes_report = _logs(cycle_volumes)
+cycle_volumes_report = _all_logs(cycle_volumes)
 etl_volumes_report = _logs(etl_volumes)
 stage_timings_report = _logs(stage_timings)
 log_validations_report = _logs(log_validations)
 load_mode_report = _logs(load_mode)
 job_log_summary_report = _logs(job_log_summary)
-log_gauges_report = _logs(log_gauges)
+log_gauges_report = _all_logs(log_gauges)
 access_log_rates_report = _logs(access_log_rates)
 schedule_adherence_report = _logs(schedule_adherence)
 check_report_summary_report = _logs(check_report_summary)
 download_success_report = _logs(download_success)
 absence_alerts_report = _logs(absence_alerts)
-optimization_stats_report = _logs(optimization_stats)
+optimization_stats_report = _all_logs(optimization_stats)
 etl_run_stats_report = _logs(etl_run_stats)
 
 

@@ -35,6 +35,7 @@ SCHEMAS: dict[str, str] = {
         "duration_seconds int, records_processed bigint, error_message string"
     ),
     "log_lines": "file string, line_no bigint, line string",
+    "service_logs": "file string, line_no bigint, line string",
     "notes": (
         "id bigint, note_id bigint, created_at timestamp, updated_at timestamp, latitude double, "
         "longitude double, country_id int"
