@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     for name in args.names or sorted(available):
         fn = available[name]
         kw = {"as_of": as_of} if as_of is not None and "as_of" in inspect.signature(fn).parameters else {}
-        fn(spark, args.tables, **kw).write.mode("overwrite").parquet(f"{args.out.rstrip('/')}/{name}")
+        fn(spark, args.tables, **kw).write.parquet(f"{args.out.rstrip('/')}/{name}")
         print(f"wrote {name}", file=sys.stderr)
     return 0
 

@@ -51,7 +51,7 @@ def dashboard_documents(samples: DataFrame, alerts: DataFrame, as_of: dt.datetim
 
 def write_documents(docs: DataFrame, path: str) -> None:
     """One JSON document per component under ``path/component=<name>/``."""
-    docs.repartition("component").write.mode("overwrite").partitionBy("component").json(path)
+    docs.repartition("component").write.partitionBy("component").json(path)
 
 
 def dashboard_documents_report(spark: SparkSession, base: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.expr import DEFAULT_AS_OF, blank, norm, trailing, ts_lit
 from pulsegrid.functions.labels import parse_labels
-from pulsegrid.sources.tables import path_exists, read_table
+from pulsegrid.sources.derived import append_new
+from pulsegrid.sources.tables import read_table
 from pulsegrid.functions.sqlref import normalise_module
 
 COMPONENTS = ["ingestion", "analytics", "wms", "api", "data", "infrastructure"]
@@ -74,11 +75,7 @@ def ingest_metrics(raw: DataFrame, components: list[str] = COMPONENTS) -> tuple[
 
 def append_samples(valid: DataFrame, path: str) -> None:
     """Append to a table partitioned by UTC day; ids already stored are skipped, so reruns add nothing."""
-    spark = valid.sparkSession
-    v = valid.withColumn("day", F.to_date("ts"))
-    if path_exists(spark, path):
-        v = v.join(spark.read.parquet(path).select("id"), "id", "left_anti")
-    v.write.mode("append").partitionBy("day").parquet(path)
+    append_new(valid, path, ["id"])
 
 
 # --------------------------------------------------------------------------- retention
@@ -120,7 +117,7 @@ def write_retained(spark: SparkSession, base: str, target: str, as_of: dt.dateti
     """Write a new version of each table without its dropped rows under ``target/<table>``."""
     for name, rule in retention_rules(as_of).items():
         kept, _ = apply_retention(read_table(spark, base, name), rule)
-        kept.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{name}")
+        kept.write.parquet(f"{target.rstrip('/')}/{name}")
 
 
 RETENTION_PURGE_SQL = """
@@ -153,8 +150,8 @@ def export_metrics(samples: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, compo
 def write_export(exported: DataFrame, path: str) -> None:
     """One folder per component, as JSON lines and as CSV with a header; a large component is split by time."""
     out = exported.repartitionByRange("component", F.desc("ts")).sortWithinPartitions("component", F.desc("ts"), F.asc("id"))
-    out.write.mode("overwrite").partitionBy("component").json(f"{path.rstrip('/')}/json")
-    out.write.mode("overwrite").partitionBy("component").option("header", True).csv(f"{path.rstrip('/')}/csv")
+    out.write.partitionBy("component").json(f"{path.rstrip('/')}/json")
+    out.write.partitionBy("component").option("header", True).csv(f"{path.rstrip('/')}/csv")
 
 
 METRIC_EXPORT_SQL = """
