@@ -4,7 +4,7 @@
         --as-of 2024-04-01T00:00:00 metrics_summary rate_limit_decisions
 
 ``--list`` prints the available reports.  Each report is written to
-``<out>/<report>`` (replacing an earlier run of the same report).
+``<out>/<report>`` (a report that is already there is an error: take a new folder for each run).
 """
 
 from __future__ import annotations
