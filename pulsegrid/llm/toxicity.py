@@ -70,7 +70,7 @@ def score_words(words: list[str], tables: np.ndarray, place: np.ndarray | None =
 
     ``place`` maps subsequence codes to rows of ``tables``, 0 for none; without it the code is the row.
     """
-    out = np.zeros((len(words), tables.shape[1]), np.float32)
+    out = np.full((len(words), tables.shape[1]), -np.inf, np.float32)
     for n, (rows, parts) in pieces(words).items():
         c = _codes(parts)
         value = np.zeros((len(parts), tables.shape[1]), np.float32)
@@ -83,11 +83,8 @@ def score_words(words: list[str], tables: np.ndarray, place: np.ndarray | None =
                 at = place[code]
                 known = np.flatnonzero(at)
                 value[known] += weight * tables[at[known]]
-        value /= NORMS[n]
-        if n < PIECE:
-            out[rows] = value
-        else:
-            np.maximum.at(out, rows, value)
+        np.maximum.at(out, rows, value / NORMS[n])
+    out[np.isneginf(out)] = 0  # words of fewer than four letters
     return out
 
 

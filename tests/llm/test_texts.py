@@ -149,4 +149,8 @@ def test_toxicity_tolerates_gaps_and_odd_texts(spark):
     texts = ["what a moron", "what a m-o-r-o-n", "m o r o n", "morron", plain(), "", None, "stone " * 50_000]
     got = [r.score >= 0.5 for r in toxicity.toxicity(docs_of(spark, texts), model).orderBy("doc_id").collect()]
     assert got == [True] * 4 + [False] * 4
+    # Made-up words longer than a piece, with the insult first; words of other lengths come before and after them.
+    long, others = ["moron" * 5 + "gardenwindowletter", " ".join("moron" * 5) + " s t o n e r i v e r"], [" ".join("x" * n for n in range(a, b, c)) for a, b, c in ((13, 30, 1), (30, 12, -1))]
+    scores = [[r.score for r in toxicity.toxicity(docs_of(spark, part).coalesce(1), model).orderBy("doc_id").collect()] for part in (long, others[:1] + long, others[1:] + long)]
+    assert min(scores[0]) >= 0.5 and scores[0] == scores[1][1:] == scores[2][1:]
     assert toxicity.train([]).probability(0) < 0.5
