@@ -1,9 +1,10 @@
 """Licence notices in documents, by likeness to known notices.
 
-Every line and every paragraph of a text is normalised to lower-case words and
-compared to notice templates by the Dice coefficient of their word bigrams.  Two
-sets can only reach the threshold when their sizes are close, so a template is a
-candidate only for passages within its size bounds.
+A text is normalised to lower-case words.  Its lines, sentences and paragraphs, and
+every stretch as long as a notice template that starts with a word pair of it, are
+compared to the templates by the Dice coefficient of their word bigrams, so notices
+are found wherever they stand.  Numbers tell versions apart: a passage has to hold
+those of the template.  Of overlapping matches the best one counts.
 """
 
 from __future__ import annotations
@@ -31,53 +32,84 @@ NOTICES = [
 ]
 
 
-def normal(text: Column) -> Column:
-    """Lower-case words between single spaces; line ends stay."""
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+#: What ends a line, a sentence and a paragraph, in the marks that ``marked`` leaves on a passage's last word.
+ENDS = ["\n", "\x01|\n\n", "\n\n"]
 
 
-def _bigrams(words: Column) -> Column:
-    n = F.size(words)
-    pairs = F.transform(F.slice(words, 1, n - 1), lambda w, i: F.concat(w, F.lit(" "), F.element_at(words, i + 2)))
-    return F.when(n > 1, F.array_distinct(pairs)).otherwise(F.array().cast("array<string>"))
+def marked(text: Column) -> Column:
+    """Lower-case words between single spaces; a word keeps the line ends after it, and ``\\x01`` for the end of a sentence."""
+    text = F.regexp_replace(F.translate(F.lower(text), "\x01", " "), r"[.!?:]+(?=\s|$)", "\x01")
+    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n\x01]+", " ")
+    text = F.regexp_replace(F.regexp_replace(text, r" +(?=[\n\x01])", ""), r"(?<=[\n\x01])(?=[\p{L}\p{N}])", " ")
+    return F.regexp_replace(text, r"^[ \n\x01]+| +$", "")
 
 
-def bigrams_of(notice: str) -> list[str]:
-    """The same bigrams of a template, computed once where the plan is built."""
+def pairs_of(notice: str) -> list[str]:
+    """Neighbouring words of a template, computed once where the plan is built."""
     words = "".join(c if c.isalnum() else " " for c in notice.lower()).split()
-    return list(dict.fromkeys(f"{a} {b}" for a, b in zip(words, words[1:])))
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
+
+
+def numbered(pairs: list[str]) -> list[str]:
+    """The pairs that end in a number: they name the version."""
+    return [p for p in pairs if any(c.isdigit() for c in p.split()[1])]
+
+
+def anchors(pairs: list[str], close: float) -> list[str]:
+    """Pairs of which every match holds one: a version, or more of the longest pairs than a match may lack."""
+    own = sorted(dict.fromkeys(pairs), key=lambda p: (-len(p), p))
+    return numbered(own)[:1] or own[: int(len(own) * (1 - close) + 1e-9) + 1]
 
 
 def licence_scan(docs: DataFrame, key: str = "doc_id", text: str = "text", notices: list[tuple[str, str]] = NOTICES, threshold: float = THRESHOLD) -> DataFrame:
     """One row per document: ``key, licences, score, passages``.
 
     ``licences`` are the identifiers found, sorted; ``score`` is the best Dice
-    coefficient (0 without a match) and ``passages`` the number of matching lines and
-    paragraphs.  Null and empty texts match nothing.
+    coefficient (0 without a match) and ``passages`` the number of separate notices.
+    Null and empty texts match nothing.
     """
-    known = [(name, b) for name, notice in notices if (b := bigrams_of(notice))]
-    table = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(b).alias("pairs"), F.lit(len(b)).alias("n")) for name, b in known])
+    known = [(name, p) for name, notice in notices if (p := pairs_of(notice))]
+    table = F.array(*[F.struct(
+        F.lit(name).alias("name"), F.lit(list(dict.fromkeys(p))).alias("pairs"), F.lit(len(set(p))).alias("n"), F.lit(len(p)).alias("long"),
+        (F.lit(v) if (v := numbered(p)) else F.array().cast("array<string>")).alias("version")) for name, p in known])
     close = threshold / (2 - threshold)
-    least, most = min(len(b) for _, b in known) * close, max(len(b) for _, b in known) / close
-
-    def best(pairs: Column) -> Column:
-        """Highest (score, name) of the templates within the size bounds of a passage."""
-        size = F.size(pairs)
-        near = F.filter(table, lambda t: (size >= t["n"] * F.lit(close)) & (size * F.lit(close) <= t["n"]))
-        return F.array_max(F.transform(near, lambda t: F.struct((F.size(F.array_intersect(pairs, t["pairs"])) * 2.0 / (size + t["n"])).alias("score"), t["name"].alias("name"))))
-
-    clean = normal(F.coalesce(F.col(text), F.lit("")))
-    rows = docs.select(F.col(key).alias(key), clean.alias("clean"))
-    lines = F.split("clean", "\n")
-    paragraphs = F.filter(F.split("clean", "\n *\n"), lambda p: F.contains(p, F.lit("\n")))
-    passages = F.transform(F.concat(lines, paragraphs), lambda p: F.split(F.trim(F.translate(p, "\n", " ")), " +"))
-    # Repeated words make fewer distinct bigrams than words, so only the lower bound holds for words.
-    rows = rows.select(key, F.filter(passages, lambda w: F.size(w) > F.lit(least)).alias("passages"))
-    pairs = F.filter(F.transform("passages", _bigrams), lambda p: F.size(p).between(F.lit(least), F.lit(most)))
-    rows = rows.select(key, pairs.alias("pairs")).select(key, F.filter(F.transform("pairs", best), lambda b: b["score"] >= threshold).alias("found"))
-    return rows.select(
+    least, most = min(len(set(p)) for _, p in known) * close, max(len(set(p)) for _, p in known) / close
+
+    def match(start: Column, long: Column, own: Column, t: Column) -> Column:
+        """Likeness of a passage of ``long`` pairs to a template; the best and longest sort first."""
+        score = F.when(F.size(F.array_except(t["version"], own)) == 0, F.size(F.array_intersect(own, t["pairs"])) * 2.0 / (F.size(own) + t["n"])).otherwise(0.0)
+        return F.struct((-score).alias("rank"), (-long).alias("long"), start.alias("start"), (start + long).alias("last"), t["name"].alias("name"))
+
+    def good(matches: Column) -> Column:
+        return F.filter(matches, lambda m: m["rank"] <= -threshold)
+
+    own = lambda start, long: F.array_distinct(F.slice("pairs", start + 1, long))
+    content = F.coalesce(F.col(text), F.lit(""))
+    flat = F.regexp_replace(F.lower(content), r"[^\p{L}\p{N}]+", " ")
+    needed = "|".join(sorted({a for _, p in known for a in anchors(p, close)}))
+    rows = docs.select(F.col(key).alias(key), F.when(F.regexp_like(flat, F.lit(rf"(?<![^ ])(?:{needed})(?![^ ])")), marked(content)).otherwise("").alias("marked"))
+    rows = rows.select(key, F.split("marked", " ").alias("marked")).select(key, "marked", F.transform("marked", lambda w: F.translate(w, "\n\x01", "")).alias("words"))
+    n = F.size("words")
+    pairs = F.transform(F.slice("words", 1, n - 1), lambda w, i: F.concat(w, F.lit(" "), F.element_at("words", i + 2)))
+
+    def spans(end: str) -> Column:
+        """Start and number of pairs of the passages between ends of one kind."""
+        last = F.filter(F.transform("marked", lambda w, i: F.when(F.regexp_like(w, F.lit(end)) | (i == n - 1), i + 1).otherwise(0)), lambda i: i > 0)
+        first = F.concat(F.array(F.lit(0)), F.slice(last, 1, F.size(last) - 1))
+        return F.filter(F.zip_with(first, last, lambda a, b: F.struct(a.alias("start"), (b - a - 1).alias("long"))), lambda s: s["long"] >= least)
+
+    rows = rows.select(key, pairs.alias("pairs"), F.array_distinct(F.concat(*map(spans, ENDS))).alias("spans"))
+    sized = F.filter(F.transform("spans", lambda s: F.struct(s["start"], s["long"], own(s["start"], s["long"]).alias("own"))), lambda s: F.size(s["own"]).between(F.lit(least), F.lit(most)))
+    near = lambda s: F.filter(table, lambda t: (F.size(s["own"]) >= t["n"] * F.lit(close)) & (F.size(s["own"]) * F.lit(close) <= t["n"]))
+    whole = F.transform(sized, lambda s: good(F.transform(near(s), lambda t: match(s["start"], s["long"], s["own"], t))))
+    inside = F.transform("pairs", lambda p, i: good(F.transform(
+        F.filter(table, lambda t: F.array_contains(t["pairs"], p)), lambda t: match(i, t["long"], own(i, t["long"]), t))))
+    rows = rows.select(key, F.array_sort(F.flatten(F.concat(whole, inside))).alias("found"))
+    apart = F.aggregate("found", F.slice("found", 1, 0), lambda kept, m: F.when(
+        F.exists(kept, lambda k: (k["start"] <= m["last"]) & (m["start"] <= k["last"])), kept).otherwise(F.concat(kept, F.array(m))))
+    return rows.select(key, apart.alias("found")).select(
         key, F.array_sort(F.array_distinct("found.name")).alias("licences"),
-        F.coalesce(F.array_max("found.score"), F.lit(0.0)).alias("score"), F.size("found").cast("long").alias("passages"),
+        F.coalesce(-F.array_min("found.rank"), F.lit(0.0)).alias("score"), F.size("found").cast("long").alias("passages"),
     )
 
 

@@ -99,6 +99,16 @@ def test_licences(spark):
     assert got == {0: [], 1: [], 2: [], 3: ["MIT"], 4: [], 5: ["CC-BY-NC-4.0"], 6: ["CC-BY-4.0"], 7: ["MIT"], 8: []}
 
 
+def test_licences_inside_other_text(spark):
+    """Made-up texts whose notices share their line or paragraph with other words."""
+    mit, gpl = licences.NOTICES[1][1], next(t for name, t in licences.NOTICES if name == "GPL-3.0" and len(t) > 100)
+    other = "river stone market evening garden window letter bridge " * 20
+    texts = ["Copyright 2020 Jane Doe. Released under the MIT License.", other + mit + " " + other, "/* " + gpl.replace(" ", "\n * ", 9) + " */\nint main() {\n" + other,
+             f"{other}released under the MIT License {other}licensed under CC BY 4.0 {other}", other + "licensed under the Apache License, Version 1.1 " + other, other]
+    got = [(r.licences, r.passages) for r in licences.licence_scan(docs_of(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [(["MIT"], 1), (["MIT"], 1), (["GPL-3.0"], 1), (["CC-BY-4.0", "MIT"], 2), ([], 0), ([], 0)]
+
+
 def test_secrets(spark):
     """Made-up credentials; the last texts hold random-looking and ordinary long tokens."""
     texts = [None, "", "é😀 password=abcdefghijkl, Token: 'short'", "AKIA" + "A1" * 8 + " AKIA123", "0123456789abcdef" * 2, "secret = token: abcdefghijklmnop",
