@@ -16,22 +16,31 @@ from pulsegrid.llm.batches import load
 
 #: Least Dice coefficient of a match.
 THRESHOLD = 0.8
-#: Short notices and opening paragraphs of common licences, by SPDX identifier.
+#: Titles of the GNU licences, with their versions.
+GNU = {
+    "GPL": ("General Public License", ["1.0", "2.0", "3.0"]),
+    "LGPL": ("Lesser General Public License", ["2.1", "3.0"]),
+    "AGPL": ("Affero General Public License", ["3.0"]),
+}
+#: Short notices and opening paragraphs of common licences, by SPDX identifier.  Siblings stand side by side, so that the best match tells them apart.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
+    ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this file except in compliance with the License."),
+    ("LGPL-2.0", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    *((f"{name}-{v}", notice.format(title=title, v=v.removesuffix(".0"))) for name, (title, versions) in GNU.items() for v in versions for notice in (
+        "This work is licensed under the GNU {title}, version {v}.",
+        "Licensed under the GNU {title}, version {v}.",
+        "Licensed under the GNU {title} v{v}.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {title} as published by the Free Software Foundation, either version {v} of the License, or (at your option) any later version.",
+    )),
+    *((f"CC-{kind}-{v}", f"Licensed under CC {kind} {v}.") for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for v in ("2.0", "2.5", "3.0", "4.0")),
 ]
-
-
 #: What ends a line, a sentence and a paragraph, in the marks that ``marked`` leaves on a passage's last word.
 ENDS = ["\n", "\x01|\n\n", "\n\n"]
 

@@ -109,6 +109,15 @@ def test_licences_inside_other_text(spark):
     assert got == [(["MIT"], 1), (["MIT"], 1), (["GPL-3.0"], 1), (["CC-BY-4.0", "MIT"], 2), ([], 0), ([], 0)]
 
 
+def test_licences_next_to_their_siblings(spark):
+    """Every notice gives its own licence alone, by itself and among other words."""
+    other = "river stone market evening garden window letter bridge "
+    texts = [(name, t) for name, notice in licences.NOTICES for t in (notice, other + notice + " " + other)]
+    texts += [("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."), ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3.")]
+    got = licences.licence_scan(docs_of(spark, [t for _, t in texts])).orderBy("doc_id").collect()
+    assert [(t, r.licences) for (_, t), r in zip(texts, got)] == [(t, [name]) for name, t in texts]
+
+
 def test_secrets(spark):
     """Made-up credentials; the last texts hold random-looking and ordinary long tokens."""
     texts = [None, "", "é😀 password=abcdefghijkl, Token: 'short'", "AKIA" + "A1" * 8 + " AKIA123", "0123456789abcdef" * 2, "secret = token: abcdefghijklmnop",
