@@ -10,13 +10,18 @@ it seems to be in (digits, hexadecimal, base 32, letters, base 64):
 * serial correlation of neighbouring character codes, which is high in counters and
   keyboard rows.
 
-The three scores combine into one p-value, the chance that ordinary text looks as
-random.  Within a text the Benjamini-Hochberg rule decides which tokens are
+In mixed-case tokens the three scores combine into one p-value, the chance that
+ordinary text looks as random.  Tokens of one case are told from ordinary words by
+their rare letters, by changes between letters and digits and, in hexadecimal, by the
+lack of letters after f; the other scores only rule out repeats and counters.  Digits
+alone look the same in numbers and keys, and are not reported.  Within a text the Benjamini-Hochberg rule decides which tokens are
 reported, with p-values weighted by length: a long token has to show less.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +36,16 @@ FALSE_SHARE = 0.0001
 #: Chance that two letters of ordinary text are equal, and that neighbours in an ordinary token change class.
 COINCIDENCE, CHANGES = 0.066, 0.2
 #: Encodings: what the whole token must match, and the size of the alphabet.
-ENCODINGS = [("^[0-9]+$", 10), ("^([0-9a-f]+|[0-9A-F]+)$", 16), ("^([a-z]+|[A-Z]+)$", 26), ("^[A-Z2-7]+=*$", 32), ("^[A-Za-z]+$", 52)]
+ENCODINGS = [("^[0-9]+$", 10), ("^([0-9a-f]+|[0-9A-F]+)$", 16), ("^([a-z]+|[A-Z]+)$", 26), ("^[A-Z2-7]+=*$", 32), ("^([a-z0-9]+|[A-Z0-9]+)$", 36), ("^[A-Za-z]+$", 52)]
+
+#: Percent of each letter, a to z, in ordinary text of several European languages.
+LETTERS = [8.2, 1.6, 3.4, 4.3, 14.5, 1.6, 2.0, 4.2, 7.4, 0.4, 1.0, 4.4, 2.8, 8.2, 5.8, 2.3, 0.5, 6.8, 7.2, 7.5, 3.6, 1.2, 1.4, 0.3, 1.1, 0.6]
+#: How rare each letter is (negative logarithm of its share), with mean and deviation in ordinary text.
+RARITY = [-math.log(f / sum(LETTERS)) for f in LETTERS]
+RARITY_MEAN = sum(f * x for f, x in zip(LETTERS, RARITY)) / sum(LETTERS)
+RARITY_SPREAD = math.sqrt(sum(f * (x - RARITY_MEAN) ** 2 for f, x in zip(LETTERS, RARITY)) / sum(LETTERS))
+#: Share of a to f among the letters of ordinary text.
+HEX_SHARE = sum(LETTERS[:6]) / sum(LETTERS)
 
 
 def located(text: Column, pattern: str, value: int = 0) -> Column:
@@ -71,7 +85,14 @@ def surprise(token: Column) -> Column:
     ends = F.element_at(codes, 1) + F.element_at(codes, -1)
     paired = products - mean * (2 * n * mean - ends) + (n - 1) * mean * mean
     serial = F.when(spread > 1e-6 * n, 1 - F.abs(paired / spread) * F.sqrt(n)).otherwise(-F.sqrt(n))
-    z = F.greatest(F.lit(-8.0), F.least(F.lit(8.0), (uniform + runs + serial) / 3**0.5))
+    letters = F.length(F.regexp_replace(token, "[^A-Za-z]", "")).cast("double")
+    rarity = total(F.transform(F.split(F.lower(token), ""), lambda c: F.coalesce(F.get(F.lit(RARITY), F.ascii(c) - 97), F.lit(0.0))))
+    rare = (rarity - RARITY_MEAN * letters) / (RARITY_SPREAD * F.sqrt(F.greatest(letters, F.lit(1.0))))
+    early = F.sqrt(letters * (1 - HEX_SHARE) / HEX_SHARE)
+    one_case = F.when(size == 16, (early + runs) / 2**0.5).when(letters == n, rare).otherwise((rare + runs) / 2**0.5)
+    regular = ((chi - size + 1) / F.sqrt(2.0 * (size - 1)) > 5) | (serial < -3)
+    score = F.when(F.regexp_like(token, F.lit("^([a-z0-9]+|[A-Z0-9]+)=*$")) & (letters > 0), F.when(regular, -8.0).otherwise(one_case)).otherwise((uniform + runs + serial) / 3**0.5)
+    z = F.greatest(F.lit(-8.0), F.least(F.lit(8.0), score))
     return 1 / (1 + F.exp(1.5976 * z + 0.070566 * z * z * z))  # normal tail, logistic approximation
 
 

@@ -132,6 +132,20 @@ def test_secrets(spark):
     assert [[s.value for s in got[i] if s.rank == 3] for i in (7, 8, 9)] == [[], ["aK3jd92LmQpXz81VbN4tRw6Y"], []]
 
 
+def test_secrets_in_every_alphabet(spark):
+    """Made-up random tokens of each encoding, next to ordinary long words, counters and repeats."""
+    rng = random.Random(4)
+    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    kinds = [(lower.upper() + "234567", 32), (digits + "ABCDEF", 40), (lower + digits, 32), (lower, 32), (lower, 64), (lower + lower.upper() + digits + "+/", 32)]
+    tokens = ["".join(rng.choice(letters) for _ in range(n)) for letters, n in kinds for _ in range(100)]
+    plain = ["donaudampfschifffahrtsgesellschaft", "internationalizationandlocalization", "anticonstitutionnellement", "electroencefalografistas", "section12paragraph14chapter3",
+             "INTERNATIONALIZATION2024", lower + digits, "ABCDEF0123456789ABCDEF0123456789", "acgt" * 20, "12345678901234567890", "f" * 40, "FF00" * 10]
+    got = [any(s.rank == 3 for s in r.spans) for r in credentials.secret_scan(docs_of(spark, [f"see {t} there" for t in tokens + plain])).orderBy("doc_id").collect()]
+    shares = [sum(got[i : i + 100]) for i in range(0, len(tokens), 100)]
+    assert min(shares) >= 75, shares
+    assert not [t for t, found in zip(plain, got[len(tokens) :]) if found]
+
+
 @pytest.fixture(scope="module")
 def tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
