@@ -20,8 +20,9 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ from pulsegrid.llm.batches import load, with_text_columns
 SLICE_PAIRS = 1 << 22
 #: Entries of a count vector in one row.
 CHUNK = 1 << 16
+#: More than any token id.  A pair of ids is one number: A id * PAIR + B id.
+PAIR = 1 << 20
 #: Pieces and pairs a task remembers before it starts anew, and characters it cuts into pieces at once.
 REMEMBERED = 300_000
 CHARACTERS = 1 << 20
@@ -44,13 +47,15 @@ CHARACTERS = 1 << 20
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 BOUNDARY = re.compile(r"(?<=\S) ")
-SPACED = re.compile(r"\s |\A | \Z")
 
 
 def pieces(text: str) -> list[str]:
     """``text`` cut at every space that follows a non-space; each piece stands for itself with that space in front."""
-    if not SPACED.search(text):
-        return text.split(" ")
+    cut = text.split(" ")
+    if all(cut):
+        ends = "".join(map(itemgetter(-1), cut))
+        if ends.split() == [ends]:  # no piece ends with white space
+            return cut
     cut = BOUNDARY.split(text)
     if len(cut) > 1 and not cut[-1].strip(" "):
         cut[-2:] = [f"{cut[-2]} {cut[-1]}"]  # spaces at the end belong to the last word
@@ -70,40 +75,74 @@ def byte_level_tokens(file: bytes) -> dict[bytes, int]:
     return {bytes(shown[c] for c in t): i for t, i in model["vocab"].items() if i in merged or len(t) == 1}
 
 
-def _aligner(byte_level: bytes, sentence_piece: bytes) -> Callable[[list[str]], Iterator[list | None]]:
-    """A function from pieces of text to their groups, as (A ids, B ids); None where the bytes of the tokens differ from the text."""
+def _within(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, 2, ... for every size, one after the other."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+class Aligned(NamedTuple):
+    """Pieces of text in both encodings.  Groups are numbered through all pieces, and links sorted by piece."""
+
+    pieces: list[str]
+    lost: list[str]  # pieces that the tokens don't give back byte for byte; they have no tokens here
+    a: np.ndarray
+    b: np.ndarray
+    group_a: np.ndarray
+    group_b: np.ndarray
+    piece: np.ndarray  # of each group
+    pairs: np.ndarray  # of each link: A id * PAIR + B id
+    owner: np.ndarray  # piece of each link
+
+
+def _aligner(byte_level: bytes, sentence_piece: bytes) -> tuple[Callable[[Iterable[str]], Aligned], int]:
+    """A function that aligns distinct pieces of text, and the number of ids that tokens may have."""
     import sentencepiece
     import tiktoken
 
     of_a = byte_level_tokens(byte_level)
     a = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=of_a, special_tokens={})
     b = sentencepiece.SentencePieceProcessor(model_proto=sentence_piece)
-    size_a = {i: len(t) for t, i in of_a.items()}
+    size_a = np.zeros(max(of_a.values()) + 1, np.int64)
+    size_a[[*of_a.values()]] = [*map(len, of_a)]
     text_b = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode()
               for i, p in enumerate(map(b.id_to_piece, range(b.vocab_size())))]
-    size_b = [len(t) for t in text_b]
-
-    def groups(x: list[int], y: list[int]) -> list[tuple[list[int], list[int]]]:
-        out, i, j = [], 0, 0
-        while i < len(x):
-            from_i, from_j, left = i, j, size_a[x[i]] - size_b[y[j]]
-            i, j = i + 1, j + 1
-            while left:
-                if left < 0:
-                    left += size_a[x[i]]
-                    i += 1
+    size_b = np.array([*map(len, text_b)])
+
+    def encode(new: list[str]) -> Iterator[tuple[list[str], list[int], list[int]]]:
+        """Many pieces at a time; those around a lost one in ever smaller parts."""
+        alone = [t for t in new if t.endswith(" ")]  # their spaces would join those of the next piece
+        new = [t for t in new if not t.endswith(" ")]
+        left = [new[i : i + 200] for i in range(0, len(new), 200)] + [[t] for t in alone]
+        while left:
+            texts = [" ".join(c) for c in left]
+            again = []
+            for c, t, y in zip(left, texts, b.encode(texts, num_threads=1)):
+                t = f" {t}"
+                if b"".join(map(text_b.__getitem__, y)) == t.encode():
+                    yield c, a.encode_ordinary(t), y
+                elif len(c) == 1:
+                    yield c, [], []
                 else:
-                    left -= size_b[y[j]]
-                    j += 1
-            out.append((x[from_i:i], y[from_j:j]))
-        return out
-
-    def align(texts: list[str]) -> Iterator[list | None]:
-        for t, y in zip(texts, b.encode(texts, num_threads=1)):
-            t = f" {t}"
-            yield groups(a.encode_ordinary(t), y) if b"".join(map(text_b.__getitem__, y)) == t.encode() else None
-
-    return align
+                    again += [c[: len(c) // 2], c[len(c) // 2 :]]
+            left = again
+
+    def align(new: Iterable[str]) -> Aligned:
+        found, lost, x, y = [], [], [], []
+        for c, p, q in encode(list(new)):
+            (found if p else lost).extend(c)
+            x += p
+            y += q
+        x, y = np.array(x, np.int64), np.array(y, np.int64)
+        end_x, end_y = np.cumsum(size_a[x]), np.cumsum(size_b[y])
+        stops = np.intersect1d(end_x, end_y, assume_unique=True)
+        piece = np.searchsorted(np.cumsum([len(t.encode()) + 1 for t in found]), stops)
+        group_x, group_y = np.searchsorted(stops, end_x), np.searchsorted(stops, end_y)
+        partners = np.bincount(group_y, minlength=len(stops))
+        each = partners[group_x]
+        other = np.repeat((np.cumsum(partners) - partners)[group_x], each) + _within(each)
+        return Aligned(found, lost, x, y, group_x, group_y, piece, np.repeat(x, each) * PAIR + y[other], np.repeat(piece[group_x], each))
+
+    return align, max(len(size_a), len(size_b))
 
 
 def _portions(texts: Iterator[str]) -> Iterator[list[list[str]]]:
@@ -118,34 +157,35 @@ def _portions(texts: Iterator[str]) -> Iterator[list[list[str]]]:
     yield held
 
 
-def _pair(a: int, b: int) -> int:
-    return a << 32 | b
-
-
 def _documents_per_pair(docs: DataFrame, text: str, tokenizers: tuple[bytes, bytes]) -> DataFrame:
     """``pair, docs``: distinct linked pairs of each task, with the number of its documents that hold them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align, links, found = _aligner(*tokenizers), {}, Counter()
-
-        def counted() -> pa.RecordBatch:
-            columns = np.fromiter(found.keys(), np.int64, len(found)), np.fromiter(found.values(), np.int64, len(found))
-            found.clear()
-            return pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["pair", "docs"])
-
+        (align, _), place = _aligner(*tokenizers), {}
+        links, ends = np.zeros(0, np.int64), np.zeros(1, np.int64)  # pairs by piece, and where each piece ends
+        pairs = docs = np.zeros(0, np.int64)
         for cut in _portions(t.as_py() for b in batches for t in b.column(0)):
-            new = list(set().union(*cut) - links.keys())
-            for t, g in zip(new, align(new)):
-                links[t] = None if g is None else {_pair(a, b) for x, y in g for a in x for b in y}
-            for held in cut:
-                of = [links[t] for t in set(held)]
-                if None not in of:
-                    found.update(set().union(*of))
-            if len(links) > REMEMBERED:
-                links.clear()
-            if len(found) > REMEMBERED:
-                yield counted()
-        yield counted()
+            new = align(set().union(*cut) - place.keys())
+            place |= zip(new.pieces, range(len(ends) - 1, len(ends) - 1 + len(new.pieces)))
+            place |= dict.fromkeys(new.lost, -1)
+            links = np.append(links, new.pairs)
+            ends = np.append(ends, ends[-1] + np.cumsum(np.bincount(new.owner, minlength=len(new.pieces))))
+            held = [np.fromiter(map(place.__getitem__, set(c)), np.int64) for c in cut if c]
+            held = [h for h in held if h.min() >= 0]
+            if held:
+                at = np.concatenate(held)
+                size = ends[at + 1] - ends[at]
+                doc = np.repeat(np.repeat(np.arange(len(held)), [*map(len, held)]), size)
+                seen = np.unique(doc * PAIR**2 + links[np.repeat(ends[at], size) + _within(size)]) % PAIR**2
+                pairs, back = np.unique(np.append(pairs, seen), return_inverse=True)
+                docs = np.bincount(back, np.append(docs, np.ones(len(seen)))).astype(np.int64)
+            if len(place) > REMEMBERED:
+                place.clear()
+                links, ends = links[:0], ends[:1]
+            if len(pairs) > REMEMBERED:
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(docs)], names=["pair", "docs"])
+                pairs = docs = pairs[:0]
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(docs)], names=["pair", "docs"])
 
     return docs.select(F.col(text)).mapInArrow(run, "pair bigint, docs bigint")
 
@@ -224,9 +264,20 @@ def _count(pairs: DataFrame) -> tuple[PerfectHash, np.ndarray, np.ndarray, np.nd
         counts[chunk * CHUNK : (chunk + 1) * CHUNK] = np.frombuffer(c, np.int64)
     members, counts = np.empty_like(keys), counts[: len(keys)]
     members[number(keys)] = keys
-    highest = np.zeros(int(members.max(initial=0) >> 32) + 1, np.int64)
-    np.maximum.at(highest, members >> 32, counts)
-    return number, members, counts, counts == highest[members >> 32]
+    highest = np.zeros(members.max(initial=0) // PAIR + 1, np.int64)
+    np.maximum.at(highest, members // PAIR, counts)
+    return number, members, counts, counts == highest[members // PAIR]
+
+
+def _shown(new: Aligned, names: np.ndarray) -> list[str]:
+    """The groups of each piece as ``a1,a2|b1;a3|b2,b3;``; ``names`` are the ids as text."""
+    last_a, last_b = (np.append(g[1:] != g[:-1], True)[: len(g)] for g in (new.group_a, new.group_b))
+    group = np.append(new.group_a, new.group_b)
+    order = np.argsort(2 * group + np.repeat([0, 1], [len(new.a), len(new.b)]), kind="stable")
+    marks = np.array([",", "|", ";"], object)[np.append(last_a * 1, last_b * 2)]
+    parts = (names[np.append(new.a, new.b)] + marks)[order].tolist()
+    ends = np.cumsum(np.bincount(new.piece[group], minlength=len(new.pieces))).tolist()
+    return ["".join(parts[i:j]) for i, j in zip([0, *ends], ends)]
 
 
 MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -237,40 +288,36 @@ def _with_links(docs: DataFrame, text: str, tokenizers: tuple[bytes, bytes], cou
     shared = docs.sparkSession.sparkContext.broadcast(counted)
 
     def start() -> Callable[[list], list[list]]:
-        align = _aligner(*tokenizers)
+        align, ids = _aligner(*tokenizers)
         number, members, counts, best = shared.value
         place, shown, measured = {}, [], np.zeros((0, len(MEASURES)), np.int64)
+        names = np.array([*map(str, range(ids))], object)
 
-        def learn(new: list[str]) -> None:
+        def learn(new: Aligned) -> None:
             nonlocal measured
-            rows, pairs, owner = np.zeros((len(new), len(MEASURES)), np.int64), [], []
-            for i, (t, g) in enumerate(zip(new, align(new))):
-                place[t] = len(shown)
-                shown.append(None if g is None else ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in g))
-                if g is not None:
-                    links = [_pair(a, b) for x, y in g for a in x for b in y]
-                    pairs += links
-                    owner += [i] * len(links)
-                    rows[i, :4] = sum(len(x) for x, _ in g), sum(len(y) for _, y in g), len(g), len(links)
-            if pairs and len(members):
-                pairs, owner = np.array(pairs), np.array(owner)
-                at = number(pairs)
-                known = (at >= 0) & (members[at] == pairs)
-                np.add.at(rows[:, 4], owner[known], best[at[known]])
-                np.add.at(rows[:, 5], owner[known], counts[at[known]])
-            measured = np.concatenate([measured, rows])
+            place.update(zip(new.pieces, range(len(shown), len(shown) + len(new.pieces))))
+            place.update(dict.fromkeys(new.lost, -1))
+            shown.extend(_shown(new, names))
+            per_piece = lambda owner, weight=None: np.bincount(owner, weight, len(new.pieces)).astype(np.int64)
+            rows = [per_piece(new.piece[new.group_a]), per_piece(new.piece[new.group_b]), per_piece(new.piece), per_piece(new.owner)]
+            if len(members):
+                at = number(new.pairs)
+                known = (at >= 0) & (members[at] == new.pairs)
+                rows += [per_piece(new.owner[known], v[at[known]]) for v in (best, counts)]
+            else:
+                rows += [rows[0] * 0] * 2
+            measured = np.concatenate([measured, np.stack(rows, axis=1)])
 
         def compute(texts: list) -> list[list]:
             nonlocal measured
             sums, groups = [], []
             for cut in _portions(t and t.decode() for t in texts):
-                learn(list(set().union(*cut) - place.keys()))
+                learn(align(set().union(*cut) - place.keys()))
                 for held in cut:
-                    at = [place[t] for t in held]
-                    said = [shown[i] for i in at]
-                    whole = None not in said
-                    sums.append(measured[at].sum(axis=0) if at and whole else np.zeros(len(MEASURES), np.int64))
-                    groups.append(";".join(said) if whole else "")
+                    at = [*map(place.__getitem__, held)]
+                    whole = at and min(at) >= 0
+                    sums.append(measured[at].sum(axis=0) if whole else np.zeros(len(MEASURES), np.int64))
+                    groups.append("".join(map(shown.__getitem__, at))[:-1] if whole else "")
                 if len(place) > REMEMBERED:
                     place.clear()
                     shown.clear()
@@ -305,7 +352,7 @@ def align_tokenizers(
     pairs = _documents_per_pair(rows, "text", tokenizers).checkpoint()
     slices = max(1, -(-pairs.select("pair").distinct().count() // slice_pairs))
     for i in range(slices):
-        counted = _count(pairs.where(F.shiftright("pair", 32) % slices == i))
+        counted = _count(pairs.where(F.expr(f"pair DIV {PAIR}") % slices == i))
         if i == 0:
             rows = _with_links(rows, "text", tokenizers, counted, [*MEASURES, "groups"])
         else:
