@@ -17,15 +17,16 @@ therefore cut there, and a task encodes each distinct piece only once.
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
-from operator import itemgetter
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,29 +40,50 @@ SLICE_PAIRS = 1 << 22
 CHUNK = 1 << 16
 #: More than any token id.  A pair of ids is one number: A id * PAIR + B id.
 PAIR = 1 << 20
-#: Pieces and pairs a task remembers before it starts anew, and characters it cuts into pieces at once.
-REMEMBERED = 300_000
-CHARACTERS = 1 << 20
+#: Pieces and pairs a task remembers before it starts anew, and bytes of text it cuts into pieces at once.
+REMEMBERED = 600_000
+CHARACTERS = 1 << 21
 
 #: How the byte-level tokenizer splits text before it merges.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 BOUNDARY = re.compile(r"(?<=\S) ")
+#: Texts that can't simply be cut at every space: one follows white space, or is the first or last character.
+SPACED = r"^ | $|[\s\p{Z}\x{85}\x{1c}-\x{1f}] "
 
 
 def pieces(text: str) -> list[str]:
     """``text`` cut at every space that follows a non-space; each piece stands for itself with that space in front."""
-    cut = text.split(" ")
-    if all(cut):
-        ends = "".join(map(itemgetter(-1), cut))
-        if ends.split() == [ends]:  # no piece ends with white space
-            return cut
     cut = BOUNDARY.split(text)
     if len(cut) > 1 and not cut[-1].strip(" "):
         cut[-2:] = [f"{cut[-2]} {cut[-1]}"]  # spaces at the end belong to the last word
     return cut
 
 
+class Portion(NamedTuple):
+    """Some texts as numbers of their distinct pieces."""
+
+    rows: np.ndarray  # places of the texts that are not null or empty
+    sizes: np.ndarray  # pieces of each
+    codes: np.ndarray
+    names: list[str]
+
+
+def _portions(batches: Iterator[pa.Array]) -> Iterator[tuple[int, Portion]]:
+    """Numbers of texts and their pieces, for about ``CHARACTERS`` bytes of text at once."""
+    for texts in batches:
+        ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)) // CHARACTERS
+        for start, end in itertools.pairwise([0, *(np.flatnonzero(np.diff(ends)) + 1), len(texts)]):
+            part = texts[start:end]
+            spaced = pc.match_substring_regex(part, SPACED).fill_null(False).to_numpy(zero_copy_only=False)
+            some = pc.greater(pc.binary_length(part), 0).fill_null(False).to_numpy(zero_copy_only=False)
+            plain, other = np.flatnonzero(some & ~spaced), np.flatnonzero(some & spaced)
+            cut = [pc.split_pattern(part.take(pa.array(plain)), " "), pa.array([pieces(t.as_py()) for t in part.take(pa.array(other))], pa.list_(pa.string()))]
+            found = pa.concat_arrays([c.flatten() for c in cut]).dictionary_encode()
+            sizes = np.concatenate([c.value_lengths().to_numpy(zero_copy_only=False) for c in cut]).astype(np.int64)
+            yield end - start, Portion(np.append(plain, other), sizes, found.indices.to_numpy(), found.dictionary.to_pylist())
+
+
 def byte_level_tokens(file: bytes) -> dict[bytes, int]:
     """Bytes and ids of a byte-level BPE vocabulary, whose files write every byte as a printable character."""
     model = json.loads(file)["model"]
@@ -94,7 +116,7 @@ class Aligned(NamedTuple):
     owner: np.ndarray  # piece of each link
 
 
-def _aligner(byte_level: bytes, sentence_piece: bytes) -> tuple[Callable[[Iterable[str]], Aligned], int]:
+def _aligner(byte_level: bytes, sentence_piece: bytes) -> tuple[Callable[[list[str]], Aligned], int]:
     """A function that aligns distinct pieces of text, and the number of ids that tokens may have."""
     import sentencepiece
     import tiktoken
@@ -110,8 +132,8 @@ def _aligner(byte_level: bytes, sentence_piece: bytes) -> tuple[Callable[[Iterab
 
     def encode(new: list[str]) -> Iterator[tuple[list[str], list[int], list[int]]]:
         """Many pieces at a time; those around a lost one in ever smaller parts."""
-        alone = [t for t in new if t.endswith(" ")]  # their spaces would join those of the next piece
-        new = [t for t in new if not t.endswith(" ")]
+        alone = [t for t in new if t[-1] == " "]  # their spaces would join those of the next piece
+        new = [t for t in new if t[-1] != " "] if alone else new
         left = [new[i : i + 200] for i in range(0, len(new), 200)] + [[t] for t in alone]
         while left:
             texts = [" ".join(c) for c in left]
@@ -126,9 +148,9 @@ def _aligner(byte_level: bytes, sentence_piece: bytes) -> tuple[Callable[[Iterab
                     again += [c[: len(c) // 2], c[len(c) // 2 :]]
             left = again
 
-    def align(new: Iterable[str]) -> Aligned:
+    def align(new: list[str]) -> Aligned:
         found, lost, x, y = [], [], [], []
-        for c, p, q in encode(list(new)):
+        for c, p, q in encode(new):
             (found if p else lost).extend(c)
             x += p
             y += q
@@ -145,18 +167,6 @@ def _aligner(byte_level: bytes, sentence_piece: bytes) -> tuple[Callable[[Iterab
     return align, max(len(size_a), len(size_b))
 
 
-def _portions(texts: Iterator[str]) -> Iterator[list[list[str]]]:
-    """The pieces of each text, for about ``CHARACTERS`` of text at once."""
-    held, size = [], 0
-    for t in texts:
-        held.append(pieces(t) if t else [])
-        size += len(t or "")
-        if size > CHARACTERS:
-            yield held
-            held, size = [], 0
-    yield held
-
-
 def _documents_per_pair(docs: DataFrame, text: str, tokenizers: tuple[bytes, bytes]) -> DataFrame:
     """``pair, docs``: distinct linked pairs of each task, with the number of its documents that hold them."""
 
@@ -164,21 +174,21 @@ def _documents_per_pair(docs: DataFrame, text: str, tokenizers: tuple[bytes, byt
         (align, _), place = _aligner(*tokenizers), {}
         links, ends = np.zeros(0, np.int64), np.zeros(1, np.int64)  # pairs by piece, and where each piece ends
         pairs = docs = np.zeros(0, np.int64)
-        for cut in _portions(t.as_py() for b in batches for t in b.column(0)):
-            new = align(set().union(*cut) - place.keys())
+        for _, p in _portions(b.column(0) for b in batches):
+            new = align([t for t in p.names if t not in place])
             place |= zip(new.pieces, range(len(ends) - 1, len(ends) - 1 + len(new.pieces)))
             place |= dict.fromkeys(new.lost, -1)
             links = np.append(links, new.pairs)
             ends = np.append(ends, ends[-1] + np.cumsum(np.bincount(new.owner, minlength=len(new.pieces))))
-            held = [np.fromiter(map(place.__getitem__, set(c)), np.int64) for c in cut if c]
-            held = [h for h in held if h.min() >= 0]
-            if held:
-                at = np.concatenate(held)
-                size = ends[at + 1] - ends[at]
-                doc = np.repeat(np.repeat(np.arange(len(held)), [*map(len, held)]), size)
-                seen = np.unique(doc * PAIR**2 + links[np.repeat(ends[at], size) + _within(size)]) % PAIR**2
-                pairs, back = np.unique(np.append(pairs, seen), return_inverse=True)
-                docs = np.bincount(back, np.append(docs, np.ones(len(seen)))).astype(np.int64)
+            at = np.fromiter(map(place.__getitem__, p.names), np.int64, len(p.names))
+            doc = np.repeat(np.arange(len(p.sizes)), p.sizes)
+            whole = np.bincount(doc, at[p.codes] < 0, len(p.sizes)) == 0
+            held = np.unique((doc << 32 | p.codes)[whole[doc]])
+            doc, at = held >> 32, at[held & (1 << 32) - 1]
+            size = ends[at + 1] - ends[at]
+            seen = np.unique(np.repeat(doc, size) * PAIR**2 + links[np.repeat(ends[at], size) + _within(size)]) % PAIR**2
+            pairs, back = np.unique(np.append(pairs, seen), return_inverse=True)
+            docs = np.bincount(back, np.append(docs, np.ones(len(seen))), len(pairs)).astype(np.int64)
             if len(place) > REMEMBERED:
                 place.clear()
                 links, ends = links[:0], ends[:1]
@@ -269,7 +279,7 @@ def _count(pairs: DataFrame) -> tuple[PerfectHash, np.ndarray, np.ndarray, np.nd
     return number, members, counts, counts == highest[members // PAIR]
 
 
-def _shown(new: Aligned, names: np.ndarray) -> list[str]:
+def _shown(new: Aligned, names: np.ndarray) -> np.ndarray:
     """The groups of each piece as ``a1,a2|b1;a3|b2,b3;``; ``names`` are the ids as text."""
     last_a, last_b = (np.append(g[1:] != g[:-1], True)[: len(g)] for g in (new.group_a, new.group_b))
     group = np.append(new.group_a, new.group_b)
@@ -277,7 +287,7 @@ def _shown(new: Aligned, names: np.ndarray) -> list[str]:
     marks = np.array([",", "|", ";"], object)[np.append(last_a * 1, last_b * 2)]
     parts = (names[np.append(new.a, new.b)] + marks)[order].tolist()
     ends = np.cumsum(np.bincount(new.piece[group], minlength=len(new.pieces))).tolist()
-    return ["".join(parts[i:j]) for i, j in zip([0, *ends], ends)]
+    return np.array(["".join(parts[i:j]) for i, j in zip([0, *ends], ends)], object)
 
 
 MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
@@ -290,14 +300,14 @@ def _with_links(docs: DataFrame, text: str, tokenizers: tuple[bytes, bytes], cou
     def start() -> Callable[[list], list[list]]:
         align, ids = _aligner(*tokenizers)
         number, members, counts, best = shared.value
-        place, shown, measured = {}, [], np.zeros((0, len(MEASURES)), np.int64)
+        place, shown, measured = {}, np.zeros(0, object), np.zeros((0, len(MEASURES)), np.int64)
         names = np.array([*map(str, range(ids))], object)
 
         def learn(new: Aligned) -> None:
-            nonlocal measured
+            nonlocal measured, shown
             place.update(zip(new.pieces, range(len(shown), len(shown) + len(new.pieces))))
             place.update(dict.fromkeys(new.lost, -1))
-            shown.extend(_shown(new, names))
+            shown = np.append(shown, _shown(new, names))
             per_piece = lambda owner, weight=None: np.bincount(owner, weight, len(new.pieces)).astype(np.int64)
             rows = [per_piece(new.piece[new.group_a]), per_piece(new.piece[new.group_b]), per_piece(new.piece), per_piece(new.owner)]
             if len(members):
@@ -309,20 +319,26 @@ def _with_links(docs: DataFrame, text: str, tokenizers: tuple[bytes, bytes], cou
             measured = np.concatenate([measured, np.stack(rows, axis=1)])
 
         def compute(texts: list) -> list[list]:
-            nonlocal measured
-            sums, groups = [], []
-            for cut in _portions(t and t.decode() for t in texts):
-                learn(align(set().union(*cut) - place.keys()))
-                for held in cut:
-                    at = [*map(place.__getitem__, held)]
-                    whole = at and min(at) >= 0
-                    sums.append(measured[at].sum(axis=0) if whole else np.zeros(len(MEASURES), np.int64))
-                    groups.append("".join(map(shown.__getitem__, at))[:-1] if whole else "")
+            nonlocal measured, shown
+            sums, groups = [np.zeros((0, len(MEASURES)), np.int64)], []
+            for n, p in _portions([pa.array(texts, pa.binary()).cast(pa.string())]):
+                learn(align([t for t in p.names if t not in place]))
+                at = np.fromiter(map(place.__getitem__, p.names), np.int64, len(p.names))[p.codes]
+                ends = np.cumsum(p.sizes)
+                starts = ends - p.sizes
+                total, text = np.zeros((n, len(MEASURES)), np.int64), [""] * n
+                if len(at) and len(shown):
+                    whole = np.minimum.reduceat(at, starts) >= 0
+                    total[p.rows] = np.add.reduceat(measured[at], starts) * whole[:, None]
+                    said = shown[at].tolist()
+                    for row, i, j, w in zip(p.rows, starts, ends, whole):
+                        text[row] = "".join(said[i:j])[:-1] if w else ""
+                sums.append(total)
+                groups += text
                 if len(place) > REMEMBERED:
                     place.clear()
-                    shown.clear()
-                    measured = measured[:0]
-            values = dict(zip(MEASURES, np.array(sums, np.int64).reshape(-1, len(MEASURES)).T)) | {"groups": groups}
+                    shown, measured = shown[:0], measured[:0]
+            values = dict(zip(MEASURES, np.concatenate(sums).T)) | {"groups": groups}
             return [values[c] for c in columns]
 
         return compute
