@@ -30,9 +30,9 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from pulsegrid.llm.batches import load, with_text_columns
+from pulsegrid.llm.batches import load
 
 #: Pairs that are counted and broadcast at once (17 bytes each); more are handled in turn.
 SLICE_PAIRS = 1 << 22
@@ -41,8 +41,10 @@ CHUNK = 1 << 16
 #: More than any token id.  A pair of ids is one number: A id * PAIR + B id.
 PAIR = 1 << 20
 #: Pieces and pairs a task remembers before it starts anew, and bytes of text it cuts into pieces at once.
-REMEMBERED = 600_000
-CHARACTERS = 1 << 21
+REMEMBERED = 300_000
+CHARACTERS = 1 << 20
+#: Documents whose groups are put out together.
+ROWS = 1000
 
 #: How the byte-level tokenizer splits text before it merges.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -297,7 +299,7 @@ def _with_links(docs: DataFrame, text: str, tokenizers: tuple[bytes, bytes], cou
     """``docs`` with those of the columns ``MEASURES`` and ``groups`` that are named, links judged by the counted pairs."""
     shared = docs.sparkSession.sparkContext.broadcast(counted)
 
-    def start() -> Callable[[list], list[list]]:
+    def start() -> Callable[[pa.Array], list[pa.Array]]:
         align, ids = _aligner(*tokenizers)
         number, members, counts, best = shared.value
         place, shown, measured = {}, np.zeros(0, object), np.zeros((0, len(MEASURES)), np.int64)
@@ -318,10 +320,10 @@ def _with_links(docs: DataFrame, text: str, tokenizers: tuple[bytes, bytes], cou
                 rows += [rows[0] * 0] * 2
             measured = np.concatenate([measured, np.stack(rows, axis=1)])
 
-        def compute(texts: list) -> list[list]:
+        def compute(texts: pa.Array) -> list[pa.Array]:
             nonlocal measured, shown
             sums, groups = [np.zeros((0, len(MEASURES)), np.int64)], []
-            for n, p in _portions([pa.array(texts, pa.binary()).cast(pa.string())]):
+            for n, p in _portions([texts]):
                 learn(align([t for t in p.names if t not in place]))
                 at = np.fromiter(map(place.__getitem__, p.names), np.int64, len(p.names))[p.codes]
                 ends = np.cumsum(p.sizes)
@@ -339,12 +341,18 @@ def _with_links(docs: DataFrame, text: str, tokenizers: tuple[bytes, bytes], cou
                     place.clear()
                     shown, measured = shown[:0], measured[:0]
             values = dict(zip(MEASURES, np.concatenate(sums).T)) | {"groups": groups}
-            return [values[c] for c in columns]
+            return [pa.array(values[c]) for c in columns]
 
         return compute
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = start()
+        for b in batches:
+            for part in (b.slice(i, ROWS) for i in range(0, b.num_rows, ROWS)):
+                yield pa.RecordBatch.from_arrays([*part.columns, *compute(part.column(part.schema.names.index(text)))], names=[*part.schema.names, *columns])
+
     kinds = [StructField(c, StringType() if c == "groups" else LongType()) for c in columns]
-    return with_text_columns(docs, text, kinds, start)
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, *kinds]))
 
 
 def align_tokenizers(
