@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from pulsegrid.llm import exact, passages, simhash
@@ -29,9 +30,13 @@ def rows():
     return [*made, made[5], (None, base[0], None, None)]
 
 
-def test_exact_groups(spark, rows):
+@pytest.mark.parametrize("hashed", [F.xxhash64, lambda text: F.length(text).cast("bigint") % 3])
+def test_exact_groups(spark, rows, hashed):
+    """With a hash of three values nearly all texts collide and only their bytes tell them apart."""
     unique = [r for r in dict.fromkeys(rows) if r[0] is not None]
-    got = {r.doc_id: tuple(r)[1:] for r in exact.duplicate_groups(spark.createDataFrame(unique, SCHEMA), capacity=4).collect()}
+    docs = spark.createDataFrame(unique, SCHEMA)
+    got = {r.doc_id: tuple(r)[1:] for r in exact.duplicate_groups(docs, capacity=4, hashed=hashed).collect()}
+    assert {r.doc_id for r in exact.distinct_texts(docs, capacity=4, hashed=hashed).collect()} == {r[0] for r in got.values()}
     same = {}
     for k, t, *_ in unique:
         same.setdefault(t or "", []).append(k)
