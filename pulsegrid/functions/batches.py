@@ -105,6 +105,72 @@ def dedup_step(key, pdfs, state, window_us: int):
                                      "start_status", "resolved_at"])
 
 
+LIMIT_ROW = ["identifier", "us", "id", "status", "limit", "own"]
+LIMIT_STATE = ("identifier array<string>, us array<long>, id array<string>, status array<string>, limit array<int>, own array<boolean>, "
+               "prior array<long>")
+LIMIT_OUT = "identifier string, ts timestamp, id string, status string, limit int, prior long"
+
+
+def limit_step(key, pdfs, state, window_us: int, bucket_us: int):
+    """``applyInPandasWithState`` step of the rate limits of a share of all identifiers in one bucket of time.
+
+    The state holds the requests of the bucket and those of the last window before it (``own`` is false), so
+    late ones find their place.  Requests whose count is new or has changed are put out.  A timer removes the
+    state when no request of the bucket can arrive any more.
+    """
+    if state.hasTimedOut:
+        state.remove()
+        return
+    known = {r[2]: r for r in zip(*state.get)} if state.exists else {}
+    for p in pdfs:
+        for r in zip(*(p[c].tolist() for c in LIMIT_ROW)):
+            known.setdefault(r[2], (*r, -1))  # a request that came before is a copy
+    rows = sorted(known.values(), key=lambda r: r[:3])
+    kept, out, counted, first = [], [], 0, 0  # requests that count between rows[first] and this one
+    for *r, told in rows:
+        while rows[first][0] != r[0] or rows[first][1] <= r[1] - window_us:
+            counted -= rows[first][3] != "BLOCKED"
+            first += 1
+        kept.append((*r, counted))
+        if r[5] and counted != told:
+            out.append((*r[:5], counted))
+        counted += r[3] != "BLOCKED"
+    state.update(tuple(map(list, zip(*kept))))
+    state.setTimeoutTimestamp(max((int(key[1]) + 1) * bucket_us // 1000, state.getCurrentWatermarkMs() + 1))
+    if out:
+        yield pd.DataFrame(out, columns=["identifier", "ts", "id", "status", "limit", "prior"]).astype({"ts": "datetime64[us]"})
+
+
+SEGMENT_OUT = "prefix long, starts array<long>, codes array<string>"
+
+
+def flatten_ranges(pdf, prefix_size: int):
+    """Disjoint segments of one address prefix: the sorted first address of each, and the code of the narrowest range around it.
+
+    Rows hold the ranges that reach into the prefix (``first_ip, last_ip, code``).  A segment outside all
+    ranges has no code.  One pass over the sorted ends with a heap of the open ranges.
+    """
+    from heapq import heappop, heappush
+
+    prefix = int(pdf["prefix"].iloc[0])
+    low, high = prefix * prefix_size, (prefix + 1) * prefix_size
+    ranges = sorted(zip(pdf["first_ip"].clip(lower=low).tolist(), pdf["last_ip"].tolist(), (pdf["last_ip"] - pdf["first_ip"]).tolist(), pdf["code"].tolist()))
+    ends = sorted({low, *(r[0] for r in ranges), *(r[1] + 1 for r in ranges if r[1] + 1 < high)})
+    starts, codes, active, i = [], [], [], 0
+    for at in ends:
+        while i < len(ranges) and ranges[i][0] == at:
+            _, last, width, code = ranges[i]
+            heappush(active, (width, code, last))
+            i += 1
+        while active and active[0][2] < at:
+            heappop(active)
+        code = active[0][1] if active else None
+        if not codes or codes[-1] != code:
+            starts.append(at)
+            codes.append(code)
+    return pd.DataFrame({"prefix": [prefix], "starts": [starts], "codes": [codes]})
+
+
 AUDIT_OUT = "path string, length long, modificationTime timestamp, ok boolean, problem string"
 
 

@@ -127,3 +127,16 @@ def days_covering(df, as_of: _dt.datetime, seconds: float, column: str = "day"):
     lo = (as_of - _dt.timedelta(seconds=seconds)).date()
     return df.where(F.col(column).between(F.lit(lo), F.lit(as_of.date())))
 
+
+
+def count_at_most(values: str, value: Column) -> Column:
+    """How many entries of the sorted array column ``values`` are at most ``value``, by binary search."""
+    size = F.size(values)
+
+    def halve(s: Column, _: Column) -> Column:
+        middle = F.greatest(F.floor((s["low"] + s["high"] + 1) / 2).cast("int"), F.lit(1))
+        right = F.try_element_at(values, middle) <= value
+        return F.struct(F.when(right, middle).otherwise(s["low"]).alias("low"), F.when(right, s["high"]).otherwise(middle - 1).alias("high"))
+
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(size + 1)).cast("int"))
+    return F.aggregate(steps, F.struct(F.lit(0).alias("low"), size.alias("high")), halve)["low"]

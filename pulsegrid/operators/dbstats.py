@@ -384,6 +384,23 @@ def lock_waits(locks: DataFrame, sessions: DataFrame) -> DataFrame:
         head["query_start"].alias("blocker_since"))
 
 
+def connection_usage(snapshots: DataFrame) -> DataFrame:
+    """Daily mean and peak of active sessions per instance, against its mean connection limit."""
+    active = F.size(F.filter("sessions", lambda x: F.coalesce(x["state"] == "active", F.lit(False)))).cast("long")
+    a = snapshots.groupBy("instance", F.to_date("snapshot_ts").alias("day")).agg(
+        F.avg(active).alias("avg_active"), F.max(active).alias("peak_active"), F.avg("max_connections").alias("avg_limit"))
+    usage = F.when(F.col("avg_limit") > 0, 100 * F.col("avg_active") / F.col("avg_limit")).otherwise(0.0)
+    return a.withColumn("usage_pct", usage)
+
+
+CONNECTION_USAGE_SQL = """
+WITH s AS (SELECT instance, snapshot_ts::DATE AS day, len(list_filter(sessions, lambda x: coalesce(x.state = 'active', false))) AS active, max_connections
+           FROM db_snapshots),
+a AS (SELECT instance, day, avg(active) AS avg_active, max(active) AS peak_active, avg(max_connections) AS avg_limit FROM s GROUP BY 1, 2)
+SELECT *, CASE WHEN avg_limit > 0 THEN 100 * avg_active / avg_limit ELSE 0 END AS usage_pct FROM a
+"""
+
+
 def database_activity(snapshots: DataFrame) -> DataFrame:
     """What each instance did between consecutive snapshots: commits, rollbacks, deadlocks and the cache-hit share.
 
@@ -446,6 +463,7 @@ def _opened(snapshots: DataFrame, column: str) -> DataFrame:
     return snapshots.select("instance", "snapshot_ts", F.inline(column))
 
 
+connection_usage_report = table_job(connection_usage, ["db_snapshots"])
 database_activity_report = table_job(database_activity, ["db_snapshots"])
 
 

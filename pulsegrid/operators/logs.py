@@ -274,6 +274,24 @@ FROM a GROUP BY 1
 """
 
 
+def new_log_messages(logs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, window: int = DAY) -> DataFrame:
+    """Log messages as patterns, with every number as ``#``: how many lines and files have each, and whether it is new.
+
+    A pattern is new when its first dated line falls into the window before ``as_of``.
+    """
+    a = logs.groupBy(F.substring_index("file", "/", 1).alias("folder"), "level", F.regexp_replace("message", "[0-9]+", "#").alias("pattern")).agg(
+        F.count(F.lit(1)).alias("lines"), F.countDistinct("file").alias("files"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    return a.withColumn("is_new", F.coalesce(trailing("first_ts", as_of, window), F.lit(False)))
+
+
+NEW_LOG_MESSAGES_SQL = PARSED_SQL.replace("FROM log_lines)", "FROM log_lines UNION ALL SELECT file, line_no, line FROM service_logs)", 1) + f"""
+SELECT split_part(file, '/', 1) AS folder, level, regexp_replace(message, '[0-9]+', '#', 'g') AS pattern, count(*) AS lines,
+       count(DISTINCT file) AS files, min(ts) AS first_ts, max(ts) AS last_ts,
+       coalesce(min(ts) > {ASOF} - INTERVAL 24 HOUR AND min(ts) <= {ASOF}, false) AS is_new
+FROM parsed GROUP BY 1, 2, 3
+"""
+
+
 # --------------------------------------------------------------------------- daemon cycles
 
 CYCLE_OK = r"Cycle (\d+) completed successfully in (\d+) seconds"
@@ -281,7 +299,10 @@ CYCLE_FAIL = r"Cycle (\d+) (?:failed|error)"
 
 
 def daemon_cycle_stats(logs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, window: int = DAY, prefix: str = "daemon/") -> DataFrame:
-    """Per daemon file: last cycle, duration statistics, successes, failures and success ipct."""
+    """Per daemon file: last cycle, duration statistics, successes, failures and success share.
+
+    The last duration is that of the latest successful cycle, also when a failed one came later.
+    """
     line = F.col("line")
     ok = line.rlike(CYCLE_OK)
     bad = ~ok & line.rlike(CYCLE_FAIL)
@@ -292,13 +313,13 @@ def daemon_cycle_stats(logs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, wind
     )
     d = F.col("duration")
     a = c.groupBy("file").agg(
-        F.max_by(F.struct("cycle", "duration"), F.struct("ts", "line_no")).alias("last"),
+        F.max_by("cycle", F.struct("ts", "line_no")).alias("last_cycle"),
+        F.max_by("duration", F.when(F.col("ok"), F.struct("ts", "line_no"))).alias("last_duration"),
         F.avg(d.cast("double")).alias("avg_duration"), F.min(d).alias("min_duration"), F.max(d).alias("max_duration"),
         F.count_if("ok").alias("successes"), F.count_if(~F.col("ok")).alias("failures"),
     )
     return a.select(
-        "file", F.col("last.cycle").alias("last_cycle"), F.col("last.duration").alias("last_duration"),
-        "avg_duration", "min_duration", "max_duration", "successes", "failures",
+        "file", "last_cycle", "last_duration", "avg_duration", "min_duration", "max_duration", "successes", "failures",
         ipct(F.col("successes"), F.col("successes") + F.col("failures")).alias("success_pct"),
     )
 
@@ -312,17 +333,17 @@ DAEMON_CYCLE_STATS_SQL = PARSED_SQL + f"""
                THEN regexp_extract(line, 'Cycle (\\d+) completed successfully in (\\d+) seconds', 2)::BIGINT END AS duration
    FROM parsed WHERE starts_with(file, 'daemon/') AND {IN_24H}
      AND (regexp_matches(line, 'Cycle (\\d+) completed successfully in (\\d+) seconds') OR regexp_matches(line, 'Cycle (\\d+) (?:failed|error)')))
-SELECT file, arg_max_null(cycle, (ts, line_no)) AS last_cycle, arg_max_null(duration, (ts, line_no)) AS last_duration,
+SELECT file, arg_max_null(cycle, (ts, line_no)) AS last_cycle, arg_max(duration, (ts, line_no)) FILTER (WHERE ok) AS last_duration,
        avg(duration::DOUBLE) AS avg_duration, min(duration) AS min_duration, max(duration) AS max_duration,
        count(*) FILTER (WHERE ok) AS successes, count(*) FILTER (WHERE NOT ok) AS failures,
        (100 * successes) // nullif(successes + failures, 0) AS success_pct
 FROM c GROUP BY file
 """
 
-NOTES_TOTAL = [r"(\d+) notes processed", r"Processed (\d+) notes"]
-NOTES_NEW = [r"(\d+) new notes"]
-NOTES_UPDATED = [r"(\d+) updated notes"]
-COMMENTS = [r"(\d+) comments processed", r"Processed (\d+) comments"]
+NOTES_TOTAL = r"(\d+) notes processed"
+NOTES_NEW = r"(\d+) new notes"
+NOTES_UPDATED = r"(\d+) updated notes"
+COMMENTS = r"Processed (\d+) comments"
 UPLOAD_NOTES = r"\|\s*(\d+)\s*\|\s*Uploaded new notes"
 UPLOAD_COMMENTS = r"\|\s*(\d+)\s*\|\s*Uploaded new comments"
 NOTES_BEFORE = r"\|\s*(\d+)\s*\|\s*current notes - before"
@@ -330,6 +351,7 @@ NOTES_AFTER = r"\|\s*(\d+)\s*\|\s*current notes - after"
 COMMENTS_BEFORE = r"\|\s*(\d+)\s*\|\s*current comments - before"
 COMMENTS_AFTER = r"\|\s*(\d+)\s*\|\s*current comments - after"
 CYCLE_END = rf"{CYCLE_OK}|{CYCLE_FAIL}"
+CYCLE_OK_SECONDS = r"Cycle \d+ completed successfully in (\d+) seconds"
 # Lines per block when numbering cycle segments.
 LINE_BLOCK = 100_000
 
@@ -339,22 +361,6 @@ CYCLE_START = r"Cycle (\d+) started"
 DAEMONS = ("daemon/", "loader/")
 
 
-def cycles(logs: DataFrame, prefixes: tuple[str, ...] = DAEMONS) -> DataFrame:
-    """Daemon lines tagged with their cycle segment.
-
-    A segment ends with an end line and begins with a start line, where the daemon
-    writes one, so a cycle that never ended does not leave its lines to the next.
-    Both are counted per block of line numbers with a carried offset, which
-    spreads a long file over several tasks.
-    """
-    line = F.col("line")
-    d = logs.where(under(*prefixes)).withColumn("is_end", line.rlike(CYCLE_END))
-    block = (F.col("line_no") / F.lit(LINE_BLOCK)).cast("long")
-    end = F.coalesce(F.col("is_end"), F.lit(False)).cast("long")
-    bounds = end + F.coalesce(line.rlike(CYCLE_START), F.lit(False)).cast("long")
-    return running_sum(d, ["file"], ["line_no"], bounds, block, "segment").withColumn("segment", F.col("segment") - end)
-
-
 def cycle_volumes(logs: DataFrame, prefixes: tuple[str, ...] = DAEMONS) -> DataFrame:
     """Notes (total, new, updated), comments and notes per second for every daemon cycle.
 
@@ -362,19 +368,24 @@ def cycle_volumes(logs: DataFrame, prefixes: tuple[str, ...] = DAEMONS) -> DataF
     without either, after minus before snapshots are used, and a falling count adds
     nothing.  A positive new + updated overrides the total.  A cycle without an end
     line has no end time, duration or speed.
+
+    A cycle begins with a start line, where the daemon writes one, and ends with an
+    end line, so one that never ended does not leave its lines to the next.  Only lines
+    with a number or a mark are kept, without their text; cycles are numbered per block
+    of lines with a carried offset, which spreads a long file over several tasks.
     """
-    t = cycles(logs, prefixes)
     line = F.col("line")
-    t = t.select(
-        "file", "segment", "is_end", "ts", "line_no",
-        _first_num(line, NOTES_TOTAL).alias("total"), _first_num(line, NOTES_NEW).alias("new"),
-        _first_num(line, NOTES_UPDATED).alias("upd"), _first_num(line, COMMENTS).alias("comments"),
-        _num(line, UPLOAD_NOTES).alias("up_notes"), _num(line, UPLOAD_COMMENTS).alias("up_comments"),
-        _num(line, NOTES_BEFORE).alias("nb"), _num(line, NOTES_AFTER).alias("na"),
-        _num(line, COMMENTS_BEFORE).alias("cb"), _num(line, COMMENTS_AFTER).alias("ca"),
-        F.coalesce(_num(line, CYCLE_OK, 1), _num(line, CYCLE_FAIL, 1), _num(line, CYCLE_START, 1)).alias("cycle"),
-        F.when(F.col("is_end"), _num(line, CYCLE_OK, 2)).alias("duration"),
-    )
+    numbers = {
+        "total": NOTES_TOTAL, "new": NOTES_NEW, "upd": NOTES_UPDATED, "comments": COMMENTS, "up_notes": UPLOAD_NOTES, "up_comments": UPLOAD_COMMENTS,
+        "nb": NOTES_BEFORE, "na": NOTES_AFTER, "cb": COMMENTS_BEFORE, "ca": COMMENTS_AFTER, "duration": CYCLE_OK_SECONDS,
+    }
+    t = logs.where(under(*prefixes)).select(
+        "file", "ts", "line_no", line.rlike(CYCLE_END).alias("is_end"), line.rlike(CYCLE_START).alias("is_start"),
+        _first_num(line, [CYCLE_OK, CYCLE_FAIL, CYCLE_START]).alias("cycle"), *[_num(line, p).alias(n) for n, p in numbers.items()])
+    t = t.where(F.col("is_end") | F.col("is_start") | F.coalesce(*numbers).isNotNull())
+    end = F.col("is_end").cast("long")
+    t = running_sum(t, ["file"], ["line_no"], end + F.col("is_start").cast("long"), (F.col("line_no") / LINE_BLOCK).cast("long"), "segment")
+    t = t.withColumn("segment", F.col("segment") - end)
     a = t.groupBy("file", "segment").agg(
         F.max("cycle").alias("cycle"),
         F.max(F.when(F.col("is_end"), F.col("ts"))).alias("ended_at"),
@@ -854,7 +865,7 @@ ETL_RUN_STATS_SQL = PARSED_SQL + f"""
                THEN regexp_extract(line, 'ETL.*?(?:completed successfully|finished) in (\\d+) seconds', 1)::BIGINT END AS duration
    FROM parsed WHERE starts_with(file, 'etl/') AND {IN_24H}
      AND regexp_matches(line, 'ETL.*?(?:completed successfully|finished) in (\\d+) seconds|ETL.*?(?:failed|error|FATAL)'))
-SELECT file, arg_max_null(execution, (ts, line_no)) AS last_execution, arg_max_null(duration, (ts, line_no)) AS last_duration,
+SELECT file, arg_max_null(execution, (ts, line_no)) AS last_execution, arg_max(duration, (ts, line_no)) FILTER (WHERE ok) AS last_duration,
        avg(duration::DOUBLE) AS avg_duration, min(duration) AS min_duration, max(duration) AS max_duration,
        count(*) FILTER (WHERE ok) AS successes, count(*) FILTER (WHERE NOT ok) AS failures,
        (100 * count(*) FILTER (WHERE ok)) // count(*) AS success_pct,
@@ -906,6 +917,7 @@ api_log_metrics_report = _logs(api_log_metrics)
 api_log_volumes_report = _logs(api_log_volumes)
 daemon_cycle_stats_report = _logs(daemon_cycle_stats)
 cycle_volumes_report = _all_logs(cycle_volumes)
+new_log_messages_report = _all_logs(new_log_messages)
 etl_volumes_report = _logs(etl_volumes)
 stage_timings_report = _logs(stage_timings)
 log_validations_report = _logs(log_validations)

@@ -821,6 +821,41 @@ FROM p GROUP BY hour HAVING count(*) >= 2
 """
 
 
+def _median(values: Column) -> Column:
+    v = F.array_sort(values)
+    n = F.size(v)
+    return (F.get(v, F.floor((n - 1) / 2).cast("int")) + F.get(v, F.floor(n / 2).cast("int"))) / 2
+
+
+def metric_anomalies(samples: DataFrame, days: int = 14, least: int = 5, deviations: float = 3.0) -> DataFrame:
+    """Hours whose mean leaves the usual range of the series at that time of day.
+
+    An hour is held against the same hour of the ``days`` dates before it: their median, and the median distance
+    from it, which 1.4826 turns into a standard deviation for normal values.  Both stand up to single outliers.
+    """
+    date = F.date_diff(F.to_date("hour"), F.lit(dt.date(1970, 1, 1)))
+    w = Window.partitionBy(*SERIES, F.hour("hour")).orderBy(date).rangeBetween(-days, -1)
+    h = hourly_rollup(samples).select(*SERIES, "hour", "avg_value", F.collect_list("avg_value").over(w).alias("past"))
+    h = h.where(F.size("past") >= least).withColumn("usual_value", _median(F.col("past")))
+    h = h.withColumn("spread", _median(F.transform("past", lambda x: F.abs(x - F.col("usual_value")))))
+    away = F.col("avg_value") - F.col("usual_value")
+    return h.where((F.col("spread") > 0) & (F.abs(away) > round(1.4826 * deviations, 4) * F.col("spread"))).select(
+        *SERIES, "hour", "avg_value", "usual_value", "spread", F.when(away > 0, "high").otherwise("low").alias("direction"))
+
+
+METRIC_ANOMALIES_SQL = """
+WITH h AS (SELECT component, metric_name, date_trunc('hour', ts) AS hour, avg(metric_value::DOUBLE) AS v
+           FROM metric_samples WHERE metric_value IS NOT NULL GROUP BY 1, 2, 3),
+p AS (SELECT h.component, h.metric_name, h.hour, h.v, o.v AS past
+      FROM h JOIN h AS o ON h.component = o.component AND h.metric_name = o.metric_name AND hour(h.hour) = hour(o.hour)
+       AND date_diff('day', o.hour, h.hour) BETWEEN 1 AND 14),
+m AS (SELECT component, metric_name, hour, v, median(past) AS usual, list(past) AS past FROM p GROUP BY 1, 2, 3, 4 HAVING count(*) >= 5),
+s AS (SELECT component, metric_name, hour, v, usual, median(abs(x - usual)) AS spread FROM (SELECT *, unnest(past) AS x FROM m) GROUP BY 1, 2, 3, 4, 5)
+SELECT component, metric_name, hour, v AS avg_value, usual AS usual_value, spread, CASE WHEN v > usual THEN 'high' ELSE 'low' END AS direction
+FROM s WHERE spread > 0 AND abs(v - usual) > 4.4478 * spread
+"""
+
+
 def month_over_month(samples: DataFrame) -> DataFrame:
     """Monthly means per series and the difference from the previous calendar month."""
     monthly = (
@@ -1048,6 +1083,7 @@ validation_board_report = table_job(validation_board, ["metric_samples"])
 counter_change_report = table_job(counter_change, ["metric_samples"])
 
 
+metric_anomalies_report = table_job(metric_anomalies, ["metric_samples"])
 month_over_month_report = table_job(month_over_month, ["metric_samples"])
 
 

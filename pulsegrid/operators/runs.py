@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.expr import (
     DEFAULT_AS_OF,
+    MICROS,
     hour_floor,
     pct,
     status_kind,
@@ -23,6 +24,7 @@ from pulsegrid.functions.expr import (
     whole_seconds,
 )
 from pulsegrid.functions.ordered import next_after, previous_value
+from pulsegrid.functions.quantiles import exact_percentiles
 from pulsegrid.sources.tables import read_table, table_job
 from pulsegrid.functions.sqlref import normalise_module
 
@@ -509,4 +511,54 @@ SELECT 'marts', NULL, max(age), NULL, avg(age), count(*) FILTER (WHERE band IN (
 warehouse_freshness_report = table_job(warehouse_freshness, ["job_runs"])
 
 
+LAG_STEPS = (("process_api_notes",), ("etl_incremental", "etl_full_load"), ("datamart_countries",))
+
+
+def note_to_mart_lag(notes: DataFrame, job_runs: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+                     steps: tuple[tuple[str, ...], ...] = LAG_STEPS) -> DataFrame:
+    """How long notes take from creation into the database, the facts and the country mart, per day of creation.
+
+    Each step is the first successful run of its jobs after the step before it.  The runs are chained once, from the
+    last step back, so a note only looks up the run that loaded it.  Notes older than the first load are left out.
+    """
+    runs = classify(job_runs).where((F.col("kind") == "success") & (F.col("execution_time") <= ts_lit(as_of)))
+    step = F.coalesce(*[F.when(F.col("job_name").isin(*names), i) for i, names in enumerate(steps)])
+    runs = runs.select(F.lit(1).alias("k"), F.col("execution_time").alias("ts"), step.alias("step")).where("step IS NOT NULL").distinct()
+    day = F.to_date("ts")
+    runs = next_after(runs, ["k"], "ts", F.col("step") == 2, F.col("ts"), day, "mart_at")
+    runs = next_after(runs, ["k"], "ts", F.col("step") == 1, F.struct("ts", "mart_at"), day, "facts")
+    loads = runs.where("step = 0").select("k", "ts", F.struct(F.col("ts").alias("at"), F.col("facts.ts").alias("facts_at"), "facts.mart_at").alias("load"))
+    first = loads.agg(F.min("ts")).first()[0]
+    created = notes.where(F.col("created_at").between(F.lit(first).cast("timestamp"), ts_lit(as_of))).select(F.lit(1).alias("k"), F.col("created_at").alias("ts"))
+    n = next_after(created.unionByName(loads, allowMissingColumns=True), ["k"], "ts", F.col("load").isNotNull(), F.col("load"), F.date_trunc("hour", "ts"), "seen")
+    n = n.where("load IS NULL").select(day.alias("day"), "ts", "seen.*")
+    seconds = lambda a, b: (F.unix_micros(b) - F.unix_micros(a)) / MICROS
+    total = seconds("ts", "mart_at")
+    means = n.groupBy("day").agg(
+        F.count(F.lit(1)).alias("notes"), F.count("mart_at").alias("visible"), F.avg(seconds("ts", "at")).alias("load_seconds"),
+        F.avg(seconds("at", "facts_at")).alias("facts_seconds"), F.avg(seconds("facts_at", "mart_at")).alias("mart_seconds"))
+    return means.join(exact_percentiles(n, ["day"], total, (0.95,), ["total_p95"]), "day", "left")
+
+
+NOTE_TO_MART_LAG_SQL = """
+WITH r AS (SELECT DISTINCT job_name, execution_time AS done_at FROM job_runs
+           WHERE lower(trim(status)) = 'success' AND execution_time <= TIMESTAMPTZ '2024-04-01 00:00:00+00'),
+l AS (SELECT done_at FROM r WHERE job_name = 'process_api_notes'),
+f AS (SELECT DISTINCT done_at FROM r WHERE job_name IN ('etl_incremental', 'etl_full_load')),
+m AS (SELECT done_at FROM r WHERE job_name = 'datamart_countries'),
+n AS (SELECT created_at::DATE AS day, created_at AS c FROM notes
+      WHERE created_at <= TIMESTAMPTZ '2024-04-01 00:00:00+00' AND created_at >= (SELECT min(done_at) FROM l)),
+a AS (SELECT n.*, l.done_at AS l FROM n ASOF LEFT JOIN l ON n.c < l.done_at),
+b AS (SELECT a.*, f.done_at AS f FROM a ASOF LEFT JOIN f ON a.l < f.done_at),
+c AS (SELECT b.*, m.done_at AS m FROM b ASOF LEFT JOIN m ON b.f < m.done_at)
+SELECT day, count(*) AS notes, count(m) AS visible, avg((epoch_us(l) - epoch_us(c)) / 1e6) AS load_seconds,
+       avg((epoch_us(f) - epoch_us(l)) / 1e6) AS facts_seconds, avg((epoch_us(m) - epoch_us(f)) / 1e6) AS mart_seconds,
+       quantile_cont((epoch_us(m) - epoch_us(c)) / 1e6, 0.95) AS total_p95
+FROM c GROUP BY 1
+"""
+
+
+note_to_mart_lag_report = table_job(note_to_mart_lag, ["notes", "job_runs"])
+
+
 normalise_module(globals())

@@ -18,7 +18,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.expr import DEFAULT_AS_OF, blank, bucket_floor, days_covering, hour_floor, ipct, norm, trailing, ts_lit
+from pulsegrid.functions.batches import SEGMENT_OUT, flatten_ranges
+from pulsegrid.functions.expr import DEFAULT_AS_OF, blank, bucket_floor, count_at_most, days_covering, hour_ceil, hour_floor, ipct, norm, trailing, ts_lit
 from pulsegrid.sources.tables import read_table, table_job
 from pulsegrid.functions.sqlref import normalise_module
 
@@ -58,23 +59,31 @@ def identifier(api_key: Column, ip: Column, endpoint: Column) -> Column:
     )
 
 
-def ingest_security_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split events into valid rows (normalised, with identifier) and rejected rows with a reason."""
-    r = raw.dropDuplicates(["id"]).withColumn("et", norm("event_type")).withColumn("ip", F.trim("ip_address"))
+def _checked_events(raw: DataFrame) -> DataFrame:
+    """Events with their type and IP normalised as ``et`` and ``ip``, and the reason to reject them or null."""
+    r = raw.withColumn("et", norm("event_type")).withColumn("ip", F.trim("ip_address"))
     reason = (
         F.when(~F.coalesce(F.col("et").isin(EVENT_TYPES), F.lit(False)), "invalid_type")
         .when(F.col("ip").isNull(), "missing_ip")
         .when(~valid_ip(F.col("ip")), "invalid_ip")
         .when(F.col("ts").isNull(), "missing_ts")
     )
-    r = r.withColumn("reject_reason", reason)
-    valid = r.where(F.col("reject_reason").isNull()).select(
+    return r.withColumn("reject_reason", reason)
+
+
+def valid_events(raw: DataFrame) -> DataFrame:
+    """Valid events, normalised and with identifier; copies stay."""
+    return _checked_events(raw).where(F.col("reject_reason").isNull()).select(
         "id", F.col("et").alias("event_type"), F.col("ip").alias("ip_address"), "endpoint", "user_agent", "http_status",
         F.coalesce("request_count", F.lit(1)).alias("request_count"),
         identifier(F.col("api_key"), F.col("ip"), F.col("endpoint")).alias("identifier"), "ts",
     )
-    rejected = r.where(F.col("reject_reason").isNotNull()).drop("et", "ip")
-    return valid, rejected
+
+
+def ingest_security_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split events into valid rows (normalised, with identifier) and rejected rows with a reason, without copies."""
+    distinct = raw.dropDuplicates(["id"])
+    return valid_events(distinct), _checked_events(distinct).where(F.col("reject_reason").isNotNull()).drop("et", "ip")
 
 
 # --------------------------------------------------------------------------- IP lists
@@ -199,13 +208,16 @@ def tag_ip_status(df: DataFrame, actions: DataFrame, ip: str = "ip_address", ts:
     the bucket keys and once more for the rows, and never joined back.  Buckets
     are ``bucket_seconds`` long (a minute), so a busy IP's events spread over
     one task per minute.  The seed state of a bucket is found per (IP, day),
-    with the last change point of the IP's earlier days carried in.
+    with the last change point of the IP's earlier days carried in.  Rows whose
+    IP was never on a list are NORMAL and take no part in any of that.
     """
     pts = list_change_points(actions)
+    listed = _actions(actions).select(F.col("ip_address").alias(ip)).where(F.col(ip).isNotNull()).distinct()
+    others = df.join(listed, ip, "left_anti").select(*df.columns, F.lit("NORMAL").alias("status"), F.lit(None).cast("string").alias("list_type"))
+    df = df.join(listed, ip, "left_semi").select(*df.columns)
     state_t = pts.schema["state"].dataType
     payload_t = df.select(F.struct(*df.columns).alias("p")).schema["p"].dataType
     keys = df.select(F.col(ip).alias("_ip"), bucket_floor(ts, bucket_seconds).alias("_h")).where(F.col("_h").isNotNull()).distinct()
-    keys = keys.join(pts.select(F.col("ip_address").alias("_ip")).distinct(), "_ip", "left_semi")
     # State at the start of each bucket that has events: the last change point strictly before it.
     seed = keys.select("_ip", F.col("_h").alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast(state_t).alias("_st"), "_h").unionByName(
         pts.select(F.col("ip_address").alias("_ip"), F.col("point_ts").alias("_t"), F.lit(1).alias("_kind"), F.col("state").alias("_st"),
@@ -235,7 +247,30 @@ def tag_ip_status(df: DataFrame, actions: DataFrame, ip: str = "ip_address", ts:
     live = F.coalesce(F.col("_cur.has"), F.lit(False)) & (e["expires_at"].isNull() | (e["expires_at"] > F.col("_t")))
     lt = F.when(live, e["list_type"])
     status = F.when(lt == "whitelist", "WHITELISTED").when(lt.isin("blacklist", "temp_block"), "BLOCKED").otherwise("NORMAL")
-    return tagged.select(*[F.col("_p")[c].alias(c) for c in df.columns], status.alias("status"), lt.alias("list_type"))
+    return tagged.select(*[F.col("_p")[c].alias(c) for c in df.columns], status.alias("status"), lt.alias("list_type")).unionByName(others)
+
+
+def list_history(actions: DataFrame) -> DataFrame:
+    """Every change of an IP's list entry in one row per IP: ``ip_address, since, entries``, both arrays in time order.
+
+    The entry from ``since[i]`` on is ``entries[i]``, null when the IP is on no list.  It serves lookups row by
+    row, as in streams; actions that leave an entry as it was take no room.
+    """
+    pts = list_change_points(actions).select("ip_address", F.struct(F.col("point_ts").alias("ts"), F.col("state.entry").alias("entry")).alias("p"))
+    pts = pts.where(F.col("ip_address").isNotNull() & F.col("p.ts").isNotNull())
+    before = F.lag("p.entry").over(Window.partitionBy("ip_address").orderBy("p.ts"))
+    pts = pts.withColumn("before", before).where(~F.col("p.entry").eqNullSafe(F.col("before")))
+    h = pts.groupBy("ip_address").agg(F.array_sort(F.collect_list("p")).alias("h"))
+    return h.select("ip_address", F.col("h.ts").alias("since"), F.col("h.entry").alias("entries"))
+
+
+def live_status(ts: Column) -> Column:
+    """WHITELISTED, BLOCKED or NORMAL at ``ts``, for rows joined with :func:`list_history`."""
+    n = count_at_most("since", ts)
+    entry = F.when(n > 0, F.try_element_at("entries", n))
+    live = entry["expires_at"].isNull() | (entry["expires_at"] > ts)
+    return F.when(live & (entry["list_type"] == "whitelist"), "WHITELISTED").when(
+        live & entry["list_type"].isin("blacklist", "temp_block"), "BLOCKED").otherwise("NORMAL")
 
 
 def ip_status(requests: DataFrame, actions: DataFrame) -> DataFrame:
@@ -254,23 +289,23 @@ def trailing_prior_count(df: DataFrame, key: str, ts: str, tiebreak: str, counte
 
     Only rows where ``counted`` is true are counted.  Rows are bucketed by W.
     Each row enters its own bucket and leaves in the next one, W later (one
-    ``explode``, no second pass over the input).  The count is what the bucket
-    before left behind, plus entries, minus exits up to the row: one running sum
-    per (key, bucket), linear in its rows.
+    ``explode``, no second pass over the input); only entries carry the row's
+    columns.  The count is what the bucket before left behind, plus entries,
+    minus exits up to the row: one running sum per (key, bucket), linear in its rows.
     """
     w_us = window * 1_000_000
-    d = df.withColumn("_us", F.unix_micros(ts)).withColumn("_c", F.coalesce(counted, F.lit(False)).cast("long"))
-    b = F.floor(F.col("_us") / F.lit(w_us)).cast("long")
-    u = d.withColumn("_x", F.explode(F.array(
-        F.struct(b.alias("b"), F.col("_us").alias("at"), F.lit(1).alias("own")),
-        F.struct((b + 1).alias("b"), (F.col("_us") + w_us).alias("at"), F.lit(0).alias("own")))))
-    u = u.select("*", F.col("_x.b").alias("_b"), F.col("_x.at").alias("_at"), F.col("_x.own").alias("_own")).drop("_x")
+    us = F.unix_micros(ts)
+    b = F.floor(us / F.lit(w_us)).cast("long")
+    row = F.struct(*[F.col(c) for c in df.columns if c != key])
+    u = df.select(key, F.coalesce(counted, F.lit(False)).cast("long").alias("_c"), F.inline(F.array(
+        F.struct(b.alias("_b"), us.alias("_at"), F.lit(1).alias("_own"), row.alias("_row")),
+        F.struct((b + 1).alias("_b"), (us + w_us).alias("_at"), F.lit(0).alias("_own"), F.lit(None).alias("_row")))))
     part = Window.partitionBy(key, "_b")
-    before = part.orderBy("_at", "_own", tiebreak).rowsBetween(Window.unboundedPreceding, -1)
+    before = part.orderBy("_at", "_own", f"_row.{tiebreak}").rowsBetween(Window.unboundedPreceding, -1)
     left_behind = F.sum(F.when(F.col("_own") == 0, F.col("_c")).otherwise(0)).over(part)
     running = F.sum(F.when(F.col("_own") == 0, -F.col("_c")).otherwise(F.col("_c"))).over(before)
-    u = u.withColumn("prior", left_behind + F.coalesce(running, F.lit(0)))
-    return u.where(F.col("_own") == 1).drop("_us", "_c", "_b", "_at", "_own")
+    u = u.withColumn("prior", left_behind + F.coalesce(running, F.lit(0))).where(F.col("_own") == 1)
+    return u.select(*[F.col(c) if c == key else F.col("_row")[c].alias(c) for c in df.columns], "prior")
 
 
 def rate_limit_decisions(requests: DataFrame, actions: DataFrame, window: int = MINUTE, burst: int = 10,
@@ -281,23 +316,87 @@ def rate_limit_decisions(requests: DataFrame, actions: DataFrame, window: int =
     block-list denials do not.  Allow-listed and blocked IPs get their list
     decision and no count.
     """
-    valid, _ = ingest_security_events(requests)
-    r = valid.where(F.col("event_type") == "rate_limit")
-    r = tag_ip_status(r, actions)
-    counted = F.col("status") != "BLOCKED"
-    r = trailing_prior_count(r, "identifier", "ts", "id", counted, window)
-    ident = F.col("identifier")
-    limit = (
-        F.when(ident.startswith("api_key:"), limits["api_key"])
-        .when(ident == F.col("ip_address"), limits["ip"])
-        .otherwise(limits["ip_endpoint"])
-    )
-    n = F.col("prior")
+    # Copies are equal in all columns, so other events go before copies are looked for.
+    valid, _ = ingest_security_events(requests.where(norm("event_type") == "rate_limit"))
+    r = tag_ip_status(valid.select("id", "ip_address", "identifier", "ts"), actions)
+    r = trailing_prior_count(r.withColumn("limit", request_limit(limits)), "identifier", "ts", "id", F.col("status") != "BLOCKED", window)
+    return decided(r, burst)
+
+
+def request_limit(limits: dict[str, int] = LIMITS) -> Column:
+    """Requests a minute that the row's kind of identifier may make."""
+    who = F.col("identifier")
+    return F.when(who.startswith("api_key:"), limits["api_key"]).when(who == F.col("ip_address"), limits["ip"]).otherwise(limits["ip_endpoint"])
+
+
+def decided(rows: DataFrame, burst: int) -> DataFrame:
+    """Decisions from ``status``, ``prior`` and ``limit``."""
+    n, limit = F.col("prior"), F.col("limit")
     decision = (
         F.when(F.col("status") == "WHITELISTED", "whitelisted").when(F.col("status") == "BLOCKED", "blocked")
         .when(n >= limit + burst, "deny").when(n >= limit, "burst").otherwise("allow")
     )
-    return r.select("id", "identifier", "ts", F.when(F.col("status") == "NORMAL", n).alias("prior"), decision.alias("decision"))
+    return rows.select("id", "identifier", "ts", F.when(F.col("status") == "NORMAL", n).alias("prior"), decision.alias("decision"))
+
+
+def prior_since_reset(requests: DataFrame, resets: DataFrame, window: int = MINUTE) -> DataFrame:
+    """Add ``prior`` to ``requests(id, ip_address, ts)``: the IP's earlier requests (by ts, then id) with ts in (t - W, t]
+    that no reset of the IP has removed.
+
+    A reset ``(ip_address, ts)`` at r removes the requests up to r from the count of every request from r on.
+    Requests and resets meet in (IP, bucket of W) partitions.  After a reset in its own bucket a request
+    counts that bucket alone; before one, it adds what the bucket before left behind, of which only the
+    requests after the last reset there are sent over.
+    """
+    w_us = window * 1_000_000
+    us = F.unix_micros("ts")
+    rows = requests.select("ip_address", us.alias("at"), F.lit(1).alias("own"), "id").unionByName(
+        resets.select("ip_address", us.alias("at"), F.lit(2).alias("own"), F.lit(None).cast("string").alias("id")))
+    b = F.floor(F.col("at") / F.lit(w_us)).cast("long")
+    rows = rows.withColumn("b", b)
+    part = Window.partitionBy("ip_address", "b")
+    last_reset = F.max(F.when(F.col("own") == 2, F.col("at"))).over(part)
+    stays = (F.col("own") == 1) & F.coalesce(F.col("at") > F.col("last_reset"), F.lit(True))
+    leaves = F.struct((F.col("b") + 1).alias("b"), (F.col("at") + w_us).alias("at"), F.lit(0).alias("own"), F.lit(None).alias("id"))
+    rows = rows.withColumn("last_reset", last_reset).select(
+        "ip_address", F.inline(F.when(stays, F.array(F.struct("b", "at", "own", "id"), leaves)).otherwise(F.array(F.struct("b", "at", "own", "id")))))
+    entered, left = F.when(F.col("own") == 1, 1).otherwise(0), F.when(F.col("own") == 0, 1).otherwise(0)
+    upto = part.orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    before = part.orderBy("at", "own", "id").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.select("*", F.sum(entered).over(upto).alias("upto"), F.coalesce(F.sum(entered).over(before), F.lit(0)).alias("before"),
+                       (F.sum(left).over(part) - F.coalesce(F.sum(left).over(before), F.lit(0))).alias("behind"))
+    removed = F.max(F.when(F.col("own") == 2, F.col("upto"))).over(upto)
+    prior = F.when(removed.isNull(), F.col("before") + F.col("behind")).otherwise(F.greatest(F.col("before") - removed, F.lit(0)))
+    return rows.withColumn("prior", prior).where(F.col("own") == 1).select(
+        "id", "ip_address", F.timestamp_micros("at").alias("ts"), F.col("prior").cast("long").alias("prior"))
+
+
+def rate_limit_resets(requests: DataFrame, limit: int = 60, burst: int = 10, window: int = MINUTE) -> DataFrame:
+    """Allow, burst or deny for each request from the IP's requests of the last minute since its counters were reset.
+
+    Unblocking an IP resets its counters.  Denied requests count too.
+    """
+    valid, _ = ingest_security_events(requests.where(norm("event_type").isin("rate_limit", "unblock")))
+    of = lambda kind: valid.where(F.col("event_type") == kind).select("id", "ip_address", "ts")
+    n = F.col("prior")
+    decision = F.when(n >= limit + burst, "deny").when(n >= limit, "burst").otherwise("allow")
+    return prior_since_reset(of("rate_limit"), of("unblock"), window).withColumn("decision", decision)
+
+
+RATE_LIMIT_RESETS_SQL = """
+WITH v AS ({ingest}),
+q AS (SELECT id, ip_address, ts, epoch_us(ts) AS us FROM v WHERE event_type = 'rate_limit'),
+z AS (SELECT DISTINCT ip_address, epoch_us(ts) AS us FROM v WHERE event_type = 'unblock'),
+l AS (SELECT q.*, z.us AS reset FROM q ASOF LEFT JOIN z ON q.ip_address = z.ip_address AND q.us >= z.us),
+n AS (SELECT *, row_number() OVER (PARTITION BY ip_address ORDER BY us, id) - 1 AS earlier,
+             count(*) OVER (PARTITION BY ip_address ORDER BY us) AS upto FROM l),
+u AS (SELECT DISTINCT ip_address, us, upto FROM n),
+c AS (SELECT n.*, coalesce(u.upto, 0) AS gone FROM n ASOF LEFT JOIN u
+      ON n.ip_address = u.ip_address AND greatest(n.us - 60000000, coalesce(n.reset, -9000000000000000)) >= u.us)
+SELECT id, ip_address, ts, greatest(earlier - gone, 0) AS prior,
+       CASE WHEN greatest(earlier - gone, 0) >= 70 THEN 'deny' WHEN greatest(earlier - gone, 0) >= 60 THEN 'burst' ELSE 'allow' END AS decision
+FROM c
+"""
 
 
 def rate_limit_stats(requests: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, window: int = HOUR, k: int = 20) -> DataFrame:
@@ -497,6 +596,58 @@ FROM f LEFT JOIN p USING (ip_address)
 """
 
 
+def abuse_response(requests: DataFrame, actions: DataFrame, start: dt.datetime = dt.datetime(2024, 3, 1, 1), end: dt.datetime = DEFAULT_AS_OF,
+                   burst_window: int = 10, burst: int = 10, error_share: int = 50, volume: int = 1000) -> DataFrame:
+    """The blocks of an hourly abuse check from ``start`` to ``end``, longer after every repeat.
+
+    Each round looks at the hour before it, as :func:`abuse_patterns` does, and leaves out IPs that are on the
+    allow list at that time.  An IP's violations are its abuse events and its own findings of the last 24 hours.  Events are
+    counted once per IP and hour; no round reads them again.
+    """
+    e = events(requests).withColumn("round", hour_ceil("ts"))
+    st = F.col("http_status")
+    hours = e.groupBy("ip_address", "round").agg(
+        F.count_if(F.col("ts") > F.col("round") - F.expr(f"INTERVAL {burst_window} SECONDS")).alias("burst"), F.count("*").alias("total"),
+        F.count_if(st.between(400, 599)).alias("errors"), F.count_if(F.col("event_type") == "abuse").alias("abuse"))
+    reasons = F.array_compact(F.array(
+        F.when(ipct(F.col("errors"), F.col("total")) >= error_share, "errors"), F.when(F.col("burst") >= burst, "rapid"), F.when(F.col("total") >= volume, "volume")))
+    hours = hours.select("ip_address", "round", "abuse", reasons.alias("reasons")).where((F.size("reasons") > 0) | (F.col("abuse") > 0))
+    hours = hours.withColumn("id", F.concat_ws("|", "ip_address", "round"))
+    listed = tag_ip_status(hours.where((F.size("reasons") > 0) & F.col("round").between(ts_lit(start), ts_lit(end))).select("id", "ip_address", "round"),
+                           actions, ts="round")
+    found = hours.join(listed.where(F.col("status") != "WHITELISTED").select("id", F.lit(1).alias("found")), "id", "left")
+    day = Window.partitionBy("ip_address").orderBy(F.unix_seconds("round")).rangeBetween(-DAY + HOUR, 0)
+    found = found.withColumn("violations", F.sum(F.col("abuse") + F.coalesce("found", F.lit(0))).over(day)).where("found = 1")
+    minutes = F.when(F.col("violations") >= 3, 1440).when(F.col("violations") == 2, 60).otherwise(15)
+    return found.withColumn("minutes", minutes).select(
+        "ip_address", F.col("round").alias("blocked_at"), "reasons", "violations", "minutes",
+        (F.col("round") + F.make_dt_interval(mins=F.col("minutes"))).alias("expires_at"))
+
+
+ABUSE_RESPONSE_SQL = """
+WITH e AS (SELECT trim(ip_address) AS ip, lower(trim(event_type)) AS et, http_status, ts,
+                  time_bucket(INTERVAL 1 HOUR, ts + INTERVAL 1 HOUR - INTERVAL 1 MICROSECOND) AS round
+           FROM api_requests WHERE trim(ip_address) IS NOT NULL AND ts IS NOT NULL),
+h AS (SELECT ip, round, count(*) FILTER (WHERE ts > round - INTERVAL 10 SECOND) AS burst, count(*) AS total,
+             (100 * count(*) FILTER (WHERE http_status BETWEEN 400 AND 599)) // count(*) AS share FROM e GROUP BY 1, 2),
+a AS (SELECT seq, trim(ip_address) AS ip, lower(trim(action)) AS action, lower(trim(list_type)) AS lt, ts, expires_at FROM ip_list_actions),
+f AS (SELECT ip, round, list_filter([CASE WHEN share >= 50 THEN 'errors' END, CASE WHEN burst >= 10 THEN 'rapid' END,
+                                     CASE WHEN total >= 1000 THEN 'volume' END], lambda x: x IS NOT NULL) AS reasons
+      FROM h WHERE (share >= 50 OR burst >= 10 OR total >= 1000)
+        AND round BETWEEN TIMESTAMPTZ '2024-03-01 01:00:00+00' AND TIMESTAMPTZ '2024-04-01 00:00:00+00'),
+w AS (SELECT f.*, (SELECT arg_max_null((seq, lt, expires_at), seq) FROM a WHERE a.ip = f.ip AND a.ts <= round AND action = 'add'
+                     AND lt IN ('whitelist', 'blacklist', 'temp_block')) AS la,
+             (SELECT max(seq) FROM a WHERE a.ip = f.ip AND a.ts <= round AND action = 'remove' AND lt = 'whitelist') AS gone FROM f),
+k AS (SELECT ip, round, reasons FROM w
+      WHERE NOT coalesce(la[2] = 'whitelist' AND (la[3] IS NULL OR la[3] > round) AND NOT coalesce(gone > la[1], false), false)),
+v AS (SELECT k.*, (SELECT count(*) FROM e WHERE e.ip = k.ip AND et = 'abuse' AND e.ts <= k.round AND e.ts > k.round - INTERVAL 24 HOUR)
+                + (SELECT count(*) FROM k AS o WHERE o.ip = k.ip AND o.round <= k.round AND o.round > k.round - INTERVAL 24 HOUR) AS violations FROM k)
+SELECT ip AS ip_address, round AS blocked_at, reasons, violations,
+       (CASE WHEN violations >= 3 THEN 1440 WHEN violations = 2 THEN 60 ELSE 15 END)::INTEGER AS minutes, round + to_minutes(minutes) AS expires_at
+FROM v
+"""
+
+
 def block_list_actions(blocks: DataFrame, first_seq: int = 0, actor: str = "abuse-detector") -> DataFrame:
     """List actions that apply the blocks: one temp_block add per decision.
 
@@ -671,34 +822,60 @@ def ipv4_number(ip: Column) -> Column:
     return F.when(valid_ip(ip) & ip.rlike(IPV4), n)
 
 
+#: Addresses are looked up by their first bits; tables of up to so many ranges go to every executor.
+PREFIX_BITS = 12
+SENT_RANGES = 500_000
+#: Shares into which the events of one prefix are dealt when the ranges are too many for that.
+PREFIX_SHARES = 32
+
+
+def country_segments(ranges: DataFrame, prefix_bits: int = PREFIX_BITS) -> DataFrame:
+    """Disjoint segments of the address space, one row per prefix: ``prefix, starts, codes``.
+
+    Ranges may lie inside others or overlap; the narrowest one around an address names its country, and ranges
+    without a code say nothing.
+    """
+    size = 1 << 32 - prefix_bits
+    code = F.upper(F.trim("country_code"))
+    reach = F.explode(F.sequence(F.shiftright("first_ip", 32 - prefix_bits), F.shiftright("last_ip", 32 - prefix_bits)))
+    known = ranges.where((code != "") & (F.col("first_ip") <= F.col("last_ip"))).select(reach.alias("prefix"), "first_ip", "last_ip", code.alias("code"))
+    return known.groupBy("prefix").applyInPandas(lambda pdf: flatten_ranges(pdf, size), SEGMENT_OUT)
+
+
+def with_country(df: DataFrame, ranges: DataFrame, number: str, prefix_bits: int = PREFIX_BITS, sent_ranges: int = SENT_RANGES) -> DataFrame:
+    """Add ``country_code`` of the IPv4 number in column ``number``, by binary search in the segments of its prefix.
+
+    A table of more than ``sent_ranges`` ranges is joined by a shuffle, in which the rows of one prefix are dealt
+    into shares so that a busy address does not end up in one task.
+    """
+    segments = country_segments(ranges, prefix_bits)
+    rows = df.withColumn("prefix", F.shiftright(number, 32 - prefix_bits))
+    if ranges.limit(sent_ranges + 1).count() <= sent_ranges:
+        joined = rows.join(F.broadcast(segments), "prefix", "left")
+    else:
+        rows = rows.withColumn("share", F.pmod(F.xxhash64(*df.columns), F.lit(PREFIX_SHARES)))
+        shares = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PREFIX_SHARES - 1).cast("long"))).alias("share")
+        joined = rows.join(segments.select("*", shares), ["prefix", "share"], "left")
+    # The last segment that starts at or before the address; the first one starts with the prefix.
+    country = F.when(F.col("starts").isNotNull(), F.element_at("codes", count_at_most("starts", F.col(number))))
+    return joined.select(*df.columns, country.alias("country_code"))
+
+
 def geo_policy(requests: DataFrame, ranges: DataFrame, allowed: list[str] | None = None, blocked: list[str] | None = None,
-               actions: DataFrame | None = None, prefix_bits: int = 12) -> DataFrame:
+               actions: DataFrame | None = None) -> DataFrame:
     """Allow or deny each event by the country of its IP and, when given, the IP lists.
 
-    ``ranges`` holds ``(first_ip, last_ip, country_code)`` as IPv4 numbers.  Ranges may
-    lie inside others; the narrowest one around an address names its country, and
-    ranges without a code say nothing.  Each address prefix has the list of the
-    ranges that reach into it, so an event looks its country up in one list and
-    stays one row; the range table has a fixed size.  An unknown country passes; a
+    ``ranges`` holds ``(first_ip, last_ip, country_code)`` as IPv4 numbers.  An unknown country passes; a
     blocked one fails; with an allow list, any other country fails.  With
     ``actions`` (IP list changes), the lists live at the event's time come first: a
     whitelisted IP passes and a blocked one fails whatever its country.
     """
-    shift = 32 - prefix_bits
-    e = events(requests).dropDuplicates(["id"])
+    e = events(requests).dropDuplicates(["id"]).select("id", "ip_address", "ts")
     if actions is not None:
         e = tag_ip_status(e, actions).withColumnRenamed("status", "list_status")
     else:
         e = e.withColumn("list_status", F.lit(None).cast("string"))
-    e = e.withColumn("ipn", ipv4_number(F.col("ip_address"))).withColumn("prefix", F.shiftright("ipn", shift))
-    code = F.upper(F.trim("country_code"))
-    near = (
-        ranges.where((code != "") & (F.col("first_ip") <= F.col("last_ip")))
-        .select(F.struct((F.col("last_ip") - F.col("first_ip")).alias("width"), code.alias("code"), "first_ip", "last_ip").alias("range"),
-                F.explode(F.sequence(F.shiftright("first_ip", shift), F.shiftright("last_ip", shift))).alias("prefix"))
-        .groupBy("prefix").agg(F.collect_list("range").alias("near")))
-    around = F.filter("near", lambda r: F.col("ipn").between(r["first_ip"], r["last_ip"]))
-    j = e.join(F.broadcast(near), "prefix", "left").withColumn("country_code", F.array_min(around)["code"])
+    j = with_country(e.withColumn("ipn", ipv4_number(F.col("ip_address"))), ranges, "ipn")
     c = F.col("country_code")
     ls = F.col("list_status")
     decision = F.when(ls == "WHITELISTED", "allow").when(ls == "BLOCKED", "deny").when(c.isNull(), "allow")
@@ -743,8 +920,10 @@ def ip_lists_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 ip_status_report = _req_lists(ip_status)
+abuse_response_report = _req_lists(abuse_response)
 rate_limit_decisions_report = _req_lists(rate_limit_decisions)
 flood_detection_report = _req_lists(detect_floods)
+rate_limit_resets_report = _req(rate_limit_resets)
 rate_limit_stats_report = _req(rate_limit_stats)
 flood_windows_report = _req(flood_windows)
 concurrent_sources_report = _req(concurrent_sources)
@@ -776,6 +955,7 @@ def block_decisions_report(spark: SparkSession, base: str) -> DataFrame:
     return block_decisions(abuse_patterns(r), r)
 
 
+RATE_LIMIT_RESETS_SQL = RATE_LIMIT_RESETS_SQL.replace("{ingest}", SECURITY_EVENT_INGEST_SQL)
 RATE_LIMIT_DECISIONS_SQL = RATE_LIMIT_DECISIONS_SQL.replace("{ingest}", SECURITY_EVENT_INGEST_SQL).replace("{status}", IP_STATUS_SQL)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.operators.alerts import applied_actions, apply_alert_actions
 from pulsegrid.operators.health import health_timeline, merge_health
-from pulsegrid.operators.traffic import apply_ip_actions, ingest_security_events, ip_audit_events
+from pulsegrid.operators.traffic import abuse_response, apply_ip_actions, ingest_security_events, ip_audit_events
 from pulsegrid.sources.derived import append_new, current, publish, upsert
 
 
@@ -29,6 +29,26 @@ def keep_ip_lists(actions: DataFrame, store: str) -> None:
     append_new(ip_audit_events(actions), f"{store}/ip_audit", ["id"])
 
 
+def respond_to_abuse(requests: DataFrame, actions: DataFrame, store: str, start: dt.datetime, end: dt.datetime) -> None:
+    """Run the hourly abuse check from ``start`` to ``end`` and append what follows from each finding.
+
+    That is a temporary block in ``block_actions``, an abuse event in ``ip_audit`` and a warning in
+    ``alert_candidates``, which alert intake takes up.
+    """
+    name = F.concat(F.lit("abuse-"), F.col("ip_address"), F.date_format("blocked_at", "-yyyyMMddHH"))
+    found = abuse_response(requests, actions, start, end).select(name.alias("id"), "*")
+    why = F.concat_ws(", ", "reasons")
+    block = found.select("id", "ip_address", F.lit("add").alias("action"), F.lit("temp_block").alias("list_type"), why.alias("reason"),
+                         F.col("blocked_at").alias("ts"), "expires_at", F.lit("abuse-check").alias("actor"))
+    event = found.select("id", F.lit("abuse").alias("event_type"), "ip_address", F.col("blocked_at").alias("ts"))
+    message = F.format_string("%s blocked for %d minutes: %s", F.col("ip_address"), F.col("minutes"), why)
+    alert = found.select("id", F.lit("api").alias("component"), F.lit("warning").alias("alert_level"), F.lit("abuse_block").alias("alert_type"),
+                         message.alias("message"), F.lit("active").alias("status"), F.col("blocked_at").alias("created_at"))
+    append_new(block, f"{store}/block_actions", ["id"])
+    append_new(event, f"{store}/ip_audit", ["id"])
+    append_new(alert, f"{store}/alert_candidates", ["id"], "created_at")
+
+
 def keep_alert_states(alerts: DataFrame, actions: DataFrame, store: str) -> None:
     """Update ``alert_states`` for the given alerts and append the actions that changed one to ``alert_audit``."""
     upsert(apply_alert_actions(alerts, actions), f"{store}/alert_states", ["id"])

@@ -10,22 +10,21 @@ batch changes nothing.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from pulsegrid.functions.batches import DEDUP_STATE, EPISODE_OUT, EPISODE_STATE, KEPT_OUT, dedup_step, episode_step
-from pulsegrid.functions.expr import DEFAULT_AS_OF, alert_level, blank, hour_ceil, norm
+from pulsegrid.functions.batches import (
+    DEDUP_STATE, EPISODE_OUT, EPISODE_STATE, KEPT_OUT, LIMIT_OUT, LIMIT_STATE, dedup_step, episode_step, limit_step)
+from pulsegrid.functions.expr import MICROS, alert_level, blank, norm
 from pulsegrid.operators.alerts import apply_alert_actions
-from pulsegrid.operators.health import COMPONENTS, timeline_from_hourly
 from pulsegrid.operators.rules import SUSTAINED_RULES, rule_matches
-from pulsegrid.operators.traffic import FLOOD_TYPES, events, ingest_security_events, tag_ip_status, trailing_prior_count, LIMITS
+from pulsegrid.operators.traffic import FLOOD_TYPES, LIMITS, decided, events, list_history, live_status, request_limit, valid_events
 from pulsegrid.sources.logs import parse_lines
-from pulsegrid.sources.tables import path_exists, read_table
-from pulsegrid.streaming.runner import changelog, latest, run_dir, run_to_end, stream_table
+from pulsegrid.sources.tables import read_table
+from pulsegrid.streaming.runner import changelog, latest, run_to_end, stream_report, stream_table
 from pulsegrid.functions.sqlref import normalise_module
 
 WATERMARK = "6 hours"
@@ -86,7 +85,7 @@ def stream_metric_rollups(spark: SparkSession, base: str, work: str, max_files:
 
 
 def metric_rollups_result(spark: SparkSession, work: str) -> DataFrame:
-    return latest(spark, f"{work}/changelog", ["component", "metric_name", "window_start"])
+    return latest(spark.read.parquet(f"{work}/changelog"), ["component", "metric_name", "window_start"])
 
 
 # --------------------------------------------------------------------------- flood windows
@@ -106,37 +105,7 @@ def stream_flood_detection(spark: SparkSession, base: str, work: str, max_files:
 
 
 def flood_detection_result(spark: SparkSession, work: str) -> DataFrame:
-    return latest(spark, f"{work}/changelog", ["ip_address", "window_start"])
-
-
-# --------------------------------------------------------------------------- component health
-
-
-def hourly_latest_stream(samples: DataFrame, components: list[str] = COMPONENTS, watermark: str = WATERMARK) -> DataFrame:
-    s = samples.where(F.col("metric_value").isNotNull() & F.col("component").isin(components)).withWatermark("ts", watermark)
-    return s.groupBy("component", "metric_name", hour_ceil("ts").alias("bucket")).agg(
-        F.max(F.struct("ts", "id", "metric_value")).alias("l"))
-
-
-def stream_component_health(spark: SparkSession, base: str, work: str, max_files: int | None = None):
-    """Keep the latest sample per component, metric and hour; health is evaluated from that state."""
-    w = changelog(hourly_latest_stream(stream_table(spark, base, "metric_samples", max_files)).writeStream.outputMode("update"),
-                  f"{work}/changelog")
-    return run_to_end(w, f"{work}/checkpoint")
-
-
-def component_health_result(spark: SparkSession, work: str, start: dt.datetime = dt.datetime(2024, 3, 1, 1),
-                            end: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    h = latest(spark, f"{work}/changelog", ["component", "metric_name", "bucket"])
-    t = timeline_from_hourly(h, start, end, 1)
-    return t.select("component", F.col("as_of").alias("as_of_hour"), "status")
-
-
-def status_changes(timeline: DataFrame) -> DataFrame:
-    """Rows of a health timeline where a component's status differs from its previous hour."""
-    w = Window.partitionBy("component").orderBy("as_of_hour")
-    prev = F.lag("status").over(w)
-    return timeline.withColumn("previous", prev).where(F.col("previous").isNull() | (F.col("previous") != F.col("status")))
+    return latest(spark.read.parquet(f"{work}/changelog"), ["ip_address", "window_start"])
 
 
 # --------------------------------------------------------------------------- sustained rule alerts
@@ -158,7 +127,7 @@ def stream_rule_alerts(spark: SparkSession, base: str, work: str, max_files: int
 
 
 def rule_alerts_result(spark: SparkSession, work: str) -> DataFrame:
-    return latest(spark, f"{work}/changelog", ["rule", "component", "metric_name", "pending_since"])
+    return latest(spark.read.parquet(f"{work}/changelog"), ["rule", "component", "metric_name", "pending_since"])
 
 
 # --------------------------------------------------------------------------- alert lifecycle
@@ -192,81 +161,50 @@ def alert_lifecycle_result(spark: SparkSession, work: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- rate limits
 
-STATE_HORIZON = 6 * 3600 + 60
+#: Seconds of the buckets in which requests are kept together, and cores per share of the identifiers.
+LIMIT_BUCKET = 600
+SHARE_CORES = 8
 
 
-def stream_rate_limits(spark: SparkSession, base: str, work: str, max_files: int | None = None, window: int = 60,
-                       burst: int = 10, limits: dict[str, int] = LIMITS):
-    """Rate-limit decisions per micro-batch with per-identifier state kept in a table.
+def rate_limits_stream(requests: DataFrame, actions: DataFrame, window: int = 60, limits: dict[str, int] = LIMITS,
+                       bucket: int = LIMIT_BUCKET, watermark: str = WATERMARK) -> DataFrame:
+    """Requests with their list status and the number of earlier ones in the window, put out again when late rows change it.
 
-    The state table holds each identifier's rows of the last six hours and a
-    minute.  A batch's new rows are tagged with the IP lists, merged with the
-    state, and the decisions of every row from the batch's earliest new row
-    of that identifier on are (re)computed, so late rows count in event-time
-    order.  Decisions go to a changelog; the state table is rewritten per
-    batch under its batch id.
+    State is kept per share of the identifiers and bucket of time, so a busy identifier is spread over its buckets and one
+    that falls silent takes no room once the watermark has passed.  A request also goes to the next bucket if it counts there.
     """
-    actions = read_table(spark, base, "ip_list_actions")
-    state_path = f"{work}/state"
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        valid, _ = ingest_security_events(batch)
-        new = valid.where(F.col("event_type") == "rate_limit").select("id", "identifier", "ts", "ip_address")
-        new = tag_ip_status(new, actions).select("id", "identifier", "ts", "ip_address", "status")
-        old = None
-        if path_exists(s, state_path):
-            st = s.read.parquet(state_path)
-            last = st.agg(F.max("b")).first()[0]
-            old = st.where(F.col("b") == last).drop("b")
-            new = new.join(old.select("id"), "id", "left_anti")
-        firsts = new.groupBy("identifier").agg(F.min("ts").alias("_first"))
-        rows = new if old is None else new.unionByName(old)
-        rows = rows.join(firsts, "identifier", "left_semi")
-        rows = trailing_prior_count(rows, "identifier", "ts", "id", F.col("status") != "BLOCKED", window)
-        rows = rows.join(firsts, "identifier").where(F.col("ts") >= F.col("_first"))
-        ident, n = F.col("identifier"), F.col("prior")
-        limit = F.when(ident.startswith("api_key:"), limits["api_key"]).when(ident == F.col("ip_address"), limits["ip"]).otherwise(
-            limits["ip_endpoint"])
-        decision = (F.when(F.col("status") == "WHITELISTED", "whitelisted").when(F.col("status") == "BLOCKED", "blocked")
-                    .when(n >= limit + burst, "deny").when(n >= limit, "burst").otherwise("allow"))
-        out = rows.select("id", "identifier", "ts", F.when(F.col("status") == "NORMAL", n).alias("prior"), decision.alias("decision"))
-        out.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{work}/changelog")
-        keep = new if old is None else new.unionByName(old)
-        newest = keep.agg(F.max("ts")).first()[0]
-        if newest is not None:
-            keep = keep.where(F.col("ts") > F.lit(newest) - F.expr(f"INTERVAL {STATE_HORIZON} SECONDS"))
-        keep.withColumn("b", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("b").parquet(state_path)
-
-    w = stream_table(spark, base, "api_requests", max_files).writeStream.foreachBatch(step)
-    return run_to_end(w, f"{work}/checkpoint")
+    valid = valid_events(requests.where(norm("event_type") == "rate_limit")).withWatermark("ts", watermark)
+    r = valid.join(list_history(actions), "ip_address", "left").select(
+        "id", "identifier", "ts", F.unix_micros("ts").alias("us"), live_status(F.col("ts")).alias("status"), request_limit(limits).alias("limit"))
+    b = F.floor(F.col("us") / (bucket * MICROS)).cast("long")
+    reaches = F.floor((F.col("us") + window * MICROS - 1) / (bucket * MICROS)).cast("long")
+    r = r.withColumn("bucket", F.explode(F.sequence(b, reaches))).withColumn("own", F.col("bucket") == b)
+    shares = max(1, requests.sparkSession.sparkContext.defaultParallelism // SHARE_CORES)
+    step = partial(limit_step, window_us=window * MICROS, bucket_us=bucket * MICROS)
+    r = r.withColumn("share", F.pmod(F.xxhash64("identifier"), F.lit(shares)))
+    return r.groupBy("share", "bucket").applyInPandasWithState(
+        step, LIMIT_OUT, LIMIT_STATE, "update", GroupStateTimeout.EventTimeTimeout)
 
 
-def rate_limits_result(spark: SparkSession, work: str) -> DataFrame:
-    return latest(spark, f"{work}/changelog", ["id"])
+def stream_rate_limits(spark: SparkSession, base: str, work: str, max_files: int | None = None, burst: int = 10):
+    """Rate-limit decisions, appended to an audit table as they are made or corrected."""
+    s = rate_limits_stream(stream_table(spark, base, "api_requests", max_files), read_table(spark, base, "ip_list_actions"))
+    return run_to_end(changelog(decided(s, burst).writeStream.outputMode("update"), f"{work}/changelog"), f"{work}/checkpoint")
 
 
-# --------------------------------------------------------------------------- one-call reports
-
+def rate_limits_result(spark: SparkSession, work: str) -> DataFrame:
+    return latest(spark.read.parquet(f"{work}/changelog"), ["id"])
 
-def _report(name, start, result):
-    def run(spark: SparkSession, base: str) -> DataFrame:
-        work = run_dir(spark, name)
-        start(spark, base, work)
-        return result(spark, work)
 
-    run.__name__ = name + "_report"
-    run.__doc__ = f"Run the {name.replace('_', ' ')} stream over the tables of ``base`` and return its final result."
-    return run
+# --------------------------------------------------------------------------- one-call reports
 
 
-stream_log_follow_report = _report("stream_log_follow", stream_log_follow, log_follow_result)
-stream_metric_rollups_report = _report("stream_metric_rollups", stream_metric_rollups, metric_rollups_result)
-stream_flood_detection_report = _report("stream_flood_detection", stream_flood_detection, flood_detection_result)
-stream_component_health_report = _report("stream_component_health", stream_component_health, component_health_result)
-stream_rule_alerts_report = _report("stream_rule_alerts", stream_rule_alerts, rule_alerts_result)
-stream_alert_lifecycle_report = _report("stream_alert_lifecycle", stream_alert_lifecycle, alert_lifecycle_result)
-stream_rate_limits_report = _report("stream_rate_limits", stream_rate_limits, rate_limits_result)
+stream_log_follow_report = stream_report("stream_log_follow", stream_log_follow, log_follow_result)
+stream_metric_rollups_report = stream_report("stream_metric_rollups", stream_metric_rollups, metric_rollups_result)
+stream_flood_detection_report = stream_report("stream_flood_detection", stream_flood_detection, flood_detection_result)
+stream_rule_alerts_report = stream_report("stream_rule_alerts", stream_rule_alerts, rule_alerts_result)
+stream_alert_lifecycle_report = stream_report("stream_alert_lifecycle", stream_alert_lifecycle, alert_lifecycle_result)
+stream_rate_limits_report = stream_report("stream_rate_limits", stream_rate_limits, rate_limits_result)
 
 
 # Reference SQL of the final stream results (DuckDB over the same tables).
@@ -286,7 +224,6 @@ GROUP BY 1, 2 HAVING count(*) >= 6000
 
 
 def _stream_sql():
-    from pulsegrid.operators.health import HOURLY_HEALTH_SQL
     from pulsegrid.operators.logs import PARSED_SQL
     from pulsegrid.operators.traffic import RATE_LIMIT_DECISIONS_SQL
 
@@ -294,10 +231,10 @@ def _stream_sql():
 SELECT file, line_no, ts, level, source, message FROM parsed
 WHERE level IN ('ERROR', 'WARNING', 'FATAL') OR regexp_matches(lower(message), 'error|failed')
 """
-    return follow, HOURLY_HEALTH_SQL, RATE_LIMIT_DECISIONS_SQL
+    return follow, RATE_LIMIT_DECISIONS_SQL
 
 
-STREAM_LOG_FOLLOW_SQL, STREAM_COMPONENT_HEALTH_SQL, STREAM_RATE_LIMITS_SQL = _stream_sql()
+STREAM_LOG_FOLLOW_SQL, STREAM_RATE_LIMITS_SQL = _stream_sql()
 
 
 normalise_module(globals())

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,10 +63,9 @@ def changelog(writer: DataStreamWriter, path: str) -> DataStreamWriter:
     return writer.foreachBatch(write)
 
 
-def latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def latest(log: DataFrame, keys: list[str]) -> DataFrame:
     """Current rows of a changelog: for each key, the row of the greatest batch."""
-    log = spark.read.parquet(path)
-    cols = [c for c in log.columns if c not in keys and c != "_batch"]
+    cols = [c for c in log.columns if c not in keys and c not in ("_batch", "_day")]
     a = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), "_batch").alias("_row"))
     return a.select(*keys, *[F.col("_row")[c].alias(c) for c in cols])
 
@@ -77,3 +77,16 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str, timeout: float | None
     if q.exception() is not None:
         raise q.exception()
     return q
+
+
+def stream_report(name: str, start: Callable, result: Callable) -> Callable[[SparkSession, str], DataFrame]:
+    """A report that runs a stream over the tables of one folder in a fresh work folder and returns its final result."""
+
+    def run(spark: SparkSession, base: str) -> DataFrame:
+        work = run_dir(spark, name)
+        start(spark, base, work)
+        return result(spark, work)
+
+    run.__name__ = name + "_report"
+    run.__doc__ = f"Run the {name.replace('_', ' ')} stream over the tables of ``base`` and return its final result."
+    return run

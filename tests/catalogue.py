@@ -9,8 +9,8 @@ MODULES = [
     "pulsegrid.operators.metrics", "pulsegrid.operators.runs", "pulsegrid.operators.notes", "pulsegrid.operators.dbstats",
     "pulsegrid.operators.logs", "pulsegrid.operators.alerts", "pulsegrid.operators.health", "pulsegrid.operators.traffic",
     "pulsegrid.operators.ingest", "pulsegrid.operators.rules", "pulsegrid.operators.dashboard", "pulsegrid.operators.incidents",
-    "pulsegrid.operators.fleet", "pulsegrid.plans.reports",
-    "pulsegrid.streaming.jobs",
+    "pulsegrid.operators.fleet", "pulsegrid.operators.conditions", "pulsegrid.plans.reports",
+    "pulsegrid.streaming.jobs", "pulsegrid.streaming.kept",
 ]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Row
 
 TABLES = [
     "api_requests", "metric_samples", "alerts", "alert_actions", "ip_list_actions", "job_runs",
-    "log_lines", "notes", "regions", "table_stats", "statement_stats", "db_snapshots",
+    "log_lines", "service_logs", "notes", "regions", "table_stats", "statement_stats", "db_snapshots",
 ]
 
 

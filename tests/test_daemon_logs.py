@@ -42,6 +42,14 @@ def test_volumes_of_each_kind_of_cycle(spark):
     assert got == {1: (2, 7, 4, 3, 5, 3.5), 2: (None, 8, 8, 0, 0, None), 3: (10, 30, 30, 0, 0, 3.0), 4: (None, 0, 0, 0, 0, None)}
 
 
+def test_last_duration_is_that_of_the_last_success(spark):
+    at = "2024-03-31 %s:00:00 [INFO] daemon: Cycle "
+    lines = [at % "09" + "3 completed successfully in 9 seconds", at % "10" + "4 completed successfully in 7 seconds", at % "11" + "5 failed: disk full"]
+    stats = logs.daemon_cycle_stats(records(spark, lines, "daemon/a.log").union(records(spark, lines[2:], "daemon/b.log")))
+    got = {r.file: (r.last_cycle, r.last_duration, r.avg_duration, r.successes, r.failures, r.success_pct) for r in stats.collect()}
+    assert got == {"daemon/a.log": (5, 7, 8.0, 2, 1, 66), "daemon/b.log": (5, None, None, 0, 1, 0)}
+
+
 def test_every_cycle_of_the_tables_is_there(spark, base):
     want = defaultdict(int)
     for file, lines in lines_of(spark, base, "daemon/", "loader/").items():
