@@ -58,10 +58,10 @@ def _bucket(key: Column, slots: list[int]) -> Column:
     return F.element_at(F.lit(slots), (key.bitwiseAND(F.lit(len(slots) - 1)) + 1).cast("int"))
 
 
-def _index(rows: DataFrame, best: Column, capacity: int, hashed: Callable[[Column], Column]) -> tuple[DataFrame, list[int]]:
-    """The index of ``rows(text, ...)`` and its directory: ``h, text, best, group_size, bucket``, one entry per distinct text.
+def _index(rows: DataFrame, best: Column, stored: Column, capacity: int, hashed: Callable[[Column], Column]) -> tuple[DataFrame, list[int]]:
+    """The index of ``rows(text, ...)`` and its directory: ``bucket, h, best, group_size`` and ``stored``, one entry per distinct text.
 
-    ``best`` is what copies are compared by; the entry keeps the greatest.
+    ``best`` is what copies are compared by, of which the entry keeps the greatest; ``stored`` is made from the text.
     """
     rows = rows.select(hashed(F.col("text")).alias("h"), "text", best.alias("best"))
     low = F.col("h").bitwiseAND(F.lit((1 << MAX_DEPTH) - 1)).alias("low")
@@ -69,6 +69,7 @@ def _index(rows: DataFrame, best: Column, capacity: int, hashed: Callable[[Colum
     merged = rows.groupBy(_bucket(F.col("h"), slots).alias("bucket"), "h", "text", F.pmod(F.xxhash64("best"), F.lit(SHARES)).alias("share")).agg(
         F.max("best").alias("best"), F.count(F.lit(1)).alias("n"))
     entries = merged.repartition("bucket").groupBy("bucket", "h", "text").agg(F.max("best").alias("best"), F.sum("n").alias("group_size"))
+    entries = entries.select("bucket", "h", "best", "group_size", stored)
     path = f"{shared_dir(rows.sparkSession)}/text-index-{uuid.uuid4().hex[:12]}"
     entries.write.partitionBy("bucket").parquet(path)
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in entries.schema if f.name != "bucket")
@@ -87,8 +88,8 @@ def duplicate_groups(
     hash of a text column; a poor one costs time and changes no result.
     """
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    index, slots = _index(rows, F.col("key"), capacity, hashed)
-    index = index.select("bucket", "h", F.sha2("text", 256).alias("sha"), F.col("best").alias("keep_id"), "group_size")
+    index, slots = _index(rows, F.col("key"), F.sha2("text", 256).alias("sha"), capacity, hashed)
+    index = index.withColumnRenamed("best", "keep_id")
     found = rows.select("key", hashed(F.col("text")).alias("h"), F.sha2("text", 256).alias("sha")).withColumn("bucket", _bucket(F.col("h"), slots))
     return found.join(index, ["bucket", "h", "sha"]).select(
         F.col("key").alias(key), "keep_id", "group_size", F.col("key").eqNullSafe(F.col("keep_id")).alias("kept"),
@@ -110,7 +111,7 @@ def distinct_texts(
     row = F.struct(F.col(f"`{key}`").isNotNull().alias("known"), F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").isNotNull().alias("whole"),
                    *[F.col(f"`{c}`").alias(n) for c, n in place.items()])
     rows = docs.select(F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"), row.alias("row"))
-    index, _ = _index(rows, F.col("row"), capacity, hashed)
+    index, _ = _index(rows, F.col("row"), F.col("text"), capacity, hashed)
     return index.select(*[F.when(F.col("best.whole"), F.col("text")).alias(c) if c == text else F.col(f"best.{place[c]}").alias(c) for c in docs.columns])
 
 
