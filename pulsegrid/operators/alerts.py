@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.ordered import next_after
 from pulsegrid.functions.expr import DEFAULT_AS_OF, alert_level, blank, norm, trailing, ts_lit, whole_seconds
-from pulsegrid.sources.tables import path_exists, read_table, table_job
+from pulsegrid.sources.derived import append_new
+from pulsegrid.sources.tables import read_table, table_job
 from pulsegrid.streaming.runner import shared_dir
 from pulsegrid.functions.sqlref import normalise_module
 
@@ -125,15 +126,8 @@ def alert_intake(candidates: DataFrame, window: int = HOUR) -> DataFrame:
 
 
 def append_alerts(kept: DataFrame, path: str) -> None:
-    """Append kept alerts to the alert table, skipping ids already stored (reruns add nothing)."""
-    spark = kept.sparkSession
-    if path_exists(spark, path):
-        kept = kept.join(spark.read.parquet(path).select("id"), "id", "left_anti")
-    kept.write.mode("append").parquet(path)
-
-
-def quarantine(rejected: DataFrame, path: str) -> None:
-    rejected.write.mode("append").parquet(path)
+    """Append kept alerts to the alert table; reruns add nothing, and only the days of the new alerts are read."""
+    append_new(kept, path, ["id"], "created_at")
 
 
 # --------------------------------------------------------------------------- lifecycle
@@ -404,12 +398,10 @@ def notification_outbox(routed: DataFrame, alerts: DataFrame) -> DataFrame:
     return outbox_rows(routed.join(a, "id"))
 
 
-def write_outbox(outbox: DataFrame, path: str) -> None:
-    """Append outbox rows not written before (keyed by id and channel)."""
-    spark = outbox.sparkSession
-    if path_exists(spark, path):
-        outbox = outbox.join(spark.read.parquet(path).select("id", "channel"), ["id", "channel"], "left_anti")
-    outbox.write.mode("append").parquet(path)
+def write_outbox(outbox: DataFrame, alerts: DataFrame, path: str) -> None:
+    """Append outbox rows not written before (keyed by id and channel), under the day of their alert."""
+    times = distinct_alerts(alerts).select("id", "created_at")
+    append_new(outbox.join(times, "id"), path, ["id", "channel"], "created_at")
 
 
 # --------------------------------------------------------------------------- table-level jobs

@@ -113,13 +113,6 @@ def retention_purge(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT
     return out
 
 
-def write_retained(spark: SparkSession, base: str, target: str, as_of: dt.datetime = DEFAULT_AS_OF) -> None:
-    """Write a new version of each table without its dropped rows under ``target/<table>``."""
-    for name, rule in retention_rules(as_of).items():
-        kept, _ = apply_retention(read_table(spark, base, name), rule)
-        kept.write.parquet(f"{target.rstrip('/')}/{name}")
-
-
 RETENTION_PURGE_SQL = """
 SELECT 'metric_samples' AS table_name, count(*) FILTER (WHERE ts < TIMESTAMPTZ '2024-01-02 00:00:00+00') AS dropped,
        count(*) FILTER (WHERE NOT coalesce(ts < TIMESTAMPTZ '2024-01-02 00:00:00+00', false)) AS kept FROM metric_samples

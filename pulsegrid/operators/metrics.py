@@ -24,7 +24,7 @@ from pulsegrid.functions.expr import (
     whole_seconds,
 )
 from pulsegrid.functions.labels import label, parse_labels
-from pulsegrid.functions.ordered import next_after
+from pulsegrid.functions.ordered import next_after, running_count
 from pulsegrid.functions.quantiles import exact_percentiles
 from pulsegrid.sources.tables import read_table, table_job
 from pulsegrid.functions.sqlref import normalise_module
@@ -491,37 +491,21 @@ def breach_windows(samples: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, compo
                    threshold: float = 5.0, window: int = WEEK) -> DataFrame:
     """Mean of an observed metric from each breaching trigger sample to the next one.
 
-    Intervals ``[ts, next breach)`` are disjoint, so expanding each one into the
-    clock hours it covers adds about one row per hour of the window.  The range
-    join then runs as an equi-join on the hour with a range filter, never as a
-    nested loop.
+    Triggers and observed samples pass once in time order, and every observed sample counts for the last
+    trigger before it.  The triggers before an hour are carried in, so a long series is spread over its hours.
     """
     samples = days_covering(samples, as_of, window)
     trig = collapse_repeats(
         series(samples, component, trigger).where(trailing("ts", as_of, window) & (F.col("metric_value") > threshold))
     )
-    # The next breaching sample of the series, found per (series, hour) with later hours carried in.
     trig = next_after(trig, SERIES, "ts", F.lit(True), F.col("ts"), hour_floor("ts"), "next_ts", order=["ts", "id"])
-    iv = trig.select(
-        F.col("ts").alias("breach_start"),
-        F.coalesce(F.col("next_ts"), ts_lit(as_of)).alias("breach_end"),
-        F.col("metric_value").alias("trigger_value"),
-    )
-    hours = iv.withColumn(
-        "hour",
-        F.explode(F.sequence(hour_floor("breach_start"), hour_floor("breach_end"), F.expr("INTERVAL 1 HOUR"))),
-    )
-    obs = series(samples, component, observed).select(
-        F.col("ts").alias("ots"), F.col("metric_value").cast("double").alias("ov"), hour_floor("ts").alias("hour")
-    )
-    joined = hours.join(
-        obs,
-        (hours.hour == obs.hour) & (obs.ots >= hours.breach_start) & (obs.ots < hours.breach_end),
-        "left",
-    )
-    return joined.groupBy("breach_start", "breach_end", "trigger_value").agg(
-        F.avg("ov").alias("observed_avg"), F.count("ov").alias("samples")
-    )
+    trig = trig.select("ts", "id", F.struct(
+        F.col("ts").alias("breach_start"), F.coalesce("next_ts", ts_lit(as_of)).alias("breach_end"), F.col("metric_value").alias("trigger_value")).alias("breach"))
+    seen = series(samples, component, observed).where(F.col("ts") < ts_lit(as_of)).select("ts", "id", F.col("metric_value").cast("double").alias("seen"))
+    rows = trig.unionByName(seen, allowMissingColumns=True).withColumns({"k": F.lit(1), "later": F.col("breach").isNull()})
+    rows = running_count(rows, ["k"], ["ts", "later", "id"], ~F.col("later"), hour_floor("ts"), "n").where("n > 0")
+    w = rows.groupBy("n").agg(F.max("breach").alias("breach"), F.avg("seen").alias("observed_avg"), F.count("seen").alias("samples"))
+    return w.select("breach.*", "observed_avg", "samples")
 
 
 BREACH_WINDOWS_SQL = """
@@ -529,7 +513,7 @@ WITH t AS (
   SELECT DISTINCT ON (id) id, ts, metric_value FROM metric_samples
   WHERE component = 'wms' AND metric_name = 'error_rate_percent' AND metric_value > 5
     AND ts > TIMESTAMPTZ '2024-03-25 00:00:00+00' AND ts <= TIMESTAMPTZ '2024-04-01 00:00:00+00'),
-iv AS (SELECT ts AS breach_start,
+iv AS (SELECT id, ts AS breach_start,
               coalesce(lead(ts) OVER (ORDER BY ts, id), TIMESTAMPTZ '2024-04-01 00:00:00+00') AS breach_end,
               metric_value AS trigger_value FROM t)
 SELECT breach_start, breach_end, trigger_value, avg(o.metric_value::DOUBLE) AS observed_avg,
@@ -537,7 +521,7 @@ SELECT breach_start, breach_end, trigger_value, avg(o.metric_value::DOUBLE) AS o
 FROM iv LEFT JOIN metric_samples o
   ON o.component = 'wms' AND o.metric_name = 'tile_generation_time_ms' AND o.metric_value IS NOT NULL
  AND o.ts >= iv.breach_start AND o.ts < iv.breach_end
-GROUP BY 1, 2, 3
+GROUP BY 1, 2, 3, iv.id
 """
 
 

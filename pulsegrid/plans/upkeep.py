@@ -1,4 +1,4 @@
-"""Jobs that keep the derived tables: security events, IP lists, alert states and component health.
+"""Jobs that keep the derived tables: metric samples, security events, IP lists, alerts, component health and dashboards.
 
 Each takes the new input and the folder ``store`` of the derived tables, and may be run again on the same input.
 """
@@ -7,15 +7,45 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.expr import ts_lit
 from pulsegrid.operators.alerts import applied_actions, apply_alert_actions
+from pulsegrid.operators.dashboard import dashboard_documents, write_documents
 from pulsegrid.operators.health import health_timeline, merge_health
+from pulsegrid.operators.ingest import apply_retention, ingest_metrics
 from pulsegrid.operators.traffic import abuse_response, apply_ip_actions, ingest_security_events, ip_audit_events
 from pulsegrid.sources.derived import append_new, current, publish, upsert
 
 
+def keep_samples(raw: DataFrame, store: str) -> None:
+    """Append the valid metric samples to ``metric_samples`` and the others, with their reason, to ``rejected_samples``."""
+    valid, rejected = ingest_metrics(raw)
+    append_new(valid, f"{store}/metric_samples", ["id"])
+    append_new(rejected, f"{store}/rejected_samples", ["id"])
+
+
+def expire(spark: SparkSession, store: str, as_of: dt.datetime) -> None:
+    """Publish the alert states and IP lists without those whose time of retention is over at ``as_of``.
+
+    Event tables need no such job: readers pass over their expired days.
+    """
+    drop = {
+        "alert_states": (F.col("status") == "resolved") & (F.col("resolved_at") < ts_lit(as_of - dt.timedelta(days=180))),
+        "ip_lists": (F.col("list_type") == "temp_block") & (F.col("expires_at") <= ts_lit(as_of)),
+    }
+    for name, rule in drop.items():
+        if (state := current(spark, f"{store}/{name}")) is not None:
+            publish(apply_retention(state, rule)[0], f"{store}/{name}")
+
+
+def publish_dashboards(samples: DataFrame, alerts: DataFrame, store: str, as_of: dt.datetime) -> None:
+    """Bring the component health table up to ``as_of``, then write one JSON document per component."""
+    keep_health(samples, store, as_of, as_of)
+    write_documents(dashboard_documents(samples, alerts, as_of), f"{store}/dashboards/{as_of:%Y%m%d%H%M}")
+
+
 def keep_security_events(requests: DataFrame, store: str) -> None:
     """Append the valid events to ``security_events`` and the others, with their reason, to ``rejected_events``."""
     valid, rejected = ingest_security_events(requests)

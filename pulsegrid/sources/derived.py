@@ -7,6 +7,8 @@ half-written state, and a failed job leaves the last good one in place.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,22 @@ def append_new(rows: DataFrame, path: str, key: list[str], time: str = "ts") ->
     rows.write.mode("append").partitionBy("day").parquet(path)
 
 
+def retained(spark: SparkSession, path: str, keep_from: dt.datetime, time: str = "ts") -> DataFrame:
+    """Rows of an event table from ``keep_from`` on, and those without a time.
+
+    Earlier days aren't opened, and only the boundary day is filtered row by row, so rows expire without being copied.
+    """
+    rows, first = spark.read.parquet(path), F.lit(keep_from.date())
+    kept = F.col("day").isNull() | (F.col("day") > first) | ((F.col("day") == first) & (F.col(time) >= F.lit(keep_from).cast("timestamp")))
+    return rows.where(kept)
+
+
+def expired_days(spark: SparkSession, path: str, keep_from: dt.datetime) -> DataFrame:
+    """Whole days of an event table before ``keep_from``, with their folder; whoever owns the storage may remove those."""
+    days = spark.read.parquet(path).where(F.col("day") < F.lit(keep_from.date())).select("day").distinct()
+    return days.select("day", F.concat(F.lit(f"{path}/day="), F.col("day").cast("string")).alias("folder"))
+
+
 def _versions(spark: SparkSession, path: str) -> list[int]:
     """Numbers of all versions under ``path``, ascending, whether finished or not."""
     if not path_exists(spark, path):

@@ -21,8 +21,8 @@ def test_outbox_and_alert_appends_are_idempotent(spark, small, tmp_path):
     alerts.append_alerts(kept, str(tmp_path / "alerts"))
     assert spark.read.parquet(str(tmp_path / "alerts")).count() == kept.count()
     out = alerts.notification_outbox(alerts.route_alerts(a), a)
-    alerts.write_outbox(out, str(tmp_path / "outbox"))
-    alerts.write_outbox(out, str(tmp_path / "outbox"))
+    alerts.write_outbox(out, a, str(tmp_path / "outbox"))
+    alerts.write_outbox(out, a, str(tmp_path / "outbox"))
     assert spark.read.parquet(str(tmp_path / "outbox")).count() == out.count()
 
 
