@@ -2,7 +2,8 @@
 
 Two words are alike when they share many subsequences of four letters; every
 letter a subsequence spans lowers its weight, so inflected insults and those with
-letters put in stay close to the plain word.  Marks between letters are skipped.  The kernel of two sentences is the
+letters put in stay close to the plain word.  Marks between letters are skipped, and words of two or
+three letters get a mark at either end, so that they have subsequences too.  The kernel of two sentences is the
 sum over their words.  A Nyström map over landmark words turns it into features for
 a linear support vector machine, which is trained on sentences of labelled
 documents: of a toxic document only its most suspicious sentence counts as toxic.
@@ -45,8 +46,13 @@ def _subsequences(n: int) -> list[tuple[int, int, int, int, float]]:
 PLACES = [_subsequences(n) for n in range(PIECE + 1)]
 NORMS = np.array([max(1e-9, sum(p[-1] ** 2 for p in places)) ** 0.5 for places in PLACES], np.float32)
 
+def _marked(word: str) -> str:
+    """A short word with a mark at either end."""
+    return f"`{word}`" if 1 < len(word) < 4 else word
+
+
 def _codes(words: list[str]) -> np.ndarray:
-    """Codes of the letters of words of one length, as rows: a to z are 1 to 26, all other letters share the rest."""
+    """Codes of the letters of words of one length, as rows: a to z are 1 to 26, marks 0, and all other letters share the rest."""
     c = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64).reshape(len(words), -1)
     return np.where(c < 128, c - 96, 27 + c % (ALPHABET - 27))
 
@@ -57,7 +63,7 @@ def pieces(words: list[str]) -> dict[int, tuple[np.ndarray, list[str]]]:
     for i, w in enumerate(words):
         w = w if w.isalpha() else "".join(filter(str.isalpha, w))
         for at in range(0, len(w) - PIECE // 2, PIECE // 2) if len(w) > PIECE else (0,):
-            part = w[at : at + PIECE]
+            part = _marked(w[at : at + PIECE])
             if len(part) > 3:
                 rows, parts = held.setdefault(len(part), ([], []))
                 rows.append(i)
@@ -84,7 +90,7 @@ def score_words(words: list[str], tables: np.ndarray, place: np.ndarray | None =
                 known = np.flatnonzero(at)
                 value[known] += weight * tables[at[known]]
         np.maximum.at(out, rows, value / NORMS[n])
-    out[np.isneginf(out)] = 0  # words of fewer than four letters
+    out[np.isneginf(out)] = 0  # single letters and words without any
     return out
 
 
@@ -92,10 +98,10 @@ def landmark_tables(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Subsequence weights of landmark words, scaled to norm one: a column each, and the row of every code."""
     held: dict[tuple[int, int], float] = {}
     for col, w in enumerate(words):
-        c = _codes([w])[0]
-        for i, j, k, m, weight in PLACES[len(w)]:
+        c = _codes([_marked(w)])[0]
+        for i, j, k, m, weight in PLACES[len(c)]:
             code = int(((c[i] * ALPHABET + c[j]) * ALPHABET + c[k]) * ALPHABET + c[m])
-            held[code, col] = held.get((code, col), 0.0) + weight / float(NORMS[len(w)])
+            held[code, col] = held.get((code, col), 0.0) + weight / float(NORMS[len(c)])
     codes = np.unique([code for code, _ in held])
     place = np.zeros(ALPHABET**4, np.int32)
     place[codes] = np.arange(1, len(codes) + 1)
@@ -180,7 +186,7 @@ def train(sample: list[tuple[bytes, int]], rounds: int = 3) -> Model:
         a, b = held[1][w], held[-1][w]
         return (a / n[1] - b / n[-1]) / (((a + b + 1) / (n[1] + n[-1])) * (1 / n[1] + 1 / n[-1])) ** 0.5
 
-    usual = [w for w in held[1] if held[1][w] > 1 and 4 <= len(w) <= PIECE and w.isalpha()]
+    usual = [w for w in held[1] if held[1][w] > 1 and 2 <= len(w) <= PIECE and w.isalpha()]
     landmarks = sorted(usual, key=lambda w: (-lean(w), w))[: LANDMARKS * 3 // 4]
     common = [w for w, _ in held[-1].most_common(2_000) if len(w) > 3 and w.isalpha() and w not in landmarks and len(w) <= PIECE]
     landmarks += common[: LANDMARKS - len(landmarks)]

@@ -187,3 +187,13 @@ def test_toxicity_tolerates_gaps_and_odd_texts(spark):
     scores = [[r.score for r in toxicity.toxicity(docs_of(spark, part).coalesce(1), model).orderBy("doc_id").collect()] for part in (long, others[:1] + long, others[1:] + long)]
     assert min(scores[0]) >= 0.5 and scores[0] == scores[1][1:] == scores[2][1:]
     assert toxicity.train([]).probability(0) < 0.5
+
+
+def test_toxicity_of_short_insults(spark):
+    """Made-up sentences whose insult has three letters."""
+    rng = random.Random(9)
+    plain = lambda: " ".join(rng.choice("river stone the market of you get evening garden big window".split()) for _ in range(rng.randint(1, 9)))
+    model = toxicity.train([(f"{plain()} twa {plain()}.".encode(), 1) for _ in range(80)] + [(f"{plain()}.".encode(), 0) for _ in range(80)])
+    docs = docs_of(spark, ["you twa", "TWA!", "you get the big stone", "a", None, None])
+    assert [r.score >= 0.5 for r in toxicity.toxicity(docs, model).orderBy("doc_id").collect()] == [True, True, False, False, False, False]
+    assert toxicity.toxicity(docs.limit(0), model).count() == 0
