@@ -29,7 +29,12 @@ NOTICES = [
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("MIT", "Licensed under the terms of the MIT license."),
+    ("Apache-2.0", "Licensed under the Apache-2.0 license."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this file except in compliance with the License."),
     ("LGPL-2.0", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
@@ -41,6 +46,14 @@ NOTICES = [
     )),
     *((f"CC-{kind}-{v}", f"Licensed under CC {kind} {v}.") for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for v in ("2.0", "2.5", "3.0", "4.0")),
 ]
+NOTICES += [(name, f"SPDX-License-Identifier: {name}") for name in dict.fromkeys(name for name, _ in NOTICES)]
+#: Titles and labels, which count only when they are a whole line or sentence.
+NOTICES += [("MIT", "MIT License"), ("ISC", "ISC License"), ("Apache-2.0", "Apache License 2.0"), ("MIT", "License: MIT"),
+            *((f"{name}-{v}", f"License: {name}v{v.removesuffix('.0')}") for name, (_, versions) in GNU.items() for v in versions)]
+#: Licences whose notice also holds the notice of another.
+HOLDS = {"BSD-3-Clause": "BSD-2-Clause"}
+#: Word pairs of the shortest notice that is looked for within other text.
+INSIDE = 3
 #: What ends a line, a sentence and a paragraph, in the marks that ``marked`` leaves on a passage's last word.
 ENDS = ["\n", "\x01|\n\n", "\n\n"]
 
@@ -75,7 +88,7 @@ def licence_scan(docs: DataFrame, key: str = "doc_id", text: str = "text", notic
 
     ``licences`` are the identifiers found, sorted; ``score`` is the best Dice
     coefficient (0 without a match) and ``passages`` the number of separate notices.
-    Null and empty texts match nothing.
+    Null and empty texts match nothing.  Repeated rows each have their own, and an empty table gives an empty result.
     """
     known = [(name, p) for name, notice in notices if (p := pairs_of(notice))]
     table = F.array(*[F.struct(
@@ -112,12 +125,15 @@ def licence_scan(docs: DataFrame, key: str = "doc_id", text: str = "text", notic
     near = lambda s: F.filter(table, lambda t: (F.size(s["own"]) >= t["n"] * F.lit(close)) & (F.size(s["own"]) * F.lit(close) <= t["n"]))
     whole = F.transform(sized, lambda s: good(F.transform(near(s), lambda t: match(s["start"], s["long"], s["own"], t))))
     inside = F.transform("pairs", lambda p, i: good(F.transform(
-        F.filter(table, lambda t: F.array_contains(t["pairs"], p)), lambda t: match(i, t["long"], own(i, t["long"]), t))))
+        F.filter(table, lambda t: (t["n"] >= INSIDE) & F.array_contains(t["pairs"], p)), lambda t: match(i, t["long"], own(i, t["long"]), t))))
     rows = rows.select(key, F.array_sort(F.flatten(F.concat(whole, inside))).alias("found"))
     apart = F.aggregate("found", F.slice("found", 1, 0), lambda kept, m: F.when(
         F.exists(kept, lambda k: (k["start"] <= m["last"]) & (m["start"] <= k["last"])), kept).otherwise(F.concat(kept, F.array(m))))
-    return rows.select(key, apart.alias("found")).select(
-        key, F.array_sort(F.array_distinct("found.name")).alias("licences"),
+    rows = rows.select(key, apart.alias("found")).withColumn("names", F.array_distinct("found.name"))
+    for name, other in HOLDS.items():
+        rows = rows.withColumn("names", F.when(F.array_contains("names", name), F.array_remove("names", other)).otherwise(F.col("names")))
+    return rows.select(
+        key, F.array_sort("names").alias("licences"),
         F.coalesce(-F.array_min("found.rank"), F.lit(0.0)).alias("score"), F.size("found").cast("long").alias("passages"),
     )
 

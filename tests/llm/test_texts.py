@@ -109,10 +109,24 @@ def test_licences_inside_other_text(spark):
     assert got == [(["MIT"], 1), (["MIT"], 1), (["GPL-3.0"], 1), (["CC-BY-4.0", "MIT"], 2), ([], 0), ([], 0)]
 
 
+def test_common_forms_of_licences(spark):
+    """Identifiers, titles and labels; a title within a sentence is no notice, and three clauses are not two."""
+    bsd2, bsd3 = (next(t for name, t in licences.NOTICES if name == f"BSD-{n}-Clause") for n in (2, 3))
+    forms = {
+        "SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "// SPDX-License-Identifier: MIT\nint x;": "MIT", "MIT License\n\nCopyright (c) 2020 A. Person": "MIT",
+        "Licensed under the Apache-2.0 license": "Apache-2.0", "License: GPLv3": "GPL-3.0", "It is licensed under the terms of the MIT license": "MIT",
+        "we asked which mit license he meant": None, bsd2: "BSD-2-Clause", f"{bsd2}\n\n1. one\n2. two\n3. {bsd3}": "BSD-3-Clause",
+    }
+    docs = docs_of(spark, [*forms, *forms])
+    got = [r.licences for r in licences.licence_scan(docs).orderBy("doc_id").collect()]
+    assert got == [[name] if name else [] for name in forms.values()] * 2
+    assert licences.licence_scan(docs.limit(0)).count() == 0
+
+
 def test_licences_next_to_their_siblings(spark):
     """Every notice gives its own licence alone, by itself and among other words."""
     other = "river stone market evening garden window letter bridge "
-    texts = [(name, t) for name, notice in licences.NOTICES for t in (notice, other + notice + " " + other)]
+    texts = [(name, t) for name, notice in licences.NOTICES for t in (notice, other + notice + " " + other) if t == notice or len(licences.pairs_of(notice)) >= licences.INSIDE]
     texts += [("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."), ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3.")]
     got = licences.licence_scan(docs_of(spark, [t for _, t in texts])).orderBy("doc_id").collect()
     assert [(t, r.licences) for (_, t), r in zip(texts, got)] == [(t, [name]) for name, t in texts]
