@@ -9,12 +9,25 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.sources.tables import path_exists
 
 
+def stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None while it has no rows; a folder to which nothing but empty results were written has no schema."""
+    if not path_exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
+
+
 def append_new(rows: DataFrame, path: str, key: list[str], time: str = "ts") -> None:
     """Append the rows whose ``key`` is not stored yet to a table partitioned by the UTC day of ``time``.
 
@@ -22,10 +35,9 @@ def append_new(rows: DataFrame, path: str, key: list[str], time: str = "ts") ->
     """
     spark = rows.sparkSession
     rows = rows.withColumn("day", F.to_date(time))
-    if path_exists(spark, path):
+    if (old := stored(spark, path)) is not None:
         first, last = rows.agg(F.min("day"), F.max("day")).first()
-        stored = spark.read.parquet(path)
-        rows = rows.join(stored.where(F.col("day").isNull() | F.col("day").between(F.lit(first), F.lit(last))).select(*key), key, "left_anti")
+        rows = rows.join(old.where(F.col("day").isNull() | F.col("day").between(F.lit(first), F.lit(last))).select(*key), key, "left_anti")
     rows.write.mode("append").partitionBy("day").parquet(path)
 
 

@@ -24,8 +24,8 @@ from pulsegrid.functions.sqlref import normalise_module
 from pulsegrid.operators.alerts import DEDUP_KEY, ESCALATION_MINUTES, alert_intake, apply_alert_actions
 from pulsegrid.operators.health import COMPONENTS, HOURLY_HEALTH_SQL, timeline_from_hourly
 from pulsegrid.operators.incidents import escalation_rounds
-from pulsegrid.sources.derived import append_new
-from pulsegrid.sources.tables import SCHEMAS, path_exists
+from pulsegrid.sources.derived import append_new, stored
+from pulsegrid.sources.tables import SCHEMAS
 from pulsegrid.streaming.runner import latest, run_to_end, shared_dir, stream_report, stream_table
 
 HOUR = dt.timedelta(hours=1)
@@ -40,17 +40,15 @@ def _store(rows: DataFrame, path: str, batch_id: int, time: str) -> None:
 
 def _stored(spark: SparkSession, path: str, first: dt.datetime | None = None, last: dt.datetime | None = None) -> DataFrame | None:
     """Stored rows of the days from ``first`` to ``last``, or None before the first micro-batch."""
-    if not path_exists(spark, path):
-        return None
-    rows = spark.read.parquet(path)
-    return rows if first is None else rows.where(F.col("_day").between(F.lit(first.date()), F.lit(last.date())))
+    rows = stored(spark, path)
+    return rows if rows is None or first is None else rows.where(F.col("_day").between(F.lit(first.date()), F.lit(last.date())))
 
 
 def _append_changed(rows: DataFrame, path: str, key: list[str], time: str, first: dt.datetime | None = None, last: dt.datetime | None = None) -> None:
     """Append the rows that differ from the latest ones stored for their ``key`` (of the days between two times)."""
-    stored, number = _stored(rows.sparkSession, path), 0
-    if stored is not None:
-        number = 1 + stored.agg(F.max("_batch")).first()[0]
+    old, number = _stored(rows.sparkSession, path), 0
+    if old is not None:
+        number = 1 + old.agg(F.max("_batch")).first()[0]
         told = latest(_stored(rows.sparkSession, path, first, last), key).select(*rows.columns)
         same = reduce(Column.__and__, [F.col(f"r.{c}").eqNullSafe(F.col(f"t.{c}")) for c in rows.columns])
         rows = rows.alias("r").join(told.alias("t"), same, "left_anti")
@@ -60,12 +58,16 @@ def _append_changed(rows: DataFrame, path: str, key: list[str], time: str, first
 # --------------------------------------------------------------------------- component health
 
 
+HOURS = "component string, metric_name string, bucket timestamp, l struct<ts:timestamp,id:string,metric_value:decimal(24,6)>"
+
+
 def settle_component_health(spark: SparkSession, work: str, first: dt.datetime, until: dt.datetime) -> None:
     """Tell the health of every component at the full hours from ``first`` to ``until`` where it is new or differs.
 
     Changes from one hour to the next are appended to ``health_changes``, each once.
     """
-    hourly = latest(_stored(spark, f"{work}/hours", first - DAY, until), ["component", "metric_name", "bucket"])
+    hourly = _stored(spark, f"{work}/hours", first - DAY, until)
+    hourly = spark.createDataFrame([], HOURS) if hourly is None else latest(hourly, ["component", "metric_name", "bucket"])
     t = timeline_from_hourly(hourly, first, until, 1).select("component", F.col("as_of").alias("as_of_hour"), "status")
     _append_changed(t, f"{work}/health", ["component", "as_of_hour"], "as_of_hour", first, until)
     told = latest(_stored(spark, f"{work}/health", first - HOUR, until), ["component", "as_of_hour"])
@@ -103,9 +105,10 @@ def stream_component_health(spark: SparkSession, base: str, work: str, max_files
 
 def component_health_result(spark: SparkSession, work: str, start: dt.datetime = START + HOUR, end: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Health per component and hour; hours after the newest sample are told first."""
-    told = _stored(spark, f"{work}/health").agg(F.max("as_of_hour")).first()[0]
-    if told < end:
-        settle_component_health(spark, work, told + HOUR, end)
+    told = _stored(spark, f"{work}/health")
+    first = start if told is None else told.agg(F.max("as_of_hour")).first()[0] + HOUR
+    if first <= end:
+        settle_component_health(spark, work, first, end)
     return latest(_stored(spark, f"{work}/health", start, end), ["component", "as_of_hour"]).where(
         F.col("as_of_hour").between(ts_lit(start), ts_lit(end))).select("component", "as_of_hour", "status")
 
@@ -139,9 +142,10 @@ def summaries_from_panes(panes: DataFrame, first: dt.datetime, last: dt.datetime
 
 def settle_dashboard_metrics(spark: SparkSession, work: str, until: dt.datetime, start: dt.datetime = START + PANE) -> None:
     """Append the summaries up to ``until`` that are not there yet; they are complete and never change again."""
-    done = spark.read.parquet(f"{work}/summaries").agg(F.max("as_of")).first()[0] if path_exists(spark, f"{work}/summaries") else None
+    done = stored(spark, f"{work}/summaries")
+    done = done.agg(F.max("as_of")).first()[0] if done is not None else None
     first = done + PANE if done else start
-    if first <= until:
+    if first <= until and stored(spark, f"{work}/panes") is not None:
         panes = _stored(spark, f"{work}/panes", first - DAY, until).dropDuplicates(["_batch", "component", "metric_name", "pane"])
         panes = panes.groupBy("component", "metric_name", "pane").agg(
             F.sum("total").alias("total"), F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.max("last_ts").alias("last_ts"))
@@ -157,9 +161,9 @@ def stream_dashboard_metrics(spark: SparkSession, base: str, work: str, max_file
         new = batch.where(v.isNotNull() & F.col("ts").isNotNull()).groupBy("component", "metric_name", pane.alias("pane")).agg(
             F.sum(v).alias("total"), F.count(v).alias("n"), F.min(v).alias("low"), F.max(v).alias("high"), F.max("ts").alias("last_ts"))
         _store(new, f"{work}/panes", batch_id, "pane")
-        newest = _stored(batch.sparkSession, f"{work}/panes").agg(F.max("last_ts")).first()[0]
-        if newest is not None:
-            closed = newest - late
+        panes = _stored(batch.sparkSession, f"{work}/panes")
+        if panes is not None:
+            closed = panes.agg(F.max("last_ts")).first()[0] - late
             settle_dashboard_metrics(batch.sparkSession, work, closed - (closed - dt.datetime(1970, 1, 1)) % PANE)
 
     samples = stream_table(spark, base, "metric_samples", max_files)

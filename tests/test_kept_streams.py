@@ -103,3 +103,20 @@ def test_alert_desk_in_any_order(spark, odd, arriving, tmp_path):
     assert count == notices.select("id", "level").distinct().count() >= got.agg(F.sum("level")).first()[0] > 0
     kept.alert_desk_result(spark, work)
     assert spark.read.parquet(f"{work}/outbox").count() == count
+
+
+def test_streams_of_empty_and_growing_tables(spark, small, tmp_path):
+    """An empty first file of each table leaves nothing behind; later rows count as ever."""
+    base, work = tmp_path / "in", str(tmp_path / "work")
+    for name in ("metric_samples", "alerts", "alert_actions"):
+        table = pq.read_table(os.path.join(small, f"{name}.parquet"))
+        os.makedirs(base / f"{name}.parquet")
+        pq.write_table(table.slice(0, 0), base / f"{name}.parquet" / "0.parquet")
+    starts = (kept.stream_component_health, kept.stream_dashboard_metrics, kept.stream_alert_desk)
+    for start in starts:
+        start(spark, str(base), f"{work}/{start.__name__}")
+    told = kept.component_health_result(spark, f"{work}/stream_component_health", end=T0 + dt.timedelta(hours=2))
+    assert {r.status for r in told.collect()} == {"unknown"} and told.count() == 12
+    pq.write_table(pq.read_table(os.path.join(small, "alerts.parquet")), base / "alerts.parquet" / "1.parquet")
+    kept.stream_alert_desk(spark, str(base), f"{work}/stream_alert_desk")
+    assert kept.alert_desk_result(spark, f"{work}/stream_alert_desk").count() == alerts.alert_intake(read_table(spark, small, "alerts")).count()
