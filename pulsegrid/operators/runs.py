@@ -532,11 +532,12 @@ def note_to_mart_lag(notes: DataFrame, job_runs: DataFrame, as_of: dt.datetime =
     created = notes.where(F.col("created_at").between(F.lit(first).cast("timestamp"), ts_lit(as_of))).select(F.lit(1).alias("k"), F.col("created_at").alias("ts"))
     n = next_after(created.unionByName(loads, allowMissingColumns=True), ["k"], "ts", F.col("load").isNotNull(), F.col("load"), F.date_trunc("hour", "ts"), "seen")
     n = n.where("load IS NULL").select(day.alias("day"), "ts", "seen.*")
-    seconds = lambda a, b: (F.unix_micros(b) - F.unix_micros(a)) / MICROS
-    total = seconds("ts", "mart_at")
+    took = lambda a, b: F.unix_micros(b) - F.unix_micros(a)
+    mean = lambda a, b: F.sum(took(a, b)) / F.count(took(a, b)) / MICROS  # whole microseconds add up exactly
+    total = took("ts", "mart_at") / MICROS
     means = n.groupBy("day").agg(
-        F.count(F.lit(1)).alias("notes"), F.count("mart_at").alias("visible"), F.avg(seconds("ts", "at")).alias("load_seconds"),
-        F.avg(seconds("at", "facts_at")).alias("facts_seconds"), F.avg(seconds("facts_at", "mart_at")).alias("mart_seconds"))
+        F.count(F.lit(1)).alias("notes"), F.count("mart_at").alias("visible"), mean("ts", "at").alias("load_seconds"),
+        mean("at", "facts_at").alias("facts_seconds"), mean("facts_at", "mart_at").alias("mart_seconds"))
     return means.join(exact_percentiles(n, ["day"], total, (0.95,), ["total_p95"]), "day", "left")
 
 
@@ -551,8 +552,8 @@ n AS (SELECT created_at::DATE AS day, created_at AS c FROM notes
 a AS (SELECT n.*, l.done_at AS l FROM n ASOF LEFT JOIN l ON n.c < l.done_at),
 b AS (SELECT a.*, f.done_at AS f FROM a ASOF LEFT JOIN f ON a.l < f.done_at),
 c AS (SELECT b.*, m.done_at AS m FROM b ASOF LEFT JOIN m ON b.f < m.done_at)
-SELECT day, count(*) AS notes, count(m) AS visible, avg((epoch_us(l) - epoch_us(c)) / 1e6) AS load_seconds,
-       avg((epoch_us(f) - epoch_us(l)) / 1e6) AS facts_seconds, avg((epoch_us(m) - epoch_us(f)) / 1e6) AS mart_seconds,
+SELECT day, count(*) AS notes, count(m) AS visible, sum(epoch_us(l) - epoch_us(c))::DOUBLE / count(l) / 1e6 AS load_seconds,
+       sum(epoch_us(f) - epoch_us(l))::DOUBLE / count(f) / 1e6 AS facts_seconds, sum(epoch_us(m) - epoch_us(f))::DOUBLE / count(m) / 1e6 AS mart_seconds,
        quantile_cont((epoch_us(m) - epoch_us(c)) / 1e6, 0.95) AS total_p95
 FROM c GROUP BY 1
 """
