Alert deduplication in streams works on lists per key

Symptom: stream_alert_lifecycle spent nearly all its CPU in Python: 14,681 of 15,272 task seconds per GB of input.
Evidence: 60,000 alerts have 39,000 different keys, and for each key the step concatenated, deduplicated and sorted a data frame that mostly held one row.
Fix: the step reads the columns as lists, drops copies and sorts in plain Python, and puts out no frame when it keeps no alert. State and results are unchanged.
Effect: at 1 GB of input CPU 1829 -> 1304 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 7464 -> 4804 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 49 -> 38 s, peak JVM execution memory of a task 80 -> 80 MB; with hot keys, at 1 GB of input CPU 1904 -> 1457 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -7,6 +7,7 @@ installed.
 
 from __future__ import annotations
 
+import math
 import sys
 
 import pandas as pd
@@ -64,45 +65,45 @@ def episode_step(key, pdfs, state):
     yield pd.DataFrame(out, columns=["rule", "component", "metric_name", "pending_since", "fired_at", "ended_at", "samples"])
 
 
+DEDUP_ROW = ["created_us", "id", "alert_level", "start_status", "resolved_us"]
 DEDUP_STATE = "kept_t array<long>, kept_r array<double>, seen array<string>, seen_t array<long>"
 KEPT_OUT = ("id string, component string, alert_level string, alert_type string, message string, created_at timestamp, "
             "status string, start_status string, resolved_at timestamp")
 
 
 def dedup_step(key, pdfs, state, window_us: int):
-    """``applyInPandasWithState`` step of alert deduplication for one (component, type, message) key."""
+    """``applyInPandasWithState`` step of alert deduplication for one (component, type, message) key.
+
+    Most keys have one or two alerts, so plain lists cost less than data frame operations.  The time of an alert
+    that is not resolved is NaN.
+    """
     if state.exists:
         kept_t, kept_r, seen, seen_t = (list(x) for x in state.get)
     else:
         kept_t, kept_r, seen, seen_t = [], [], [], []
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    out = []
-    if len(rows):
-        rows = rows.drop_duplicates("id").sort_values(["created_us", "id"], kind="mergesort")
-        known = set(seen)
-        for r in rows.itertuples(index=False):
-            if r.id in known:
-                continue
-            known.add(r.id)
-            seen.append(r.id)
-            seen_t.append(int(r.created_us))
-            t = int(r.created_us)
-            while kept_t and t - kept_t[0] >= window_us:
-                kept_t.pop(0)
-                kept_r.pop(0)
-            if any(pd.isna(kr) or kr > t for kr in kept_r):
-                continue
-            kept_t.append(t)
-            kept_r.append(float("nan") if pd.isna(r.resolved_us) else float(r.resolved_us))
-            res = None if pd.isna(r.resolved_us) else _ts(r.resolved_us)
-            out.append((r.id, key[0], r.alert_level, key[1], key[2], _ts(t), "active", r.start_status, res))
-        newest = max(seen_t) if seen_t else 0
-        keep = [j for j, st in enumerate(seen_t) if newest - st < window_us]
-        seen = [seen[j] for j in keep]
-        seen_t = [seen_t[j] for j in keep]
-    state.update((kept_t, kept_r, seen, seen_t))
-    yield pd.DataFrame(out, columns=["id", "component", "alert_level", "alert_type", "message", "created_at", "status",
-                                     "start_status", "resolved_at"])
+    known, rows, out = set(seen), [], []
+    for p in pdfs:
+        for r in zip(*(p[c].tolist() for c in DEDUP_ROW)):
+            if r[1] not in known:  # a repeated id is a copy
+                known.add(r[1])
+                rows.append(r)
+    rows.sort(key=lambda r: (r[0], r[1] is None, r[1]))
+    for t, i, level, status, resolved in rows:
+        seen.append(i)
+        seen_t.append(t)
+        while kept_t and t - kept_t[0] >= window_us:
+            kept_t.pop(0)
+            kept_r.pop(0)
+        if any(math.isnan(kr) or kr > t for kr in kept_r):
+            continue
+        kept_t.append(t)
+        kept_r.append(resolved)
+        out.append((i, key[0], level, key[1], key[2], _ts(t), "active", status, None if math.isnan(resolved) else _ts(resolved)))
+    newest = max(seen_t, default=0)
+    recent = [j for j, st in enumerate(seen_t) if newest - st < window_us]
+    state.update((kept_t, kept_r, [seen[j] for j in recent], [seen_t[j] for j in recent]))
+    if out:
+        yield pd.DataFrame(out, columns=["id", "component", "alert_level", "alert_type", "message", "created_at", "status", "start_status", "resolved_at"])
 
 
 LIMIT_ROW = ["identifier", "us", "id", "status", "limit", "own"]

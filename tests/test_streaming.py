@@ -3,6 +3,7 @@
 import os
 import shutil
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -104,3 +105,33 @@ def test_rule_episodes_equal_batch(spark, small):
     want = rules.rule_episodes(read_table(spark, small, "metric_samples"))
     same(got.select(*want.columns), want)
     assert got.select("rule").distinct().count() > 1
+
+
+class KeyState:
+    """State of one key between calls of a step."""
+
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_alerts_of_one_key_across_batches():
+    from pulsegrid.functions import batches
+
+    state, nan = KeyState(), float("nan")
+    columns = ["created_us", "id", "alert_level", "start_status", "resolved_us"]
+
+    def step(*rows):
+        frames = [pd.DataFrame([r], columns=columns) for r in rows]
+        return list(batches.dedup_step(("api", "slow", "m"), frames, state, 100))
+
+    def kept(*rows):
+        return [r for out in step(*rows) for r in out.values.tolist()]
+
+    first = kept((20, "b", "info", "active", nan), (10, "a", "info", "active", 15.0), (20, None, "info", "active", nan), (10, "a", "info", "resolved", nan))
+    assert [(r[0], r[7]) for r in first] == [("a", "active"), ("b", "active")]
+    assert first[0][1:5] == ["api", "info", "slow", "m"] and first[0][8] == pd.Timestamp(15, unit="us")
+    # Copies and alerts beside an open one put out nothing, not even an empty frame.
+    assert step((20, "b", "info", "active", nan), (119, "c", "info", "active", nan)) == []
+    assert [r[0] for r in kept((120, "d", "info", "active", nan))] == ["d"]
