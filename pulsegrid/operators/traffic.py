Rate limit decisions send each request over the network less often

Symptom: rate_limit_decisions wrote 270 MB and read 461 MB of shuffle for 0.04 GB of input.
Evidence: by stage, 121 MB were requests sent twice, once for their own minute and once for the next, and another shuffle of 59 MB, read three times, dropped copies only to find the minutes in which listed addresses were active.
Fix: the trailing count deals requests out by identifier and span of ten windows, so only those in a span's last window are sent twice; the windows themselves stay as small as before. The active minutes come from the raw events, where copies do no harm. Columns that no decision needs are left out.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 764 -> 444 s, shuffle 2.76 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.61 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 2841 -> 1488 s, shuffle 16.97 -> 10.55 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 3.65 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 512 -> 447 s, shuffle 2.69 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.60 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.batches import SEGMENT_OUT, flatten_ranges
-from pulsegrid.functions.expr import DEFAULT_AS_OF, blank, bucket_floor, count_at_most, days_covering, hour_ceil, hour_floor, ipct, norm, trailing, ts_lit
+from pulsegrid.functions.expr import DEFAULT_AS_OF, MICROS, blank, bucket_floor, count_at_most, days_covering, hour_ceil, hour_floor, ipct, norm, trailing, ts_lit
 from pulsegrid.sources.tables import read_table, table_job
 from pulsegrid.functions.sqlref import normalise_module
 
@@ -198,7 +198,7 @@ def list_change_points(actions: DataFrame) -> DataFrame:
 
 
 def tag_ip_status(df: DataFrame, actions: DataFrame, ip: str = "ip_address", ts: str = "ts", key: str = "id",
-                  bucket_seconds: int = MINUTE) -> DataFrame:
+                  bucket_seconds: int = MINUTE, seen: DataFrame | None = None) -> DataFrame:
     """Add ``status`` (WHITELISTED, BLOCKED, NORMAL) and ``list_type`` from the lists live at each row's time.
 
     The list state at time t is the replay of all actions with ts <= t; an
@@ -210,6 +210,10 @@ def tag_ip_status(df: DataFrame, actions: DataFrame, ip: str = "ip_address", ts:
     one task per minute.  The seed state of a bucket is found per (IP, day),
     with the last change point of the IP's earlier days carried in.  Rows whose
     IP was never on a list are NORMAL and take no part in any of that.
+
+    ``seen`` is for a ``df`` that is costly to compute twice: rows with at least
+    its IPs and times, such as those before copies were dropped, from which the
+    bucket keys are taken instead.
     """
     pts = list_change_points(actions)
     listed = _actions(actions).select(F.col("ip_address").alias(ip)).where(F.col(ip).isNotNull()).distinct()
@@ -217,7 +221,8 @@ def tag_ip_status(df: DataFrame, actions: DataFrame, ip: str = "ip_address", ts:
     df = df.join(listed, ip, "left_semi").select(*df.columns)
     state_t = pts.schema["state"].dataType
     payload_t = df.select(F.struct(*df.columns).alias("p")).schema["p"].dataType
-    keys = df.select(F.col(ip).alias("_ip"), bucket_floor(ts, bucket_seconds).alias("_h")).where(F.col("_h").isNotNull()).distinct()
+    seen = df if seen is None else seen.join(listed, ip, "left_semi")
+    keys = seen.select(F.col(ip).alias("_ip"), bucket_floor(ts, bucket_seconds).alias("_h")).where(F.col("_h").isNotNull()).distinct()
     # State at the start of each bucket that has events: the last change point strictly before it.
     seed = keys.select("_ip", F.col("_h").alias("_t"), F.lit(0).alias("_kind"), F.lit(None).cast(state_t).alias("_st"), "_h").unionByName(
         pts.select(F.col("ip_address").alias("_ip"), F.col("point_ts").alias("_t"), F.lit(1).alias("_kind"), F.col("state").alias("_st"),
@@ -284,23 +289,40 @@ def ip_status(requests: DataFrame, actions: DataFrame) -> DataFrame:
 LIMITS = {"api_key": 100, "ip_endpoint": 200, "ip": 60}
 
 
+#: Windows of time whose rows of a key are sent to the same task.
+SPAN = 10
+
+
+def _span(ts: Column, window: int) -> Column:
+    return F.floor(F.unix_micros(ts) / F.lit(SPAN * window * MICROS)).cast("long")
+
+
+def by_span(df: DataFrame, key: str, ts: str, window: int) -> DataFrame:
+    """``df`` dealt out by key and ``_span`` of ``SPAN`` windows; the rows of a span's last window also go to the next span."""
+    t = F.col(ts)
+    reaches = F.sequence(_span(t, window), _span(F.timestamp_micros(F.unix_micros(t) + window * MICROS), window))
+    return df.withColumn("_span", F.explode(F.coalesce(reaches, F.array(F.lit(None).cast("long"))))).repartition(key, "_span")
+
+
 def trailing_prior_count(df: DataFrame, key: str, ts: str, tiebreak: str, counted: Column, window: int) -> DataFrame:
     """Add ``prior``: rows of the same key strictly earlier in (ts, tiebreak) order with ts in (ts - W, ts].
 
     Only rows where ``counted`` is true are counted.  Rows are bucketed by W.
-    Each row enters its own bucket and leaves in the next one, W later (one
-    ``explode``, no second pass over the input); only entries carry the row's
-    columns.  The count is what the bucket before left behind, plus entries,
-    minus exits up to the row: one running sum per (key, bucket), linear in its rows.
+    Each row enters its own bucket and leaves in the next one, W later; only
+    entries carry the row's columns.  The count is what the bucket before left
+    behind, plus entries, minus exits up to the row: one running sum per (key,
+    bucket), linear in its rows.  A task gets whole spans of buckets, so few
+    rows are sent twice for the bucket after theirs.
     """
-    w_us = window * 1_000_000
+    w_us = window * MICROS
     us = F.unix_micros(ts)
     b = F.floor(us / F.lit(w_us)).cast("long")
     row = F.struct(*[F.col(c) for c in df.columns if c != key])
-    u = df.select(key, F.coalesce(counted, F.lit(False)).cast("long").alias("_c"), F.inline(F.array(
+    u = by_span(df, key, ts, window).select(key, "_span", F.coalesce(counted, F.lit(False)).cast("long").alias("_c"), F.inline(F.array(
         F.struct(b.alias("_b"), us.alias("_at"), F.lit(1).alias("_own"), row.alias("_row")),
         F.struct((b + 1).alias("_b"), (us + w_us).alias("_at"), F.lit(0).alias("_own"), F.lit(None).alias("_row")))))
-    part = Window.partitionBy(key, "_b")
+    u = u.where(F.floor(F.col("_b") / SPAN).eqNullSafe(F.col("_span")))
+    part = Window.partitionBy(key, "_span", "_b")
     before = part.orderBy("_at", "_own", f"_row.{tiebreak}").rowsBetween(Window.unboundedPreceding, -1)
     left_behind = F.sum(F.when(F.col("_own") == 0, F.col("_c")).otherwise(0)).over(part)
     running = F.sum(F.when(F.col("_own") == 0, -F.col("_c")).otherwise(F.col("_c"))).over(before)
@@ -317,9 +339,11 @@ def rate_limit_decisions(requests: DataFrame, actions: DataFrame, window: int =
     decision and no count.
     """
     # Copies are equal in all columns, so other events go before copies are looked for.
-    valid, _ = ingest_security_events(requests.where(norm("event_type") == "rate_limit"))
-    r = tag_ip_status(valid.select("id", "ip_address", "identifier", "ts"), actions)
-    r = trailing_prior_count(r.withColumn("limit", request_limit(limits)), "identifier", "ts", "id", F.col("status") != "BLOCKED", window)
+    limited = requests.where(norm("event_type") == "rate_limit")
+    valid, _ = ingest_security_events(limited)
+    r = tag_ip_status(valid.select("id", "ip_address", "identifier", "ts"), actions, seen=events(limited))
+    r = r.select("id", "identifier", "ts", "status", request_limit(limits).alias("limit"))
+    r = trailing_prior_count(r, "identifier", "ts", "id", F.col("status") != "BLOCKED", window)
     return decided(r, burst)
 
 

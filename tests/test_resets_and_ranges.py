@@ -2,8 +2,10 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pulsegrid.operators import traffic
 
@@ -25,6 +27,25 @@ def test_prior_counts_restart_at_a_reset(spark):
     assert {r.id: r.prior for r in found.collect()} == want and max(want.values()) > 60
 
 
+def test_prior_counts_across_spans_of_windows(spark):
+    rng = random.Random(5)
+    edge = 10 * traffic.SPAN  # seconds of a span of windows of 10 s
+    epoch = dt.datetime(1970, 1, 1)
+    at = lambda: epoch + dt.timedelta(seconds=edge * rng.randint(-2, 2) + rng.choice([0, rng.randint(-12, 12)]), microseconds=rng.choice([0, 0, 1]))
+    rows = [(f"{i:03}", rng.choice(["a", "a", "b", None]), at() if i % 40 else None, rng.choice([True, True, False, None])) for i in range(600)]
+    df = spark.createDataFrame(rows, "id string, k string, ts timestamp, counted boolean")
+    near = lambda s, t: s == t if None in (s, t) else t - dt.timedelta(seconds=10) < s <= t
+    want = {i: sum(bool(c) and k == key and near(s, t) and (s or epoch, j) < (t or epoch, i) for j, k, s, c in rows) for i, key, t, _ in rows}
+    found = traffic.trailing_prior_count(df, "k", "ts", "id", F.col("counted"), 10)
+    assert found.columns == [*df.columns, "prior"]
+    assert sorted((r.id, r.prior) for r in found.collect()) == sorted(want.items()) and max(want.values()) > 20
+
+
+def test_rate_limits_look_for_copies_once_for_listed_and_once_for_other_addresses(spark, small):
+    plan = traffic.rate_limit_decisions_report(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(id#\d+, \d+\)", plan)) == 2
+
+
 @pytest.mark.parametrize("sent", [10**6, 5])
 def test_narrowest_range_names_the_country(spark, sent):
     rng = random.Random(4)
