Counts since a reset need one shuffle and one sort

Symptom: rate_limit_resets wrote 190 MB and read 249 MB of shuffle for 0.04 GB of input.
Evidence: the requests without copies (59 MB) were read twice, once only to pick out the few resets, and were then shuffled by address and minute (61 MB) and again with a second row each for the next minute (69 MB).
Fix: requests and resets are looked up apart, so each is read once. They are dealt out by address and span of ten windows, and the rows for the next minute are made after that, so one shuffle and one sort serve all counts.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 365 -> 298 s, shuffle 1.99 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.71 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 537 -> 268 MB; at 6 GB of input CPU 1301 -> 1119 s, shuffle 12.10 -> 7.93 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 4.27 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 1 GB of input CPU 362 -> 308 s, shuffle 1.94 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.71 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -368,30 +368,35 @@ def prior_since_reset(requests: DataFrame, resets: DataFrame, window: int = MINU
     that no reset of the IP has removed.
 
     A reset ``(ip_address, ts)`` at r removes the requests up to r from the count of every request from r on.
-    Requests and resets meet in (IP, bucket of W) partitions.  After a reset in its own bucket a request
-    counts that bucket alone; before one, it adds what the bucket before left behind, of which only the
-    requests after the last reset there are sent over.
+    Requests and resets meet in (IP, bucket of W) partitions, and again in the next bucket, W later.  After a
+    reset in its own bucket a request counts that bucket alone; before one, it adds what the bucket before left
+    behind, of which only the requests after the last reset there count.  A task gets whole spans of buckets and
+    sorts them once.
     """
-    w_us = window * 1_000_000
-    us = F.unix_micros("ts")
-    rows = requests.select("ip_address", us.alias("at"), F.lit(1).alias("own"), "id").unionByName(
-        resets.select("ip_address", us.alias("at"), F.lit(2).alias("own"), F.lit(None).cast("string").alias("id")))
-    b = F.floor(F.col("at") / F.lit(w_us)).cast("long")
-    rows = rows.withColumn("b", b)
-    part = Window.partitionBy("ip_address", "b")
-    last_reset = F.max(F.when(F.col("own") == 2, F.col("at"))).over(part)
-    stays = (F.col("own") == 1) & F.coalesce(F.col("at") > F.col("last_reset"), F.lit(True))
-    leaves = F.struct((F.col("b") + 1).alias("b"), (F.col("at") + w_us).alias("at"), F.lit(0).alias("own"), F.lit(None).alias("id"))
-    rows = rows.withColumn("last_reset", last_reset).select(
-        "ip_address", F.inline(F.when(stays, F.array(F.struct("b", "at", "own", "id"), leaves)).otherwise(F.array(F.struct("b", "at", "own", "id")))))
-    entered, left = F.when(F.col("own") == 1, 1).otherwise(0), F.when(F.col("own") == 0, 1).otherwise(0)
+    w_us = window * MICROS
+    request, reset, leaving, old_reset = 1, 2, 0, 3  # at the same time, requests that are a window old leave first
+    rows = requests.select("ip_address", "ts", F.lit(request).alias("own"), "id").unionByName(
+        resets.select("ip_address", "ts", F.lit(reset).alias("own"), F.lit(None).cast("string").alias("id")))
+    us, own = F.unix_micros("ts"), F.col("own")
+    b = F.floor(us / F.lit(w_us)).cast("long")
+    later = F.when(own == request, leaving).otherwise(old_reset)
+    rows = by_span(rows, "ip_address", "ts", window).select("ip_address", "_span", F.inline(F.array(
+        F.struct(b.alias("b"), us.alias("at"), "own", "id"),
+        F.struct((b + 1).alias("b"), (us + w_us).alias("at"), later.alias("own"), F.lit(None).alias("id")))))
+    rows = rows.where(F.floor(F.col("b") / SPAN).eqNullSafe(F.col("_span")))
+    part = Window.partitionBy("ip_address", "_span", "b")
+    ordered = part.orderBy("at", "own", "id")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     upto = part.orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
-    before = part.orderBy("at", "own", "id").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("last_reset", F.max(F.when(own == old_reset, F.col("at"))).over(whole))
+    entered = F.when(own == request, 1).otherwise(0)
+    left = F.when((own == leaving) & F.coalesce(F.col("at") > F.col("last_reset"), F.lit(True)), 1).otherwise(0)
     rows = rows.select("*", F.sum(entered).over(upto).alias("upto"), F.coalesce(F.sum(entered).over(before), F.lit(0)).alias("before"),
-                       (F.sum(left).over(part) - F.coalesce(F.sum(left).over(before), F.lit(0))).alias("behind"))
-    removed = F.max(F.when(F.col("own") == 2, F.col("upto"))).over(upto)
+                       (F.sum(left).over(whole) - F.coalesce(F.sum(left).over(before), F.lit(0))).alias("behind"))
+    removed = F.max(F.when(own == reset, F.col("upto"))).over(upto)
     prior = F.when(removed.isNull(), F.col("before") + F.col("behind")).otherwise(F.greatest(F.col("before") - removed, F.lit(0)))
-    return rows.withColumn("prior", prior).where(F.col("own") == 1).select(
+    return rows.withColumn("prior", prior).where(own == request).select(
         "id", "ip_address", F.timestamp_micros("at").alias("ts"), F.col("prior").cast("long").alias("prior"))
 
 
@@ -400,8 +405,8 @@ def rate_limit_resets(requests: DataFrame, limit: int = 60, burst: int = 10, win
 
     Unblocking an IP resets its counters.  Denied requests count too.
     """
-    valid, _ = ingest_security_events(requests.where(norm("event_type").isin("rate_limit", "unblock")))
-    of = lambda kind: valid.where(F.col("event_type") == kind).select("id", "ip_address", "ts")
+    # Copies are equal in all columns, so they are looked for among events of one type.
+    of = lambda kind: ingest_security_events(requests.where(norm("event_type") == kind))[0].select("id", "ip_address", "ts")
     n = F.col("prior")
     decision = F.when(n >= limit + burst, "deny").when(n >= limit, "burst").otherwise("allow")
     return prior_since_reset(of("rate_limit"), of("unblock"), window).withColumn("decision", decision)

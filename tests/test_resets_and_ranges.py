@@ -27,6 +27,28 @@ def test_prior_counts_restart_at_a_reset(spark):
     assert {r.id: r.prior for r in found.collect()} == want and max(want.values()) > 60
 
 
+def test_resets_count_across_spans_of_windows(spark):
+    rng = random.Random(6)
+    edge = 10 * traffic.SPAN  # seconds of a span of windows of 10 s
+    at = lambda: dt.datetime(1970, 1, 1) + dt.timedelta(seconds=edge * rng.randint(-1, 2) + rng.randint(-12, 12), microseconds=rng.choice([0, 0, 1]))
+    requests = [(f"{i:03}", rng.choice(["a", "a", "b", None]), at()) for i in range(500)]
+    resets = [(rng.choice(["a", "b", None]), at()) for _ in range(12)]
+    resets += resets[:3]
+    want = {}
+    for i, ip, t in requests:
+        gone = max((r for k, r in resets if k == ip and r <= t), default=dt.datetime.min)
+        want[i] = sum(k == ip and (s, j) < (t, i) and s > max(t - dt.timedelta(seconds=10), gone) for j, k, s in requests)
+    found = traffic.prior_since_reset(spark.createDataFrame(requests, "id string, ip_address string, ts timestamp"),
+                                      spark.createDataFrame(resets, "ip_address string, ts timestamp"), 10)
+    assert sorted((r.id, r.prior) for r in found.collect()) == sorted(want.items()) and max(want.values()) > 20
+
+
+def test_counts_since_a_reset_take_one_shuffle_after_copies_are_dropped(spark, small):
+    plan = traffic.rate_limit_resets_report(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(ip_address#", plan)) == 1
+    assert len(re.findall(r"Sort \[ip_address#", plan)) == 1
+
+
 def test_prior_counts_across_spans_of_windows(spark):
     rng = random.Random(5)
     edge = 10 * traffic.SPAN  # seconds of a span of windows of 10 s
