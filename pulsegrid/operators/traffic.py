The trailing count of rate limits sorts its rows once

Symptom: the last stage of rate_limit_decisions held up to 75 MB of memory in one task, more than any other stage of the query.
Evidence: its plan sorted the same rows twice, by identifier and window for the total that the window before left behind, then again by time for the running count.
Fix: the total runs over the rows in order of time too, so both use one sort.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 764 -> 444 s, shuffle 2.76 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.61 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 2841 -> 1488 s, shuffle 16.97 -> 10.55 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 3.65 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 512 -> 447 s, shuffle 2.69 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.60 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -322,9 +322,10 @@ def trailing_prior_count(df: DataFrame, key: str, ts: str, tiebreak: str, counte
         F.struct(b.alias("_b"), us.alias("_at"), F.lit(1).alias("_own"), row.alias("_row")),
         F.struct((b + 1).alias("_b"), (us + w_us).alias("_at"), F.lit(0).alias("_own"), F.lit(None).alias("_row")))))
     u = u.where(F.floor(F.col("_b") / SPAN).eqNullSafe(F.col("_span")))
-    part = Window.partitionBy(key, "_span", "_b")
-    before = part.orderBy("_at", "_own", f"_row.{tiebreak}").rowsBetween(Window.unboundedPreceding, -1)
-    left_behind = F.sum(F.when(F.col("_own") == 0, F.col("_c")).otherwise(0)).over(part)
+    ordered = Window.partitionBy(key, "_span", "_b").orderBy("_at", "_own", f"_row.{tiebreak}")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)  # ordered too, so that one sort serves both
+    left_behind = F.sum(F.when(F.col("_own") == 0, F.col("_c")).otherwise(0)).over(whole)
     running = F.sum(F.when(F.col("_own") == 0, -F.col("_c")).otherwise(F.col("_c"))).over(before)
     u = u.withColumn("prior", left_behind + F.coalesce(running, F.lit(0))).where(F.col("_own") == 1)
     return u.select(*[F.col(c) if c == key else F.col("_row")[c].alias(c) for c in df.columns], "prior")

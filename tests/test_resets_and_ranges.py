@@ -63,9 +63,10 @@ def test_prior_counts_across_spans_of_windows(spark):
     assert sorted((r.id, r.prior) for r in found.collect()) == sorted(want.items()) and max(want.values()) > 20
 
 
-def test_rate_limits_look_for_copies_once_for_listed_and_once_for_other_addresses(spark, small):
+def test_rate_limits_look_for_copies_twice_and_sort_identifiers_once(spark, small):
     plan = traffic.rate_limit_decisions_report(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"Exchange hashpartitioning\(id#\d+, \d+\)", plan)) == 2
+    assert len(re.findall(r"Sort \[identifier#", plan)) == 1
 
 
 @pytest.mark.parametrize("sent", [10**6, 5])
